@@ -1,0 +1,45 @@
+"""Small marker files, on whatever file system Spark is set up to write to."""
+
+from pyspark.sql import SparkSession
+
+from quotelake.errors import StorageError
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. A storage error is raised, not taken for absence."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text, or None if there is no such file."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, or replace its text."""
+    files, location = _resolve(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, which must still be free, in one step."""
+    files, location = _resolve(spark, path)
+    if files.exists(location) or not files.rename(_resolve(spark, draft)[1], location):
+        raise StorageError(f"cannot create {path}; is another job writing here?")

@@ -33,19 +33,17 @@ def with_returns(history: DataFrame) -> DataFrame:
     Adjusted closes are used only if both bars have one, since an adjusted and a raw price differ
     by every dividend and split since.
     """
-
-    def growth(price: str) -> Column:
-        return F.col(price) / F.lag(price).over(by_day())
-
-    ratio = F.coalesce(growth("adjusted_close"), growth("close"))
-    return history.withColumns(
-        {
-            "previous_date": F.lag("trade_date").over(by_day()),
-            "adjusted": growth("adjusted_close").isNotNull(),
-            "simple_return": ratio - 1,
-            "log_return": F.log(ratio),
-        }
-    )
+    before = F.col("_before")
+    adjusted_ratio = F.col("adjusted_close") / before["adjusted_close"]
+    ratio = F.coalesce(adjusted_ratio, F.col("close") / before["close"])
+    measures = {
+        "previous_date": before["trade_date"],
+        "adjusted": adjusted_ratio.isNotNull(),
+        "simple_return": ratio - 1,
+        "log_return": F.log(ratio),
+    }
+    previous_bar = F.lag(F.struct("trade_date", *RETURN_PRICES)).over(by_day())
+    return history.withColumn("_before", previous_bar).withColumns(measures).drop("_before")
 
 
 def daily_returns(history: DataFrame) -> DataFrame:

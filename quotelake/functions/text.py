@@ -24,9 +24,9 @@ def normalize_identifier(name: Column) -> Column:
     return F.upper(strip_space(name))
 
 
-def is_bad_identifier(name: Column, max_length: int) -> Column:
-    """Whether a name is absent, too long as given, or nothing but white space."""
-    return name.isNull() | (F.length(name) > max_length) | (strip_space(name) == "")
+def is_bad_identifier(given: Column, normal: Column, max_length: int) -> Column:
+    """Whether a name is absent, too long as ``given``, or empty in its ``normal`` form."""
+    return given.isNull() | (F.length(given) > max_length) | (normal == "")
 
 
 def is_finite(number: Column) -> Column:

@@ -12,9 +12,10 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-_DAY_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK_TEXT = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_ZONE_TEXT = r"(?:Z|[+-]\d\d:\d\d)"
+# The accepted spellings. Spark's casts take many more, but do check that the fields are in range.
+_DAY_TEXT = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_CLOCK_TEXT = r"\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?+"
+_ZONE_TEXT = r"(?:Z|[+-]\d{2}:\d{2})?+"
 _DAY_LENGTH = len("YYYY-MM-DD")
 
 
@@ -32,28 +33,25 @@ def parse_day(text: Column) -> Column:
 
 def has_zone(text: Column) -> Column:
     """Whether a well-formed time ends in ``Z`` or an offset."""
-    has_offset = (F.length(text) > _DAY_LENGTH) & F.substring(text, -6, 1).isin("+", "-")
+    has_offset = (F.octet_length(text) > _DAY_LENGTH) & F.substring(text, -6, 1).isin("+", "-")
     return text.endswith("Z") | has_offset
 
 
-def to_utc(text: Column, default_zone: str = "UTC") -> Column:
+def to_utc(text: Column) -> Column:
     """Read the instant that an ISO day or time names, or give null.
 
-    A time without a zone is read on the clocks of ``default_zone``, and a bare day is its
-    midnight. Where a clock change skips or repeats that reading it names no single instant.
+    A bare day is its midnight. A time without a zone is read as UTC; see :func:`localize`.
     """
-    well_formed = text.rlike(rf"\A{_DAY_TEXT}(?:[ T]{_CLOCK_TEXT}{_ZONE_TEXT}?)?\z")
-    ending = F.when(F.length(text) == _DAY_LENGTH, "T00:00:00Z").otherwise("Z")
-    reading = F.concat(text, ending).try_cast("timestamp")
-    local = reading if default_zone == "UTC" else _only_instant(reading, default_zone)
-    return F.when(well_formed, F.when(has_zone(text), text.try_cast("timestamp")).otherwise(local))
+    well_formed = text.rlike(rf"\A{_DAY_TEXT}(?:[ T]{_CLOCK_TEXT}{_ZONE_TEXT})?+\z")
+    ending = F.when(has_zone(text), "").when(F.octet_length(text) > _DAY_LENGTH, "Z")
+    return F.when(well_formed, F.concat(text, ending.otherwise("T00:00:00Z")).try_cast("timestamp"))
 
 
-def _only_instant(reading: Column, zone: str) -> Column:
-    """The one instant at which the zone's clocks show ``reading``, if there is exactly one.
+def localize(reading: Column, zone: str) -> Column:
+    """The instant at which a zone's clocks show what UTC's show at ``reading``.
 
-    Spark resolves a repeated reading to its first occurrence. A second one would lie at the
-    offset that holds after the change, which is the offset of a day later.
+    Null where a clock change skips or repeats that reading. Spark resolves a repeated reading
+    to its first occurrence; a second one would lie at the offset that holds a day later.
     """
     first = F.to_utc_timestamp(reading, zone)
     second = shift(F.to_utc_timestamp(shift(reading, DAY), zone), -DAY)

@@ -11,7 +11,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.text import normalize_identifier
 from quotelake.functions.times import exchange_date, instant
 from quotelake.operators.bars import judge_bars, price_records, standardize_bars
 from quotelake.operators.observations import observation_records, vintage_as_of
@@ -60,7 +59,7 @@ def take_prices(
 
     configured = scope_names(scope, "symbol").count()
     counts = judged.groupBy("as_of").agg(
-        configured - F.count_distinct(normalize_identifier(F.col("symbol"))),
+        configured - F.count_distinct("normal_symbol"),
         F.count_if(~_valid()),
         F.count_if(_valid() & _traded_in_window(window_days)),
     )

@@ -6,6 +6,7 @@ the bad ones, and ``normalize_bars`` turns the good ones into records.
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.identity import event_id
 from quotelake.functions.rules import Rules, all_broken, any_of
 from quotelake.functions.text import is_bad_identifier, normalize_identifier
-from quotelake.functions.times import exchange_date, iso_utc, to_utc
+from quotelake.functions.times import exchange_date, has_zone, iso_utc, localize, to_utc
 from quotelake.scaling.keyed import last_per_key
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import (
     BAR_VALUES,
     EXCHANGE_ZONE,
@@ -43,20 +44,23 @@ def standardize_bars(rows: DataFrame, interval: str, symbol: str | None = None)
     types = dict(rows.dtypes)
     time_column = "datetime" if "datetime" in types else "date"
     time = F.col(time_column)
-    null = F.lit(None).cast("double")
+    time_text = iso_utc(time) if types[time_column] == "timestamp" else time.cast("string")
     return rows.withColumns(
         {
             "symbol": F.col("symbol") if symbol is None else F.lit(symbol),
             "interval": F.lit(interval),
-            "time_text": iso_utc(time) if types[time_column] == "timestamp" else time.cast("string"),
-            **{
-                name: F.nanvl(F.col(name).cast("double"), null) if name in types else null
-                for name in PROVIDER_VALUES
-            },
+            "time_text": time_text,
+            **{name: _number(name if name in types else None) for name in PROVIDER_VALUES},
         }
     ).drop(time_column)
 
 
+@cache
+def _number(column: str | None) -> Column:
+    null = F.lit(None).cast("double")
+    return F.nanvl(F.col(column).cast("double"), null) if column else null
+
+
 def prices_contradict() -> Column:
     """Whether ``high`` is not the greatest of the four prices, or ``low`` not the least."""
     return (F.col("high") < F.greatest(*PRICES)) | (F.col("low") > F.least(*PRICES))
@@ -71,7 +75,7 @@ def bar_rules() -> Rules:
     bad_price = any_of(F.isnull(name) | out_of_range(F.col(name)) for name in PRICES)
     volume = F.col("volume")
     return {
-        "BAD_SYMBOL": is_bad_identifier(F.col("symbol"), MAX_SYMBOL_LENGTH),
+        "BAD_SYMBOL": is_bad_identifier(F.col("symbol"), F.col("normal_symbol"), MAX_SYMBOL_LENGTH),
         "BAD_INTERVAL": F.isnull("interval") | ~F.col("interval").isin(*INTERVALS),
         "BAD_TIME": F.isnull("event_time"),
         "BAD_PRICE": bad_price,
@@ -82,9 +86,19 @@ def bar_rules() -> Rules:
 
 
 def judge_bars(standard: DataFrame) -> DataFrame:
-    """Add ``event_time`` and ``violations``, which is empty for a valid bar."""
-    timed = evaluate_once(standard, event_time=to_utc(F.col("time_text"), EXCHANGE_ZONE))
-    return timed.withColumn("violations", all_broken(bar_rules()))
+    """Add ``normal_symbol``, ``event_time`` and ``violations``, which is empty for a valid bar."""
+    reading, parsed, violations = _judging_steps()
+    return standard.select("*", reading).select("*", parsed).select("*", violations).drop("_reading")
+
+
+@cache
+def _judging_steps() -> tuple[Column, Column, Column]:
+    text, reading = F.col("time_text"), F.col("_reading")
+    parsed = evaluated_once(
+        normal_symbol=normalize_identifier(F.col("symbol")),
+        event_time=F.when(has_zone(text), reading).otherwise(localize(reading, EXCHANGE_ZONE)),
+    )
+    return to_utc(text).alias("_reading"), parsed, all_broken(bar_rules()).alias("violations")
 
 
 def validate_bars(standard: DataFrame) -> DataFrame:
@@ -92,9 +106,10 @@ def validate_bars(standard: DataFrame) -> DataFrame:
     return judge_bars(standard).where(F.col("violations") != "")
 
 
+@cache
 def price_record_columns() -> dict[str, Column]:
     """The columns that make a judged, valid bar a price record."""
-    symbol = normalize_identifier(F.col("symbol"))
+    symbol = F.col("normal_symbol")
     return {
         "symbol": symbol,
         "trade_date": exchange_date(F.col("event_time")),
@@ -108,7 +123,8 @@ def price_record_columns() -> dict[str, Column]:
 def price_records(judged: DataFrame) -> DataFrame:
     """The valid ones of the judged bars as price records. Repeated bars stay."""
     valid = judged.where(F.col("violations") == "")
-    return valid.withColumns(price_record_columns()).drop("time_text", "adj_close", "violations")
+    records = valid.withColumns(price_record_columns())
+    return records.drop("normal_symbol", "time_text", "adj_close", "violations")
 
 
 def normalize_bars(standard: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from quotelake.functions.text import is_bad_identifier, normalize_identifier
 from quotelake.functions.times import HOUR, MICROS, MINUTE, period_number, shift
 from quotelake.operators.messages import accepted_bars, first_accepted_bars, message_address
 from quotelake.scaling.keyed import join_lookup, mark_first, top_per_key
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 from quotelake.scaling.running import running_max, running_min, with_running
 from quotelake.schemas import (
     ARRIVAL_ORDER,
@@ -84,14 +84,15 @@ def audit_accepted_bars(classified: DataFrame) -> DataFrame:
     normal = normalize_identifier(symbol)
     findings = all_broken(
         {
-            "BAD_SYMBOL": is_bad_identifier(symbol, MAX_SYMBOL_LENGTH) | (symbol != normal),
+            "BAD_SYMBOL": is_bad_identifier(symbol, normal, MAX_SYMBOL_LENGTH) | (symbol != normal),
             "NO_ZONE": F.col("zoneless"),
             "BAD_ADJUSTED_CLOSE": F.col("adjusted_close") <= 0,
             "WRONG_ID": F.col("event_id") != F.col("expected_id"),
         }
     )
+    expected_id = event_id(normal, F.lit(FIVE_MINUTES), F.col("event_time"))
     return (
-        evaluate_once(bars, expected_id=event_id(normal, F.lit(FIVE_MINUTES), F.col("event_time")))
+        bars.select("*", evaluated_once(expected_id=expected_id))
         .select("event_id", "symbol", "event_time", findings.alias("findings"), "expected_id")
         .where(F.col("findings") != "")
     )

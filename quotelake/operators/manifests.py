@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.json_text import parse_whole
 from quotelake.functions.rules import first_broken
 from quotelake.scaling.keyed import last_per_key
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 
 READY = "READY"
 ABSENT = "ABSENT"
@@ -35,8 +35,7 @@ def validate_manifests(manifests: DataFrame) -> DataFrame:
         return F.from_json(body, f"counts struct<{name}: bigint>")["counts"][name]
 
     listed = F.map_keys(F.from_json(body, "objects map<string, string>")["objects"])
-    parsed = evaluate_once(
-        manifests,
+    parts = evaluated_once(
         header=parse_whole(body, "struct<as_of: string, run_id: string>"),
         lacking=F.array_except(F.lit(sorted(OBJECTS)), F.coalesce(listed, F.array())),
         **{name: count(name) for name in COUNTS},
@@ -51,7 +50,8 @@ def validate_manifests(manifests: DataFrame) -> DataFrame:
         }
     )
     verdict = F.col("verdict")
-    return parsed.withColumn("verdict", F.coalesce(fault, F.lit(READY))).select(
+    judged = manifests.select("*", parts).withColumn("verdict", F.coalesce(fault, F.lit(READY)))
+    return judged.select(
         "bucket_name",
         "as_of",
         "verdict",

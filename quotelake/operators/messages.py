@@ -3,6 +3,8 @@
 Everything up to ``quarantined_messages`` works alike on a stream and on a table.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from quotelake.functions.text import normalize_identifier, strip_space
 from quotelake.functions.times import has_zone, to_utc, utc_date
 from quotelake.operators.bars import prices_contradict
 from quotelake.scaling.keyed import first_per_key
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import (
     ACCEPTED_BAR,
     ARRIVAL_ORDER,
@@ -50,24 +52,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``malformed`` marks text that is no JSON object or has a field of the wrong type.
     ``zoneless`` marks a time written without a zone, which is read as UTC.
     """
+    payload, fields, malformed = _parsing_steps()
+    parsed = messages.select("*", payload).select("*", fields).select("*", malformed)
+    return parsed.drop("_payload", "_unparsed", *(f"_has_{name}" for name in _TIME_FIELDS))
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    # Times are read as text first, because the JSON reader would also take numbers for them.
     as_text = dict.fromkeys((*_TIME_FIELDS, "unparsed"), "string")
-    parsed = messages.withColumn(
-        "payload", F.from_json("raw_value", ddl(PRICE_RECORD | as_text), STRICT)
-    )
-    fields = {name: F.col("payload")[name] for name in PRICE_RECORD}
-    typed = evaluate_once(
-        parsed,
-        **fields | {name: to_utc(fields[name]) for name in _TIME_FIELDS},
-        **{f"has_{name}": fields[name].isNotNull() for name in _TIME_FIELDS},
-        malformed=F.isnotnull("payload.unparsed"),
-        zoneless=any_of(~has_zone(fields[name]) for name in _TIME_FIELDS),
-    )
-    bad_time = any_of(F.col(f"has_{name}") & F.isnull(name) for name in _TIME_FIELDS)
-    return typed.withColumn("malformed", F.col("malformed") | bad_time).drop(
-        "payload", *(f"has_{name}" for name in _TIME_FIELDS)
+    payload = F.from_json("raw_value", ddl(PRICE_RECORD | as_text), STRICT)
+    given = {name: F.col(f"_payload.{name}") for name in PRICE_RECORD}
+    fields = evaluated_once(
+        **given | {name: to_utc(given[name]) for name in _TIME_FIELDS},
+        **{f"_has_{name}": given[name].isNotNull() for name in _TIME_FIELDS},
+        _unparsed=F.isnotnull("_payload.unparsed"),
+        zoneless=any_of(~has_zone(given[name]) for name in _TIME_FIELDS),
     )
+    bad_time = any_of(F.col(f"_has_{name}") & F.isnull(name) for name in _TIME_FIELDS)
+    return payload.alias("_payload"), fields, (F.col("_unparsed") | bad_time).alias("malformed")
 
 
+@cache
 def message_rules() -> Rules:
     """Why a parsed message is rejected, gravest reason first.
 

@@ -6,8 +6,9 @@ the provider stood by that value.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.identity import observation_id
@@ -16,7 +17,7 @@ from quotelake.functions.text import is_bad_identifier, normalize_identifier, pa
 from quotelake.functions.times import parse_day
 from quotelake.operators.selection import date_array, trailing_window
 from quotelake.scaling.keyed import last_per_key, latest_per_key
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import MAX_SERIES_ID_LENGTH, MISSING_MARKER, SERIES_SOURCE, WINDOW_DAYS
 
 OBSERVATION_KEY = ("series_id", "observation_date")
@@ -25,8 +26,9 @@ VINTAGE_ORDER = ("realtime_start", "realtime_end", "value")
 
 def observation_rules() -> Rules:
     """The record rules, in the order in which violations are reported."""
+    given, normal = F.col("series_id"), F.col("normal_id")
     return {
-        "BAD_SERIES_ID": is_bad_identifier(F.col("series_id"), MAX_SERIES_ID_LENGTH),
+        "BAD_SERIES_ID": is_bad_identifier(given, normal, MAX_SERIES_ID_LENGTH),
         "BAD_DATE": F.isnull("observation_date"),
         "BAD_VALUE": F.isnull("number") & ~F.col("value").eqNullSafe(MISSING_MARKER),
         "BAD_VINTAGE_DATE": F.isnull("first_day") | F.isnull("last_day"),
@@ -36,14 +38,20 @@ def observation_rules() -> Rules:
 
 def judge_observations(rows: DataFrame) -> DataFrame:
     """Add the parsed forms of the texts, and ``violations``, which is empty for a valid row."""
-    parsed = evaluate_once(
-        rows,
+    parsed, violations = _judging_steps()
+    return rows.select("*", parsed).select("*", violations)
+
+
+@cache
+def _judging_steps() -> tuple[Column, Column]:
+    parsed = evaluated_once(
+        normal_id=normalize_identifier(F.col("series_id")),
         observation_date=parse_day(F.col("date")),
         number=parse_number(F.col("value")),
         first_day=parse_day(F.col("realtime_start")),
         last_day=parse_day(F.col("realtime_end")),
     )
-    return parsed.withColumn("violations", all_broken(observation_rules()))
+    return parsed, all_broken(observation_rules()).alias("violations")
 
 
 def validate_observations(rows: DataFrame) -> DataFrame:
@@ -54,19 +62,21 @@ def validate_observations(rows: DataFrame) -> DataFrame:
 
 def observation_records(judged: DataFrame) -> DataFrame:
     """The valid ones of the judged rows as observations. Repeated rows stay."""
-    typed = judged.where(F.col("violations") == "").withColumns(
-        {
-            "series_id": normalize_identifier(F.col("series_id")),
-            "value": F.col("number"),
-            "realtime_start": F.col("first_day"),
-            "realtime_end": F.col("last_day"),
-            "source": F.lit(SERIES_SOURCE),
-        }
-    )
-    identity = map(F.col, (*OBSERVATION_KEY, "realtime_start", "realtime_end"))
-    return typed.withColumn("observation_id", observation_id(*identity)).drop(
-        "date", "number", "first_day", "last_day", "violations"
-    )
+    records = judged.where(F.col("violations") == "").withColumns(_record_columns())
+    return records.drop("normal_id", "date", "number", "first_day", "last_day", "violations")
+
+
+@cache
+def _record_columns() -> dict[str, Column]:
+    series, first, last = F.col("normal_id"), F.col("first_day"), F.col("last_day")
+    return {
+        "series_id": series,
+        "value": F.col("number"),
+        "realtime_start": first,
+        "realtime_end": last,
+        "source": F.lit(SERIES_SOURCE),
+        "observation_id": observation_id(series, F.col("observation_date"), first, last),
+    }
 
 
 def normalize_observations(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import canonical_json
-from quotelake.functions.text import normalize_identifier
 from quotelake.functions.times import iso_utc
 from quotelake.operators.documents import unnest_observations
 from quotelake.operators.selection import combine_sources, date_array, scope_names
-from quotelake.scaling.projection import evaluate_once
 from quotelake.schemas import (
     OBSERVATION_TEXTS,
     PRICE_SOURCE,
@@ -50,10 +48,10 @@ def raw_price_lines(judged: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         {
             "provider": F.lit(PRICE_SOURCE),
             "window": F.struct(F.date_sub(as_of, window_days).alias("start"), as_of.alias("end")),
-            "symbol": normalize_identifier(F.col("symbol")),
+            "symbol": F.col("normal_symbol"),
             "event_time": iso_utc(F.col("event_time")),
         }
-    ).drop(*REPLY_ORDER, "time_text", "violations")
+    ).drop(*REPLY_ORDER, "normal_symbol", "time_text", "violations")
 
 
 def bars_from_raw(lines: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def series_fragments(selected: DataFrame, metadata: DataFrame, dates: list[date]
     """An entry for each series' metadata and one for each observation, so nothing is gathered."""
     observations = selected.select(
         "as_of",
-        normalize_identifier(F.col("series_id")).alias("series_id"),
+        F.col("normal_id").alias("series_id"),
         F.array(F.struct(*_OBSERVATION_FIELDS)).alias("observations"),
     )
     return combine_sources(metadata.withColumn("as_of", F.explode(date_array(dates))), observations)
@@ -100,9 +98,9 @@ def whole_series(selected: DataFrame, metadata: DataFrame, as_of: date) -> DataF
 
     An entry spans one trailing window. Repeated rows cross the shuffle as a count.
     """
-    counted = selected.groupBy(
-        normalize_identifier(F.col("series_id")).alias("series_id"), *_OBSERVATION_FIELDS
-    ).agg(F.count("*").cast("int").alias("copies"))
+    counted = selected.groupBy(F.col("normal_id").alias("series_id"), *_OBSERVATION_FIELDS).agg(
+        F.count("*").cast("int").alias("copies")
+    )
     run = F.struct(F.struct(*_OBSERVATION_FIELDS).alias("observation"), "copies")
     runs = counted.groupBy("series_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
     repeated = F.transform("runs", lambda one: F.array_repeat(one["observation"], one["copies"]))
@@ -117,10 +115,8 @@ def whole_series(selected: DataFrame, metadata: DataFrame, as_of: date) -> DataF
 def series_digests(entries: DataFrame) -> DataFrame:
     """Each whole entry as a canonical JSON ``document`` with its SHA-256 ``digest``."""
     parts = ("metadata", "observations")
-    documents = evaluate_once(
-        entries, document=canonical_json(F.struct(*parts), entries.select(*parts).schema)
-    )
-    return documents.select(
+    document = canonical_json(F.struct(*parts), entries.select(*parts).schema)
+    return entries.withColumn("document", document).select(
         "series_id",
         "document",
         F.size("observations").cast("bigint").alias("observation_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import last_of_each_key, member_types
 from quotelake.functions.times import HOUR, MICROS, floor_time, utc_date
-from quotelake.scaling.projection import evaluate_once
+from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import PRICE_RECORD
 
 # Offsets are compared in blocks of 2**14, those in blocks of 2**34, and those all together.
@@ -70,7 +70,7 @@ def payload_field_drift(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("raw_value")
     shapes = (
-        evaluate_once(messages, types=member_types(payload))
+        messages.select("*", evaluated_once(types=member_types(payload)))
         .where(F.isnotnull("types"))
         .groupBy(
             utc_date(F.col("kafka_timestamp")).alias("sent_date"),

@@ -26,7 +26,8 @@ def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the CSV exports, with its price record if it is valid."""
-    return inputs.for_output(bar_files.import_bar_files(read_table(spark, data_dir, "bar_files")))
+    files = read_table(spark, data_dir, "bar_files", spread_by="file_id")
+    return inputs.for_output(bar_files.import_bar_files(files))
 
 
 def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

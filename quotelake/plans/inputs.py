@@ -28,9 +28,8 @@ def run_dates(spark: SparkSession, data_dir: str) -> list[date]:
 
 def provider_bars(spark: SparkSession, data_dir: str, *intervals: str) -> DataFrame:
     """The provider's rows of these intervals, standardized but unchecked."""
-    return combine_sources(
-        *(standardize_bars(read_table(spark, data_dir, REPLY_TABLES[i]), i) for i in intervals)
-    )
+    tables = {i: read_table(spark, data_dir, REPLY_TABLES[i], spread_by="row_no") for i in intervals}
+    return combine_sources(*(standardize_bars(rows, interval) for interval, rows in tables.items()))
 
 
 def price_records(spark: SparkSession, data_dir: str, *intervals: str) -> DataFrame:
@@ -50,7 +49,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic, parsed and judged."""
-    return classify_messages(read_table(spark, data_dir, "price_messages"))
+    return classify_messages(read_table(spark, data_dir, "price_messages", spread_by="kafka_offset"))
 
 
 def streamed_bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
@@ -61,7 +60,7 @@ def streamed_bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic, replayed as a stream."""
-    return stream_table(spark, data_dir, "price_messages")
+    return stream_table(spark, data_dir, "price_messages", spread_by="kafka_offset")
 
 
 def for_output(rows: DataFrame, *columns: str) -> DataFrame:

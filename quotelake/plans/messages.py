@@ -64,7 +64,8 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types publishers really sent each day, ignored ones included."""
-    return topic_health.payload_field_drift(read_table(spark, data_dir, "price_messages"))
+    topic = read_table(spark, data_dir, "price_messages", spread_by="kafka_offset")
+    return topic_health.payload_field_drift(topic)
 
 
 def heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def _pick(
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(*totals, extreme(F.struct(*order, *rest)).alias("_row"))
-    own = [name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
-    return picked.select(*own, *picked.columns[len(keys) : -1])
+    own = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
+    return picked.selectExpr(*own, *picked.columns[len(keys) : -1])
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

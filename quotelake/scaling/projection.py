@@ -1,16 +1,24 @@
-"""Keeping costly per-row work from being repeated."""
+"""Making costly per-row work run once per row, and on every core."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later filters will test.
+def evaluated_once(**columns: Column) -> Column:
+    """Columns for a ``select``, if they are costly and later filters will test them.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
     per mention, so a rule set would parse the same text many times. It does not push a filter
     below the generator that yields its columns, and a one-row generator costs next to nothing.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [F.col(f"`{name}`") for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a file scan has too few splits to occupy even half of the cores."""
+    return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to every core, by a column with many values."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.scaling.projection import leaves_cores_idle, over_all_cores
 from quotelake.schemas import (
     DAILY,
     FIVE_MINUTES,
@@ -45,13 +46,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its fixed layout."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """Read a table with its fixed layout.
 
+    These tables compress so well that one split can hold much parsing work. A caller about to do
+    such work names a column to ``spread_by``; a table with enough splits is never shuffled.
+    """
+    rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return over_all_cores(rows, spread_by) if spread_by and leaves_cores_idle(rows) else rows
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+) -> DataFrame:
     """Read a table as a stream. Files that are already there form its first delivery."""
     # A file stream takes a folder or a pattern, and only a pattern can match a single file.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(pattern)
+    rows = spark.readStream.schema(ddl(TABLES[name])).parquet(pattern)
+    if spread_by and leaves_cores_idle(read_table(spark, data_dir, name)):
+        return over_all_cores(rows, spread_by)
+    return rows

@@ -30,7 +30,9 @@ _RIDGE = 1e-6
 
 def score_bar_anomalies(bars: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score and ``rank`` every bar, worst first, naming the feature that stands out most."""
-    residuals = materialize(_net_of_market(materialize(_scaled_to_symbol(_features(bars)))))
+    residuals = bars
+    for step in (_features, _scaled_to_symbol, _net_of_market):
+        residuals = materialize(step(residuals))
     outliers = (F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in FEATURES)
     scored = residuals.select(
         *_SHOWN,
@@ -48,19 +50,6 @@ def _period(daily_seconds: int, intraday_seconds: int) -> Column:
     )
 
 
-def _less_mean_of_others(rows: DataFrame, keys: list[str], names: tuple[str, ...]) -> DataFrame:
-    """Subtract from each named value its mean over the other rows of its group, if there are any."""
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("members"), F.struct(*(F.sum(n).alias(n) for n in names)).alias("sums")
-    )
-
-    def others(name: str) -> Column:
-        return F.try_divide(F.col("sums")[name] - F.col(name), F.col("members") - 1)
-
-    reduced = {name: F.col(name) - F.coalesce(others(name), F.lit(0)) for name in names}
-    return join_lookup(rows, groups, keys).withColumns(reduced).drop("sums")
-
-
 def _features(bars: DataFrame) -> DataFrame:
     described = bars.select(
         *_SHOWN,
@@ -70,9 +59,12 @@ def _features(bars: DataFrame) -> DataFrame:
         F.sqrt(F.log("high") - F.log("low")).alias("range"),
         F.log1p("volume").alias("activity"),
     )
-    compared = _less_mean_of_others(described, [*_SERIES, "neighbourhood"], ("level",))
-    level = F.when(F.col("members") > 1, F.col("level")).otherwise(0.0)
-    return materialize(compared.withColumn("level", level).select(*_SHOWN, *FEATURES))
+    # Leaving out both extremes keeps one wild price from making its neighbours suspect.
+    keys = [*_SERIES, "neighbourhood"]
+    trimmed = (F.sum("level") - F.min("level") - F.max("level")) / (F.count("*") - 2)
+    levels = described.groupBy(*keys).agg(F.when(F.count("*") > 2, trimmed).alias("usual"))
+    level = F.coalesce(F.col("level") - F.col("usual"), F.lit(0))
+    return join_lookup(described, levels, keys).withColumn("level", level).select(*_SHOWN, *FEATURES)
 
 
 def _scaled_to_symbol(features: DataFrame) -> DataFrame:
@@ -89,8 +81,17 @@ def _scaled_to_symbol(features: DataFrame) -> DataFrame:
 
 
 def _net_of_market(scaled: DataFrame) -> DataFrame:
+    keys = ["interval", "moment"]
     timed = scaled.withColumn("moment", _period(DAY, BAR_SECONDS))
-    return _less_mean_of_others(timed, ["interval", "moment"], FEATURES).select(*_SHOWN, *FEATURES)
+    market = timed.groupBy(*keys).agg(
+        F.count("*").alias("bars"), F.struct(*(F.sum(n).alias(n) for n in FEATURES)).alias("sum")
+    )
+
+    def net(name: str) -> Column:
+        of_others = F.try_divide(F.col("sum")[name] - F.col(name), F.col("bars") - 1)
+        return (F.col(name) - F.coalesce(of_others, F.lit(0))).alias(name)
+
+    return join_lookup(timed, market, keys).select(*_SHOWN, *map(net, FEATURES))
 
 
 def _distance(residuals: DataFrame) -> Column:

@@ -83,6 +83,7 @@ def market_and_rate_betas(
         .select(
             F.col("observation_date").alias("trade_date"), (F.col("value") - rate_before).alias("r")
         )
+        .where(F.isnotnull("r"))
     )
     returns = materialize(returns.select(*BAR_KEY, F.col("simple_return").alias("y")))
     is_benchmark = F.col("symbol") == benchmark

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.errors import ManifestNotReady
 from quotelake.operators.manifests import ABSENT, READY, validate_manifests
 from quotelake.operators.raw_layer import RAW_PRICE, RAW_SERIES
-from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, PRICE_SOURCE, SERIES_SOURCE
+from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, PRICE_SOURCE, SERIES_SOURCE, ddl
 from quotelake.sinks import filesystem
 from quotelake.sinks.dated import UNCHANGED, WRITTEN, DatedDataset, Write
 from quotelake.workspace import small_table
@@ -67,13 +67,12 @@ class Lake:
 
     def read_manifests(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The stored manifests of these dates, or of all, with the root as ``bucket_name``."""
-        paths = [self._path(AUDIT)] if dates is None else map(self.manifest_file, dates)
-        present = [path for path in paths if filesystem.exists(self.spark, path)]
-        if present:
-            reader = self.spark.read.schema("value string, as_of date")
-            files = reader.option("basePath", self._path(AUDIT)).text(present, wholetext=True)
+        layout = {"value": "string", "as_of": "date"}
+        if dates is None:
+            files = self.spark.read.schema(ddl(layout)).text(self._path(AUDIT), wholetext=True)
         else:
-            files = small_table(self.spark, [], {"value": "string", "as_of": "date"})
+            texts = (filesystem.read_text(self.spark, self.manifest_file(day)) for day in dates)
+            files = small_table(self.spark, zip(texts, dates), layout).dropna()
         bucket = F.lit(self.root).alias("bucket_name")
         return files.select(bucket, "as_of", F.col("value").alias("body"))
 

@@ -22,6 +22,7 @@ from quotelake.operators.selection import combine_sources
 from quotelake.scaling.calendar import join_by_day
 from quotelake.scaling.keyed import join_lookup, mark_first
 from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, LINEAGE, MESSAGE_ADDRESS, PRICE_RECORD
+from quotelake.sinks import filesystem
 from quotelake.sinks.dated import DatedDataset
 from quotelake.streaming.outputs import StreamOutputs
 from quotelake.workspace import materialize, small_table
@@ -89,7 +90,7 @@ def compact_accepted(
     """
     spark = outputs.spark
     path = StreamOutputs(spark, target_root).accepted_path
-    if path == outputs.accepted_path:
+    if filesystem.qualified(spark, path) == filesystem.qualified(spark, outputs.accepted_path):
         raise ValueError("the compacted table needs a root of its own")
     target = DatedDataset(spark, path, "parquet", ACCEPTED_BAR, "event_date")
 

@@ -15,7 +15,8 @@ ABSENT = "ABSENT"
 COUNTS = ("market_prices", "economic_observations")
 OBJECTS = ("market_raw", "fred_raw", "market_curated", "economic_curated")
 
-_SATURDAY = 5
+# Runs are due on the weekdays before this one, counting Monday as 0.
+SATURDAY = 5
 
 
 def latest_manifests(versions: DataFrame) -> DataFrame:
@@ -80,5 +81,5 @@ def dates_to_backfill(verdicts: DataFrame, through: Column) -> DataFrame:
         stretches.where(F.col("judged") <= F.col("until"))
         .withColumn("as_of", F.explode(F.sequence("judged", "until")))
         .select("bucket_name", "as_of", reason.alias("reason"), "last_ready")
-        .where((F.weekday("as_of") < _SATURDAY) & (F.col("reason") != READY))
+        .where((F.weekday("as_of") < SATURDAY) & (F.col("reason") != READY))
     )

@@ -58,7 +58,7 @@ def deduplicate_bars(bars: DataFrame, watermark_delay: str = DEFAULT_WATERMARK_D
     # A new stream's watermark stands at the start of 1970, which must not make older bars late.
     clock = F.greatest("event_time", F.timestamp_millis(F.lit(1)))
     return (
-        _thin_copies(bars)
+        thin_copies(bars)
         .withColumn("clock", clock)
         .withWatermark("clock", watermark_delay)
         .dropDuplicatesWithinWatermark(["event_id"])
@@ -66,7 +66,7 @@ def deduplicate_bars(bars: DataFrame, watermark_delay: str = DEFAULT_WATERMARK_D
     )
 
 
-def _thin_copies(bars: DataFrame) -> DataFrame:
+def thin_copies(bars: DataFrame) -> DataFrame:
     """Drop later copies of a bar inside each batch of rows that a task reads.
 
     Deduplication sends all rows of an id to one task, and has no step before its shuffle. This

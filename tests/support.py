@@ -1,12 +1,18 @@
-"""Running DuckDB SQL over a folder of tables, and comparing results."""
+"""Helpers for running SQL, comparing results, and looking at what a job did."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime
+from io import StringIO
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.tables import TABLES, table_path
+from quotelake.workspace import small_table
 
 SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -60,3 +66,56 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(frame.collect(), rows)
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str = "string") -> list:
+    """Apply a column function to each of some values."""
+    rows = small_table(spark, ([value] for value in values), {"value": kind})
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
+
+
+def utc(moment: datetime | None) -> datetime | None:
+    """A time as these tests collect it: in UTC, without a zone."""
+    return moment and moment.astimezone(UTC).replace(tzinfo=None)
+
+
+def stored_files(root: str) -> dict[str, int]:
+    """When each file under a root was written, Hadoop's checksums aside."""
+    files = (path for path in Path(root).rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(monkeypatch, owner, name: str, when: Callable[..., bool] = lambda *_: True) -> None:
+    """Make a function stop the job instead of running, whenever its arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def stopping(*arguments, **options):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)

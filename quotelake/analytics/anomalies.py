@@ -1,11 +1,13 @@
 """Ranking bars that pass every rule by how unlike a normal bar they are.
 
-Each bar is described by four features. Each feature is scaled to what is usual for the symbol,
-and then reduced by what all other symbols did at the same time, so a market-wide move is not
-suspect. A bar's score is its Mahalanobis distance from the other bars of its interval, which also
-catches odd combinations, such as a wide range on no volume.
+Each bar is described by four features. A feature is measured against the symbol's neighbouring
+bars, reduced by what the market did at the same time, and scaled to the symbol's usual spread.
+A bar's score is its Mahalanobis distance under the covariance learned for its interval, which
+also catches odd combinations, such as a wide range on no volume.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from quotelake.scaling.running import with_position
 from quotelake.schemas import BAR_SECONDS, DAILY
 from quotelake.workspace import materialize
 
-# level: the close against the symbol's neighbouring closes. move: from open to close.
+# The close, the step from open to close, the span from low to high, and the volume.
 FEATURES = ("level", "move", "range", "activity")
 
 SUSPECT_SCORE = 6.0
@@ -30,9 +32,9 @@ _RIDGE = 1e-6
 
 def score_bar_anomalies(bars: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score and ``rank`` every bar, worst first, naming the feature that stands out most."""
-    residuals = bars
-    for step in (_features, _scaled_to_symbol, _net_of_market):
-        residuals = materialize(step(residuals))
+    residuals = _features(bars)
+    for step in (_against_neighbours, _net_of_market, _scaled_to_symbol):
+        residuals = materialize(step(residuals).select(*_SHOWN, *FEATURES))
     outliers = (F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in FEATURES)
     scored = residuals.select(
         *_SHOWN,
@@ -43,55 +45,57 @@ def score_bar_anomalies(bars: DataFrame, suspect_score: float = SUSPECT_SCORE) -
     return ranked.select("rank", *scored.columns, (F.col("score") > suspect_score).alias("suspect"))
 
 
-def _period(daily_seconds: int, intraday_seconds: int) -> Column:
-    time = F.col("event_time")
-    return F.when(F.col("interval") == DAILY, period_number(time, daily_seconds)).otherwise(
-        period_number(time, intraday_seconds)
-    )
-
-
 def _features(bars: DataFrame) -> DataFrame:
-    described = bars.select(
+    return bars.select(
         *_SHOWN,
-        _period(7 * DAY, 30 * MINUTE).alias("neighbourhood"),
         F.log("close").alias("level"),
         (F.log("close") - F.log("open")).alias("move"),
         F.sqrt(F.log("high") - F.log("low")).alias("range"),
         F.log1p("volume").alias("activity"),
     )
-    # Leaving out both extremes keeps one wild price from making its neighbours suspect.
-    keys = [*_SERIES, "neighbourhood"]
-    trimmed = (F.sum("level") - F.min("level") - F.max("level")) / (F.count("*") - 2)
-    levels = described.groupBy(*keys).agg(F.when(F.count("*") > 2, trimmed).alias("usual"))
-    level = F.coalesce(F.col("level") - F.col("usual"), F.lit(0))
-    return join_lookup(described, levels, keys).withColumn("level", level).select(*_SHOWN, *FEATURES)
 
 
-def _scaled_to_symbol(features: DataFrame) -> DataFrame:
-    habits = features.groupBy(*_SERIES).agg(
-        F.struct(*(F.avg(name).alias(name) for name in FEATURES)).alias("mean"),
-        F.struct(*(F.var_pop(name).alias(name) for name in FEATURES)).alias("variance"),
+def _against_neighbours(features: DataFrame) -> DataFrame:
+    """A move has a natural zero. The other features say nothing without neighbours."""
+    nearby = _with_usual(features, _SERIES, daily_seconds=7 * DAY, intraday_seconds=30 * MINUTE)
+    relative = (name for name in FEATURES if name != "move")
+    return nearby.withColumns(
+        {name: F.coalesce(F.col(name) - F.col("usual")[name], F.lit(0)) for name in relative}
+    )
+
+
+def _net_of_market(features: DataFrame) -> DataFrame:
+    at_once = _with_usual(features, ["interval"], daily_seconds=DAY, intraday_seconds=BAR_SECONDS)
+    return at_once.withColumns(
+        {name: F.col(name) - F.coalesce(F.col("usual")[name], F.lit(0)) for name in FEATURES}
     )
 
-    def scaled(name: str) -> Column:
-        spread = F.sqrt(F.col("variance")[name] + _RIDGE**2)
-        return ((F.col(name) - F.col("mean")[name]) / spread).alias(name)
 
-    return join_lookup(features, habits, _SERIES).select(*_SHOWN, *map(scaled, FEATURES))
+def _with_usual(
+    features: DataFrame, keys: Sequence[str], daily_seconds: int, intraday_seconds: int
+) -> DataFrame:
+    """Add the ``usual`` features of each key and period, or null if it has under three bars.
 
+    These are means without the two extremes, so one wild bar does not make the others suspect.
+    """
 
-def _net_of_market(scaled: DataFrame) -> DataFrame:
-    keys = ["interval", "moment"]
-    timed = scaled.withColumn("moment", _period(DAY, BAR_SECONDS))
-    market = timed.groupBy(*keys).agg(
-        F.count("*").alias("bars"), F.struct(*(F.sum(n).alias(n) for n in FEATURES)).alias("sum")
-    )
+    def trimmed_mean(name: str) -> Column:
+        return ((F.sum(name) - F.min(name) - F.max(name)) / (F.count("*") - 2)).alias(name)
 
-    def net(name: str) -> Column:
-        of_others = F.try_divide(F.col("sum")[name] - F.col(name), F.col("bars") - 1)
-        return (F.col(name) - F.coalesce(of_others, F.lit(0))).alias(name)
+    time = F.col("event_time")
+    period = F.when(F.col("interval") == DAILY, period_number(time, daily_seconds))
+    timed = features.withColumn("period", period.otherwise(period_number(time, intraday_seconds)))
+    usual = F.when(F.count("*") > 2, F.struct(*map(trimmed_mean, FEATURES)))
+    group = [*keys, "period"]
+    return join_lookup(timed, timed.groupBy(*group).agg(usual.alias("usual")), group)
 
-    return join_lookup(timed, market, keys).select(*_SHOWN, *map(net, FEATURES))
+
+def _scaled_to_symbol(features: DataFrame) -> DataFrame:
+    spreads = (F.sqrt(F.avg(F.col(name) ** 2) + _RIDGE**2).alias(name) for name in FEATURES)
+    habits = features.groupBy(*_SERIES).agg(F.struct(*spreads).alias("spread"))
+    return join_lookup(features, habits, _SERIES).withColumns(
+        {name: F.col(name) / F.col("spread")[name] for name in FEATURES}
+    )
 
 
 def _distance(residuals: DataFrame) -> Column:

@@ -4,7 +4,7 @@ A ``history`` has one bar per symbol and day, so a symbol's window is bounded by
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -54,19 +54,43 @@ def daily_returns(history: DataFrame) -> DataFrame:
 def rolling_price_stats(history: DataFrame, bars: int = 20) -> DataFrame:
     """Mean close and annualized volatility of the last ``bars``, and the trailing year's range."""
     recent = by_day().rowsBetween(1 - bars, 0)
-    year = by_day().orderBy(F.unix_date("trade_date")).rangeBetween(-WINDOW_DAYS, 0)
     number = F.row_number().over(by_day())
     volatility = F.stddev_samp("simple_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
-    return with_returns(history).select(
-        *BAR_KEY,
-        F.when(number >= bars, F.avg("close").over(recent)).alias(f"mean_close_{bars}"),
-        F.when(number > bars, volatility).alias(f"volatility_{bars}"),
-        F.max("high").over(year).alias("year_high"),
-        F.min("low").over(year).alias("year_low"),
+    measures = {
+        f"mean_close_{bars}": F.when(number >= bars, F.avg("close").over(recent)),
+        f"volatility_{bars}": F.when(number > bars, volatility),
+    }
+    stats = _with_year_range(with_returns(history).withColumns(measures))
+    return stats.select(*BAR_KEY, *measures, "year_high", "year_low")
+
+
+def _with_year_range(history: DataFrame) -> DataFrame:
+    """Add the greatest high and the least low of each bar's trailing window.
+
+    A sliding frame would rescan a year of bars for every bar. With the calendar cut into blocks
+    as long as the window, a window is the start of its own block and the end of the one before.
+    Each bar is lent to the next block, and two running extremes cover the two parts.
+    """
+    day, length, lent = F.unix_date("trade_date"), WINDOW_DAYS + 1, F.col("lent")
+    placed = history.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
+        {"block": F.floor(day / length) + lent.cast("int"), "place": F.pmod(day, F.lit(length))}
     )
+    block = Window.partitionBy("symbol", "block")
+    up_to_here = block.orderBy("place")
+    beyond_here = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def parts(extreme: Callable[[Column], Column], price: str) -> tuple[Column, Column]:
+        own, borrowed = F.when(~lent, F.col(price)), F.when(lent, F.col(price))
+        return extreme(own).over(up_to_here), extreme(borrowed).over(beyond_here)
+
+    return placed.withColumns(
+        {"year_high": F.greatest(*parts(F.max, "high")), "year_low": F.least(*parts(F.min, "low"))}
+    ).where(~lent)
 
 
-def resample_daily_bars(history: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
+def resample_daily_bars(
+    history: DataFrame, periods: Sequence[str] = ("week", "month")
+) -> DataFrame:
     """Roll daily bars up to each of ``periods``: week (from Monday), month, quarter or year."""
     starts = (
         F.struct(F.lit(name).alias("period"), F.trunc("trade_date", name).alias("period_start"))
@@ -110,9 +134,8 @@ def sector_daily_summary(returns: DataFrame, scope: DataFrame) -> DataFrame:
 def top_movers(returns: DataFrame, count: int = 5) -> DataFrame:
     """Each day's ``count`` biggest gainers and losers."""
     change = F.col("simple_return")
-    moved = returns.where(change != 0).select(
-        "trade_date", F.when(change > 0, "gainer").otherwise("loser").alias("side"), "symbol", change
-    )
+    side = F.when(change > 0, "gainer").otherwise("loser").alias("side")
+    moved = returns.where(change != 0).select("trade_date", side, "symbol", change)
     order = [F.abs(change).desc(), "symbol"]
     top = top_per_key(moved, ["trade_date", "side"], order, count, "position")
     return top.select("trade_date", "side", "position", "symbol", change)
@@ -125,9 +148,8 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     """
     symbol = Window.partitionBy("symbol")
     has_adjusted = F.count("adjusted_close").over(symbol) > 0
-    prices = history.select(
-        *BAR_KEY, F.when(has_adjusted, F.col("adjusted_close")).otherwise(F.col("close")).alias("price")
-    ).where(F.isnotnull("price"))
+    price = F.when(has_adjusted, F.col("adjusted_close")).otherwise(F.col("close"))
+    prices = history.select(*BAR_KEY, price.alias("price")).where(F.isnotnull("price"))
 
     earliest = (-F.unix_date("trade_date")).alias("earliest")
     peak = F.max(F.struct("price", earliest, "trade_date")).over(by_day())

@@ -1,6 +1,6 @@
 """Economic series by themselves, and as the context of prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.observations import newest_vintages
@@ -20,7 +20,10 @@ def series_monthly_change(observations: DataFrame) -> DataFrame:
         newest_vintages(observations)
         .where(F.isnotnull("value"))
         .groupBy("series_id", F.trunc("observation_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("observations"), F.max_by("value", "observation_date").alias("value"))
+        .agg(
+            F.count("*").alias("observations"),
+            F.max_by("value", "observation_date").alias("value"),
+        )
     )
     month_number = F.year("month_start") * MONTHS_PER_YEAR + F.month("month_start")
     a_year_before = (
@@ -88,7 +91,8 @@ def market_and_rate_betas(
     returns = materialize(returns.select(*BAR_KEY, F.col("simple_return").alias("y")))
     is_benchmark = F.col("symbol") == benchmark
     market = returns.where(is_benchmark).select("trade_date", F.col("y").alias("m"))
-    days = join_by_day(returns.where(~is_benchmark), market.join(rate_changes, "trade_date"), "trade_date")
+    factors = market.join(rate_changes, "trade_date")
+    days = join_by_day(returns.where(~is_benchmark), factors, "trade_date")
 
     # y is the symbol's return, m the market's and r the rate's change; a pair is a covariance.
     pairs = ("mm", "rr", "yy", "mr", "my", "ry")
@@ -99,7 +103,7 @@ def market_and_rate_betas(
     )
     y, m, r = map(F.col, "ymr")
     mm, rr, yy, mr, my, ry = map(F.col, pairs)
-    determinant: Column = mm * rr - mr * mr
+    determinant = mm * rr - mr * mr
     market_beta = (my * rr - ry * mr) / determinant
     rate_beta = (ry * mm - my * mr) / determinant
     return moments.where((F.col("days") >= min_days) & (determinant > _COLLINEAR * mm * rr)).select(

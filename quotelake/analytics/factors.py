@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.vectors import as_matrix, standardized_returns
 from quotelake.scaling.calendar import distinct_days
-from quotelake.schemas import ddl
 from quotelake.workspace import materialize, small_table
 
 # A matrix that travels has about this many cells at most: all of a calendar of 1,024 days.
@@ -46,7 +45,8 @@ def leading_return_factor(
             loading = as_matrix(batch, calendar, 0.0) @ weights
             yield pa.record_batch({"symbol": batch["symbol"], "days": days, "loading": loading})
 
-    loadings = materialize(vectors.mapInArrow(project, "symbol string, days bigint, loading double"))
+    projected = vectors.mapInArrow(project, "symbol string, days bigint, loading double")
+    loadings = materialize(projected)
     # The squares of n standardized scores sum to n - 1.
     direction, total = loadings.agg(F.sum("loading"), F.sum(F.col("days") - 1)).first()
     return loadings.withColumns(

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.aggregates import rolled_up_bar, total_volume, turnover
 from quotelake.functions.text import is_finite, normalize_identifier
-from quotelake.functions.times import HOUR, MINUTE, exchange_seconds, floor_time, period_number, shift
+from quotelake.functions.times import (
+    HOUR,
+    MINUTE,
+    exchange_seconds,
+    floor_time,
+    period_number,
+    shift,
+)
 from quotelake.operators.selection import UNKNOWN_SECTOR, symbol_sectors
 from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.medians import exact_medians
@@ -139,7 +146,8 @@ def price_jumps(bars: DataFrame, min_change: float = 0.02) -> DataFrame:
         return F.col(close) / F.col(previous) - 1
 
     def jumps(low: str, high: str, previous_low: str, previous_high: str) -> Column:
-        return (change(high, previous_low) > min_change) | (change(low, previous_high) < -min_change)
+        rises = change(high, previous_low) > min_change
+        return rises | (change(low, previous_high) < -min_change)
 
     def as_previous(rows: DataFrame, **names: str) -> DataFrame:
         time = shift(F.col("event_time"), BAR_SECONDS).alias("event_time")

@@ -9,8 +9,9 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.errors import QuotelakeError, RunRefused
+from quotelake.errors import QuotelakeError, RunRefused, StorageError
 from quotelake.jobs import raw, upkeep
+from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import Lake, require_ready
 from quotelake.jobs.publish import DEFAULT_BARS_PER_SYMBOL, run_publish
 from quotelake.jobs.snapshot import (
@@ -88,10 +89,19 @@ def verify(spark: SparkSession, options: Options) -> None:
         print(f"{ready.as_of}: {ready.run_id} is ready ({counts})")
 
 
+def audit(spark: SparkSession, options: Options) -> None:
+    """Fail unless the curated files still hold what was sealed."""
+    findings = audit_lake(Lake(spark, options.output_root), options.dates)
+    findings.show(findings.count(), truncate=False)
+    if damaged := findings.where(findings["finding"] != "INTACT").count():
+        raise StorageError(f"{damaged} dataset(s) differ from what was sealed")
+
+
 def rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild curated datasets from the raw layer."""
     lake = Lake(spark, options.output_root)
-    for name, job in {"prices": raw.rebuild_prices, "observations": raw.rebuild_observations}.items():
+    jobs = {"prices": raw.rebuild_prices, "observations": raw.rebuild_observations}
+    for name, job in jobs.items():
         for day, write in sorted(job(lake, options.dates).items()):
             print(f"{day}: {write.row_count} {name} {write.status}")
 
@@ -116,6 +126,7 @@ def ingest(spark: SparkSession, options: Options) -> None:
         options.checkpoint_root,
         options.watermark_delay,
         options.trigger,
+        check_stored_ids=options.check_stored_ids,
     )
     print(f"stopped; recent triggers dropped {late} late rows")
 
@@ -225,6 +236,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dates", required=True, nargs="+", **day)
     option("--data-dir", help="judge this folder's table of manifests")
 
+    option = command(audit, root)
+    option("--dates", nargs="+", help="default: all", **day)
+
     option = command(rebuild, root)
     option("--dates", required=True, nargs="+", **day)
 
@@ -236,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(ingest, stream, root)
     option("--checkpoint-root", help="default: <output root>/checkpoints")
     option("--watermark-delay", default=DEFAULT_WATERMARK_DELAY)
+    option("--check-stored-ids", action="store_true", help="also refuse ids that are reused later")
 
     command(inspect, root)
     command(replay, root)

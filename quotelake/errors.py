@@ -18,4 +18,4 @@ class ManifestNotReady(QuotelakeError):
 
 
 class StorageError(QuotelakeError):
-    """A job has nowhere safe to write, or another writer got there first."""
+    """There is nowhere safe to write, another writer got there first, or files were damaged."""

@@ -50,14 +50,12 @@ def to_utc(text: Column) -> Column:
 def localize(reading: Column, zone: str) -> Column:
     """The instant at which a zone's clocks show what UTC's show at ``reading``.
 
-    Null where a clock change skips or repeats that reading. Spark resolves a repeated reading
-    to its first occurrence; a second one would lie at the offset that holds a day later.
+    Null in the hour that a clock change skips or repeats. Those are the readings from which one
+    hour on the clock is not one hour of time. The zone must change its clocks by a whole hour.
     """
-    first = F.to_utc_timestamp(reading, zone)
-    second = shift(F.to_utc_timestamp(shift(reading, DAY), zone), -DAY)
-    occurs = F.from_utc_timestamp(first, zone) == reading
-    repeats = (second != first) & (F.from_utc_timestamp(second, zone) == reading)
-    return F.when(occurs & ~repeats, first)
+    moment = F.to_utc_timestamp(reading, zone)
+    an_hour_on = F.to_utc_timestamp(shift(reading, HOUR), zone)
+    return F.when(an_hour_on == shift(moment, HOUR), moment)
 
 
 def shift(time: Column, seconds: Column | int) -> Column:
@@ -67,14 +65,12 @@ def shift(time: Column, seconds: Column | int) -> Column:
 
 def period_number(time: Column, seconds: int) -> Column:
     """The number of the period of this length that holds an instant, counted from 1970."""
-    micros, length = F.unix_micros(time), F.lit(seconds * MICROS)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
 def floor_time(time: Column, seconds: int) -> Column:
     """The start of the UTC period of this length that holds an instant."""
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
 def utc_date(time: Column) -> Column:

@@ -71,6 +71,10 @@ class Outcome:
     observations: Tally
     writes: dict[str, Write] = field(default_factory=dict)
 
+    def stored_rows(self, dataset: str) -> int | None:
+        """How many rows a dataset now holds, or None if the date was refused."""
+        return self.writes[dataset].row_count if self.writes else None
+
     @property
     def objections(self) -> list[str]:
         """Every reason to refuse the date."""
@@ -118,7 +122,9 @@ def run_backfill(
     prices, observations = side_by_side(
         spark,
         lambda: take_prices(sources.daily_bars, sources.symbol_scope, dates, window_days),
-        lambda: take_observations(sources.series_vintages, sources.series_scope, dates, window_days),
+        lambda: take_observations(
+            sources.series_vintages, sources.series_scope, dates, window_days
+        ),
     )
     outcomes = [Outcome(day, prices.tallies[day], observations.tallies[day]) for day in dates]
     sound = [outcome.as_of for outcome in outcomes if not outcome.objections]
@@ -170,7 +176,7 @@ def outcome_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFram
             outcome.prices.missing,
             outcome.prices.bad,
             outcome.observations.bad,
-            *(outcome.writes[name].row_count if outcome.writes else None for name in COUNTED.values()),
+            *map(outcome.stored_rows, COUNTED.values()),
         )
         for outcome in outcomes
     )

@@ -21,7 +21,7 @@ from quotelake.operators.messages import (
 from quotelake.operators.selection import combine_sources
 from quotelake.scaling.calendar import join_by_day
 from quotelake.scaling.keyed import join_lookup, mark_first
-from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, LINEAGE, MESSAGE_ADDRESS, PRICE_RECORD
+from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, MESSAGE_ADDRESS
 from quotelake.sinks import filesystem
 from quotelake.sinks.dated import DatedDataset
 from quotelake.streaming.outputs import StreamOutputs
@@ -42,8 +42,8 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
         .where(F.col("rejection_reason").isin(*SPELLING_REASONS))
         .withColumnRenamed("rejection_reason", "old_reason")
     )
-    judged = judge_messages(respell_messages(parse_messages(misspelled)))
-    repaired = materialize(judged.select(*PRICE_RECORD, *LINEAGE, "old_reason", "rejection_reason"))
+    parsed = materialize(parse_messages(misspelled).drop("raw_value"))
+    repaired = judge_messages(respell_messages(parsed))
 
     # The accepted table is by far the larger side, so it is cut down to the ids in question.
     stored = (

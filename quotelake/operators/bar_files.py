@@ -7,7 +7,6 @@ cell positions once, and travels with its lines.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.rules import any_of
 from quotelake.functions.text import parse_number
 from quotelake.operators.bars import judge_bars, price_record_columns
 from quotelake.schemas import BAR_VALUES, PROVIDER_VALUES
@@ -30,12 +29,18 @@ def import_bar_files(files: DataFrame) -> DataFrame:
     such as a file id, pass through.
     """
     passed = [name for name in files.columns if name not in ("symbol", "bar_interval", "content")]
-    cells = _named_cells(files.withColumnRenamed("bar_interval", "interval"))
-    numbers = cells.withColumns(
-        {name: parse_number(F.col(f"{name}_text")) for name in PROVIDER_VALUES}
+    lines = _data_lines(files.withColumnRenamed("bar_interval", "interval"))
+    standard = (
+        lines.withColumn("cells", _cells(F.col("line")))
+        .withColumns(
+            {"time_text": _cell(F.col("time_at")), "texts": F.transform("values_at", _cell)}
+        )
+        .withColumn("numbers", F.transform("texts", parse_number))
+        .withColumns({name: F.col("numbers")[i] for i, name in enumerate(PROVIDER_VALUES)})
     )
-    junk = any_of(F.isnotnull(f"{name}_text") & F.isnull(name) for name in PROVIDER_VALUES)
-    lines = judge_bars(numbers).withColumn("valid", ~junk & (F.col("violations") == ""))
+    no_junk = F.size(F.array_compact("numbers")) == F.size(F.array_compact("texts"))
+    judged = judge_bars(standard.withColumn("no_junk", no_junk))
+    lines = judged.withColumn("valid", F.col("no_junk") & (F.col("violations") == ""))
     return lines.withColumns(price_record_columns()).select(
         *passed,
         "line_no",
@@ -44,32 +49,25 @@ def import_bar_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _named_cells(files: DataFrame) -> DataFrame:
-    """Each data line's time and values as ``<name>_text``, null where there is none."""
+def _data_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` after a file's header, with the positions of its time and its values."""
     text = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
-    unified = files.withColumn("content", F.replace(text, F.lit("\r\n"), F.lit("\n")))
-    split = unified.withColumn("lines", _lines(F.col("content"))).drop("content")
-
     headers = F.transform(
         _cells(F.get("lines", 0)),
         lambda cell: F.replace(F.lower(_unquote(cell)), F.lit(" "), F.lit("_")),
     )
     positions = {
-        "time": F.coalesce(_position("datetime"), _position("date")),
-        **{name: _position(name) for name in PROVIDER_VALUES},
+        "time_at": F.coalesce(_position("datetime"), _position("date")),
+        "values_at": F.array(*map(_position, PROVIDER_VALUES)),
     }
-    lines = (
-        split.withColumn("headers", headers)
-        .withColumns({f"{name}_at": position for name, position in positions.items()})
+    return (
+        files.withColumn("content", F.replace(text, F.lit("\r\n"), F.lit("\n")))
+        .withColumn("lines", _lines(F.col("content")))
+        .withColumn("headers", headers)
+        .withColumns(positions)
         .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
-        .drop("lines", "headers")
-    )
-    return lines.withColumn("cells", _cells(F.col("line"))).withColumns(
-        {
-            "line_no": F.col("line_no").cast("bigint"),
-            **{f"{name}_text": _value(F.get("cells", F.col(f"{name}_at"))) for name in positions},
-        }
+        .withColumn("line_no", F.col("line_no").cast("bigint"))
     )
 
 
@@ -94,5 +92,7 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def _value(cell: Column) -> Column:
+def _cell(position: Column) -> Column:
+    """The text of a line's cell, or null where it holds nothing."""
+    cell = F.get("cells", position)
     return F.when(~cell.isin("", "NaN", '""', '"NaN"'), _unquote(cell))

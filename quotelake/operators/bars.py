@@ -88,7 +88,8 @@ def bar_rules() -> Rules:
 def judge_bars(standard: DataFrame) -> DataFrame:
     """Add ``normal_symbol``, ``event_time`` and ``violations``, which is empty for a valid bar."""
     reading, parsed, violations = _judging_steps()
-    return standard.select("*", reading).select("*", parsed).select("*", violations).drop("_reading")
+    judged = standard.select("*", reading).select("*", parsed).select("*", violations)
+    return judged.drop("_reading")
 
 
 @cache

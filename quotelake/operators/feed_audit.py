@@ -156,6 +156,31 @@ def watermark_delay_losses(
     return bars.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 
 
+def lost_bars_by_symbol(classified: DataFrame, delay_minutes: int = 30) -> DataFrame:
+    """Each symbol's bars, and how many of them one watermark delay loses in all their copies."""
+    in_time = F.coalesce("micros_behind", F.lit(-1)) < delay_minutes * MINUTE * MICROS
+    return (
+        message_lateness(classified)
+        .groupBy("symbol", "event_id")
+        .agg(F.bool_or(in_time).alias("kept"))
+        .groupBy("symbol")
+        .agg(F.count("*").alias("total_bars"), F.count_if(~F.col("kept")).alias("lost_bars"))
+    )
+
+
+def future_dated_bars(classified: DataFrame, delay_minutes: int = 30) -> DataFrame:
+    """The accepted messages dated so far ahead that they push the watermark past the present.
+
+    Punctual bars of every symbol are then dropped as late, up to ``blocks_until``.
+    """
+    blocks_until = shift(F.col("event_time"), -delay_minutes * MINUTE)
+    return (
+        accepted_bars(classified, *LINEAGE, "event_id", "symbol", "event_time")
+        .withColumn("blocks_until", blocks_until)
+        .where(F.col("blocks_until") > F.col("kafka_timestamp"))
+    )
+
+
 def sample_quarantine(rejected: DataFrame, per_reason: int = 20) -> DataFrame:
     """A repeatable sample of the rejected messages of each reason, and their ``population``."""
     draw = F.sha2(message_address(), 256)

@@ -83,3 +83,24 @@ def dates_to_backfill(verdicts: DataFrame, through: Column) -> DataFrame:
         .select("bucket_name", "as_of", reason.alias("reason"), "last_ready")
         .where((F.weekday("as_of") < SATURDAY) & (F.col("reason") != READY))
     )
+
+
+def manifest_count_drops(verdicts: DataFrame, max_drop: float = 0.1) -> DataFrame:
+    """The counts of ready batches that fell by over ``max_drop`` since the last ready one.
+
+    Consecutive snapshots overlap almost wholly, so such a fall suggests a partial load, which a
+    manifest by itself cannot show.
+    """
+    in_order = Window.partitionBy("bucket_name", "dataset").orderBy("as_of")
+    records, before = F.col("records"), F.col("previous_records")
+    return (
+        verdicts.where(F.col("verdict") == READY)
+        .unpivot(["bucket_name", "as_of"], list(COUNTS), "dataset", "records")
+        .withColumns(
+            {
+                "previous_as_of": F.lag("as_of").over(in_order),
+                "previous_records": F.lag("records").over(in_order),
+            }
+        )
+        .where((before > 0) & (records < before * (1 - max_drop)))
+    )

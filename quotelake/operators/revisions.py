@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.documents import flatten_series
 from quotelake.operators.observations import OBSERVATION_KEY, VINTAGE_ORDER, normalize_observations
+from quotelake.operators.selection import scope_names
 from quotelake.scaling.keyed import last_per_key
 
 # The provider's end date for a value that still stands.
@@ -65,6 +66,36 @@ def observation_revisions(observations: DataFrame) -> DataFrame:
     )
 
 
+def series_freshness(
+    observations: DataFrame, scope: DataFrame, as_of: date, patience: float = 2
+) -> DataFrame:
+    """Whether each configured series still gets new periods, judged by its own past rhythm.
+
+    A series is ``OVERDUE`` when no new period has appeared for ``patience`` times its longest
+    earlier wait. A snapshot accepts an empty or discontinued series, so nothing else reports it.
+    """
+    known = observations.where(F.isnotnull("value") & (F.col("realtime_start") <= as_of))
+    periods = known.groupBy(*OBSERVATION_KEY).agg(F.min("realtime_start").alias("released"))
+    release_before = F.lag("released").over(Window.partitionBy("series_id").orderBy("released"))
+    rhythms = (
+        periods.withColumn("wait", F.datediff("released", release_before))
+        .groupBy("series_id")
+        .agg(
+            F.max("observation_date").alias("last_period"),
+            F.max("released").alias("last_release"),
+            F.max("wait").alias("longest_wait_days"),
+        )
+    )
+    silent_days = F.datediff(F.lit(as_of), "last_release")
+    status = (
+        F.when(F.isnull("last_release"), "NO_DATA")
+        .when(silent_days > patience * F.col("longest_wait_days"), "OVERDUE")
+        .otherwise("CURRENT")
+    )
+    configured = scope_names(scope, "series_id")
+    return configured.join(rhythms, "series_id", "left").withColumn("status", status)
+
+
 def document_sightings(documents: DataFrame) -> DataFrame:
     """The value that the documents of each ``as_of`` give each observation; the newest wins."""
     rows = flatten_series(documents).withColumn("series_id", F.col("series_key"))

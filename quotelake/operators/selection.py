@@ -62,10 +62,11 @@ def latest_replies(replies: DataFrame, scope: DataFrame | None = None) -> DataFr
 
 def require_all_symbols(replies: DataFrame, scope: DataFrame) -> None:
     """Refuse the run unless every configured symbol has a row."""
-    absent = scope_names(scope, "symbol").join(scope_names(replies, "symbol"), "symbol", "left_anti")
+    answered = scope_names(replies, "symbol")
+    absent = scope_names(scope, "symbol").join(answered, "symbol", "left_anti")
     count, example = absent.agg(F.count("*"), F.min("symbol")).first()
     if count:
-        raise RunRefused(f"the provider returned nothing for {count} symbol(s), such as {example!r}")
+        raise RunRefused(f"the provider sent nothing for {count} symbol(s), such as {example!r}")
 
 
 def missing_symbols(replies: DataFrame, scope: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -8,8 +8,8 @@ from quotelake.functions.times import HOUR, MICROS, floor_time, utc_date
 from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import PRICE_RECORD
 
-# Offsets are compared in blocks of 2**14, those in blocks of 2**34, and those all together.
-_BLOCK_BITS = (14, 34, None)
+# Offsets are compared in blocks of 2**10, those in blocks of 2**30, and those all together.
+_BLOCK_BITS = (10, 30, None)
 
 # 2**14 registers put a count's standard error at 0.8%.
 _SKETCH_BITS = 14
@@ -82,7 +82,9 @@ def payload_field_drift(messages: DataFrame) -> DataFrame:
     return (
         shapes.withColumn("member", F.explode(last_of_each_key(F.arrays_zip("key", "value"))))
         .groupBy(
-            "sent_date", F.col("member.key").alias("field"), F.col("member.value").alias("json_type")
+            "sent_date",
+            F.col("member.key").alias("field"),
+            F.col("member.value").alias("json_type"),
         )
         .agg(F.sum("messages").alias("messages"))
         .withColumn("expected", F.col("field").isin(*PRICE_RECORD))

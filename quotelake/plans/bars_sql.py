@@ -27,7 +27,8 @@ WHERE NOT EXISTS (FROM answered WHERE name = symbol AND as_of = run.as_of)
 # The reply fingerprints' counts and matches, found by comparing the contents themselves.
 EQUAL_REPLIES_SQL = f"""
 WITH contents AS (
-    SELECT fetch_id, count(*) AS row_count, list_sort(list((symbol, event_time, {VALUES}))) AS content
+    SELECT fetch_id, count(*) AS row_count,
+        list_sort(list((symbol, event_time, {VALUES}))) AS content
     FROM ({DAILY_RECORDS_SQL}) GROUP BY fetch_id
 )
 SELECT fetch_id, row_count, min(fetch_id) OVER (PARTITION BY content) AS same_as FROM contents

@@ -45,7 +45,8 @@ GROUP BY 1, 2, 3
 
 MISSING_TRADING_DAYS_SQL = f"""
 WITH history AS ({PRICE_HISTORY_SQL}), steps AS (
-    SELECT symbol, trade_date, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS since
+    SELECT symbol, trade_date,
+        lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS since
     FROM history
 )
 SELECT symbol, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_days

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.text import normalize_identifier
 from quotelake.operators.bars import normalize_bars, standardize_bars
 from quotelake.operators.messages import classify_messages, first_accepted_bars
 from quotelake.operators.observations import normalize_observations
 from quotelake.operators.price_history import daily_history
 from quotelake.operators.selection import combine_sources
 from quotelake.scaling.calendar import distinct_days
-from quotelake.schemas import DAILY
+from quotelake.schemas import DAILY, TIME_COLUMNS
 from quotelake.sources.tables import REPLY_TABLES, read_table, stream_table
 
 # The run date that queries report on unless they are given another.
@@ -28,8 +29,12 @@ def run_dates(spark: SparkSession, data_dir: str) -> list[date]:
 
 def provider_bars(spark: SparkSession, data_dir: str, *intervals: str) -> DataFrame:
     """The provider's rows of these intervals, standardized but unchecked."""
-    tables = {i: read_table(spark, data_dir, REPLY_TABLES[i], spread_by="row_no") for i in intervals}
-    return combine_sources(*(standardize_bars(rows, interval) for interval, rows in tables.items()))
+
+    def standardized(interval: str) -> DataFrame:
+        rows = read_table(spark, data_dir, REPLY_TABLES[interval], spread_by=TIME_COLUMNS[interval])
+        return standardize_bars(rows, interval)
+
+    return combine_sources(*map(standardized, intervals))
 
 
 def price_records(spark: SparkSession, data_dir: str, *intervals: str) -> DataFrame:
@@ -44,12 +49,23 @@ def price_history(spark: SparkSession, data_dir: str, *values: str) -> DataFrame
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid economic observations in all their vintages."""
-    return normalize_observations(read_table(spark, data_dir, "series_vintages"))
+    return normalize_observations(read_table(spark, data_dir, "series_vintages", spread_by="date"))
+
+
+def observations_of(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:
+    """The valid observations of a few series. The others' rows are never parsed."""
+    rows = read_table(spark, data_dir, "series_vintages")
+    return normalize_observations(rows.where(normalize_identifier(rows["series_id"]).isin(*series)))
+
+
+def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained topic, laid out for parsing."""
+    return read_table(spark, data_dir, "price_messages", spread_by="kafka_offset")
 
 
 def classified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic, parsed and judged."""
-    return classify_messages(read_table(spark, data_dir, "price_messages", spread_by="kafka_offset"))
+    return classify_messages(retained_messages(spark, data_dir))
 
 
 def streamed_bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:

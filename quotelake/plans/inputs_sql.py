@@ -127,7 +127,8 @@ QUALIFY row_number() OVER (
 """
 
 SECTORS_SQL = f"""
-SELECT {normal("listed.symbol")} AS symbol, min(sector) AS sector FROM symbol_scope listed GROUP BY 1
+SELECT {normal("listed.symbol")} AS symbol, min(sector) AS sector
+FROM symbol_scope listed GROUP BY 1
 """
 
 OBSERVATION_COLUMNS = f"""

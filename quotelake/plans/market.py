@@ -69,7 +69,7 @@ def prices_with_economic_context(
     """Each daily close with the rate and price level known that day, and net of inflation."""
     return economy.prices_with_economic_context(
         inputs.price_history(spark, data_dir, "close"),
-        inputs.observations(spark, data_dir),
+        inputs.observations_of(spark, data_dir, rate_series, price_index_series),
         rate_series,
         price_index_series,
     )
@@ -82,9 +82,9 @@ def market_and_rate_betas(
     rate_series: str = inputs.RATE_SERIES,
 ) -> DataFrame:
     """Each symbol's sensitivity to the benchmark and to changes in the interest rate."""
-    return economy.market_and_rate_betas(
-        daily_returns(spark, data_dir), inputs.observations(spark, data_dir), benchmark, rate_series
-    )
+    returns = daily_returns(spark, data_dir)
+    rates = inputs.observations_of(spark, data_dir, rate_series)
+    return economy.market_and_rate_betas(returns, rates, benchmark, rate_series)
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

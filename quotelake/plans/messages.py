@@ -42,6 +42,16 @@ def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.watermark_delay_losses(inputs.classified_messages(spark, data_dir))
 
 
+def lost_bars_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols bear the losses of the default watermark delay, and so need republishing."""
+    return feed_audit.lost_bars_by_symbol(inputs.classified_messages(spark, data_dir))
+
+
+def future_dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages whose far-future times make the consumer drop everyone else's bars."""
+    return feed_audit.future_dated_bars(inputs.classified_messages(spark, data_dir))
+
+
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rejected messages of each kind, always the same ones, to look at by hand."""
     rejected = messages.quarantined_messages(inputs.classified_messages(spark, data_dir))
@@ -53,7 +63,7 @@ def replay_quarantine(
 ) -> DataFrame:
     """Rebuild the consumer's tables, then recover the bars that were only misspelled."""
     outputs = StreamOutputs(spark, output_root or new_folder(spark, "stream"))
-    outputs.rebuild(read_table(spark, data_dir, "price_messages"))
+    outputs.rebuild(inputs.retained_messages(spark, data_dir))
     return upkeep.replay_quarantine(outputs)
 
 
@@ -64,8 +74,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types publishers really sent each day, ignored ones included."""
-    topic = read_table(spark, data_dir, "price_messages", spread_by="kafka_offset")
-    return topic_health.payload_field_drift(topic)
+    return topic_health.payload_field_drift(inputs.retained_messages(spark, data_dir))
 
 
 def heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:

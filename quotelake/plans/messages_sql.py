@@ -79,6 +79,19 @@ SELECT delay_minutes, coalesce(sum(late), 0)::BIGINT AS late_messages,
 FROM delays LEFT JOIN bars USING (delay_minutes) GROUP BY delay_minutes
 """
 
+LOST_BARS_BY_SYMBOL_SQL = f"""
+SELECT symbol, count(DISTINCT event_id) AS total_bars,
+    total_bars - count(DISTINCT event_id)
+        FILTER (front IS NULL OR event_time > front - INTERVAL 30 MINUTE) AS lost_bars
+FROM ({MESSAGE_FRONTS_SQL}) GROUP BY symbol
+"""
+
+FUTURE_DATED_BARS_SQL = f"""
+SELECT kafka_topic, kafka_partition, kafka_offset, kafka_timestamp, event_id, symbol, event_time,
+    event_time - INTERVAL 30 MINUTE AS blocks_until
+FROM ({ACCEPTED_MESSAGES_SQL}) WHERE blocks_until > kafka_timestamp
+"""
+
 SAMPLE_QUARANTINE_SQL = f"""
 SELECT rejection_reason,
     (row_number() OVER (PARTITION BY rejection_reason
@@ -108,7 +121,7 @@ FROM (SELECT *, {REJECTION_REASON} AS new_reason FROM repaired)
 
 OFFSET_GAPS_SQL = """
 SELECT kafka_topic, kafka_partition, lag(kafka_offset) OVER offsets + 1 AS first_missing,
-    kafka_offset - 1 AS last_missing, kafka_offset - lag(kafka_offset) OVER offsets - 1 AS missing_count,
+    kafka_offset - 1 AS last_missing, kafka_offset - first_missing AS missing_count,
     timezone('UTC', lag(kafka_timestamp) OVER offsets) AS sent_before,
     timezone('UTC', kafka_timestamp) AS sent_after
 FROM price_messages
@@ -127,7 +140,8 @@ WITH members AS (
 )
 SELECT kafka_timestamp::DATE AS sent_date, field,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-         WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+         WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+         ELSE lower(kind) END AS json_type,
     count(*) AS messages,
     field IN ('symbol', 'interval', 'event_time', 'open', 'high', 'low', 'close', 'adjusted_close',
               'volume', 'source', 'ingested_at', 'event_id') AS expected
@@ -135,7 +149,8 @@ FROM standing GROUP BY 1, 2, 3
 """
 
 HEAVY_MESSAGE_KEYS_SQL = """
-SELECT message_key, count(*) AS estimated_messages, (sum(count(*)) OVER ())::BIGINT AS total_messages
+SELECT message_key, count(*) AS estimated_messages,
+    (sum(count(*)) OVER ())::BIGINT AS total_messages
 FROM price_messages WHERE message_key IS NOT NULL GROUP BY message_key
 QUALIFY estimated_messages * 100 >= total_messages
 """

@@ -92,6 +92,14 @@ def observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.observation_revisions(inputs.observations(spark, data_dir))
 
 
+def series_freshness(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.REPORT_DATE
+) -> DataFrame:
+    """Which configured series are current, which have stopped appearing, and which never did."""
+    scope = read_table(spark, data_dir, "series_scope")
+    return revisions.series_freshness(inputs.observations(spark, data_dir), scope, as_of)
+
+
 def series_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series by month, whatever its frequency, with its change over a year."""
     return economy.series_monthly_change(inputs.observations(spark, data_dir))

@@ -14,6 +14,7 @@ from quotelake.jobs.lake import Lake
 from quotelake.jobs.snapshot import SnapshotSources, outcome_report, run_backfill, run_snapshot
 from quotelake.operators import manifests
 from quotelake.plans import inputs
+from quotelake.plans.series import land_raw_series
 from quotelake.schemas import BAR_VALUES
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_folder
@@ -82,6 +83,23 @@ def rebuild_prices_from_raw(
     return rebuilt.select("as_of", "event_id", "symbol", "event_time", *BAR_VALUES)
 
 
+def rebuild_observations_from_raw(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    as_of: date = inputs.REPORT_DATE,
+) -> DataFrame:
+    """Land a date's raw series, then rebuild the curated observations; none if one is bad."""
+    lake = Lake(spark, output_root or new_folder(spark, "lake"))
+    land_raw_series(spark, data_dir, lake.root, as_of)
+    try:
+        rebuilt = raw.rebuild_observations(lake, [as_of])
+    except RunRefused as refusal:
+        log.warning("%s", refusal)
+        rebuilt = {}
+    return lake.dataset("economic_curated").read(rebuilt).drop("ingested_at")
+
+
 def verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bucket's batch of each date is ready to load, by its latest manifest."""
     versions = read_table(spark, data_dir, "audit_manifests")
@@ -92,3 +110,8 @@ def dates_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays on which a bucket has no ready batch, up to the last date of any bucket."""
     last_date = read_table(spark, data_dir, "audit_manifests").agg(F.max("as_of")).scalar()
     return manifests.dates_to_backfill(verify_manifests(spark, data_dir), last_date)
+
+
+def manifest_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ready batches that hold far fewer records than their bucket's batch before."""
+    return manifests.manifest_count_drops(verify_manifests(spark, data_dir))

@@ -34,7 +34,8 @@ def snapshot_tables(pick: str = "max") -> str:
     tallies AS (
         SELECT as_of,
             (SELECT count(*) FROM configured)
-                - (SELECT count(DISTINCT name) FROM taken WHERE as_of = dates.as_of) AS missing_symbols,
+                - (SELECT count(DISTINCT name) FROM taken WHERE as_of = dates.as_of)
+                AS missing_symbols,
             (SELECT count(*) FROM taken WHERE as_of = dates.as_of AND violations <> '') AS bad_bars,
             (SELECT count(*) FROM selected WHERE as_of = dates.as_of AND violations <> '')
                 AS bad_observations,
@@ -76,6 +77,12 @@ SELECT as_of, event_id, symbol, event_time, {VALUES}
 FROM prices JOIN runs USING (as_of) WHERE missing_symbols + bad_bars = 0
 """
 
+REBUILD_OBSERVATIONS_FROM_RAW_SQL = f"""
+WITH selected AS ({selected_observations("SELECT DATE '2026-09-25' AS as_of")})
+SELECT {OBSERVATION_COLUMNS}, as_of FROM selected given
+WHERE NOT EXISTS (FROM selected WHERE violations <> '')
+"""
+
 
 def _count(name: str) -> str:
     path = f"'$.counts.{name}'"
@@ -90,7 +97,8 @@ WITH latest AS MATERIALIZED (
     QUALIFY row_number() OVER (
         PARTITION BY bucket_name, as_of ORDER BY written_at DESC, version_id DESC) = 1
 ), parts AS (
-    SELECT *, {_count("market_prices")} AS prices, {_count("economic_observations")} AS observations,
+    SELECT *, {_count("market_prices")} AS prices,
+        {_count("economic_observations")} AS observations,
         [name FOR name IN ['economic_curated', 'fred_raw', 'market_curated', 'market_raw']
               IF NOT list_contains(coalesce(json_keys(manifest, '$.objects'), []), name)] AS lacking
     FROM latest
@@ -124,3 +132,15 @@ SELECT bucket_name, as_of, coalesce(verdict, 'ABSENT') AS reason,
 FROM due LEFT JOIN verdicts USING (bucket_name, as_of)
 WHERE isodow(as_of) <= 5 AND verdict IS DISTINCT FROM 'READY'
 """
+
+MANIFEST_COUNT_DROPS_SQL = f"""
+WITH counts AS (
+    SELECT bucket_name, as_of, unnest(['market_prices', 'economic_observations']) AS dataset,
+        unnest([market_prices, economic_observations]) AS records
+    FROM ({VERIFY_MANIFESTS_SQL}) WHERE verdict = 'READY'
+)
+SELECT *, lag(as_of) OVER runs AS previous_as_of, lag(records) OVER runs AS previous_records
+FROM counts
+WINDOW runs AS (PARTITION BY bucket_name, dataset ORDER BY as_of)
+QUALIFY previous_records > 0 AND records < previous_records * 0.9::DOUBLE
+"""

@@ -1,4 +1,4 @@
-"""Queries that publish, or replay the retained topic through a streaming job until it is drained."""
+"""Queries that publish bars, or drain the retained topic through a streaming job."""
 
 import logging
 from datetime import UTC, datetime, time

@@ -19,7 +19,8 @@ WITH configured AS ({SECTORS_SQL}), taken AS (
     QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY message_key)
         AND row_number() OVER (PARTITION BY message_key, fetch_id ORDER BY row_no DESC) <= 3
 ), records AS (
-    SELECT * FROM taken JOIN ({PRICE_RECORDS_SQL}) USING (fetch_id, row_no) WHERE bar_interval = '5m'
+    SELECT * FROM taken JOIN ({PRICE_RECORDS_SQL}) USING (fetch_id, row_no)
+    WHERE bar_interval = '5m'
 )
 SELECT message_key, (row_number() OVER (PARTITION BY symbol ORDER BY row_no))::INTEGER AS position,
     event_id, event_time, {VALUES}
@@ -98,7 +99,8 @@ WITH pauses AS (
         + lag(kafka_timestamp) OVER (PARTITION BY message_key ORDER BY kafka_timestamp) AS paused
     FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE message_key IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY message_key ORDER BY kafka_timestamp) AS spell
+    SELECT *,
+        count(*) FILTER (paused) OVER (PARTITION BY message_key ORDER BY kafka_timestamp) AS spell
     FROM pauses
 )
 SELECT message_key, min(kafka_timestamp) AS first_sent, max(kafka_timestamp) AS last_sent,

@@ -1,12 +1,12 @@
 """Exact medians of groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.scaling.keyed import join_lookup
 from quotelake.workspace import materialize
 
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 100_000
 HISTOGRAM_BINS = 4_096
 
 
@@ -20,25 +20,28 @@ def exact_medians(
     large group histograms first narrow such a range to at most ``max_values`` rows.
     """
     values = rows.select(key, F.col(value).alias("value"))
-    large = values.groupBy(key).agg(
-        F.count("*").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    ranges = materialize(
-        large.where(F.col("total") > max_values).withColumns(
-            {"below": F.lit(0).cast("bigint"), "inside": F.col("total")}
-        )
-    )
+    groups = values.groupBy(key).agg(F.count("*").alias("total"), *_ends())
+    large = groups.where(F.col("total") > max_values)
+    if not large.isEmpty():
+        ranges = _middle_ranges(values, large, key, max_values)
+        clamped = F.least(F.greatest("value", "low"), "high").alias("value")
+        values = join_lookup(values, ranges, [key], "left").select(key, clamped)
+    return values.groupBy(key).agg(F.median("value").alias("median"), F.count("*").alias("count"))
+
+
+def _ends() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _middle_ranges(values: DataFrame, groups: DataFrame, key: str, max_values: int) -> DataFrame:
+    """For each group, a range from ``low`` to ``high`` that holds its middle and few values."""
+    ranges = groups.withColumns({"below": F.lit(0).cast("bigint"), "inside": F.col("total")})
     crowded = (F.col("inside") > max_values) & (F.col("low") < F.col("high"))
-    while not ranges.where(crowded).isEmpty():
+    while True:
         narrowed = _narrow(values, ranges.where(crowded), key)
         ranges = materialize(ranges.where(~crowded).unionByName(narrowed))
-
-    clamped = F.least(F.greatest("value", "low"), "high")
-    return (
-        join_lookup(values, ranges.select(key, "low", "high"), [key], "left")
-        .groupBy(key)
-        .agg(F.median(clamped).alias("median"), F.count("*").alias("count"))
-    )
+        if ranges.where(crowded).isEmpty():
+            return ranges
 
 
 def _narrow(values: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
@@ -52,7 +55,7 @@ def _narrow(values: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
             "below",
             F.width_bucket("value", "low", "high", F.lit(HISTOGRAM_BINS)).alias("bin"),
         )
-        .agg(F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count("*").alias("inside"), *_ends())
     )
     through = F.col("below") + F.sum("inside").over(Window.partitionBy(key).orderBy("bin"))
     half = F.col("total") / 2

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_TASKS_PER_SPLIT = 16
+
 
 def evaluated_once(**columns: Column) -> Column:
     """Columns for a ``select``, if they are costly and later filters will test them.
@@ -14,11 +16,8 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has too few splits to occupy even half of the cores."""
-    return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
-
-
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to every core, by a column with many values."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def spread_out(rows: DataFrame, key: str, splits: int) -> DataFrame:
+    """Deal rows out by a many-valued ``key`` if their ``splits`` would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, splits * _MAX_TASKS_PER_SPLIT)
+    return rows.repartition(tasks, key) if tasks > 2 * splits else rows

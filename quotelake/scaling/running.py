@@ -50,7 +50,8 @@ def with_running(
     piece = [*keys, "_stretch"]
     rows = rows.withColumn("_stretch", stretch)
 
-    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("_stretch")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opening = {name: f"_opening_{name}" for name in totals}
     openings = rows.groupBy(*piece).agg(
         *(

@@ -9,6 +9,9 @@ FIVE_MINUTES = "5m"
 INTERVALS = (DAILY, FIVE_MINUTES)
 BAR_SECONDS = 300
 
+# What the price provider calls a bar's time at each interval.
+TIME_COLUMNS = {DAILY: "date", FIVE_MINUTES: "datetime"}
+
 EXCHANGE_ZONE = "America/New_York"
 DEFAULT_TOPIC = "market-prices"
 
@@ -103,7 +106,7 @@ def reply_layout(interval: str) -> Layout:
         "row_no": "bigint",
         "as_of": "date",
         "symbol": "string",
-        "date" if interval == DAILY else "datetime": "string",
+        TIME_COLUMNS[interval]: "string",
         **PROVIDER_VALUES,
     }
 

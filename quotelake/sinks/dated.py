@@ -63,8 +63,7 @@ class DatedDataset:
 
     def write_if_changed(self, rows: DataFrame) -> dict[date, Write]:
         """Store each date of ``rows`` unless it is stored already. Reads ``rows`` twice."""
-        content = sorted(set(rows.columns) - {self.date_column, *_NOT_CONTENT})
-        summary = content_fingerprint(rows, [self.date_column], content).collect()
+        summary = self.summarize(rows).collect()
         changed = self.changed_partitions({day: fingerprint for day, _, fingerprint in summary})
         self.replace(rows, changed)
         return {
@@ -72,6 +71,11 @@ class DatedDataset:
             for day, row_count, _ in summary
         }
 
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """Each date of ``rows``, with its row count and fingerprint."""
+        content = sorted(set(rows.columns) - {self.date_column, *_NOT_CONTENT})
+        return content_fingerprint(rows, [self.date_column], content)
+
     def changed_partitions(self, fingerprints: Mapping[Day, str]) -> dict[Day, str]:
         """Those of the dates whose stored fingerprint is absent or another one."""
         return {day: new for day, new in fingerprints.items() if self.fingerprint(day) != new}
@@ -98,7 +102,8 @@ class DatedDataset:
     def _overwrite_dates(self, rows: DataFrame) -> None:
         if self.file_format == "json":
             fields = rows.drop(self.date_column)
-            line = canonical_json(F.struct(*(f"`{name}`" for name in fields.columns)), fields.schema)
+            record = F.struct(*(f"`{name}`" for name in fields.columns))
+            line = canonical_json(record, fields.schema)
             writer = rows.select(self.date_column, line.alias("line")).write.format("text")
         else:
             writer = rows.write.format("parquet").option("compression", "snappy")

@@ -92,7 +92,7 @@ class MergedTable:
     def merge(
         self, incoming: DataFrame, partitions: Sequence, merge: Merge, label: str | None = None
     ) -> None:
-        """Replace these partitions, which hold all incoming rows, by ``merge(stored, incoming)``."""
+        """Replace these partitions, which cover ``incoming``, by ``merge(stored, incoming)``."""
         self.replace(merge(self.read(partitions), incoming), partitions, label)
 
     def _folder(self, load: str, value: str) -> str:

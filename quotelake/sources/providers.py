@@ -79,8 +79,8 @@ def fetch_bars(
             for symbol, request_id in batch.itertuples(index=False):
                 reply = client(symbol, interval=interval, start=start, end=end, auto_adjust=False)
                 if not reply.empty:
-                    rows = _reply_rows(reply).assign(fetch_id=request_id, as_of=as_of, symbol=symbol)
-                    yield rows.reindex(columns=list(layout))
+                    asked = {"fetch_id": request_id, "as_of": as_of, "symbol": symbol}
+                    yield _reply_rows(reply).assign(**asked).reindex(columns=list(layout))
 
     requests = _requests(scope, "symbol", parallel_requests)
     replies = materialize(requests.mapInPandas(ask, ddl(layout)))
@@ -134,7 +134,7 @@ def fetch_series(
                     return
 
     requests = _requests(scope, "series_id", parallel_requests)
-    replies = materialize(requests.mapInPandas(ask, "document_id bigint, body string, error string"))
+    replies = materialize(requests.mapInPandas(ask, "document_id long, body string, error string"))
     (error,) = replies.agg(F.min("error")).first()
     if error is not None:
         raise ProviderError(error)

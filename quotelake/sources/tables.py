@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.scaling.projection import leaves_cores_idle, over_all_cores
+from quotelake.scaling.projection import spread_out
 from quotelake.schemas import (
     DAILY,
     FIVE_MINUTES,
@@ -55,7 +55,7 @@ def read_table(
     such work names a column to ``spread_by``; a table with enough splits is never shuffled.
     """
     rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-    return over_all_cores(rows, spread_by) if spread_by and leaves_cores_idle(rows) else rows
+    return spread_out(rows, spread_by, rows.rdd.getNumPartitions()) if spread_by else rows
 
 
 def stream_table(
@@ -65,6 +65,6 @@ def stream_table(
     # A file stream takes a folder or a pattern, and only a pattern can match a single file.
     pattern = table_path(data_dir, "{" + name + "}")
     rows = spark.readStream.schema(ddl(TABLES[name])).parquet(pattern)
-    if spread_by and leaves_cores_idle(read_table(spark, data_dir, name)):
-        return over_all_cores(rows, spread_by)
+    if spread_by:
+        return spread_out(rows, spread_by, read_table(spark, data_dir, name).rdd.getNumPartitions())
     return rows

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.functions.rules import Rules
 from quotelake.operators.messages import accepted_bars, classify_messages, quarantined_messages
+from quotelake.sinks import filesystem
 from quotelake.streaming.control import DEFAULT_TRIGGER, start_query, supervise
 from quotelake.streaming.outputs import StreamOutputs
 
@@ -27,15 +28,25 @@ def run_ingest(
     checkpoint_root: str | None = None,
     watermark_delay: str = DEFAULT_WATERMARK_DELAY,
     trigger: str = DEFAULT_TRIGGER,
+    *,
     more_rules: Rules | None = None,
+    check_stored_ids: bool = False,
 ) -> int:
     """Consume a stream of messages until it is drained, or until either output ends.
 
+    An id is forgotten once a copy of its bar would be late. If publishers may reuse an id for a
+    later time, ``check_stored_ids`` also turns away every id that earlier runs stored. That reads
+    all stored ids in each trigger, so it suits draining runs.
+
     Returns how many rows the watermark dropped in the recent triggers that Spark keeps track of.
     """
     outputs = StreamOutputs(messages.sparkSession, output_root)
     classified = classify_messages(messages, more_rules)
     bars = deduplicate_bars(accepted_bars(classified), watermark_delay)
+    if check_stored_ids and filesystem.exists(outputs.spark, outputs.accepted_path):
+        unseen = bars.join(outputs.accepted().select("event_id"), "event_id", "left_anti")
+        bars = unseen.select(*bars.columns)
+
     with ExitStack() as on_exit:
         accepting = write_accepted_stream(bars, outputs, checkpoint_root, trigger)
         on_exit.callback(accepting.stop)

@@ -1,6 +1,7 @@
 """Live views of the prices on the topic."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,8 @@ def hourly_bars_view(messages: DataFrame, root: str) -> LiveView:
 
 def sector_turnover_view(messages: DataFrame, root: str, scope: DataFrame) -> LiveView:
     """Each sector's traded value per half hour."""
-    return _view_of_bars(
-        messages, root, ("close", "volume"), lambda bars: sector_turnover(bars, scope), "window_start"
-    )
+    by_sector = partial(sector_turnover, scope=scope)
+    return _view_of_bars(messages, root, ("close", "volume"), by_sector, "window_start")
 
 
 def price_jumps_view(messages: DataFrame, root: str) -> LiveView:

@@ -16,7 +16,8 @@ def bars(symbol, *, interval, start, end, auto_adjust):
     days = pd.DatetimeIndex([start, end - pd.Timedelta(days=1)], name="Date")
     values = {"Open": 2, "High": 3.0, "Low": 1.0, "Close": 2.5, "Volume": 70, "Stock Splits": 0.0}
     if interval == "1d":
-        return pd.DataFrame(values | {"Adj Close": [2.4, None]}, days.tz_localize("America/New_York"))
+        midnights = days.tz_localize("America/New_York")
+        return pd.DataFrame(values | {"Adj Close": [2.4, None]}, midnights)
     return pd.DataFrame(values | {"Datetime": days + pd.Timedelta(hours=10)})
 
 
@@ -39,4 +40,5 @@ def series(path, parameters):
     if path == "series":
         return Response({"seriess": [{"id": name, "title": f"About {name}"}]})
     vintage = {end: parameters[end] for end in ("realtime_start", "realtime_end")}
-    return Response({"observations": [{"date": parameters["observation_start"], "value": "."} | vintage]})
+    observation = {"date": parameters["observation_start"], "value": ".", **vintage}
+    return Response({"observations": [observation]})

@@ -31,7 +31,8 @@ WEEKDAYS = [day for n in range(90, -1, -1) if (day := AS_OF - timedelta(n)).week
 CHAIN = ("ACME", "BOLT", "CRÈME", "DUSK")
 CONFIGURED = (*CHAIN, "FLAT", "ZQBENCH")
 
-BAD_TIMES = (None, "", "NaT", "2026-9-1", "2026-02-30", "2026-03-08 02:30:00", "2025-11-02 01:30:00")
+SKIPPED_TIME, REPEATED_TIME = "2026-03-08 02:30:00", "2025-11-02 01:30:00"
+BAD_TIMES = (None, "", "NaT", "2026-9-1", "2026-02-30", SKIPPED_TIME, REPEATED_TIME)
 BAD_NUMBERS = (None, math.nan, math.inf, 0.0, -1.0)
 
 
@@ -179,7 +180,8 @@ def _vintages(random: Random) -> list[dict]:
             span = random.choice([-60, 10, 20, 21]), random.choice([0, 9, 10, 40, None])
             rows += [vintage(series, date(year, month, 1), value, *span)] * random.randint(1, 2)
 
-    rows += [observation(value=text) for text in (None, "", " .", "NaN", "1e999", "1.5d", "1,2", "٣")]
+    junk = (None, "", " .", "NaN", "1e999", "1.5d", "1,2", "٣")
+    rows += [observation(value=text) for text in junk]
     rows += [observation(day) for day in (None, "2026-9", "2026-02-29", "0000-01-01", "0001-01-01")]
     rows += [observation(realtime_end=day) for day in (None, "open", "2026-09-01", "2026-09-02")]
     return rows + [observation(series_id=name) for name in ("\n", "S" * 50, "S" * 51)]
@@ -192,7 +194,8 @@ def _documents(random: Random) -> list[dict]:
         return {"metadata": {"title": f"Title {random.random():.2f}"}, "observations": listed}
 
     odd_entries = {"NULL": None, "BARE": {}, "ODD": {"metadata": 3, "observations": [None, 5, {}]}}
-    bodies = [json.dumps({"JOBS": entry(), " jobs": entry(), "RENT": entry()}, indent=n) for n in range(9)]
+    keys = ("JOBS", " jobs", "RENT")
+    bodies = [json.dumps({key: entry() for key in keys}, indent=n) for n in range(9)]
     bodies += [
         json.dumps(odd_entries | {"NO_LIST": {"observations": {"date": "2026-06-01"}}}),
         f'{{"TWICE": {json.dumps(entry())}, "TWICE": {json.dumps(entry())}}}',

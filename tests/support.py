@@ -41,7 +41,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding errors don't reorder them."""
 
     def key(row: tuple) -> tuple:
-        exact = [(0, "") if value is None or isinstance(value, float) else (1, value) for value in row]
+        exact = [() if value is None or isinstance(value, float) else (value,) for value in row]
         return exact, [value if isinstance(value, float) else -math.inf for value in row]
 
     return sorted(map(tuple, rows), key=key)
@@ -68,7 +68,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
-def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable, values: Iterable, kind: str = "string"
+) -> list:
     """Apply a column function to each of some values."""
     rows = small_table(spark, ([value] for value in values), {"value": kind})
     return [result for (result,) in rows.select(function(F.col("value"))).collect()]

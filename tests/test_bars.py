@@ -79,7 +79,8 @@ def test_fingerprints_see_content_and_nothing_else(spark):
     ]
     records = normalize_bars(standard(spark, replies))
     found = rows_of(reply_fingerprints(records))
-    assert [(rows, same) for _, rows, _, same in found] == [(2, 1), (2, 1), (4, 3), (2, 4), (2, 5), (2, 6)]
+    assert [row_count for _, row_count, _, _ in found] == [2, 2, 4, 2, 2, 2]
+    assert [same_as for *_, same_as in found] == [1, 1, 3, 4, 5, 6]
     assert all(re.fullmatch("[0-9a-f]{64}", fingerprint) for _, _, fingerprint, _ in found)
     assert rows_of(reply_fingerprints(records.repartition(5))) == found
 
@@ -102,7 +103,7 @@ def test_each_file_is_read_by_its_own_header(spark):
     # Made-up exports, some deliberately damaged, with the close that each line should give.
     files = {
         f"{HEADER}\n{LINE}": [2],
-        f"﻿\r\n{HEADER}\r\n\r\n{LINE}\r\n{LINE},surplus\r\n": [2, 2],
+        f"\ufeff\r\n{HEADER}\r\n\r\n{LINE}\r\n{LINE},surplus\r\n": [2, 2],
         'VOLUME,"Adj Close",Close,Low,High,Open,Date\n70,NaN,"2", 0.5 ,3,1,2026-09-22': [2],
         f"{HEADER},Close\n{LINE},2.5": [2.5],
         f"{HEADER},Datetime\njunk,1,3,0.5,2,70,2026-09-22 09:30:00\n{LINE},": [2, None],
@@ -142,7 +143,8 @@ def test_the_import_agrees_with_pythons_csv_reader(spark, sample_dir):
             values = (number(named.get(name)) for name in PROVIDER_VALUES)
             lines.append((file.file_id, line_no, file.symbol, file.bar_interval, time, *values))
     texts = dict.fromkeys(("symbol", "interval", "time_text"), "string")
-    parsed = small_table(spark, lines, {"file_id": "long", "line_no": "long"} | texts | PROVIDER_VALUES)
+    layout = {"file_id": "bigint", "line_no": "bigint", **texts, **PROVIDER_VALUES}
+    parsed = small_table(spark, lines, layout)
 
     imported = queries.import_bar_files(spark, sample_dir)
     compared = ("file_id", "line_no", "event_id", *BAR_VALUES)
@@ -158,4 +160,5 @@ def test_exports_are_imported_from_their_folders(spark, tmp_path):
     (folder / "a.csv").write_text(f"{HEADER}\n{LINE}")
     (folder / "b.csv").write_text("Volume,Close,Low,High,Open,Date\n80,2,1,3,2,2026-09-23")
     imported = import_bar_files(read_bar_files(spark, str(tmp_path)))
-    assert rows_of(imported, "symbol", "interval", "volume") == [("0700", "1d", 70), ("0700", "1d", 80)]
+    found = rows_of(imported, "symbol", "interval", "volume")
+    assert found == [("0700", "1d", 70), ("0700", "1d", 80)]

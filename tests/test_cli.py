@@ -41,6 +41,7 @@ def test_the_batch_path_from_providers_to_a_verified_snapshot(run, root, scope,
     assert run(snapshot).count("written") == 5
     assert "ready (4 prices, 1 observations)" in run(f"verify --bucket {root} --dates 2026-09-25")
     assert "ABSENT" in run(f"verify --bucket {root} --dates 2026-09-24 2026-09-25", status=1)
+    assert run(f"audit --output-root {root}").count("INTACT") == 2
     assert run(f"rebuild --output-root {root} --dates 2026-09-25").count("unchanged") == 2
 
 

@@ -20,9 +20,8 @@ from tests.support import Stopped, rows_of, stop_at
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2026, 9, day) for day in range(21, 25))
 
 FIRST = reply("ACME", 9, [bar("2025-12-31"), bar("2026-09-17"), bar("2026-09-18")], MONDAY)
-SECOND = reply(
-    "acme", 1, [bar("2026-09-17", low=0.0), bar("2026-09-18", adj_close=None), bar("2026-09-21")], TUESDAY
-)
+INVALID, CORRECTED = bar("2026-09-17", low=0.0), bar("2026-09-18", adj_close=None)
+SECOND = reply("acme", 1, [INVALID, CORRECTED, bar("2026-09-21")], TUESDAY)
 MERGED = [
     (date(2025, 12, 31), MONDAY, MONDAY, 9.5),
     (date(2026, 9, 17), MONDAY, MONDAY, 9.5),
@@ -35,7 +34,8 @@ LAYOUT = {"key": "string", "amount": "int", "part": "int"}
 
 def load_bars(spark, root, rows):
     history = price_history_table(spark, root)
-    load_daily_bars(history, normalize_bars(standardize_bars(table(spark, "daily_bars", rows), "1d")))
+    records = normalize_bars(standardize_bars(table(spark, "daily_bars", rows), "1d"))
+    load_daily_bars(history, records)
     return rows_of(history.read(), "trade_date", "first_as_of", "as_of", "adjusted_close")
 
 

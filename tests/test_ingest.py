@@ -44,6 +44,19 @@ def test_restarts_remember_progress_ids_and_the_watermark(spark, tmp_path, root)
     assert {path.name for path in Path(root, "checkpoints").iterdir()} == {"accepted", "quarantine"}
 
 
+def test_a_reused_id_can_be_refused_after_the_stream_has_forgotten_it(spark, tmp_path, root):
+    deliveries = [
+        [bar_at(0, event_id="reused"), bar_at(300, event_id="other")],
+        [bar_at(305, event_id="reused"), bar_at(310, event_id="new")],
+    ]
+    for messages in deliveries:
+        deliver(tmp_path / "topic", numbered(messages))
+        stream = read_message_files(spark, str(tmp_path / "topic"))
+        run_ingest(stream, root, trigger=DRAIN, check_stored_ids=True)
+    stored = rows_of(StreamOutputs(spark, root).accepted(), "event_id")
+    assert stored == [("new",), ("other",), ("reused",)]
+
+
 def test_an_empty_quarantine_can_be_inspected(spark, tmp_path, root):
     deliver(tmp_path / "topic", numbered([bar_at(5), bar_at(0), bar_at(10)]))
     messages = read_message_files(spark, str(tmp_path / "topic"))

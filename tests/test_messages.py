@@ -74,7 +74,8 @@ def test_the_first_valid_message_to_be_sent_stands(spark):
         message(payload(volume=4)),
         message(payload(volume=-5), sent=NOON - minutes(1)),
     ]
-    bars = first_accepted_bars(classify_messages(table(spark, "price_messages", numbered(messages))))
+    classified = classify_messages(table(spark, "price_messages", numbered(messages)))
+    bars = first_accepted_bars(classified)
     time = datetime(2026, 9, 22, 23, 30)
     assert rows_of(bars, "volume", "event_time", "event_date") == [(3, time, time.date())]
 

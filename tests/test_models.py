@@ -164,7 +164,8 @@ def test_planted_faults_rank_first_and_a_market_wide_fall_does_not(spark):
             volume = int(random.lognormal(10, 0.2)) * (1000 if (symbol, number) == (2, 30) else 1)
             high *= 2 if (symbol, number) == (3, 40) else 1
             time = datetime(day.year, day.month, day.day, 5, tzinfo=UTC)
-            rows.append(("1d", f"S{symbol}", time, *(p * scale for p in (50.0, high, low, close)), volume))
+            prices = (price * scale for price in (50.0, high, low, close))
+            rows.append(("1d", f"S{symbol}", time, *prices, volume))
     layout = {"interval": "string", "symbol": "string", "event_time": "timestamp"}
     layout |= dict.fromkeys(PRICES, "double") | {"volume": "bigint"}
 

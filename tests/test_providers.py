@@ -42,7 +42,8 @@ def test_each_symbol_is_asked_for_its_year_once(spark, tmp_path):
 
 def test_five_minute_replies_may_lack_zones_and_adjusted_closes(spark):
     replies = fetch_bars(symbols(spark, "ACME"), fake_providers.bars, AS_OF, "5m")
-    assert rows_of(normalize_bars(standardize_bars(replies, "5m")), "event_time", "adjusted_close") == [
+    records = normalize_bars(standardize_bars(replies, "5m"))
+    assert rows_of(records, "event_time", "adjusted_close") == [
         (datetime(2026, 9, 19, 14), None),
         (datetime(2026, 9, 25, 14), None),
     ]
@@ -55,7 +56,8 @@ def test_an_empty_reply_fails_the_run(spark):
 
 def test_series_are_fetched_as_known_on_the_date(spark):
     documents = fetch_series(series(spark, "rate", "RATE"), fake_providers.series, API_KEY, AS_OF)
-    listed = rows_of(flatten_series(documents), "series_key", "date", "realtime_start", "realtime_end")
+    days = ("date", "realtime_start", "realtime_end")
+    listed = rows_of(flatten_series(documents), "series_key", *days)
     assert listed == [("RATE", "2025-09-25", "2026-09-25", "2026-09-25")]
     assert rows_of(profile_series(documents), "title", "missing_markers") == [("About RATE", 1)]
 

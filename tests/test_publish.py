@@ -62,7 +62,8 @@ def test_publishing_twice_stores_each_bar_once_as_first_published(spark, tmp_pat
     ]
     assert outputs.quarantine().isEmpty()
 
-    sent = spark.read.schema(ddl(MESSAGE)).json(f"{topics}/market-prices").sort("kafka_offset").collect()
+    topic = spark.read.schema(ddl(MESSAGE)).json(f"{topics}/market-prices")
+    sent = topic.sort("kafka_offset").collect()
     acme = [json.loads(row.raw_value)["close"] for row in sent if row.message_key == "ACME"]
     assert acme == [10.0, 0.1 + 0.2, 10.0] * 2
     for partition in {row.kafka_partition for row in sent}:
@@ -90,7 +91,7 @@ def test_at_least_one_bar_per_symbol_is_required(spark, root):
 
 
 def test_a_broker_gets_utf8_records_in_order_with_safe_retries(spark, monkeypatch):
-    messages = small_table(spark, [("É", position, f"é{position}") for position in (3, 1, 2)], UNSENT)
+    messages = small_table(spark, [("É", 3, "é3"), ("É", 1, "é1"), ("É", 2, "é2")], UNSENT)
     records = [(bytes(key), bytes(value)) for key, value in broker_records(messages).collect()]
     assert records == [("É".encode(), f"é{position}".encode()) for position in (1, 2, 3)]
 

@@ -59,14 +59,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     }
     with settings(spark, as_if_huge):
         joined = join_lookup(rows, sizes, ["key"])
-        totals = joined.groupBy("key").agg(F.max("size").alias("size"), F.max("id")).where("size > 2")
+        groups = joined.groupBy("key").agg(F.max("size").alias("size"), F.max("id"))
+        totals = groups.where("size > 2")
         assert totals.collect() == [(0, 30_000, 89_997)]
         assert "skew=true" in plan_of(totals)
 
 
 def test_running_totals_cross_stretches_and_include_ties(spark):
     random = Random(1)
-    rows = [(random.choice("ab"), random.randrange(-40, 40), random.randrange(9)) for _ in range(200)]
+    rows = [(key, random.randrange(-40, 40), random.randrange(9)) for key in "ab" * 100]
     so_far = with_running(
         small_table(spark, rows, PAIR | {"amount": "int"}),
         ["key"],
@@ -76,7 +77,8 @@ def test_running_totals_cross_stretches_and_include_ties(spark):
         most=running_max(F.col("amount")),
     )
     earlier = [[a for k, n, a in rows if k == key and n <= number] for key, number, _ in rows]
-    assert rows_of(so_far) == sorted((*row, sum(past), max(past)) for row, past in zip(rows, earlier))
+    expected = [(*row, sum(past), max(past)) for row, past in zip(rows, earlier)]
+    assert rows_of(so_far) == sorted(expected)
 
 
 def test_positions_run_through_all_partitions(spark):

@@ -79,20 +79,23 @@ def test_landed_series_are_canonical_json(spark, request, root, tables):
     listing = f"SELECT {normal('series_id')}, {', '.join(fields)} FROM ({selected})"
     for series, *texts in in_order(sql_rows(listing, data_dir)):
         listed[series].append(dict(zip(fields, texts)))
-    catalog = {row.id: row.asDict() for row in read_table(spark, data_dir, "series_catalog").collect()}
-    scope = {row[0].strip().upper() for row in read_table(spark, data_dir, "series_scope").collect()}
-    entries = {name: {"metadata": catalog.get(name), "observations": listed[name]} for name in scope}
+    described = read_table(spark, data_dir, "series_catalog").collect()
+    configured = read_table(spark, data_dir, "series_scope").collect()
+    catalog = {row.id: row.asDict() for row in described}
+    scope = {row.series_id.strip().upper() for row in configured}
 
     landed = queries.land_raw_series(spark, data_dir, root).collect()
 
     assert sorted(row.series_id for row in landed) == sorted(scope)
     for name, document, observation_count, digest in landed:
-        expected = json.dumps(entries[name], sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-        assert (document, observation_count, digest) == (expected, len(listed[name]), sha256(expected))
+        entry = {"metadata": catalog.get(name), "observations": listed[name]}
+        text = json.dumps(entry, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        assert (document, observation_count, digest) == (text, len(listed[name]), sha256(text))
 
     files = Path(root, "raw/fred/as_of=2026-09-25").glob("part-*")
     lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
-    assert {line["series_id"]: line["observations"] for line in lines} == {n: listed[n] for n in scope}
+    stored = {line["series_id"]: line["observations"] for line in lines}
+    assert stored == {name: listed[name] for name in scope}
     assert {(line["provider"], *line["window"].values()) for line in lines} == {
         ("fred", "2026-09-25", "2025-09-25", "2026-09-25")
     }

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import ManifestNotReady, RunRefused
 from quotelake.jobs import raw
+from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import DATASETS, Lake
 from quotelake.jobs.snapshot import SnapshotSources, run_backfill, run_snapshot
 from quotelake.schemas import PRICE_RECORD
 from quotelake.sinks import filesystem
 from quotelake.sinks.dated import DatedDataset
+from quotelake.workspace import materialize
 from tests.builders import AS_OF, NOON, bar, minutes, observation, reply, table
 from tests.support import Stopped, rows_of, stop_at, stored_files, utc
 
@@ -112,7 +114,8 @@ def test_a_rerun_rewrites_only_what_changed(spark, root):
     def rerun(**changes):
         before = stored_files(root)
         outcomes = run_backfill(sources(spark, **changes), root, [DAY_BEFORE, AS_OF])
-        touched = {str(Path(name).parent) for name, _ in stored_files(root).items() ^ before.items()}
+        changed = stored_files(root).items() ^ before.items()
+        touched = {str(Path(name).parent) for name, _ in changed}
         return [written(outcome) for outcome in outcomes], touched
 
     rerun()
@@ -164,6 +167,22 @@ def test_verification_names_every_date_that_is_not_ready(spark, root):
         lake.verify([date(2026, 9, 23), DAY_BEFORE, AS_OF])
 
 
+def test_an_audit_notices_changes_to_sealed_files(spark, root):
+    run_backfill(sources(spark), root, [DAY_BEFORE, AS_OF])
+    lake = Lake(spark, root)
+    prices = lake.dataset("market_curated")
+    stored = materialize(prices.read([AS_OF]))
+    stored.drop("as_of").write.mode("append").parquet(prices.folder(DAY_BEFORE))
+    prices.replace(stored.withColumn("close", F.lit(1.0)), {AS_OF: prices.fingerprint(AS_OF)})
+
+    assert rows_of(audit_lake(lake)) == [
+        (DAY_BEFORE, "economic_observations", 2, 2, "INTACT"),
+        (DAY_BEFORE, "market_prices", 2, 4, "COUNT_DIFFERS"),
+        (AS_OF, "economic_observations", 2, 2, "INTACT"),
+        (AS_OF, "market_prices", 2, 2, "CONTENT_DIFFERS"),
+    ]
+
+
 def test_the_raw_layer_alone_rebuilds_equal_curated_data(spark, root):
     run_snapshot(sources(spark), root, AS_OF, NOON)
     for rebuild in (raw.rebuild_prices, raw.rebuild_observations):

@@ -69,7 +69,8 @@ def test_a_jump_is_found_across_midnight_when_its_first_bar_comes_last(restart):
         [message(payload(MIDNIGHT, close=11)), message(payload(MIDNIGHT - minutes(5)))]
     )
     assert restart(prices.price_jumps_view, [after]).collect() == []
-    assert rows_of(restart(prices.price_jumps_view, [before]), "previous_close", "close") == [(10, 11)]
+    jumps = restart(prices.price_jumps_view, [before])
+    assert rows_of(jumps, "previous_close", "close") == [(10, 11)]
 
 
 def test_a_resend_heals_a_rejection_of_the_day_before(restart):

@@ -29,6 +29,11 @@ def test_a_failure_is_raised_only_once_all_actions_have_ended(spark):
         failed.set()
         raise KeyError
 
+    def outlast():
+        failed.wait()
+        spark.range(9).count()
+        finished.set()
+
     with pytest.raises(KeyError):
-        side_by_side(spark, fail, lambda: failed.wait() and spark.range(9).count() and finished.set())
+        side_by_side(spark, fail, outlast)
     assert finished.is_set()

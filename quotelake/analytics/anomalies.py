@@ -26,6 +26,11 @@ SUSPECT_SCORE = 6.0
 _SHOWN = ("interval", "symbol", "event_time", "close", "volume")
 _SERIES = ("interval", "symbol")
 
+_MANY_BARS = 20
+
+# The model of normal bars learns from features limited to this many spreads.
+_CLIP = 4.0
+
 # Added to each feature's variance, so that a feature that never varies breaks nothing.
 _RIDGE = 1e-6
 
@@ -91,16 +96,23 @@ def _with_usual(
 
 
 def _scaled_to_symbol(features: DataFrame) -> DataFrame:
-    spreads = (F.sqrt(F.avg(F.col(name) ** 2) + _RIDGE**2).alias(name) for name in FEATURES)
-    habits = features.groupBy(*_SERIES).agg(F.struct(*spreads).alias("spread"))
+    """Divide by the symbol's spread, to which its wildest bar does not count if it has many."""
+
+    def spread(name: str) -> Column:
+        square, bars = F.col(name) * F.col(name), F.count("*")
+        trimmed = F.when(bars >= _MANY_BARS, (F.sum(square) - F.max(square)) / (bars - 1))
+        return F.sqrt(trimmed.otherwise(F.avg(square)) + _RIDGE**2).alias(name)
+
+    habits = features.groupBy(*_SERIES).agg(F.struct(*map(spread, FEATURES)).alias("spread"))
     return join_lookup(features, habits, _SERIES).withColumns(
         {name: F.col(name) / F.col("spread")[name] for name in FEATURES}
     )
 
 
 def _distance(residuals: DataFrame) -> Column:
-    """Fit each interval's covariance, and give a row's distance under it. Features centre on 0."""
-    products = (F.array(*(F.avg(F.col(a) * F.col(b)) for b in FEATURES)) for a in FEATURES)
+    """Fit each interval's covariance about zero, and give a row's distance under it."""
+    clipped = [F.least(F.greatest(name, F.lit(-_CLIP)), F.lit(_CLIP)) for name in FEATURES]
+    products = (F.array(*(F.avg(a * b) for b in clipped)) for a in clipped)
     squared = F.lit(None).cast("double")
     for interval, covariance in residuals.groupBy("interval").agg(F.array(*products)).collect():
         whitening = np.linalg.inv(np.linalg.cholesky(covariance + _RIDGE * np.eye(len(FEATURES))))

@@ -14,7 +14,7 @@ from quotelake.functions.aggregates import rolled_up_bar, turnover
 from quotelake.operators.price_history import BAR_KEY
 from quotelake.operators.selection import UNKNOWN_SECTOR, symbol_sectors
 from quotelake.scaling.keyed import top_per_key
-from quotelake.schemas import BAR_VALUES, WINDOW_DAYS, ddl
+from quotelake.schemas import BAR_VALUES, WINDOW_DAYS
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -196,11 +196,16 @@ def exponential_averages(
 
     averages = [f"ema_{span}" for span in spans]
     inputs = with_returns(history).select(
-        *BAR_KEY,
+        "symbol",
+        F.unix_date("trade_date").alias("day"),
         *(F.col("close").alias(name) for name in averages),
         (F.col("simple_return") * F.col("simple_return")).alias("variance"),
     )
-    layout = {"symbol": "string", "trade_date": "date", **dict.fromkeys(weights, "double")}
     # The window behind the returns has already brought each symbol's rows into one partition.
-    smoothed = inputs.sortWithinPartitions(*BAR_KEY).mapInPandas(smooth, ddl(layout))
-    return smoothed.select(*BAR_KEY, *averages, F.sqrt("variance").alias("volatility"))
+    smoothed = inputs.sortWithinPartitions("symbol", "day").mapInPandas(smooth, inputs.schema)
+    return smoothed.select(
+        "symbol",
+        F.date_from_unix_date("day").alias("trade_date"),
+        *averages,
+        F.sqrt("variance").alias("volatility"),
+    )

@@ -1,6 +1,7 @@
 """Ingest, audit and analyse market prices and economic series."""
 
 import argparse
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -8,9 +9,10 @@ from datetime import UTC, date, datetime, timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.errors import QuotelakeError, RunRefused, StorageError
-from quotelake.jobs import raw, upkeep
+from quotelake.jobs import history, raw, upkeep
 from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import Lake, require_ready
 from quotelake.jobs.publish import DEFAULT_BARS_PER_SYMBOL, run_publish
@@ -21,9 +23,10 @@ from quotelake.jobs.snapshot import (
     run_snapshot,
     write_report,
 )
+from quotelake.operators.bars import normalize_bars, standardize_bars
 from quotelake.operators.manifests import SATURDAY, latest_manifests
 from quotelake.plans.inputs import run_dates
-from quotelake.schemas import DEFAULT_TOPIC, FIVE_MINUTES
+from quotelake.schemas import DAILY, DEFAULT_TOPIC, FIVE_MINUTES
 from quotelake.session import build_session
 from quotelake.sources.files import read_scope
 from quotelake.sources.providers import fetch_bars, fetch_series
@@ -36,6 +39,8 @@ from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
 
 API_KEY_VARIABLE = "QUOTELAKE_SERIES_API_KEY"
 
+INTERRUPTED = 130
+
 VIEWS = {
     "hourly-bars": prices.hourly_bars_view,
     "latest-prices": prices.latest_prices_view,
@@ -106,6 +111,20 @@ def rebuild(spark: SparkSession, options: Options) -> None:
             print(f"{day}: {write.row_count} {name} {write.status}")
 
 
+def merge(spark: SparkSession, options: Options) -> None:
+    """Merge daily replies and series documents into the long-lived histories."""
+    replies, documents = (
+        read_table(spark, options.data_dir, name).where(F.col("as_of") >= options.since)
+        for name in ("daily_bars", "series_documents")
+    )
+    prices_table = history.price_history_table(spark, f"{options.output_root}/history/prices")
+    series_table = history.series_history_table(spark, f"{options.output_root}/history/series")
+    history.load_daily_bars(prices_table, normalize_bars(standardize_bars(replies, DAILY)))
+    history.load_series_documents(series_table, documents)
+    for table in (prices_table, series_table):
+        print(f"{table.path} holds {len(table.commit.labels)} date(s)")
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send each configured symbol's latest five-minute bars to the topic."""
     if options.bar_client:
@@ -242,6 +261,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(rebuild, root)
     option("--dates", required=True, nargs="+", **day)
 
+    option = command(merge, tables, root)
+    option("--since", default=date.min, help="the first date to merge; default: all", **day)
+
     option = command(publish, providers)
     option("--destination", **address)
     option("--topic", default=DEFAULT_TOPIC)
@@ -273,9 +295,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("quotelake").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
     except QuotelakeError as failure:
         print(f"quotelake: {failure}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return INTERRUPTED
     return 0

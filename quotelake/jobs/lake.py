@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from quotelake.errors import ManifestNotReady
 from quotelake.operators.manifests import ABSENT, READY, validate_manifests
 from quotelake.operators.raw_layer import RAW_PRICE, RAW_SERIES
-from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, PRICE_SOURCE, SERIES_SOURCE, ddl
+from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, ddl
 from quotelake.sinks import filesystem
 from quotelake.sinks.dated import UNCHANGED, WRITTEN, DatedDataset, Write
 from quotelake.workspace import small_table
 
 # A snapshot's datasets: their names in the manifest, folders, formats and layouts.
 DATASETS = {
-    "market_raw": (f"raw/{PRICE_SOURCE}", "json", RAW_PRICE),
-    "fred_raw": (f"raw/{SERIES_SOURCE}", "json", RAW_SERIES),
+    "market_raw": ("raw/yfinance", "json", RAW_PRICE),
+    "fred_raw": ("raw/fred", "json", RAW_SERIES),
     "market_curated": ("curated/market_prices", "parquet", PRICE_RECORD),
     "economic_curated": ("curated/economic_observations", "parquet", OBSERVATION_RECORD),
 }
@@ -29,10 +29,13 @@ COUNTED = {"market_prices": "market_curated", "economic_observations": "economic
 
 AUDIT = "audit"
 
+# How a run is named after its date.
+RUN_ID_FORMAT = "batch-%Y%m%d"
+
 
 def run_id(as_of: date) -> str:
     """The name of a date's run, which all its retries share."""
-    return "batch-" + as_of.isoformat().replace("-", "")
+    return as_of.strftime(RUN_ID_FORMAT)
 
 
 @dataclass(frozen=True)

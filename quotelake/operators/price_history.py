@@ -4,7 +4,7 @@ Replies are first reduced to a row per symbol and day. From there on a symbol ha
 than the calendar has days, however often it was asked for, so windows over a symbol are small.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.identity import event_id
@@ -91,7 +91,7 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
         {"as_of": "date", "newer": "date", "older": "date"},
     )
 
-    def bars_where(condition):
+    def bars_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("bars")).otherwise(0))
 
     in_newer = F.col("as_of") == F.col("newer")
@@ -114,20 +114,20 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
 
     A market day is one on which any symbol has a bar, so no holiday list is needed.
     """
-    traded = materialize(bars.select(*BAR_KEY).distinct())
-    days = distinct_days(traded, "trade_date")
+    traded = materialize(bars.select("symbol", F.unix_date("trade_date").alias("day")).distinct())
+    days = distinct_days(traded, "day")
     calendar = small_table(
         bars.sparkSession,
         zip(days, range(len(days)), [None, *days], [*days[1:], None]),
-        {"trade_date": "date", "number": "bigint", "day_before": "date", "day_after": "date"},
+        {"day": "int", "number": "bigint", "day_before": "int", "day_after": "int"},
     )
-    in_order = Window.partitionBy("symbol").orderBy("trade_date")
+    in_order = Window.partitionBy("symbol").orderBy("day")
     return (
-        join_by_day(traded, calendar, "trade_date")
+        join_by_day(traded, calendar, "day")
         .select(
             "symbol",
-            F.lag("day_after").over(in_order).alias("first_missing"),
-            F.col("day_before").alias("last_missing"),
+            F.date_from_unix_date(F.lag("day_after").over(in_order)).alias("first_missing"),
+            F.date_from_unix_date("day_before").alias("last_missing"),
             (F.col("number") - F.lag("number").over(in_order) - 1).alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)

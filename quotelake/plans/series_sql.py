@@ -66,6 +66,12 @@ SELECT * EXCLUDE (source) FROM (
 )
 """
 
+# The observations inside the landed series' documents.
+LANDED_OBSERVATIONS_SQL = f"""
+SELECT {normal("series_id")} AS name, date, realtime_end, realtime_start, value
+FROM ({selected_observations("SELECT DATE '2026-09-25' AS as_of")})
+"""
+
 LATEST_OBSERVATIONS_SQL = f"""
 SELECT series_id,
     (row_number() OVER (PARTITION BY series_id ORDER BY observation_date DESC))::INTEGER AS recency,

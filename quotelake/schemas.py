@@ -31,19 +31,29 @@ BAR_VALUES = (*PRICES, "adjusted_close", "volume")
 REPLY_ORDER = ("fetch_id", "row_no")
 
 MESSAGE_ADDRESS = ("kafka_topic", "kafka_partition", "kafka_offset")
-LINEAGE = (*MESSAGE_ADDRESS, "kafka_timestamp")
 ARRIVAL_ORDER = ("kafka_timestamp", *MESSAGE_ADDRESS)
 
 # A layout maps column names to SQL types, in column order.
 Layout = dict[str, str]
 
-PROVIDER_VALUES: Layout = dict.fromkeys((*PRICES, "adj_close", "volume"), "double")
+PROVIDER_VALUES: Layout = {
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "close": "double",
+    "adj_close": "double",
+    "volume": "double",
+}
 
+# A curated price, which is also the payload of a price message.
 PRICE_RECORD: Layout = {
     "symbol": "string",
     "interval": "string",
     "event_time": "timestamp",
-    **dict.fromkeys(PRICES, "double"),
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "close": "double",
     "adjusted_close": "double",
     "volume": "bigint",
     "source": "string",
@@ -51,9 +61,13 @@ PRICE_RECORD: Layout = {
     "event_id": "string",
 }
 
-OBSERVATION_TEXTS: Layout = dict.fromkeys(
-    ("date", "value", "realtime_start", "realtime_end"), "string"
-)
+# An observation as the provider sends it.
+OBSERVATION_TEXTS: Layout = {
+    "date": "string",
+    "value": "string",
+    "realtime_start": "string",
+    "realtime_end": "string",
+}
 
 OBSERVATION_RECORD: Layout = {
     "series_id": "string",
@@ -84,17 +98,23 @@ SERIES_METADATA: Layout = {
     "notes": "string",
 }
 
-LINEAGE_COLUMNS: Layout = dict(zip(LINEAGE, ("string", "int", "bigint", "timestamp")))
+# Where on the topic a message was found, and when it was sent.
+LINEAGE: Layout = {
+    "kafka_topic": "string",
+    "kafka_partition": "int",
+    "kafka_offset": "bigint",
+    "kafka_timestamp": "timestamp",
+}
 
-MESSAGE: Layout = {"message_key": "string", "raw_value": "string", **LINEAGE_COLUMNS}
+MESSAGE: Layout = {"message_key": "string", "raw_value": "string", **LINEAGE}
 
-ACCEPTED_BAR: Layout = {**PRICE_RECORD, **LINEAGE_COLUMNS, "event_date": "date"}
+ACCEPTED_BAR: Layout = {**PRICE_RECORD, **LINEAGE, "event_date": "date"}
 
 QUARANTINED_MESSAGE: Layout = {
     "message_key": "string",
     "raw_value": "string",
     "rejection_reason": "string",
-    **LINEAGE_COLUMNS,
+    **LINEAGE,
     "quarantined_at": "timestamp",
 }
 

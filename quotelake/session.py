@@ -30,7 +30,11 @@ def build_session(
     """Start a session. ``settings`` and submitted options win over ``SESSION_DEFAULTS``."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SESSION_DEFAULTS.items():
+    defaults = dict(SESSION_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # A stream keeps a state store per partition, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -5,6 +5,7 @@ voided before the data is touched and restored afterwards, so a stop at any poin
 rewrite and never to a false "unchanged". One job at a time may write a given date.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,8 @@ from quotelake.schemas import Layout, ddl
 from quotelake.sinks import filesystem
 from quotelake.workspace import small_table
 
+log = logging.getLogger(__name__)
+
 WRITTEN = "written"
 UNCHANGED = "unchanged"
 
@@ -98,6 +101,7 @@ class DatedDataset:
 
         for day, fingerprint in fingerprints.items():
             filesystem.write_text(self.spark, self._fingerprint_file(day), fingerprint)
+            log.info("wrote %s", self.folder(day))
 
     def _overwrite_dates(self, rows: DataFrame) -> None:
         if self.file_format == "json":

@@ -6,6 +6,7 @@ numbered commit file names them. Readers see a change whole or not at all.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,6 +17,8 @@ from quotelake.schemas import Layout, ddl
 from quotelake.sinks import filesystem
 from quotelake.workspace import small_table
 
+log = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -39,20 +42,11 @@ class MergedTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self.partition = partition
-        self.commit = Commit()
-        self.refresh()
+        self.commit = self._newest_commit()
 
-    def refresh(self) -> None:
-        """Catch up with commits made elsewhere, in steps that double and then halve."""
-        number, step = self.commit.number, 1
-        while step:
-            if filesystem.exists(self.spark, self._commit_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self.commit.number:
-            text = filesystem.read_text(self.spark, self._commit_file(number))
-            self.commit = Commit(**json.loads(text))
+    def reopened(self) -> "MergedTable":
+        """The same table with any commits that were made elsewhere meanwhile."""
+        return MergedTable(self.spark, self.path, self.layout, self.partition)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders in use. Any other under the table's path can be expired."""
@@ -88,6 +82,7 @@ class MergedTable:
         filesystem.write_text(self.spark, draft, json.dumps(asdict(commit), sort_keys=True))
         filesystem.publish_file(self.spark, draft, self._commit_file(commit.number))
         self.commit = commit
+        log.info("%s: commit %d replaced %d partition(s)", self.path, commit.number, len(replaced))
 
     def merge(
         self, incoming: DataFrame, partitions: Sequence, merge: Merge, label: str | None = None
@@ -95,6 +90,18 @@ class MergedTable:
         """Replace these partitions, which cover ``incoming``, by ``merge(stored, incoming)``."""
         self.replace(merge(self.read(partitions), incoming), partitions, label)
 
+    def _newest_commit(self) -> Commit:
+        # Numbers have no gaps, so steps that double and then halve find the last without a listing.
+        number, step = 0, 1
+        while step:
+            if filesystem.exists(self.spark, self._commit_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
+            return Commit()
+        return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(number))))
+
     def _folder(self, load: str, value: str) -> str:
         return f"{self.path}/load={load}/{self.partition}={value}"
 

@@ -26,11 +26,13 @@ def read_bar_files(spark: SparkSession, path: str) -> DataFrame:
 def read_series_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the JSON documents under ``<path>/as_of=<date>/``, one row per ``file``.
 
-    A document's id is the time it was saved, so of two for the same date the later one wins.
+    A document's id is the second in which it was saved, followed by a hash of its path. So of two
+    documents for the same date the later one wins.
     """
-    saved = F.unix_micros("_metadata.file_modification_time")
+    saved = F.unix_seconds("_metadata.file_modification_time")
+    document_id = F.shiftleft(saved, 31) + F.shiftrightunsigned(F.hash("file"), 1)
     return _whole_files(spark, path, "as_of date").select(
-        "file", saved.alias("document_id"), "as_of", F.col("value").alias("body")
+        "file", document_id.alias("document_id"), "as_of", F.col("value").alias("body")
     )
 
 

@@ -15,7 +15,14 @@ from quotelake.schemas import DEFAULT_TOPIC, MESSAGE, ddl
 BROKER_SCHEME = "kafka://"
 
 # Where each message column is found in a record of Spark's Kafka source.
-_RECORD_FIELDS = dict(zip(MESSAGE, ("key", "value", "topic", "partition", "offset", "timestamp")))
+_RECORD_FIELDS = {
+    "message_key": "key",
+    "raw_value": "value",
+    "kafka_topic": "topic",
+    "kafka_partition": "partition",
+    "kafka_offset": "offset",
+    "kafka_timestamp": "timestamp",
+}
 
 
 def broker_servers(address: str) -> str | None:

@@ -68,8 +68,7 @@ def merge_delivery(table: MergedTable, updates: DataFrame, merge: Merge) -> list
 
 def current_rows(table: MergedTable) -> DataFrame:
     """A table's rows as of now, whichever process keeps it, without the partition column."""
-    table.refresh()
-    return table.read().drop(table.partition)
+    return table.reopened().read().drop(table.partition)
 
 
 class DerivedTable:

@@ -52,6 +52,11 @@ def test_a_backfill_fails_but_lands_what_it_can(run, root, odd_dir):
     run(f"verify --bucket {root} --dates 2026-09-25")
 
 
+def test_histories_are_merged_from_a_date_on(run, root, odd_dir):
+    printed = run(f"merge --data-dir {odd_dir} --output-root {root} --since 2026-09-24")
+    assert printed.count("holds 1 date(s)") == 2
+
+
 def test_the_streaming_path_from_provider_to_compacted_table(run, tmp_path, root, scope):
     topic = f"{tmp_path}/topics --topic bars"
     source = f"--bar-client tests.fake_providers:bars --scope {scope}"

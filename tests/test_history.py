@@ -93,6 +93,6 @@ def test_readers_catch_up_and_a_second_writer_is_turned_away(spark, root):
 
     with pytest.raises(StorageError, match="another job"):
         other.replace(rows, range(3))
-    other.refresh()
+    other = other.reopened()
     assert rows_of(other.read()) == [("k0", 0, 0), ("k1", 0, 0), ("k2", 0, 0), ("moving", 2, 2)]
     assert other.folders([1]) == []

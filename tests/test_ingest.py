@@ -57,6 +57,20 @@ def test_a_reused_id_can_be_refused_after_the_stream_has_forgotten_it(spark, tmp
     assert stored == [("new",), ("other",), ("reused",)]
 
 
+def test_no_payload_stops_the_consumer(spark, tmp_path, root):
+    # Hostile payloads, made up for the test.
+    times = ("0001-01-01T00:00:00+14:00", "1582-10-10", "9999-12-31T23:59:59.999999-12:00")
+    valid = [payload(event_time=time, event_id=time) for time in times]
+    valid.append(payload(event_id="\0\ud800", volume=2**63 - 1).replace("15.0", "1e999"))
+    invalid = ['{"a":' * 5000 + "1" + "}" * 5000, "[" * 99_999, '{"volume":' + "9" * 5000 + "}"]
+    deliver(tmp_path / "topic", numbered(map(message, valid + invalid)))
+
+    run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
+
+    found = inspect_outputs(spark, root)
+    assert (found.accepted_rows, found.quarantined_rows) == (len(valid), len(invalid))
+
+
 def test_an_empty_quarantine_can_be_inspected(spark, tmp_path, root):
     deliver(tmp_path / "topic", numbered([bar_at(5), bar_at(0), bar_at(10)]))
     messages = read_message_files(spark, str(tmp_path / "topic"))

@@ -12,7 +12,7 @@ from quotelake.operators.observations import (
     vintage_as_of,
 )
 from quotelake.plans import series as queries
-from quotelake.plans.inputs_sql import normal, selected_observations
+from quotelake.plans.series_sql import LANDED_OBSERVATIONS_SQL
 from quotelake.sources.files import read_series_documents
 from quotelake.sources.tables import read_table
 from tests.builders import AS_OF, observation, sha256, table
@@ -74,10 +74,8 @@ def test_documents_are_read_from_their_folders(spark, tmp_path):
 def test_landed_series_are_canonical_json(spark, request, root, tables):
     data_dir = request.getfixturevalue(tables)
     fields = ("date", "realtime_end", "realtime_start", "value")
-    selected = selected_observations(f"SELECT DATE '{AS_OF}' AS as_of")
     listed = defaultdict(list)
-    listing = f"SELECT {normal('series_id')}, {', '.join(fields)} FROM ({selected})"
-    for series, *texts in in_order(sql_rows(listing, data_dir)):
+    for series, *texts in in_order(sql_rows(LANDED_OBSERVATIONS_SQL, data_dir)):
         listed[series].append(dict(zip(fields, texts)))
     described = read_table(spark, data_dir, "series_catalog").collect()
     configured = read_table(spark, data_dir, "series_scope").collect()

@@ -40,6 +40,8 @@ def correlated_pairs(
     block_symbols: int = BLOCK_SYMBOLS,
 ) -> DataFrame:
     """Every pair of symbols of one sector that correlate closely over enough common days."""
+    if min_correlation <= 0:
+        raise ValueError("min_correlation must be positive")
     sectors = symbol_sectors(scope).where(F.isnotnull("sector"))
     vectors = materialize(standardized_returns(returns, min_days).join(sectors, "symbol"))
 
@@ -61,8 +63,9 @@ def correlated_pairs(
         calendar = all_days(members)
         x, y = (as_matrix(side, calendar, np.nan) for side in (left, right))
 
-        passed = _screen(x, y, min_correlation, min_days)
-        rows, columns = np.nonzero(np.triu(passed, 1) if low == high else passed)
+        rows, columns = _screen(x, y, min_correlation, min_days)
+        if low == high:
+            rows, columns = rows[rows < columns], columns[rows < columns]
         step = max(1, _CELLS_AT_ONCE // len(calendar))
         for start in range(0, len(rows), step):
             i, j = rows[start : start + step], columns[start : start + step]
@@ -81,33 +84,55 @@ def correlated_pairs(
     return tiles.groupBy("sector", "low", "high").applyInArrow(search, _PAIR)
 
 
-def _screen(x: np.ndarray, y: np.ndarray, min_correlation: float, min_days: int) -> np.ndarray:
-    """Which rows of ``x`` and of ``y`` may qualify as pairs. NaN marks an absent day.
+class _Overlaps:
+    """Each row's sum and length on the days that it shares with each possible partner.
 
-    Over n common days a pair qualifies if sum(xy) >= sum(x) sum(y) / n + threshold |x| |y|, where
-    |x| is the length of x less its mean. The right side depends on the partner only through the
-    days it traded, and most symbols trade on the same days.
+    These depend on a partner only through its schedule, the days on which it traded, and most
+    symbols have the same one. A sum is divided by the root of the number of days, and a length
+    is taken about the mean. Both are NaN where there are too few days.
     """
-    x_sum, x_length = _on_partner_days(x, y, min_days)
-    y_sum, y_length = _on_partner_days(y, x, min_days)
-    needed = x_sum * y_sum.T + min_correlation * x_length * y_length.T
-    return np.nan_to_num(x) @ np.nan_to_num(y).T + _SCREEN_SLACK * x.shape[1] >= needed
 
+    def __init__(self, own: np.ndarray, partners: np.ndarray, min_days: int) -> None:
+        traded, partners_traded = ~np.isnan(own), ~np.isnan(partners)
+        _, examples, schedule_of = np.unique(
+            np.packbits(partners_traded, axis=1), axis=0, return_index=True, return_inverse=True
+        )
+        schedules = partners_traded[examples].T.astype(float)
+        days = traded @ schedules
 
-def _on_partner_days(
-    own: np.ndarray, partners: np.ndarray, min_days: int
+        self.values = np.nan_to_num(own)
+        self.schedule_of = schedule_of.ravel()
+        self.sums = self.values @ schedules / np.sqrt(np.where(days >= min_days, days, np.nan))
+        self.lengths = np.sqrt(np.maximum(self.values**2 @ schedules - self.sums**2, 0))
+
+        # Bounds for any partner. The two sides' weights cancel when their lengths are multiplied.
+        weights = np.sqrt(traded.sum(axis=1, keepdims=True) / schedules.sum(axis=0))
+        self.least_length = np.fmin.reduce(self.lengths * weights, axis=1, initial=np.nan)
+        self.greatest_sum = np.fmax.reduce(np.abs(self.sums), axis=1, initial=np.nan)
+
+
+def _screen(
+    x: np.ndarray, y: np.ndarray, threshold: float, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's sum over sqrt(n) and centred length on each partner's days; NaN if too few."""
-    traded = ~np.isnan(partners)
-    _, examples, schedule_of = np.unique(
-        np.packbits(traded, axis=1), axis=0, return_index=True, return_inverse=True
-    )
-    schedules = traded[examples].T.astype(float)
-    values = np.nan_to_num(own)
-    days = ~np.isnan(own) @ schedules
-    scaled_sum = values @ schedules / np.sqrt(np.where(days >= min_days, days, np.nan))
-    length = np.sqrt(np.maximum(values**2 @ schedules - scaled_sum**2, 0))
-    return scaled_sum[:, schedule_of.ravel()], length[:, schedule_of.ravel()]
+    """The numbers of the rows of ``x`` and ``y`` that may qualify as pairs. NaN is an absent day.
+
+    A pair qualifies if its dot product is at least the product of its sums plus ``threshold``
+    times the product of its lengths. The matrix product tests that against each row's bounds;
+    the few pairs left are then tested against their own sums and lengths.
+    """
+    a, b = _Overlaps(x, y, min_days), _Overlaps(y, x, min_days)
+    slack = _SCREEN_SLACK * x.shape[1]
+
+    a_bounds = np.column_stack([a.greatest_sum, threshold * a.least_length])
+    b_bounds = np.column_stack([b.greatest_sum, -b.least_length])
+    margins = np.hstack([a.values, a_bounds]) @ np.hstack([b.values, b_bounds]).T
+    i, j = np.nonzero(margins >= -slack)
+
+    products = margins[i, j] - (a_bounds[i] * b_bounds[j]).sum(axis=1)
+    in_a, in_b = (i, a.schedule_of[j]), (j, b.schedule_of[i])
+    needed = a.sums[in_a] * b.sums[in_b] + threshold * a.lengths[in_a] * b.lengths[in_b]
+    passed = products + slack >= needed
+    return i[passed], j[passed]
 
 
 def _measure(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

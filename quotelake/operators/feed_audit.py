@@ -28,6 +28,8 @@ from quotelake.workspace import materialize
 
 CANDIDATE_DELAY_MINUTES = (5, 10, 30, 60, 240, 1440)
 
+_RESEND_PERIOD = 10 * MINUTE
+
 
 def message_outcome_counts(classified: DataFrame) -> DataFrame:
     """Count each key's messages by outcome: ``ACCEPTED``, ``DUPLICATE`` or a rejection reason."""
@@ -204,8 +206,14 @@ def recovered_messages(identified: DataFrame, within_seconds: int = 30 * MINUTE)
     """
     sent = F.col("kafka_timestamp")
     rejected = identified.where(F.isnotnull("rejection_reason"))
+
+    # Only the sendings that closely follow a rejection of their id need to be looked at.
+    period = period_number(sent, _RESEND_PERIOD)
+    last_period = period_number(shift(sent, within_seconds), _RESEND_PERIOD)
+    periods = F.explode(F.sequence(period, last_period)).alias("period")
+    awaited = rejected.select("event_id", periods)
     troubled = join_lookup(
-        identified, rejected.select("event_id").distinct(), ["event_id"], "left_semi"
+        identified.withColumn("period", period), awaited.distinct(), awaited.columns, "left_semi"
     )
     moments = troubled.groupBy("event_id", "kafka_timestamp").agg(
         F.min(F.when(F.isnull("rejection_reason"), sent)).alias("valid_at")

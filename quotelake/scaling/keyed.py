@@ -81,11 +81,9 @@ def join_lookup(
     """Join rows that may crowd on one key to a table with about one row per key.
 
     Spark broadcasts ``lookup`` only when it finds it small. Otherwise adaptive execution splits
-    the crowded partitions, which it can do only if both sides are shuffled for this join and no
-    later step counts on the join's partitioning. The hint ensures the first, and null-safe
-    equality, which partitions on derived values, the second. Null keys match each other.
+    the crowded partitions, but not if the join shares its shuffle with an aggregate on the same
+    keys, before or after. Null-safe equality partitions on derived values, so it shares none.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    lookup = lookup.withColumnsRenamed(renamed).hint("rebalance")
-    return rows.join(lookup, same_key, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

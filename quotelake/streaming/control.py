@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +10,7 @@ DEFAULT_TRIGGER = "5 seconds"
 # In place of an interval: process what is waiting, then stop.
 DRAIN = "drain"
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
@@ -26,8 +27,16 @@ def supervise(queries: Sequence[StreamingQuery], trigger: str) -> None:
     """
     finished = all if trigger == DRAIN else any
     try:
-        while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+        while not finished([_has_ended(query) for query in queries]):
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Whether a query is over; raises its failure. It never blocks, so Ctrl+C gets through."""
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.vectors import as_matrix, standardized_returns
-from quotelake.scaling.calendar import distinct_days
+from quotelake.scaling.calendar import distinct_periods
 from quotelake.workspace import materialize, small_table
 
 # A matrix that travels has about this many cells at most: all of a calendar of 1,024 days.
@@ -32,7 +32,7 @@ def leading_return_factor(
     The loadings have length 1 and a positive sum. A day without a return counts as average.
     """
     vectors = materialize(standardized_returns(returns, min_days))
-    calendar = np.array(distinct_days(vectors.select(F.explode("days").alias("day")), "day"))
+    calendar = np.array(distinct_periods(vectors.select(F.explode("days").alias("day")), "day"))
     if not len(calendar):
         return small_table(returns.sparkSession, [], _LOADING)
 

@@ -6,6 +6,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from inspect import signature
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from quotelake.streaming import monitors, prices
 from quotelake.streaming.control import DEFAULT_TRIGGER, DRAIN
 from quotelake.streaming.ingest import DEFAULT_WATERMARK_DELAY, run_ingest
 from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
+from quotelake.streaming.views import HOURS
 
 API_KEY_VARIABLE = "QUOTELAKE_SERIES_API_KEY"
 
@@ -176,9 +178,12 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 def watch(spark: SparkSession, options: Options) -> None:
     """Keep a live view of the topic up to date."""
-    view = VIEWS[options.view]
-    scope = _scope_file(spark, options)[:1] if view is prices.sector_turnover_view else ()
-    view(_messages(spark, options), options.output_root, *scope).run(options.trigger).show()
+    view, settings = VIEWS[options.view], {}
+    if "scope" in signature(view).parameters:
+        settings["scope"], _ = _scope_file(spark, options)
+    if "periods" in signature(view).parameters:
+        settings["periods"] = HOURS
+    view(_messages(spark, options), options.output_root, **settings).run(options.trigger).show()
 
 
 def query(spark: SparkSession, options: Options) -> None:

@@ -1,4 +1,4 @@
-"""Small marker files, on whatever file system Spark is set up to write to."""
+"""Paths and small marker files, on whatever file system Spark is set up to use."""
 
 from pyspark.sql import SparkSession
 
@@ -6,7 +6,7 @@ from quotelake.errors import StorageError
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text, or None if there is no such file."""
     files, location = _resolve(spark, path)

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.jobs.lake import COUNTED, Lake
 from quotelake.operators.manifests import READY, validate_manifests
-from quotelake.sinks import filesystem
 from quotelake.workspace import small_table
 
 _FINDING = {

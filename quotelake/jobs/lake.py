@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.errors import ManifestNotReady
 from quotelake.operators.manifests import ABSENT, READY, validate_manifests
 from quotelake.operators.raw_layer import RAW_PRICE, RAW_SERIES
 from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, ddl
-from quotelake.sinks import filesystem
 from quotelake.sinks.dated import UNCHANGED, WRITTEN, DatedDataset, Write
 from quotelake.workspace import small_table
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.functions.aggregates import total_volume
 from quotelake.operators.fingerprints import fingerprint_of
 from quotelake.operators.messages import (
@@ -22,7 +23,6 @@ from quotelake.operators.selection import combine_sources
 from quotelake.scaling.calendar import join_by_day
 from quotelake.scaling.keyed import join_lookup, mark_first
 from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, MESSAGE_ADDRESS
-from quotelake.sinks import filesystem
 from quotelake.sinks.dated import DatedDataset
 from quotelake.streaming.outputs import StreamOutputs
 from quotelake.workspace import materialize, small_table
@@ -36,6 +36,8 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     Returns each such message's ``outcome``: its new rejection reason, ``ALREADY_ACCEPTED``,
     ``RECOVERED``, or ``DUPLICATE`` of an earlier recovered one. Stored bars are never changed,
     and only absent ids are inserted, so a second replay adds nothing.
+
+    A running consumer does not learn of inserted ids. Replay when the watermark has passed them.
     """
     misspelled = (
         outputs.quarantine()

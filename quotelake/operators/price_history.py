@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.identity import event_id
 from quotelake.operators.selection import latest_replies
-from quotelake.scaling.calendar import distinct_days, join_by_day
+from quotelake.scaling.calendar import distinct_periods, join_by_day
 from quotelake.scaling.keyed import last_per_key
 from quotelake.schemas import BAR_VALUES, DAILY, REPLY_ORDER
 from quotelake.workspace import materialize, small_table
@@ -84,7 +84,7 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
     )
     counts = materialize(sightings.groupBy(*sightings.columns).agg(F.count("*").alias("bars")))
 
-    days = distinct_days(counts, "as_of")
+    days = distinct_periods(counts, "as_of")
     runs = small_table(
         records.sparkSession,
         [(day, newer, older) for older, newer in zip(days, days[1:]) for day in (older, newer)],
@@ -115,7 +115,7 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
     A market day is one on which any symbol has a bar, so no holiday list is needed.
     """
     traded = materialize(bars.select("symbol", F.unix_date("trade_date").alias("day")).distinct())
-    days = distinct_days(traded, "day")
+    days = distinct_periods(traded, "day")
     calendar = small_table(
         bars.sparkSession,
         zip(days, range(len(days)), [None, *days], [*days[1:], None]),

@@ -10,7 +10,7 @@ from quotelake.operators.messages import classify_messages, first_accepted_bars
 from quotelake.operators.observations import normalize_observations
 from quotelake.operators.price_history import daily_history
 from quotelake.operators.selection import combine_sources
-from quotelake.scaling.calendar import distinct_days
+from quotelake.scaling.calendar import distinct_periods
 from quotelake.schemas import DAILY, TIME_COLUMNS
 from quotelake.sources.tables import REPLY_TABLES, read_table, stream_table
 
@@ -24,7 +24,7 @@ PRICE_INDEX_SERIES = "ZPRICEIDX"
 
 def run_dates(spark: SparkSession, data_dir: str) -> list[date]:
     """The dates on which the provider was asked for daily bars."""
-    return distinct_days(read_table(spark, data_dir, "daily_bars"), "as_of")
+    return distinct_periods(read_table(spark, data_dir, "daily_bars"), "as_of")
 
 
 def provider_bars(spark: SparkSession, data_dir: str, *intervals: str) -> DataFrame:

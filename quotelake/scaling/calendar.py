@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _DAY_BITS = 22
 
 
-def distinct_days(rows: DataFrame, column: str) -> list:
-    """The dates, or day numbers, that occur in a column, in order."""
+def distinct_periods(rows: DataFrame, column: str) -> list:
+    """The dates, or numbers of days or hours, that occur in a column, in order."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 

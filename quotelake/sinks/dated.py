@@ -14,10 +14,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.functions.json_text import canonical_json
 from quotelake.operators.fingerprints import content_fingerprint
 from quotelake.schemas import Layout, ddl
-from quotelake.sinks import filesystem
 from quotelake.workspace import small_table
 
 log = logging.getLogger(__name__)

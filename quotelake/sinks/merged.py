@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake import filesystem
+from quotelake.errors import StorageError
 from quotelake.schemas import Layout, ddl
-from quotelake.sinks import filesystem
 from quotelake.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """Which load holds each partition, and the labels of all changes so far."""
+    """Which load holds each value of the partition column, and the labels of all changes."""
 
+    partition: str
     number: int = 0
     loads: dict[str, str] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
@@ -43,6 +45,8 @@ class MergedTable:
         self.layout = layout
         self.partition = partition
         self.commit = self._newest_commit()
+        if self.commit.partition != partition:
+            raise StorageError(f"{path} is partitioned by {self.commit.partition}, not {partition}")
 
     def reopened(self) -> "MergedTable":
         """The same table with any commits that were made elsewhere meanwhile."""
@@ -76,7 +80,7 @@ class MergedTable:
             if filesystem.exists(self.spark, self._folder(load, value)):
                 loads[value] = load
         labels = self.commit.labels if label is None else sorted({*self.commit.labels, label})
-        commit = Commit(self.commit.number + 1, loads, labels)
+        commit = Commit(self.partition, self.commit.number + 1, loads, labels)
 
         draft = f"{self.path}/_commits/draft-{load}.json"
         filesystem.write_text(self.spark, draft, json.dumps(asdict(commit), sort_keys=True))
@@ -99,7 +103,7 @@ class MergedTable:
             else:
                 step //= 2
         if not number:
-            return Commit()
+            return Commit(self.partition)
         return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(number))))
 
     def _folder(self, load: str, value: str) -> str:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.scaling.running import running_sum, with_running
 from quotelake.schemas import DEFAULT_TOPIC, MESSAGE, ddl
-from quotelake.sinks import filesystem
 from quotelake.sources.topic import broker_servers, topic_folder
 
 # Wait for every replica, and let the broker discard a batch that a retry sends twice.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.scaling.projection import spread_out
+from quotelake import filesystem
 from quotelake.schemas import (
     DAILY,
     FIVE_MINUTES,
@@ -40,6 +40,9 @@ TABLES: dict[str, Layout] = {
 
 REPLY_TABLES = {DAILY: "daily_bars", FIVE_MINUTES: "intraday_bars"}
 
+# The least stored bytes whose parsing is worth a task of its own.
+_BYTES_PER_TASK = 128 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -55,7 +58,7 @@ def read_table(
     such work names a column to ``spread_by``; a table with enough splits is never shuffled.
     """
     rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-    return spread_out(rows, spread_by, rows.rdd.getNumPartitions()) if spread_by else rows
+    return _spread(rows, spread_by, data_dir, name) if spread_by else rows
 
 
 def stream_table(
@@ -65,6 +68,14 @@ def stream_table(
     # A file stream takes a folder or a pattern, and only a pattern can match a single file.
     pattern = table_path(data_dir, "{" + name + "}")
     rows = spark.readStream.schema(ddl(TABLES[name])).parquet(pattern)
-    if spread_by:
-        return spread_out(rows, spread_by, read_table(spark, data_dir, name).rdd.getNumPartitions())
-    return rows
+    return _spread(rows, spread_by, data_dir, name) if spread_by else rows
+
+
+def _spread(rows: DataFrame, key: str, data_dir: str, name: str) -> DataFrame:
+    """Repartition a table's rows if that would more than double the cores at work on them."""
+    spark = rows.sparkSession
+    splits = read_table(spark, data_dir, name).rdd.getNumPartitions()
+    tasks = spark.sparkContext.defaultParallelism
+    if tasks > 2 * splits:
+        tasks = min(tasks, filesystem.size_of(spark, table_path(data_dir, name)) // _BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * splits else rows

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake import filesystem
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.functions.rules import Rules
 from quotelake.operators.messages import accepted_bars, classify_messages, quarantined_messages
-from quotelake.sinks import filesystem
 from quotelake.streaming.control import DEFAULT_TRIGGER, start_query, supervise
 from quotelake.streaming.outputs import StreamOutputs
 

@@ -1,4 +1,8 @@
-"""Live views of the feed's health."""
+"""Live views of the feed's health.
+
+The two windowed views keep every window open. Given a stream with a watermark on
+``kafka_timestamp``, they forget the closed ones, and ignore messages that come later still.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +13,12 @@ from quotelake.operators.messages import classify_messages
 from quotelake.schemas import MESSAGE_ADDRESS
 from quotelake.sinks.merged import upsert_on
 from quotelake.streaming.views import (
+    DAYS,
+    Derivation,
     DerivedTable,
     LiveView,
+    Periods,
     current_rows,
-    day_of,
     merge_delivery,
     table_for,
 )
@@ -38,10 +44,10 @@ def rejection_rates_view(
             "rejected",
             "malformed",
             (F.col("rejected") / F.col("messages")).alias("rejection_rate"),
-            day_of("window_start"),
+            DAYS.of("window_start"),
         )
     )
-    table = table_for(rates, f"{root}/rates")
+    table = table_for(rates, f"{root}/rates", DAYS.column)
     return LiveView(
         root,
         rates,
@@ -66,10 +72,10 @@ def feed_sessions_view(
             F.max("kafka_timestamp").alias("last_sent"),
             *_message_counts(),
         )
-        .select("*", day_of("window.start"))
+        .select("*", DAYS.of("window.start"))
         .withColumn("window", F.col("window.start"))
     )
-    table = table_for(stretches, f"{root}/stretches")
+    table = table_for(stretches, f"{root}/stretches", DAYS.column)
     return LiveView(
         root,
         stretches,
@@ -95,18 +101,13 @@ def _join_stretches(stretches: DataFrame, max_pause_seconds: int) -> DataFrame:
     )
 
 
-def recovered_messages_view(messages: DataFrame, root: str) -> LiveView:
+def recovered_messages_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """The rejected messages that name a bar, and when a valid resend healed each, if in time."""
     identified = identified_messages(classify_messages(messages))
-    dated = identified.select("*", day_of("kafka_timestamp"))
-    stored = table_for(dated, f"{root}/messages")
-    results = DerivedTable(
-        stored,
-        f"{root}/results",
-        lambda rows: recovered_messages(rows.select(*identified.columns)),
-        "kafka_timestamp",
-        reach=1,
-    )
+    dated = identified.select("*", periods.of("kafka_timestamp"))
+    stored = table_for(dated, f"{root}/messages", periods.column)
+    rule = Derivation(recovered_messages, "kafka_timestamp", reach=1)
+    results = DerivedTable(stored, f"{root}/results", rule, periods)
 
     def store(delivery: DataFrame) -> None:
         results.update(merge_delivery(stored, delivery, upsert_on(*MESSAGE_ADDRESS)))

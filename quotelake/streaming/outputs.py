@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.operators.messages import (
     classify_messages,
@@ -14,7 +15,6 @@ from quotelake.operators.messages import (
 )
 from quotelake.operators.selection import combine_sources
 from quotelake.schemas import ACCEPTED_BAR, LINEAGE, QUARANTINED_MESSAGE, ddl
-from quotelake.sinks import filesystem
 from quotelake.workspace import side_by_side
 
 LISTED_ROWS = 20

@@ -1,6 +1,6 @@
 """Live views of the prices on the topic."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.intraday import hourly_bars, price_jumps, sector_turnover
 from quotelake.operators.messages import accepted_bars, classify_messages
-from quotelake.scaling.calendar import distinct_days
+from quotelake.scaling.calendar import distinct_periods
 from quotelake.scaling.keyed import first_per_key
 from quotelake.schemas import ARRIVAL_ORDER, PRICES
 from quotelake.sinks.merged import upsert_on
 from quotelake.streaming.views import (
-    DAY_COLUMN,
+    DAYS,
+    Derivation,
     DerivedTable,
     LiveView,
+    Periods,
     current_rows,
-    day_of,
     merge_delivery,
     table_for,
 )
@@ -45,52 +46,50 @@ def latest_prices_view(messages: DataFrame, root: str) -> LiveView:
     )
 
 
-def hourly_bars_view(messages: DataFrame, root: str) -> LiveView:
+def hourly_bars_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """Each symbol's hourly bars, the unfinished hours included."""
-    return _view_of_bars(messages, root, (*PRICES, "volume"), hourly_bars, "hour_start")
+    rule = Derivation(hourly_bars, "hour_start")
+    return _view_of_bars(messages, root, (*PRICES, "volume"), rule, periods)
 
 
-def sector_turnover_view(messages: DataFrame, root: str, scope: DataFrame) -> LiveView:
+def sector_turnover_view(
+    messages: DataFrame, root: str, scope: DataFrame, periods: Periods = DAYS
+) -> LiveView:
     """Each sector's traded value per half hour."""
-    by_sector = partial(sector_turnover, scope=scope)
-    return _view_of_bars(messages, root, ("close", "volume"), by_sector, "window_start")
+    rule = Derivation(partial(sector_turnover, scope=scope), "window_start")
+    return _view_of_bars(messages, root, ("close", "volume"), rule, periods)
 
 
-def price_jumps_view(messages: DataFrame, root: str) -> LiveView:
+def price_jumps_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """Jumps between consecutive bars, found as soon as the second of the two arrives."""
-    return _view_of_bars(messages, root, ("close",), price_jumps, "event_time", reach=-1)
+    rule = Derivation(price_jumps, "event_time", reach=-1)
+    return _view_of_bars(messages, root, ("close",), rule, periods)
 
 
 def _view_of_bars(
-    messages: DataFrame,
-    root: str,
-    values: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
-    time_column: str,
-    reach: int = 0,
+    messages: DataFrame, root: str, values: Sequence[str], rule: Derivation, periods: Periods
 ) -> LiveView:
     """A view in which each event id counts once, by its first valid message in arrival order.
 
     The stream's state remembers that message, so a delivery never searches the history for its
-    ids. It also remembers every day that an id has claimed: a message that was sent earlier but
-    delivered later can move the bar, which must then leave the day it was stored under.
+    ids. It also remembers every period that an id has claimed: a message that was sent earlier
+    but delivered later can move the bar, which must then leave the period it was stored under.
     """
     columns = ("event_id", "symbol", "event_time", *values)
     bars = accepted_bars(classify_messages(messages), *columns, *ARRIVAL_ORDER)
     firsts = first_per_key(
-        bars.select("*", day_of("event_time")),
+        bars.select("*", periods.of("event_time")),
         ["event_id"],
         ARRIVAL_ORDER,
-        F.collect_set(DAY_COLUMN).alias("days_claimed"),
+        F.collect_set(periods.column).alias("claimed"),
     ).drop(*ARRIVAL_ORDER)
 
-    stored = table_for(firsts.drop("days_claimed"), f"{root}/bars")
-    results = DerivedTable(stored, f"{root}/results", compute, time_column, reach)
+    stored = table_for(firsts.drop("claimed"), f"{root}/bars", periods.column)
+    results = DerivedTable(stored, f"{root}/results", rule, periods)
 
     def store(delivery: DataFrame) -> None:
-        claimed = delivery.select(F.explode("days_claimed").alias(DAY_COLUMN))
-        days = distinct_days(claimed, DAY_COLUMN)
-        stored.merge(delivery, days, upsert_on("event_id"))
-        results.update(days)
+        touched = distinct_periods(delivery.select(F.explode("claimed").alias("period")), "period")
+        stored.merge(delivery, touched, upsert_on("event_id"))
+        results.update(touched)
 
     return LiveView(root, firsts, store, results.read)

@@ -1,29 +1,38 @@
 """Tables that a stream keeps up to date, exactly, however late or out of order messages come.
 
-Every delivery is merged into stored tables by key, and only the days that it touches are
+Every delivery is merged into stored tables by key, and only the periods that it touches are
 rewritten. Merging a delivery twice changes nothing, so a restart from the checkpoint neither
 loses nor repeats results.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import DAY, period_number
-from quotelake.scaling.calendar import distinct_days
+from quotelake.functions.times import DAY, HOUR, period_number
+from quotelake.scaling.calendar import distinct_periods
 from quotelake.sinks.merged import Merge, MergedTable
 from quotelake.streaming.control import DEFAULT_TRIGGER, DRAIN, start_query, supervise
 
-# The partition column of the views' tables: UTC days since 1970.
-DAY_COLUMN = "day"
 
+@dataclass(frozen=True)
+class Periods:
+    """How a view's tables are partitioned: by the number of a UTC period, counted from 1970."""
+
+    column: str
+    seconds: int
+
+    def of(self, time_column: str) -> Column:
+        """The partition that a time falls in."""
+        return period_number(F.col(time_column), self.seconds).cast("int").alias(self.column)
 
-def day_of(time_column: str) -> Column:
-    """The partition that a time falls in."""
-    return period_number(F.col(time_column), DAY).cast("int").alias(DAY_COLUMN)
+
+# Days make fewer files, which suits draining runs. Hours leave a live trigger less to rewrite.
+DAYS = Periods("day", DAY)
+HOURS = Periods("hour", HOUR)
 
 
 @dataclass(frozen=True)
@@ -54,14 +63,14 @@ class LiveView:
         return self.read()
 
 
-def table_for(rows: DataFrame, path: str, partition: str = DAY_COLUMN) -> MergedTable:
+def table_for(rows: DataFrame, path: str, partition: str) -> MergedTable:
     """The stored table that holds rows of this shape."""
     return MergedTable(rows.sparkSession, path, dict(rows.dtypes), partition)
 
 
 def merge_delivery(table: MergedTable, updates: DataFrame, merge: Merge) -> list[int]:
     """Merge updates into the partitions that they belong to, and return those."""
-    touched = distinct_days(updates, table.partition)
+    touched = distinct_periods(updates, table.partition)
     table.merge(updates, touched, merge)
     return touched
 
@@ -71,37 +80,40 @@ def current_rows(table: MergedTable) -> DataFrame:
     return table.reopened().read().drop(table.partition)
 
 
-class DerivedTable:
-    """A table computed from another one, and recomputed day by day as that changes.
+@dataclass(frozen=True)
+class Derivation:
+    """How results are computed from stored rows.
 
-    A result belongs to the day of its ``time_column``. It may also depend on source rows of the
-    day before (``reach`` -1) or the day after (``reach`` 1).
+    A result belongs to the period of its ``time_column``. It may also depend on stored rows of
+    the period before (``reach`` -1) or the period after (``reach`` 1).
     """
 
-    def __init__(
-        self,
-        source: MergedTable,
-        path: str,
-        compute: Callable[[DataFrame], DataFrame],
-        time_column: str,
-        reach: int = 0,
-    ) -> None:
+    compute: Callable[[DataFrame], DataFrame]
+    time_column: str
+    reach: int = 0
+
+
+class DerivedTable:
+    """A table computed from another one, and recomputed period by period as that changes."""
+
+    def __init__(self, source: MergedTable, path: str, rule: Derivation, periods: Periods) -> None:
         self._source = source
-        self._compute = compute
-        self._time_column = time_column
-        self._reach = reach
-        self._table = table_for(self._results([]), path)
-
-    def update(self, changed_days: Iterable[int]) -> None:
-        """Recompute every day that a change to these days of the source can affect."""
-        stale = {day - back for day in changed_days for back in (0, self._reach)}
+        self._rule = rule
+        self._periods = periods
+        self._table = table_for(self._results([]), path, periods.column)
+
+    def update(self, changed: Iterable[int]) -> None:
+        """Recompute every period that a change to these periods of the source can affect."""
+        stale = {period - back for period in changed for back in (0, self._rule.reach)}
         self._table.replace(self._results(stale), stale)
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return current_rows(self._table)
 
-    def _results(self, days: Iterable[int]) -> DataFrame:
-        needed = {day + ahead for day in days for ahead in (0, self._reach)}
-        results = self._compute(self._source.read(needed)).select("*", day_of(self._time_column))
-        return results.where(F.col(DAY_COLUMN).isin(list(days)))
+    def _results(self, wanted: Collection[int]) -> DataFrame:
+        rule, partition = self._rule, self._periods.column
+        needed = {period + ahead for period in wanted for ahead in (0, rule.reach)}
+        results = rule.compute(self._source.read(needed).drop(partition))
+        placed = results.select("*", self._periods.of(rule.time_column))
+        return placed.where(F.col(partition).isin(list(wanted)))

@@ -8,6 +8,16 @@ from quotelake.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+# Without its native library, Hadoop starts a process for each local file, checksum and rename.
+QUICK_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def collect_times_in_utc():
@@ -30,6 +40,7 @@ def spark(tmp_path_factory):
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            **QUICK_LOCAL_FILES,
         },
     )
     yield session

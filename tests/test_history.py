@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from quotelake import filesystem
 from quotelake.errors import RunRefused, StorageError
 from quotelake.jobs.history import (
     load_daily_bars,
@@ -11,7 +12,6 @@ from quotelake.jobs.history import (
     series_history_table,
 )
 from quotelake.operators.bars import normalize_bars, standardize_bars
-from quotelake.sinks import filesystem
 from quotelake.sinks.merged import MergedTable, upsert_on
 from quotelake.workspace import small_table
 from tests.builders import bar, observation, reply, table

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quotelake.plans import bars, history, intraday, market, messages, series, snapshots
-from quotelake.scaling.projection import spread_out
+from quotelake.sources.tables import read_table, table_path
 from tests.support import plan_of, settings
 
 # The JVM never compiles a method longer than this, which makes it several times slower.
@@ -67,6 +67,7 @@ def test_payloads_are_not_read_unless_needed(spark, odd_dir, query):
     assert "raw_value" not in plan_of(query(spark, odd_dir), "formatted")
 
 
-def test_a_table_with_enough_splits_is_not_shuffled(spark):
-    rows = spark.range(10)
-    assert spread_out(rows, "id", spark.sparkContext.defaultParallelism) is rows
+def test_a_table_with_enough_splits_is_not_shuffled(spark, sample_dir, root):
+    name, cores = "price_messages", spark.sparkContext.defaultParallelism
+    read_table(spark, sample_dir, name).repartition(cores).write.parquet(table_path(root, name))
+    assert "Exchange" not in plan_of(read_table(spark, root, name, spread_by="kafka_offset"))

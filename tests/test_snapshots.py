@@ -9,13 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
 from quotelake.errors import ManifestNotReady, RunRefused
 from quotelake.jobs import raw
 from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import DATASETS, Lake
 from quotelake.jobs.snapshot import SnapshotSources, run_backfill, run_snapshot
 from quotelake.schemas import PRICE_RECORD
-from quotelake.sinks import filesystem
 from quotelake.sinks.dated import DatedDataset
 from quotelake.workspace import materialize
 from tests.builders import AS_OF, NOON, bar, minutes, observation, reply, table

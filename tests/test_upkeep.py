@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from quotelake import filesystem
 from quotelake.jobs.upkeep import compact_accepted, compaction_report, replay_quarantine
-from quotelake.sinks import filesystem
 from quotelake.sources.topic import read_message_files
 from quotelake.streaming.control import DRAIN
 from quotelake.streaming.ingest import run_ingest

@@ -1,15 +1,18 @@
 """Live views end up right however the stream is cut up, reordered or interrupted."""
 
 from datetime import timedelta
+from inspect import signature
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotelake import filesystem
+from quotelake.errors import StorageError
 from quotelake.plans import streams_sql
-from quotelake.sinks import filesystem
 from quotelake.sources.tables import read_table
 from quotelake.sources.topic import read_message_files
 from quotelake.streaming import monitors, prices
+from quotelake.streaming.views import HOURS
 from tests.builders import NOON, deliver, message, minutes, numbered, payload
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, rows_of, stop_at, utc
@@ -30,19 +33,36 @@ MIDNIGHT = NOON.replace(hour=0)
 def restart(spark, tmp_path, root):
     """Deliver some messages, then start a view afresh from its checkpoint and drain it."""
 
-    def run(view, messages, *arguments):
+    def run(view, messages, **settings):
         deliver(tmp_path / "topic", messages)
-        return view(read_message_files(spark, str(tmp_path / "topic")), root, *arguments).run()
+        return view(read_message_files(spark, str(tmp_path / "topic")), root, **settings).run()
 
     return run
 
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_shuffled_deliveries_give_the_result_of_one(spark, odd_dir, restart, view):
-    scope = [read_table(spark, odd_dir, "symbol_scope")] * (view is prices.sector_turnover_view)
+    offered = {"scope": read_table(spark, odd_dir, "symbol_scope"), "periods": HOURS}
+    settings = {name: offered[name] for name in offered.keys() & signature(view).parameters}
     messages = odd_tables()["price_messages"]
-    restart(view, messages[::2], *scope)
-    assert_matches_sql(restart(view, messages[1::2], *scope), VIEWS[view], odd_dir)
+    restart(view, messages[::2], **settings)
+    assert_matches_sql(restart(view, messages[1::2], **settings), VIEWS[view], odd_dir)
+
+
+def test_a_view_keeps_the_partitioning_that_it_started_with(restart):
+    restart(prices.hourly_bars_view, numbered([message(payload())]))
+    with pytest.raises(StorageError, match="by day, not hour"):
+        restart(prices.hourly_bars_view, [], periods=HOURS)
+
+
+def test_a_watermark_closes_the_windows_of_a_view(restart):
+    def view(messages, root):
+        bounded = messages.withWatermark("kafka_timestamp", "1 hour")
+        return monitors.feed_sessions_view(bounded, root)
+
+    now, recent, too_late = numbered(message("", sent=NOON - minutes(n)) for n in (0, 20, 200))
+    restart(view, [now])
+    assert rows_of(restart(view, [recent, too_late]), "messages") == [(2,)]
 
 
 def test_a_bar_leaves_its_day_when_an_earlier_message_turns_up(restart, monkeypatch):

@@ -46,18 +46,20 @@ def parse_whole(text: Column, data_type: str) -> Column:
 def last_of_each_key(entries: Column) -> Column:
     """Of an array of ``(key, value)`` structs, keep the last one for each key."""
 
-    def deduplicate(keys: Column) -> Column:
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+    def deduplicate(pairs: Column) -> Column:
+        keys = pairs["key"]
 
-        all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+        def is_last(pair: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, index + 2, F.size(pairs)), pair["key"])
 
-    return _using(entries["key"], deduplicate)
+        all_distinct = F.size(F.array_distinct(keys)) == F.size(pairs)
+        return F.when(all_distinct, pairs).otherwise(F.filter(pairs, is_last))
+
+    return _using(entries, deduplicate)
 
 
 def member_types(text: Column) -> Column:
-    """The JSON type of each top-level member, in order; null unless the text is one object.
+    """Each top-level member's ``key``, with its JSON type as ``value``; null unless an object.
 
     Read as text, ``5`` and ``"5"`` look alike. A space after every quote leaves JSON as valid
     or invalid as it was, and makes strings the only values that begin with a space.
@@ -73,8 +75,15 @@ def member_types(text: Column) -> Column:
             .otherwise("number")
         )
 
+    def describe(members: Column) -> Column:
+        # Only an escaped quote can have put a space anywhere but at the start of a key.
+        unmarked = F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2)))
+        keys = F.when(text.contains('\\"'), F.json_object_keys(text)).otherwise(unmarked)
+        types = F.transform(F.map_values(members), type_of)
+        return F.arrays_zip(keys, types).cast("array<struct<key: string, value: string>>")
+
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.transform(F.map_values(parse_whole(marked, "map<string, string>")), type_of)
+    return _using(parse_whole(marked, "map<string, string>"), describe)
 
 
 def canonical_json(value: Column, data_type: DataType) -> Column:

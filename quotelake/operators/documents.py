@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import last_of_each_key, parse_whole
+from quotelake.functions.json_text import last_of_each_key, member_types, parse_whole
 from quotelake.functions.text import normalize_identifier
 from quotelake.scaling.keyed import last_per_key
-from quotelake.schemas import MISSING_MARKER, OBSERVATION_TEXTS, SERIES_METADATA, struct_type
+from quotelake.schemas import MISSING_MARKER, OBSERVATION_TEXTS, SERIES_ENTRY, ddl, struct_type
 
 # Of several entries for one series, the greatest in this order is the newest.
 ENTRY_ORDER = ("as_of", "document_id", "series_key")
@@ -16,29 +16,33 @@ def series_entries(documents: DataFrame) -> DataFrame:
     """One row per series of each readable ``body``: ``series_key``, metadata and observations.
 
     A body that is cut off, or is an error reply, gives nothing, not even its intact beginning.
-    Entries are split off as text before they are typed, so an odd one spoils no other.
     """
     passed = [name for name in documents.columns if name != "body"]
-    parsed = parse_whole(F.col("body"), "map<string, struct<metadata string, observations string>>")
-    entry = F.col("entry.value")
+    body = F.col("body")
+    well_typed = F.map_entries(parse_whole(body, f"map<string, {struct_type(SERIES_ENTRY)}>"))
+    entries = last_of_each_key(F.coalesce(well_typed, _oddly_typed_entries(body)))
     return (
-        documents.select(*passed, F.map_entries(parsed).alias("entries"))
-        .select(*passed, F.explode(last_of_each_key(F.col("entries"))).alias("entry"))
-        .where(entry.isNotNull())
-        .select(
-            *passed,
-            F.col("entry.key").alias("series_key"),
-            F.from_json(entry["metadata"], struct_type(SERIES_METADATA)).alias("metadata"),
-            _parse_observations(entry["observations"]).alias("observations"),
-        )
+        documents.select(*passed, F.inline(entries).alias("series_key", "entry"))
+        .where(F.isnotnull("entry"))
+        .select(*passed, "series_key", "entry.*")
     )
 
 
-def _parse_observations(text: Column) -> Column:
-    """Parse an array in one go, or one by one if some element is no object."""
-    element = struct_type(OBSERVATION_TEXTS)
-    singly = F.transform(F.from_json(text, "array<string>"), lambda one: F.from_json(one, element))
-    return F.when(text.startswith("["), F.coalesce(parse_whole(text, f"array<{element}>"), singly))
+def _oddly_typed_entries(body: Column) -> Column:
+    """The slow way, part by part, so that a part of the wrong type spoils no other."""
+
+    def typed(member: Column) -> Column:
+        text = member["value"]
+        metadata = F.from_json(text, f"metadata {SERIES_ENTRY['metadata']}")["metadata"]
+        elements = F.from_json(text, "observations array<string>")["observations"]
+        observations = F.transform(elements, lambda one: F.from_json(one, ddl(OBSERVATION_TEXTS)))
+        entry = F.struct(metadata.alias("metadata"), observations.alias("observations"))
+        return F.struct(member["key"].alias("key"), F.when(text.isNotNull(), entry).alias("value"))
+
+    members = last_of_each_key(member_types(body))
+    readable = F.forall(members, lambda member: member["value"].isin("object", "null"))
+    texts = F.map_entries(F.from_json(body, "map<string, string>"))
+    return F.when(readable, F.transform(texts, typed))
 
 
 def unnest_observations(entries: DataFrame) -> DataFrame:

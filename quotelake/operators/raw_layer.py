@@ -18,11 +18,10 @@ from quotelake.schemas import (
     PRICE_SOURCE,
     PROVIDER_VALUES,
     REPLY_ORDER,
-    SERIES_METADATA,
+    SERIES_ENTRY,
     SERIES_SOURCE,
     WINDOW_DAYS,
     Layout,
-    struct_type,
 )
 
 # The parts of the lines that curated records are rebuilt from.
@@ -32,11 +31,7 @@ RAW_PRICE: Layout = {
     "event_time": "string",
     **PROVIDER_VALUES,
 }
-RAW_SERIES: Layout = {
-    "series_id": "string",
-    "metadata": struct_type(SERIES_METADATA),
-    "observations": f"array<{struct_type(OBSERVATION_TEXTS)}>",
-}
+RAW_SERIES: Layout = {"series_id": "string", **SERIES_ENTRY}
 
 _OBSERVATION_FIELDS = sorted(OBSERVATION_TEXTS)
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import last_of_each_key, member_types
 from quotelake.functions.times import HOUR, MICROS, floor_time, utc_date
-from quotelake.scaling.projection import evaluated_once
 from quotelake.schemas import PRICE_RECORD
 
 # Offsets are compared in blocks of 2**10, those in blocks of 2**30, and those all together.
@@ -68,19 +67,12 @@ def payload_field_drift(messages: DataFrame) -> DataFrame:
 
     Publishers send few distinct shapes, so shapes are counted before they are taken apart.
     """
-    payload = F.col("raw_value")
-    shapes = (
-        messages.select("*", evaluated_once(types=member_types(payload)))
-        .where(F.isnotnull("types"))
-        .groupBy(
-            utc_date(F.col("kafka_timestamp")).alias("sent_date"),
-            F.json_object_keys(payload).alias("key"),
-            F.col("types").alias("value"),
-        )
-        .agg(F.count("*").alias("messages"))
-    )
+    shapes = messages.groupBy(
+        utc_date(F.col("kafka_timestamp")).alias("sent_date"),
+        member_types(F.col("raw_value")).alias("members"),
+    ).agg(F.count("*").alias("messages"))
     return (
-        shapes.withColumn("member", F.explode(last_of_each_key(F.arrays_zip("key", "value"))))
+        shapes.withColumn("member", F.explode(last_of_each_key(F.col("members"))))
         .groupBy(
             "sent_date",
             F.col("member.key").alias("field"),

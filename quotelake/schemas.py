@@ -139,3 +139,10 @@ def ddl(layout: Layout) -> str:
 def struct_type(layout: Layout) -> str:
     """A layout as the type of a nested column."""
     return f"struct<{ddl(layout)}>"
+
+
+# What a provider document holds for one series.
+SERIES_ENTRY: Layout = {
+    "metadata": struct_type(SERIES_METADATA),
+    "observations": f"array<{struct_type(OBSERVATION_TEXTS)}>",
+}

@@ -115,7 +115,8 @@ def test_quoted_values_are_strings_whatever_they_look_like(spark):
     values = ["5", 5, 1e300, "true", True, "{}", {}, "[]", [], "", None]
     types = "string number number string boolean string object string array string null".split()
     members = json.dumps(dict(enumerate(values)))
-    assert evaluate(spark, member_types, [members, "[1]"]) == [types, None]
+    expected = [(str(key), kind) for key, kind in enumerate(types)]
+    assert evaluate(spark, member_types, [members, "[1]"]) == [expected, None]
 
 
 def test_canonical_json_sorts_keys_and_escapes_sparingly(spark):

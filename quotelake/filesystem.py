@@ -28,6 +28,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern with a wildcard."""
+    files, location = _resolve(spark, pattern)
+    return len(files.globStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text, or None if there is no such file."""
     files, location = _resolve(spark, path)

@@ -71,7 +71,7 @@ def _read_whole(lake: Lake, name: str, dates: Sequence[date]) -> DataFrame:
     dataset = lake.dataset(name)
     for day in dates:
         if dataset.fingerprint(day) is None:
-            raise RunRefused(f"{dataset.folder(day)} is absent or was not written to the end")
+            raise RunRefused(f"{dataset.folder(day)} lacks files or was not written to the end")
     return dataset.read(dates)
 
 

@@ -1,8 +1,8 @@
 """Datasets with a folder per date, each rewritten only when its content changes.
 
-A date's folder holds its fingerprint in a file that Spark's readers skip. The fingerprint is
-voided before the data is touched and restored afterwards, so a stop at any point leads to a
-rewrite and never to a false "unchanged". One job at a time may write a given date.
+A date's folder holds its fingerprint and number of data files in a file that Spark's readers skip.
+That file is voided before the data is touched and restored afterwards, so a stop at any point leads
+to a rewrite and never to a false "unchanged". One job at a time may write a given date.
 """
 
 import logging
@@ -84,23 +84,27 @@ class DatedDataset:
         return {day: new for day, new in fingerprints.items() if self.fingerprint(day) != new}
 
     def fingerprint(self, day: Day) -> str | None:
-        """A date's stored fingerprint, or None unless its last write finished."""
+        """A date's stored fingerprint; None if its write was cut short or its files changed."""
         stored = filesystem.read_text(self.spark, self._fingerprint_file(day))
-        return None if stored in ("", _VOID) else stored
+        if stored is None:
+            return None
+        fingerprint = stored.partition(" ")[0]
+        return fingerprint if stored == self._seal(day, fingerprint) else None
 
     def replace(self, rows: DataFrame, fingerprints: Mapping[Day, str]) -> None:
         """Replace the dates that ``fingerprints`` names by their rows; no other is touched."""
         if not fingerprints:
             return
         for day in fingerprints:
-            if self.fingerprint(day) is not None:
+            if filesystem.exists(self.spark, self._fingerprint_file(day)):
                 filesystem.write_text(self.spark, self._fingerprint_file(day), _VOID)
 
         days = [F.lit(str(day)).cast("date") for day in fingerprints]
         self._overwrite_dates(rows.where(F.col(self.date_column).isin(*days)))
 
         for day, fingerprint in fingerprints.items():
-            filesystem.write_text(self.spark, self._fingerprint_file(day), fingerprint)
+            seal = self._seal(day, fingerprint)
+            filesystem.write_text(self.spark, self._fingerprint_file(day), seal)
             log.info("wrote %s", self.folder(day))
 
     def _overwrite_dates(self, rows: DataFrame) -> None:
@@ -114,5 +118,9 @@ class DatedDataset:
         writer = writer.partitionBy(self.date_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
+    def _seal(self, day: Day, fingerprint: str) -> str:
+        files = filesystem.count_files(self.spark, f"{self.folder(day)}/part-*")
+        return f"{fingerprint} in {files} file(s)"
+
     def _fingerprint_file(self, day: Day) -> str:
         return f"{self.folder(day)}/_fingerprint"

@@ -151,6 +151,12 @@ def test_a_stop_during_a_write_never_looks_unchanged(spark, root, monkeypatch):
     assert written(run_snapshot(sources(spark), root, AS_OF)) == {"market_raw", "market_curated"}
 
 
+def test_a_rerun_restores_a_dataset_that_lost_a_file(spark, root):
+    run_snapshot(sources(spark), root, AS_OF)
+    next(Path(root, "curated/market_prices").rglob("part-*")).unlink()
+    assert written(run_snapshot(sources(spark), root, AS_OF)) == {"market_curated"}
+
+
 def test_a_storage_error_is_not_taken_for_absence(spark, root):
     dataset = Lake(spark, root).dataset("market_curated")
     Path(dataset.folder(AS_OF), "_fingerprint").mkdir(parents=True)
@@ -193,9 +199,9 @@ def test_the_raw_layer_alone_rebuilds_equal_curated_data(spark, root):
 def test_raw_files_are_validated_again(spark, root):
     lake, given = Lake(spark, root), sources(spark)
     raw.land_raw_prices(lake, given.daily_bars, given.symbol_scope, [AS_OF])
-    # A deliberately spoiled copy of a line.
-    spoiled = raw_lines(root, "yfinance")[0].replace('"low":5.0', '"low":-5.0')
-    Path(lake.dataset("market_raw").folder(AS_OF), "part-extra.txt").write_text(spoiled)
+    # One line is deliberately spoiled.
+    part = next(Path(lake.dataset("market_raw").folder(AS_OF)).glob("part-*"))
+    filesystem.write_text(spark, str(part), part.read_text().replace('"low":5.0', '"low":-5.0', 1))
     with pytest.raises(RunRefused, match="1 bad row"):
         raw.rebuild_prices(lake, [AS_OF])
     assert not Path(root, "curated").exists()

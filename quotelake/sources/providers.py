@@ -92,7 +92,7 @@ def _reply_rows(reply: pd.DataFrame) -> pd.DataFrame:
     """A provider's frame with standard headers, numbered rows and its times as text."""
     rows = reply.rename(columns=lambda header: standard_header(str(header)))
     times = next((rows[name] for name in ("datetime", "date") if name in rows), rows.index)
-    texts = [str(moment) for moment in times]
+    texts = [None if pd.isna(moment) else str(moment) for moment in times]
     numbers = {name: "float64" for name in PROVIDER_VALUES if name in rows}
     return rows.astype(numbers).assign(date=texts, datetime=texts, row_no=range(1, len(rows) + 1))
 

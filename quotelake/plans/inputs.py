@@ -47,9 +47,19 @@ def price_history(spark: SparkSession, data_dir: str, *values: str) -> DataFrame
     return daily_history(price_records(spark, data_dir, DAILY), *values)
 
 
+def saved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The economic provider's documents, laid out for parsing."""
+    return read_table(spark, data_dir, "series_documents", spread_by="document_id")
+
+
+def archived_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The economic provider's archive, laid out for parsing."""
+    return read_table(spark, data_dir, "series_vintages", spread_by="date")
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid economic observations in all their vintages."""
-    return normalize_observations(read_table(spark, data_dir, "series_vintages", spread_by="date"))
+    return normalize_observations(archived_vintages(spark, data_dir))
 
 
 def observations_of(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:

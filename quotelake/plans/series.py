@@ -23,18 +23,18 @@ _OBSERVATION = ("series_id", "observation_date", "value", "realtime_start", "rea
 
 def flatten_series_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per observation of each readable saved document, with its texts untouched."""
-    rows = documents.flatten_series(read_table(spark, data_dir, "series_documents"))
+    rows = documents.flatten_series(inputs.saved_documents(spark, data_dir))
     return rows.select("document_id", "series_key", "position", "as_of", *OBSERVATION_TEXTS)
 
 
 def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' title, frequency, units and missing values, from its newest document."""
-    return documents.profile_series(read_table(spark, data_dir, "series_documents"))
+    return documents.profile_series(inputs.saved_documents(spark, data_dir))
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived observation that breaks a record rule, with all its violations."""
-    return observations.validate_observations(read_table(spark, data_dir, "series_vintages"))
+    return observations.validate_observations(inputs.archived_vintages(spark, data_dir))
 
 
 def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def observations_as_of(
     spark: SparkSession, data_dir: str, dates: Sequence[date] = POINT_IN_TIME_DATES
 ) -> DataFrame:
     """The configured series' trailing year exactly as it was known on each of some dates."""
-    selected = observations.vintage_as_of(read_table(spark, data_dir, "series_vintages"), dates)
+    selected = observations.vintage_as_of(inputs.archived_vintages(spark, data_dir), dates)
     wanted = restrict_to_scope(selected, read_table(spark, data_dir, "series_scope"), "series_id")
     return observations.observation_records(wanted).select("as_of", *_OBSERVATION, "observation_id")
 
@@ -78,7 +78,7 @@ def merge_series_history(
 ) -> DataFrame:
     """Merge the dated documents into the stored revision history, and return all its versions."""
     table = series_history_table(spark, output_root or new_folder(spark, "series-history"))
-    load_series_documents(table, read_table(spark, data_dir, "series_documents"))
+    load_series_documents(table, inputs.saved_documents(spark, data_dir))
     return table.read().drop(table.partition)
 
 

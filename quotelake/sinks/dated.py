@@ -102,7 +102,7 @@ class DatedDataset:
         days = [F.lit(str(day)).cast("date") for day in fingerprints]
         self._overwrite_dates(rows.where(F.col(self.date_column).isin(*days)))
 
-        for day, fingerprint in fingerprints.items():
+        for day, fingerprint in sorted(fingerprints.items()):
             seal = self._seal(day, fingerprint)
             filesystem.write_text(self.spark, self._fingerprint_file(day), seal)
             log.info("wrote %s", self.folder(day))

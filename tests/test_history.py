@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from quotelake import filesystem
+from quotelake.analytics import daily
 from quotelake.errors import RunRefused, StorageError
 from quotelake.jobs.history import (
     load_daily_bars,
@@ -12,10 +13,12 @@ from quotelake.jobs.history import (
     series_history_table,
 )
 from quotelake.operators.bars import normalize_bars, standardize_bars
+from quotelake.plans import market_sql
+from quotelake.plans.history import upsert_daily_bars
 from quotelake.sinks.merged import MergedTable, upsert_on
 from quotelake.workspace import small_table
 from tests.builders import bar, observation, reply, table
-from tests.support import Stopped, rows_of, stop_at
+from tests.support import Stopped, assert_matches_sql, rows_of, stop_at
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2026, 9, day) for day in range(21, 25))
 
@@ -32,6 +35,13 @@ MERGED = [
 LAYOUT = {"key": "string", "amount": "int", "part": "int"}
 
 
+@pytest.fixture(scope="module")
+def stored_history(spark, odd_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("history"))
+    upsert_daily_bars(spark, odd_dir, path)
+    return price_history_table(spark, path).read()
+
+
 def load_bars(spark, root, rows):
     history = price_history_table(spark, root)
     records = normalize_bars(standardize_bars(table(spark, "daily_bars", rows), "1d"))
@@ -72,6 +82,19 @@ def test_a_stopped_load_leaves_the_table_as_it_was(spark, root, monkeypatch):
     assert load_bars(spark, root, SECOND) == MERGED
 
 
+@pytest.mark.parametrize(
+    "analysis, sql",
+    [
+        (daily.rolling_price_stats, market_sql.ROLLING_PRICE_STATS_SQL),
+        (daily.resample_daily_bars, market_sql.RESAMPLE_DAILY_BARS_SQL),
+        (daily.max_drawdown, market_sql.MAX_DRAWDOWN_SQL),
+    ],
+    ids=["rolling", "resampled", "drawdown"],
+)
+def test_analyses_can_read_the_stored_history(stored_history, odd_dir, analysis, sql):
+    assert_matches_sql(analysis(stored_history), sql, odd_dir)
+
+
 def test_revisions_close_versions_and_repeats_change_nothing(spark, root):
     load_values(spark, root, {MONDAY: "1", TUESDAY: "1.00"})
     versions = load_values(spark, root, {WEDNESDAY: ".", THURSDAY: "1"})

@@ -10,7 +10,7 @@ import pytest
 from quotelake.analytics.anomalies import score_bar_anomalies
 from quotelake.analytics.clustering import SHARES, cluster_profiles
 from quotelake.analytics.correlation import correlated_pairs
-from quotelake.analytics.daily import exponential_averages
+from quotelake.analytics.daily import exponential_averages, rolling_price_stats
 from quotelake.analytics.factors import leading_return_factor
 from quotelake.analytics.forecasting import forecast_volume
 from quotelake.plans import market as queries
@@ -94,6 +94,19 @@ def test_exponential_averages_carry_over_from_batch_to_batch(spark):
         assert_same_rows(exponential_averages(history, spans=[4]).collect(), expected)
 
 
+def test_the_yearly_range_equals_a_sliding_window_over_many_years(spark):
+    random = np.random.default_rng(10)
+    days = pd.date_range("1968-01-01", "1973-01-01")
+    highs = pd.Series(100 + random.normal(size=len(days)).cumsum() / 5, days)
+    highs = highs[random.random(len(days)) < 0.7].drop(days[700:1100], errors="ignore")
+    history = stacked(spark, highs.set_axis(highs.index.date).to_frame("ACME"), "high").selectExpr(
+        "*", "high - 1 AS low", "high AS close", "high AS adjusted_close"
+    )
+    year = highs.rolling("366D")
+    found = rows_of(rolling_price_stats(history), "trade_date", "year_high", "year_low")
+    assert found == list(zip(highs.index.date, year.max(), year.min() - 1))
+
+
 def test_volume_forecasts_beat_yesterdays_volume_on_held_out_days(spark, sample_dir):
     forecast = queries.forecast_volume(spark, sample_dir)
     assert_matches_sql(forecast.drop("predicted"), VOLUME_TARGETS_SQL, sample_dir)

@@ -1,11 +1,11 @@
 """Strict JSON reading and deterministic JSON writing."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from quotelake.scaling.projection import using
+
 # Spark's reader accepts single quotes and NaN unless told otherwise.
 STRICT = {
     "allowSingleQuotes": "false",
@@ -21,11 +21,6 @@ LOSSLESS = {
 }
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating the costly ``value`` once however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_whole(text: Column, data_type: str) -> Column:
     """Parse text that is one whole JSON value of ``data_type``; anything else gives null.
 
@@ -40,7 +35,7 @@ def parse_whole(text: Column, data_type: str) -> Column:
         return F.when(wrapper["unparsed"].isNull() & sealed, wrapper["slots"]["value"])
 
     layout = f"slots map<string, {data_type}>, unparsed string"
-    return _using(F.from_json(wrapped, layout, STRICT), unwrap)
+    return using(F.from_json(wrapped, layout, STRICT), unwrap)
 
 
 def last_of_each_key(entries: Column) -> Column:
@@ -55,7 +50,7 @@ def last_of_each_key(entries: Column) -> Column:
         all_distinct = F.size(F.array_distinct(keys)) == F.size(pairs)
         return F.when(all_distinct, pairs).otherwise(F.filter(pairs, is_last))
 
-    return _using(entries, deduplicate)
+    return using(entries, deduplicate)
 
 
 def member_types(text: Column) -> Column:
@@ -83,7 +78,7 @@ def member_types(text: Column) -> Column:
         return F.arrays_zip(keys, types).cast("array<struct<key: string, value: string>>")
 
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return _using(parse_whole(marked, "map<string, string>"), describe)
+    return using(parse_whole(marked, "map<string, string>"), describe)
 
 
 def canonical_json(value: Column, data_type: DataType) -> Column:
@@ -92,7 +87,7 @@ def canonical_json(value: Column, data_type: DataType) -> Column:
     Keys are sorted at every level, nulls are written, nothing separates tokens, and only
     quotes, backslashes and control characters are escaped.
     """
-    return _using(F.to_json(_sort_keys(value, data_type), LOSSLESS), _lower_hex_escapes)
+    return using(F.to_json(_sort_keys(value, data_type), LOSSLESS), _lower_hex_escapes)
 
 
 def _sort_keys(value: Column, data_type: DataType) -> Column:

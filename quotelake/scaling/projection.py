@@ -1,5 +1,7 @@
 """Keeping costly per-row work from being repeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(**columns: Column) -> Column:
     below the generator that yields its columns, and a one-row generator costs next to nothing.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the costly ``value`` once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

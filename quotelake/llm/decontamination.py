@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.rows import per_text, unwrap, wrap
-from quotelake.scaling.projection import evaluated_once
 from quotelake.workspace import materialize
 
 # The benchmark text whose index is broadcast at once. The index is about five times as large.
@@ -126,31 +125,32 @@ def _scanned(
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = materialize(items.dropna(subset="text").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = -(-size // block_bytes)
+    count = -(-size // block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
+    first, *others = (items.where(block == number) for number in range(count))
 
-    rows = wrap(docs, found=F.lit(None).cast(_FOUND))
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
+    rows = wrap(docs, found=_scan(first, window_words, "text"))
+    for own in others:
         # Storing the rows between blocks keeps a task from holding two indexes.
-        rows = materialize(rows) if block else rows
-        rows = rows.select("row", evaluated_once(found=_scan(own, window_words)))
+        found = _scan(own, window_words, "row.text", "found.hit_words", "found.item_ids")
+        rows = materialize(rows).withColumn("found", found)
     return rows
 
 
-def _scan(items: DataFrame, window_words: int) -> Column:
-    """What these items add to that which was ``found`` before."""
+def _scan(items: DataFrame, window_words: int, text: str, *found_before: str) -> Column:
+    """The hits of these items in a column of texts, added to any that were found before."""
     index = WindowIndex.of(items.collect(), window_words)
     shared = items.sparkSession.sparkContext.broadcast(tuple(index))
 
-    def scan(text: bytes, words_before: list | None, items_before: list | None) -> tuple:
-        words = normal_words(text)
+    def scan(data: bytes, words_before: Iterable = (), items_before: Iterable = ()) -> tuple:
+        words = normal_words(data)
         hit_words, item_ids = WindowIndex(*shared.value).search(words)
-        hit_words.update(words_before or ())
-        item_ids.update(items_before or ())
-        spans, remainder = _cut(text, hit_words) if hit_words else ([], None)
+        hit_words.update(words_before)
+        item_ids.update(items_before)
+        spans, remainder = _cut(data, hit_words) if hit_words else ([], None)
         return len(words), sorted(hit_words), sorted(item_ids), spans, remainder
 
-    return per_text(scan, _FOUND, F.col("found.hit_words"), F.col("found.item_ids"), text="row.text")
+    return per_text(scan, _FOUND, *map(F.col, found_before), text=text)
 
 
 def _window_hashes(words: list[bytes], lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:

@@ -10,12 +10,12 @@ from collections import defaultdict
 from functools import partial
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.rows import document_key, per_text, unwrap, wrap
 from quotelake.scaling.keyed import join_lookup
-from quotelake.scaling.projection import evaluated_once
+from quotelake.scaling.projection import using
 from quotelake.workspace import materialize
 
 # A selected line, the hashes of its neighbours from the nearest outwards, and how far a match
@@ -31,9 +31,10 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
 
     A run is consecutive lines that number ``min_lines`` or hold ``min_words`` words, so one long
     line is a run and a stock phrase is none. Lines end at a line feed and are compared by a
-    63-bit hash of their words; blank ones don't count. Earlier means by ``doc_id``, null being
-    last, then by line, also within one document. Equal ids are ordered by a hash of their texts,
-    and rows equal in both are one document. Null stays null, and a full copy becomes blank.
+    63-bit hash of their words. Blank ones don't count, and go with the line before them unless
+    they end the text. Earlier means by ``doc_id``, null being last, then by line, also within one
+    document. Equal ids are ordered by a hash of their texts, and rows equal in both are one
+    document. Null stays null, and a full copy becomes blank.
     """
     rows = _without_repeats(docs, min_lines, min_words)
     removed = F.coalesce("removed", F.array().cast("array<int>"))
@@ -65,7 +66,8 @@ def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     for begin, end in sorted(windows):
         if begin >= 0 and end <= len(hashes):
             at = min(reversed(range(begin, end)), key=hashes.__getitem__)
-            selected[at].append((at - begin, end - 1 - at, numbers[begin], numbers[end - 1]))
+            last_line = numbers[end] - 1 if end < len(numbers) else numbers[-1]
+            selected[at].append((at - begin, end - 1 - at, numbers[begin], last_line))
 
     positions = []
     for at, extents in selected.items():
@@ -85,12 +87,13 @@ def _without_repeats(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
     # Hashing the line numbers spares the join a sort of the texts.
     repeats = _later_repeats(positions).hint("shuffle_hash")
     rows = join_lookup(wrap(docs, document=document_key()), repeats, ["document"], "left")
-    lines = F.when(F.isnotnull("removed"), F.split("row.text", "\n"))
-    kept = F.array_except(F.transform("lines", lambda _, number: number), "removed")
-    text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    return rows.select("row", "removed", evaluated_once(lines=lines)).select(
-        "row", "removed", evaluated_once(text=F.coalesce(text, "row.text"))
-    )
+
+    def shortened(lines: Column) -> Column:
+        kept = F.array_except(F.transform(lines, lambda _, number: number), "removed")
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    text = F.when(F.isnotnull("removed"), using(F.split("row.text", "\n"), shortened))
+    return rows.select("row", "removed", text.otherwise(F.col("row.text")).alias("text"))
 
 
 def _later_repeats(positions: DataFrame) -> DataFrame:

@@ -110,8 +110,8 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
     any_name = F.nullif(F.array_join(F.sort_array(names, asc=False), "|"), F.lit(""))
     wider = F.concat(F.lit(f"{ANY_ENTITY}|{WORD_START}(?:"), any_name, F.lit(f"){WORD_END}"))
     return (
-        rows.select("row", evaluated_once(mentions=F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)))
-        .select("row", "mentions", evaluated_once(wider=wider))
+        rows.withColumn("mentions", F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0))
+        .withColumn("wider", wider)
         .select(
             F.monotonically_increasing_id().alias("serial"),
             F.col("row").withField("text", F.lit("")).alias("row"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.scaling.keyed import join_lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import broadcast_if_small
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     ).where(F.col("node") != F.col("other"))
 
     while True:
-        links = materialize(_rewire_lesser(_rewire_greater(links)))
+        links = broadcast_if_small(_rewire_lesser(_rewire_greater(links)))
         if _only_stars(links):
             break
 
@@ -34,7 +34,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     """The ``least`` neighbour of each node that has one below itself."""
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    return broadcast_if_small(links.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _rewire_greater(links: DataFrame) -> DataFrame:

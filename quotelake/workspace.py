@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotelake import filesystem
 from quotelake.errors import StorageError
 from quotelake.schemas import Layout, ddl
 
 T = TypeVar("T")
 
+BROADCAST_BYTES = 8 * 2**20
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -45,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but go by the stored bytes, which the optimizer cannot see.
+
+    Later steps read the rows in no more tasks than they are worth, and joins broadcast them if
+    they are few. Larger tables are joined by a shuffle as usual.
+    """
+    spark, rows = rows.sparkSession, materialize(rows)
+    size = filesystem.size_of(spark, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // BROADCAST_BYTES))
+    return rows.hint("broadcast") if size <= BROADCAST_BYTES else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A table of a few summary rows, such as one per date, whose size the optimizer knows."""
     schema = StructType.fromDDL(ddl(layout))
@@ -57,6 +72,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them have ended by the time a failure is raised, so nothing is still writing.
     """
+    if len(actions) < 2:
+        return [action() for action in actions]
     shared_root(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.rows import broadcast_if_small
 from quotelake.scaling.keyed import join_lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import broadcast_if_small
 
 BITS = 64
 
@@ -79,7 +78,7 @@ def hamming_links(
     )
     cells = _tiled(entries, tile).repartition("cell").sortWithinPartitions("cell")
     links = cells.mapInArrow(lambda batches: _verified(batches, distance), "one long, other long")
-    return materialize(links)
+    return broadcast_if_small(links)
 
 
 def partition_count(total: int, distance: int) -> int:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.license_templates import TEMPLATES
-from quotelake.llm.rows import broadcast_if_small, unwrap, wrap
+from quotelake.llm.rows import unwrap, wrap
 from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.projection import evaluated_once
-from quotelake.workspace import materialize, small_table
+from quotelake.workspace import broadcast_if_small, materialize, small_table
 
 UNRECOGNISED = "NOASSERTION"
 NOTICE, LICENSE_FILE, INHERITED = "notice", "license_file", "inherited"
@@ -163,8 +163,8 @@ def _inherited(rows: DataFrame) -> DataFrame:
     folders = rows.select(*place).dropna(subset="folder").distinct()
     ancestors = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))
     ancestors = ancestors.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
-    above = licensed.withColumnRenamed("folder", "ancestor")
-    return (
+    above = broadcast_if_small(licensed.withColumnRenamed("folder", "ancestor"))
+    return broadcast_if_small(
         join_lookup(ancestors, above, ["repository", "ancestor"])
         .groupBy(*place)
         .agg(F.max_by("terms", "depth").alias("terms"))

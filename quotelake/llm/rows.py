@@ -9,9 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from quotelake.scaling.projection import evaluated_once
-from quotelake.workspace import materialize
-
-BROADCAST_ROWS = 200_000
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -54,9 +51,3 @@ def document_key() -> Column:
     return F.struct(
         F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("digest")
     )
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Store a table of short rows, and mark it for broadcast if a count shows them to be few."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

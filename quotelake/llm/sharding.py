@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.rows import broadcast_if_small, unwrap, utf8, wrap
+from quotelake.llm.rows import unwrap, utf8, wrap
 from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.running import running_sum, with_running
-from quotelake.workspace import materialize, small_table
+from quotelake.workspace import broadcast_if_small, materialize, small_table
 
 RECORD_OVERHEAD = 16
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.hamming import BITS, hamming_links
-from quotelake.llm.rows import broadcast_if_small, document_key, per_text, unwrap, wrap
+from quotelake.llm.rows import document_key, per_text, unwrap, wrap
 from quotelake.scaling.components import connected_components
 from quotelake.scaling.keyed import join_lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import broadcast_if_small, materialize
 
 SEED = 42
 
@@ -76,7 +76,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     rows = materialize(docs.select(document_key().alias("document"), value.alias("value")))
 
     # Copies share a fingerprint, so the search sees each group of them as one value.
-    links = hamming_links(materialize(rows.select("value").distinct()), max_distance)
+    links = hamming_links(broadcast_if_small(rows.select("value").distinct()), max_distance)
     linked = connected_components(links, "one", "other").withColumnRenamed("node", "value")
     members = join_lookup(rows, broadcast_if_small(linked), ["value"], "left").withColumn(
         "component", F.coalesce("component", "value")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.rows import unwrap, wrap
 from quotelake.scaling.keyed import join_lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 ANY_SEGMENT, ANY_REST = "*", "**"
@@ -110,7 +110,7 @@ def _smoothed(prior: Column, tree: TemplateTree) -> Column:
 
 def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` and ``purity`` of each host's ``segments``. All trees grow level by level."""
-    paths = materialize(
+    paths = broadcast_if_small(
         rows.groupBy("host", "segments").agg(
             F.count("*").alias("pages"),
             F.count("row.bad").alias("labelled"),
@@ -122,9 +122,9 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     roots = paths.groupBy("host").agg(*_sums())
     roots = roots.select("host", F.lit("").alias("template"), _smoothed(prior, tree).alias("purity"))
 
-    paths = join_lookup(paths, roots, ["host"])
+    paths = join_lookup(paths, broadcast_if_small(roots), ["host"])
     for depth in range(overall.depth):
-        paths = materialize(paths.withColumn("segment", F.get("segments", depth)))
+        paths = broadcast_if_small(paths.withColumn("segment", F.get("segments", depth)))
         step = ["host", "template", "segment"]
         paths = join_lookup(paths, _children(paths, depth, tree), step, "left").select(
             "host",
@@ -133,7 +133,7 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
             F.concat_ws("/", "template", "child").alias("template"),
             F.coalesce("child_purity", "purity").alias("purity"),
         )
-    return paths.select("host", "segments", "template", "purity")
+    return broadcast_if_small(paths.select("host", "segments", "template", "purity"))
 
 
 def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
@@ -161,8 +161,8 @@ def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
     unlike = (F.col("pool") != ANY_SEGMENT) & (
         F.abs(bad - labelled * share) > tree.max_deviations * error
     )
-    branches = join_lookup(branches, pools, node)
-    branches = materialize(branches.withColumn("pool", F.when(unlike, alone).otherwise(F.col("pool"))))
+    branches = join_lookup(branches, broadcast_if_small(pools), node)
+    branches = broadcast_if_small(branches.withColumn("pool", F.when(unlike, alone).otherwise(F.col("pool"))))
 
     # A merged node is named by its first member and the number of others, such as "de#3".
     name = F.when(F.col("pool") == ANY_SEGMENT, ANY_SEGMENT).otherwise(
@@ -173,4 +173,5 @@ def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
         .agg(*_sums(), F.min("segment").alias("first"), F.count("*").alias("members"))
         .select(*node, name.alias("child"), _smoothed(F.col("purity"), tree).alias("child_purity"))
     )
-    return join_lookup(branches, nodes, node).select(*parent, "segment", "child", "child_purity")
+    children = join_lookup(branches, nodes, node).select(*parent, "segment", "child", "child_purity")
+    return broadcast_if_small(children)

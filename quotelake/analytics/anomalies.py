@@ -6,13 +6,13 @@ A bar's score is its Mahalanobis distance under the covariance learned for its i
 also catches odd combinations, such as a wide range on no volume.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, MINUTE, period_number
+from quotelake.functions.times import DAY, period_number
 from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.running import with_position
 from quotelake.schemas import BAR_SECONDS, DAILY
@@ -26,7 +26,12 @@ SUSPECT_SCORE = 6.0
 _SHOWN = ("interval", "symbol", "event_time", "close", "volume")
 _SERIES = ("interval", "symbol")
 
-_MANY_BARS = 20
+# How many bars before a bar, and how many after it, it is compared with.
+_REACH = 3
+
+# A symbol's spread is drawn towards that of all symbols as if by this many further bars.
+_PRIOR_BARS = 10
+_DEVIATIONS_PER_MEDIAN = 1.4826
 
 # The model of normal bars learns from features limited to this many spreads.
 _CLIP = 4.0
@@ -36,18 +41,24 @@ _RIDGE = 1e-6
 
 
 def score_bar_anomalies(bars: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """Score and ``rank`` every bar, worst first, naming the feature that stands out most."""
+    """Score and ``rank`` every bar, worst first, naming the feature that stands out most.
+
+    A symbol's only bar has nothing to be compared with. It is scored on its move alone, and unless
+    that condemns it, ``suspect`` is null.
+    """
     residuals = _features(bars)
     for step in (_against_neighbours, _net_of_market, _scaled_to_symbol):
-        residuals = materialize(step(residuals).select(*_SHOWN, *FEATURES))
+        residuals = materialize(step(residuals).select(*_SHOWN, "compared", *FEATURES))
     outliers = (F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in FEATURES)
     scored = residuals.select(
         *_SHOWN,
         _distance(residuals).alias("score"),
         F.greatest(*outliers)["name"].alias("main_cause"),
+        "compared",
     )
     ranked = with_position(scored, [F.desc("score"), *_SERIES, "event_time"], "rank")
-    return ranked.select("rank", *scored.columns, (F.col("score") > suspect_score).alias("suspect"))
+    suspect = F.when(F.col("score") > suspect_score, True).when(F.col("compared"), False)
+    return ranked.select("rank", *_SHOWN, "score", "main_cause", suspect.alias("suspect"))
 
 
 def _features(bars: DataFrame) -> DataFrame:
@@ -61,50 +72,76 @@ def _features(bars: DataFrame) -> DataFrame:
 
 
 def _against_neighbours(features: DataFrame) -> DataFrame:
-    """A move has a natural zero. The other features say nothing without neighbours."""
-    nearby = _with_usual(features, _SERIES, daily_seconds=7 * DAY, intraday_seconds=30 * MINUTE)
-    relative = (name for name in FEATURES if name != "move")
-    return nearby.withColumns(
-        {name: F.coalesce(F.col(name) - F.col("usual")[name], F.lit(0)) for name in relative}
-    )
+    """Subtract the median of the symbol's nearest bars, however far off in time they are.
 
+    A move has a natural zero and stays as it is.
+    """
+    in_order = Window.partitionBy(*_SERIES).orderBy("event_time")
+    steps = [step for step in range(-_REACH, _REACH + 1) if step]
 
-def _net_of_market(features: DataFrame) -> DataFrame:
-    at_once = _with_usual(features, ["interval"], daily_seconds=DAY, intraday_seconds=BAR_SECONDS)
-    return at_once.withColumns(
-        {name: F.col(name) - F.coalesce(F.col("usual")[name], F.lit(0)) for name in FEATURES}
+    def nearby(name: str) -> Column:
+        values = F.array(*(F.lag(name, step).over(in_order) for step in steps))
+        return F.sort_array(F.array_compact(values))
+
+    def residual(name: str) -> Column:
+        values = F.col(f"nearby_{name}")
+        low, high = (F.get(values, ((F.size(values) - n) / 2).cast("int")) for n in (1, 0))
+        return F.coalesce(F.col(name) - (low + high) / 2, F.lit(0))
+
+    relative = [name for name in FEATURES if name != "move"]
+    return features.withColumns({f"nearby_{name}": nearby(name) for name in relative}).withColumns(
+        {"compared": F.size("nearby_level") > 0, **{name: residual(name) for name in relative}}
     )
 
 
-def _with_usual(
-    features: DataFrame, keys: Sequence[str], daily_seconds: int, intraday_seconds: int
-) -> DataFrame:
-    """Add the ``usual`` features of each key and period, or null if it has under three bars.
+def _net_of_market(features: DataFrame) -> DataFrame:
+    """Subtract the mean of all bars of the same time, in which the extremes count as zero.
 
-    These are means without the two extremes, so one wild bar does not make the others suspect.
+    So one wild bar neither makes the others suspect nor, where it is alone, excuses itself.
     """
 
-    def trimmed_mean(name: str) -> Column:
-        return ((F.sum(name) - F.min(name) - F.max(name)) / (F.count("*") - 2)).alias(name)
+    def calmed_mean(name: str) -> Column:
+        extremes = F.least(F.min(name), F.lit(0)) + F.greatest(F.max(name), F.lit(0))
+        return ((F.sum(name) - extremes) / F.count("*")).alias(name)
 
-    time = F.col("event_time")
-    period = F.when(F.col("interval") == DAILY, period_number(time, daily_seconds))
-    timed = features.withColumn("period", period.otherwise(period_number(time, intraday_seconds)))
-    usual = F.when(F.count("*") > 2, F.struct(*map(trimmed_mean, FEATURES)))
-    group = [*keys, "period"]
-    return join_lookup(timed, timed.groupBy(*group).agg(usual.alias("usual")), group)
+    time, moment = F.col("event_time"), ["interval", "period"]
+    period = F.when(F.col("interval") == DAILY, period_number(time, DAY))
+    timed = features.withColumn("period", period.otherwise(period_number(time, BAR_SECONDS)))
+    market = timed.groupBy(*moment).agg(F.struct(*map(calmed_mean, FEATURES)).alias("market"))
+    return join_lookup(timed, market, moment).withColumns(
+        {name: F.col(name) - F.col("market")[name] for name in FEATURES}
+    )
 
 
 def _scaled_to_symbol(features: DataFrame) -> DataFrame:
-    """Divide by the symbol's spread, to which its wildest bar does not count if it has many."""
+    """Divide by the symbol's median size of each feature, blended with its interval's usual one.
+
+    The blend is geometric, so even in a history of two bars a wild one cannot hide itself.
+    """
+    habits = materialize(
+        features.groupBy(*_SERIES).agg(
+            F.count("*").alias("bars"),
+            *((F.median(F.abs(name)) * _DEVIATIONS_PER_MEDIAN).alias(name) for name in FEATURES),
+        )
+    )
+    bars = F.col("bars")
+
+    def usual(name: str) -> Column:
+        weight = F.when(F.col(name) > 0, bars)
+        return F.coalesce(F.exp(F.sum(weight * F.log(name)) / F.sum(weight)), F.lit(_RIDGE))
 
     def spread(name: str) -> Column:
-        square, bars = F.col(name) * F.col(name), F.count("*")
-        trimmed = F.when(bars >= _MANY_BARS, (F.sum(square) - F.max(square)) / (bars - 1))
-        return F.sqrt(trimmed.otherwise(F.avg(square)) + _RIDGE**2).alias(name)
+        prior = F.col("usual")[name]
+        return prior * F.greatest(F.col(name) / prior, F.lit(0.25)) ** (bars / (bars + _PRIOR_BARS))
 
-    habits = features.groupBy(*_SERIES).agg(F.struct(*map(spread, FEATURES)).alias("spread"))
-    return join_lookup(features, habits, _SERIES).withColumns(
+    def per_feature(value: Callable[[str], Column]) -> Column:
+        return F.struct(*(value(name).alias(name) for name in FEATURES))
+
+    priors = habits.groupBy("interval").agg(per_feature(usual).alias("usual"))
+    spreads = join_lookup(habits, priors, ["interval"]).select(
+        *_SERIES, per_feature(spread).alias("spread")
+    )
+    return join_lookup(features, spreads, _SERIES).withColumns(
         {name: F.col(name) / F.col("spread")[name] for name in FEATURES}
     )
 

@@ -22,6 +22,7 @@ MAX_BASIS_CELLS = 2**20
 _LOADING = {"symbol": "string", "days": "bigint", "loading": "double", "explained_share": "double"}
 _MIN_DIRECTIONS = 4
 _TOLERANCE = 1e-11
+_MAX_PASSES = 200
 
 
 def leading_return_factor(
@@ -67,13 +68,14 @@ def _leading_direction(
     days = len(calendar)
     width = min(days, max(_MIN_DIRECTIONS, max_cells // days))
     image = np.random.default_rng(0).standard_normal((days, width))
-    while True:
+    for _ in range(_MAX_PASSES):
         basis, _ = np.linalg.qr(image)
         image = _gram_times(vectors, calendar, basis)
         values, mixes = np.linalg.eigh(basis.T @ image)
         strength, direction = float(values[-1]), basis @ mixes[:, -1]
         if np.linalg.norm(image @ mixes[:, -1] - strength * direction) <= _TOLERANCE * strength:
             return strength, direction
+    raise ArithmeticError(f"the leading factor did not converge in {_MAX_PASSES} passes")
 
 
 def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -68,8 +68,8 @@ def volume_features(history: DataFrame) -> DataFrame:
 
 
 def fit_volume_model(features: DataFrame) -> VolumeModel:
-    """Fit the model in one pass. With too little to learn from, it predicts the usual level."""
-    if features.limit(len(FEATURES) + 1).count() <= len(FEATURES):
+    """Fit the model in one pass. With nothing to learn from, it predicts the usual level."""
+    if features.isEmpty():
         return VolumeModel(0.0, {})
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         features.withColumn("label", F.col("actual") - F.col("usual"))

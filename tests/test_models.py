@@ -18,7 +18,7 @@ from quotelake.plans.market_sql import TRADING_PROFILES_SQL, VOLUME_TARGETS_SQL
 from quotelake.schemas import PRICES
 from quotelake.workspace import small_table
 from tests.builders import table
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, utc
 
 DAYS = [date(2026, 1, 1) + timedelta(n) for n in range(80)]
 
@@ -129,6 +129,13 @@ def test_a_bar_changes_no_forecast_up_to_its_own_day(spark, first_day):
     assert after[:-1] == before[:-1] and after[-1] != before[-1]
 
 
+@pytest.mark.parametrize("examples", [1, 5])
+def test_even_a_few_examples_are_learned_from(spark, examples):
+    history = stacked(spark, panel(np.expm1(np.arange(len(DAYS))[:, None] / 10)), "volume")
+    first = forecast_volume(history, DAYS[20 + examples]).sort("trade_date").first()
+    assert first.predicted == pytest.approx(first.actual, abs=0.01)
+
+
 def test_constant_volumes_are_forecast_exactly(spark):
     history = stacked(spark, panel(np.zeros((len(DAYS), 2))), "volume")
     assert set(rows_of(forecast_volume(history, DAYS[60]), "predicted")) == {(0.0,)}
@@ -190,6 +197,36 @@ def test_planted_faults_rank_first_and_a_market_wide_fall_does_not(spark):
     assert [row.suspect for row in ranked[:4]] == [True, True, True, False]
 
 
+def test_a_wrong_price_is_suspect_wherever_it_lies_in_a_history(spark):
+    random, start = np.random.default_rng(10), datetime(2026, 6, 1, 14, tzinfo=UTC)
+    weekdays = [start + timedelta(n) for n in range(70) if n % 7 < 5]
+    # Each symbol's interval, its bars' times, and which of them is a hundred times too high.
+    histories = {f"NEWEST{n}": ("1d", weekdays[: 40 + n], -1) for n in range(5)}
+    histories |= {
+        "FIRST": ("1d", weekdays, 0),
+        "TEN": ("1d", weekdays[:10], 4),
+        "FOUR": ("1d", weekdays[:4], 3),
+        "THIN": ("5m", [start + timedelta(hours=7 * n) for n in range(12)], 5),
+        "ALONE": ("5m", [start], 0),
+    }
+    rows, planted = [], set()
+    for symbol, (interval, times, wrong) in histories.items():
+        planted.add((symbol, utc(times[wrong])))
+        for time in times:
+            low, first, last, high = np.sort(random.normal(50, 0.3, 4)).tolist()
+            prices = (p * (100 if time == times[wrong] else 1) for p in (first, high, low, last))
+            rows.append((interval, symbol, time, *prices, int(random.lognormal(10, 0.2))))
+    layout = {"interval": "string", "symbol": "string", "event_time": "timestamp"}
+    layout |= dict.fromkeys(PRICES, "double") | {"volume": "bigint"}
+
+    ranked = score_bar_anomalies(small_table(spark, rows, layout)).sort("rank").collect()
+
+    worst = ranked[: len(planted) - 1]
+    assert {(row.symbol, row.event_time) for row in worst} == planted - {("ALONE", utc(start))}
+    assert all(row.suspect and row.main_cause == "level" for row in worst)
+    assert [row.symbol for row in ranked if row.suspect is None] == ["ALONE"]
+
+
 def test_every_odd_bar_gets_a_finite_score(spark, odd_dir):
     scores = queries.score_bar_anomalies(spark, odd_dir).toPandas()
     assert set(scores.bar_interval) == {"1d", "5m"}

@@ -66,7 +66,7 @@ def _parsing_steps() -> tuple[Column, Column, Column]:
     fields = evaluated_once(
         **given | {name: to_utc(given[name]) for name in _TIME_FIELDS},
         **{f"_has_{name}": given[name].isNotNull() for name in _TIME_FIELDS},
-        _unparsed=F.isnotnull("_payload.unparsed"),
+        _unparsed=F.isnotnull("_payload.unparsed") & (strip_space(F.col("raw_value")) != ""),
         zoneless=any_of(~has_zone(given[name]) for name in _TIME_FIELDS),
     )
     bad_time = any_of(F.col(f"_has_{name}") & F.isnull(name) for name in _TIME_FIELDS)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.documents import flatten_series
@@ -72,23 +72,29 @@ def series_freshness(
     """Whether each configured series still gets new periods, judged by its own past rhythm.
 
     A series is ``OVERDUE`` when no new period has appeared for ``patience`` times its longest
-    earlier wait. A snapshot accepts an empty or discontinued series, so nothing else reports it.
+    earlier wait. If all periods appeared at once, their own spacing stands in for that wait, and
+    a single period has an ``UNKNOWN_RHYTHM``. A snapshot accepts an empty or discontinued series,
+    so nothing else reports it.
     """
     known = observations.where(F.isnotnull("value") & (F.col("realtime_start") <= as_of))
     periods = known.groupBy(*OBSERVATION_KEY).agg(F.min("realtime_start").alias("released"))
-    release_before = F.lag("released").over(Window.partitionBy("series_id").orderBy("released"))
+
+    def step(day: str) -> Column:
+        return F.datediff(day, F.lag(day).over(Window.partitionBy("series_id").orderBy(day)))
+
     rhythms = (
-        periods.withColumn("wait", F.datediff("released", release_before))
+        periods.withColumns({"wait": step("released"), "spacing": step("observation_date")})
         .groupBy("series_id")
         .agg(
             F.max("observation_date").alias("last_period"),
             F.max("released").alias("last_release"),
-            F.max("wait").alias("longest_wait_days"),
+            F.coalesce(F.nullifzero(F.max("wait")), F.max("spacing")).alias("longest_wait_days"),
         )
     )
     silent_days = F.datediff(F.lit(as_of), "last_release")
     status = (
         F.when(F.isnull("last_release"), "NO_DATA")
+        .when(F.isnull("longest_wait_days"), "UNKNOWN_RHYTHM")
         .when(silent_days > patience * F.col("longest_wait_days"), "OVERDUE")
         .otherwise("CURRENT")
     )

@@ -183,7 +183,7 @@ WITH payloads AS MATERIALIZED (
     SELECT *, {time("event_text")} AS event_time, {time("ingested_text")} AS ingested_at FROM texts
 )
 SELECT *, coalesce(
-    (regexp_matches(raw_value, '\\S') AND json_type(payload) IS DISTINCT FROM 'OBJECT')
+    ({stripped("raw_value")} <> '' AND json_type(payload) IS DISTINCT FROM 'OBJECT')
     OR {_MISTYPED_NUMBER}
     OR (json_type(payload, '$.volume') <> 'NULL' AND volume IS NULL)
     OR (event_text IS NOT NULL AND event_time IS NULL)

@@ -133,13 +133,16 @@ GROUP BY series_id, observation_date
 SERIES_FRESHNESS_SQL = f"""
 WITH periods AS (
     SELECT series_id, observation_date, min(realtime_start) AS released,
-        released - lag(released) OVER (PARTITION BY series_id ORDER BY released) AS wait
+        released - lag(released) OVER (PARTITION BY series_id ORDER BY released) AS wait,
+        observation_date
+            - lag(observation_date) OVER (PARTITION BY series_id ORDER BY observation_date) AS spacing
     FROM ({OBSERVATIONS_SQL}) WHERE value IS NOT NULL AND realtime_start <= '2026-09-25'
     GROUP BY series_id, observation_date
 )
 SELECT series_id, max(observation_date) AS last_period, max(released) AS last_release,
-    max(wait)::INTEGER AS longest_wait_days,
+    coalesce(nullif(max(wait), 0), max(spacing))::INTEGER AS longest_wait_days,
     CASE WHEN last_release IS NULL THEN 'NO_DATA'
+         WHEN longest_wait_days IS NULL THEN 'UNKNOWN_RHYTHM'
          WHEN DATE '2026-09-25' - last_release > 2 * longest_wait_days THEN 'OVERDUE'
          ELSE 'CURRENT' END AS status
 FROM (SELECT DISTINCT {normal("listed.series_id")} AS series_id FROM series_scope listed)

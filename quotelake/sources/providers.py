@@ -29,8 +29,9 @@ from quotelake.schemas import (
 )
 from quotelake.workspace import materialize
 
-# How many days before its date a request starts. Any seven days hold five weekdays.
-LOOKBACK_DAYS = {DAILY: WINDOW_DAYS, FIVE_MINUTES: 6}
+# How many days before its date a request starts. Two weeks hold five sessions despite any holidays.
+LOOKBACK_DAYS = {DAILY: WINDOW_DAYS, FIVE_MINUTES: 13}
+INTRADAY_SESSIONS = 5
 
 
 class BarClient(Protocol):
@@ -69,10 +70,12 @@ def fetch_bars(
     """Fetch each configured symbol's unadjusted bars through ``as_of``, as a table of replies.
 
     Raises ``RunRefused`` if a reply is empty. ``extra_columns`` are kept besides the prices.
+    Without ``lookback_days``, a five-minute reply is the symbol's last five sessions.
     """
     start = as_of - timedelta(LOOKBACK_DAYS[interval] if lookback_days is None else lookback_days)
     end = as_of + timedelta(1)
     layout = reply_layout(interval) | (extra_columns or {})
+    sessions = INTRADAY_SESSIONS if interval == FIVE_MINUTES and lookback_days is None else None
 
     def ask(requests: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in requests:
@@ -80,7 +83,7 @@ def fetch_bars(
                 reply = client(symbol, interval=interval, start=start, end=end, auto_adjust=False)
                 if not reply.empty:
                     asked = {"fetch_id": request_id, "as_of": as_of, "symbol": symbol}
-                    yield _reply_rows(reply).assign(**asked).reindex(columns=list(layout))
+                    yield _reply_rows(reply, sessions).assign(**asked).reindex(columns=list(layout))
 
     requests = _requests(scope, "symbol", parallel_requests)
     replies = materialize(requests.mapInPandas(ask, ddl(layout)))
@@ -88,13 +91,18 @@ def fetch_bars(
     return replies
 
 
-def _reply_rows(reply: pd.DataFrame) -> pd.DataFrame:
+def _reply_rows(reply: pd.DataFrame, sessions: int | None) -> pd.DataFrame:
     """A provider's frame with standard headers, numbered rows and its times as text."""
     rows = reply.rename(columns=lambda header: standard_header(str(header)))
     times = next((rows[name] for name in ("datetime", "date") if name in rows), rows.index)
     texts = [None if pd.isna(moment) else str(moment) for moment in times]
     numbers = {name: "float64" for name in PROVIDER_VALUES if name in rows}
-    return rows.astype(numbers).assign(date=texts, datetime=texts, row_no=range(1, len(rows) + 1))
+    rows = rows.astype(numbers).assign(date=texts, datetime=texts)
+    if sessions:
+        # A row without a readable day stays, so that validation reports it.
+        days = rows["date"].astype("string").str.extract(r"^(\d{4}-\d\d-\d\d)", expand=False)
+        rows = rows[~days.isin(sorted(days.dropna().unique())[:-sessions]).to_numpy()]
+    return rows.assign(row_no=range(1, len(rows) + 1))
 
 
 def fetch_series(

@@ -2,6 +2,7 @@ import traceback
 from datetime import datetime
 from uuid import uuid4
 
+import pandas as pd
 import pytest
 
 from quotelake.errors import ProviderError, RunRefused
@@ -44,11 +45,21 @@ def test_five_minute_replies_may_lack_zones_and_adjusted_closes(spark):
     replies = fetch_bars(symbols(spark, "ACME"), fake_providers.bars, AS_OF, "5m")
     records = normalize_bars(standardize_bars(replies, "5m"))
     assert rows_of(records, "event_time", "adjusted_close") == [
-        (datetime(2026, 9, 19, 14), None),
+        (datetime(2026, 9, 12, 14), None),
         (datetime(2026, 9, 25, 14), None),
     ]
 
 
+def test_a_holiday_week_still_gives_five_sessions(spark):
+    def client(symbol, *, start, end, **_):
+        days = pd.bdate_range(start, end, inclusive="left").drop("2026-09-23")
+        return pd.DataFrame({"Close": 1.0}, days + pd.Timedelta(hours=10))
+
+    replies = fetch_bars(symbols(spark, "ACME"), client, AS_OF, "5m")
+    expected = (f"2026-09-{day} 10:00:00" for day in (18, 21, 22, 24, 25))
+    assert rows_of(replies, "row_no", "datetime") == list(enumerate(expected, 1))
+
+
 def test_an_empty_reply_fails_the_run(spark):
     with pytest.raises(RunRefused, match="GONE"):
         fetch_bars(symbols(spark, "ACME", "GONE"), fake_providers.bars, AS_OF)

@@ -11,6 +11,7 @@ from quotelake.operators.observations import (
     normalize_observations,
     vintage_as_of,
 )
+from quotelake.operators.revisions import series_freshness
 from quotelake.plans import series as queries
 from quotelake.plans.series_sql import LANDED_OBSERVATIONS_SQL
 from quotelake.sources.files import read_series_documents
@@ -97,3 +98,20 @@ def test_landed_series_are_canonical_json(spark, request, root, tables):
     assert {(line["provider"], *line["window"].values()) for line in lines} == {
         ("fred", "2026-09-25", "2025-09-25", "2026-09-25")
     }
+
+
+def test_a_series_without_a_release_rhythm_is_judged_by_its_periods(spark):
+    released = {"ONCE": "2022-02-01", "BULK": "2026-09-24", "STALE_BULK": "2022-04-01"}
+    rows = [
+        observation(f"2022-0{month}-01", series_id=name, realtime_start=day)
+        for name, day in released.items()
+        for month in ((1,) if name == "ONCE" else (1, 2, 3))
+    ]
+    scope = table(spark, "series_scope", [{"series_id": name} for name in (*released, "NONE")])
+    found = series_freshness(normalize_observations(table(spark, "series_vintages", rows)), scope, AS_OF)
+    assert rows_of(found, "series_id", "longest_wait_days", "status") == [
+        ("BULK", 31, "CURRENT"),
+        ("NONE", None, "NO_DATA"),
+        ("ONCE", None, "UNKNOWN_RHYTHM"),
+        ("STALE_BULK", 31, "OVERDUE"),
+    ]

@@ -1,5 +1,7 @@
 """Paths and small marker files, on whatever file system Spark is set up to use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from quotelake.errors import StorageError
@@ -34,6 +36,37 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     return len(files.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's files and subfolders; none if it doesn't exist."""
+    files, location = _resolve(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of files that are numbered from 1 without gaps, found without listing them."""
+    number, step = 0, 1
+    while step:
+        if exists(spark, path_of(number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return number
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that the caller has itself made in this run."""
+    files, location = _resolve(spark, path)
+    files.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text, or None if there is no such file."""
     files, location = _resolve(spark, path)
@@ -59,5 +92,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_file(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name, which must still be free, in one step."""
     files, location = _resolve(spark, path)
+    files.mkdirs(location.getParent())
     if files.exists(location) or not files.rename(_resolve(spark, draft)[1], location):
         raise StorageError(f"cannot create {path}; is another job writing here?")

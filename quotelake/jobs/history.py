@@ -1,14 +1,16 @@
 """The long-lived tables that analyses read: one price history and one revision history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import RunRefused
-from quotelake.operators.price_history import history_rows, merge_history
+from quotelake.operators.observations import OBSERVATION_KEY
+from quotelake.operators.price_history import BAR_KEY, PRECEDENCE, history_rows, merge_history
 from quotelake.operators.revisions import document_sightings, merge_sightings
+from quotelake.scaling.calendar import distinct_periods
 from quotelake.schemas import BAR_VALUES, PRICE_RECORD, Layout
 from quotelake.sinks.merged import MergedTable
 from quotelake.workspace import new_folder
@@ -23,7 +25,7 @@ PRICE_HISTORY: Layout = {
     "as_of": "date",
     "fetch_id": "bigint",
     "row_no": "bigint",
-    "year": "int",
+    "quarter": "int",
 }
 
 SERIES_HISTORY: Layout = {
@@ -32,61 +34,89 @@ SERIES_HISTORY: Layout = {
     "known_from": "date",
     "known_to": "date",
     "value": "double",
-    "year": "int",
+    "quarter": "int",
 }
 
 
 def price_history_table(spark: SparkSession, path: str) -> MergedTable:
     """The latest version of every daily bar, and the reply that it came from."""
-    return MergedTable(spark, path, PRICE_HISTORY, "year")
+    return MergedTable(spark, path, PRICE_HISTORY, "quarter")
 
 
 def series_history_table(spark: SparkSession, path: str) -> MergedTable:
     """Every value that each observation has had, and the days on which it stood."""
-    return MergedTable(spark, path, SERIES_HISTORY, "year")
+    return MergedTable(spark, path, SERIES_HISTORY, "quarter")
 
 
 def load_daily_bars(table: MergedTable, records: DataFrame) -> None:
     """Merge daily price records into the price history, with a commit per ``as_of``.
 
-    Dates may be loaded again, and in any order.
+    Dates may be loaded again, and in any order. Only quarters that change are rewritten, and what
+    one date writes and a later one of the same call replaces is removed again.
     """
-    year = F.year("trade_date")
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge_history(stored, incoming).withColumn("year", year)
+        return merge_history(stored, incoming).hint("rebalance", "quarter")
 
-    for as_of, rows, years in _daily_loads(history_rows(records), "trade_date"):
-        table.merge(rows, years, merge, label=str(as_of))
+    def rank(side: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in PRECEDENCE))
+
+    outranked = (rank("old") >= rank("new")) & (F.col("old.first_as_of") <= F.col("new.as_of"))
+    for as_of, rows, quarters in _daily_loads(history_rows(records), "trade_date"):
+        # A date later than all others changes every bar that it has, so nothing is compared.
+        if str(as_of) <= max(table.commit.labels, default=""):
+            rows, quarters = _changing(rows, table.read(quarters), BAR_KEY, outranked)
+        table.merge(rows, quarters, merge, label=str(as_of))
+    table.expire()
 
 
 def load_series_documents(table: MergedTable, documents: DataFrame) -> None:
     """Merge dated documents into the revision history, with a commit per ``as_of``.
 
     Dates may be merged again. A new date must be later than all merged ones, because the history
-    does not record on which of them an unchanged value was confirmed.
+    does not record on which of them an unchanged value was confirmed. Only quarters with a new
+    version are rewritten, and what this call writes and then replaces is removed again.
     """
-    year = F.year("observation_date")
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge_sightings(stored, incoming).withColumn("year", year)
+        versions = merge_sightings(stored, incoming)
+        return versions.select("*", _quarter("observation_date")).hint("rebalance", "quarter")
 
-    for as_of, rows, years in _daily_loads(document_sightings(documents), "observation_date"):
+    stood = F.col("new.as_of").between(F.col("old.known_from"), F.col("old.known_to"))
+    confirmed = stood & F.col("new.value").eqNullSafe(F.col("old.value"))
+    for as_of, rows, quarters in _daily_loads(document_sightings(documents), "observation_date"):
         merged = table.commit.labels
         if merged and str(as_of) < merged[-1] and str(as_of) not in merged:
             raise RunRefused(f"cannot merge {as_of} into a history that has reached {merged[-1]}")
-        table.merge(rows, years, merge, label=str(as_of))
+        rows, quarters = _changing(rows, table.read(quarters), OBSERVATION_KEY, confirmed)
+        table.merge(rows, quarters, merge, label=str(as_of))
+    table.expire()
+
+
+def _quarter(day_column: str) -> Column:
+    """A day's partition, such as 20263 for the third quarter of 2026."""
+    return (F.year(day_column) * 10 + F.quarter(day_column)).alias("quarter")
+
+
+def _changing(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], idle: Column
+) -> tuple[DataFrame, list[int]]:
+    """The rows of the quarters that they change, and those. ``idle`` relates ``new`` to ``old``."""
+    same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in key]
+    news = rows.alias("new").join(stored.alias("old"), [*same_key, idle], "anti")
+    quarters = distinct_periods(news, "quarter")
+    return rows.where(F.col("quarter").isin(quarters)), quarters
 
 
 def _daily_loads(rows: DataFrame, day_column: str) -> Iterator[tuple[date, DataFrame, list[int]]]:
-    """Each ``as_of`` in order, with its rows and the years of the table that they touch.
+    """Each ``as_of`` in order, with its rows and the quarters of the table that they touch.
 
     The rows are computed once and laid out by date, so that a load reads only its own.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.select("*", _quarter(day_column))
     folder = new_folder(spark, "loads")
     rows.write.partitionBy("as_of").parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
-    touched = staged.groupBy("as_of").agg(F.collect_set(F.year(day_column)))
-    for as_of, years in sorted(touched.collect()):
-        yield as_of, staged.where(F.col("as_of") == as_of), years
+    touched = staged.groupBy("as_of").agg(F.collect_set("quarter"))
+    for as_of, quarters in sorted(touched.collect()):
+        yield as_of, staged.where(F.col("as_of") == as_of), quarters

@@ -1,4 +1,4 @@
-"""The publisher: each configured symbol's latest five-minute bars, as messages."""
+"""The publisher: each configured symbol's latest five-minute bars, or any chosen ones."""
 
 from datetime import UTC, datetime
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import RunRefused
 from quotelake.functions.text import normalize_identifier
-from quotelake.functions.times import instant
+from quotelake.functions.times import HOUR, instant, iso_utc, period_number
 from quotelake.operators.bars import judge_bars, price_records, standardize_bars
 from quotelake.operators.messages import encode_messages
 from quotelake.operators.selection import require_all_symbols, restrict_to_scope
 from quotelake.scaling.keyed import latest_per_key
-from quotelake.schemas import DEFAULT_TOPIC, FIVE_MINUTES, REPLY_ORDER
+from quotelake.scaling.running import running_sum, with_running
+from quotelake.schemas import BAR_VALUES, DEFAULT_TOPIC, FIVE_MINUTES, PRICES, REPLY_ORDER
 from quotelake.sinks.topic import publish_bars
 from quotelake.workspace import materialize
 
@@ -47,12 +48,8 @@ def prepare_messages(
     judged = materialize(judge_bars(standardize_bars(taken, FIVE_MINUTES)))
 
     require_all_symbols(judged, scope)
-    bars, bad = judged.agg(F.count("*"), F.count_if(F.col("violations") != "")).first()
-    if bad or not bars:
-        raise RunRefused(f"{bad} of {bars} recent bar(s) are bad" if bad else "nothing to publish")
-
-    stamp = instant(ingested_at or datetime.now(UTC))
-    return encode_messages(price_records(judged).withColumn("ingested_at", stamp))
+    _require_valid(judged)
+    return _messages(price_records(judged), ingested_at)
 
 
 def run_publish(
@@ -67,3 +64,48 @@ def run_publish(
     messages = prepare_messages(replies, scope, bars_per_symbol, ingested_at)
     publish_bars(messages.select("message_key", "position", "raw_value"), destination, topic)
     return messages
+
+
+def publish_chosen_bars(
+    bars: DataFrame,
+    destination: str,
+    topic: str = DEFAULT_TOPIC,
+    ingested_at: datetime | None = None,
+) -> DataFrame:
+    """Validate any bars, send each symbol's in the order of time, and return what was sent.
+
+    ``bars`` has ``symbol``, ``interval``, ``event_time``, the prices and ``volume``; ids are
+    derived anew. Raises ``RunRefused``, having sent nothing, if one is invalid or there are none.
+    """
+    adjusted = F.col("adjusted_close") if "adjusted_close" in bars.columns else F.lit(None)
+    standard = bars.select(
+        "symbol",
+        "interval",
+        iso_utc(F.col("event_time")).alias("time_text"),
+        *(F.col(name).cast("double") for name in PRICES),
+        adjusted.cast("double").alias("adj_close"),
+        "volume",
+    )
+    judged = materialize(judge_bars(standard).withColumn("copy", F.monotonically_increasing_id()))
+    _require_valid(judged)
+    numbered = with_running(
+        price_records(judged),
+        ["symbol"],
+        period_number(F.col("event_time"), HOUR),
+        ["event_time", "interval", *BAR_VALUES, "copy"],
+        position=running_sum(F.lit(1)),
+    )
+    messages = materialize(_messages(numbered.drop("copy"), ingested_at))
+    publish_bars(messages.select("message_key", "position", "raw_value"), destination, topic)
+    return messages
+
+
+def _require_valid(judged: DataFrame) -> None:
+    bars, bad = judged.agg(F.count("*"), F.count_if(F.col("violations") != "")).first()
+    if bad or not bars:
+        raise RunRefused(f"{bad} of {bars} bar(s) are bad" if bad else "nothing to publish")
+
+
+def _messages(records: DataFrame, ingested_at: datetime | None) -> DataFrame:
+    stamp = instant(ingested_at or datetime.now(UTC))
+    return encode_messages(records.withColumn("ingested_at", stamp))

@@ -1,7 +1,8 @@
 """Upkeep of the consumer's tables: recovering misspelled messages, and merging small files."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quotelake import filesystem
 from quotelake.functions.aggregates import total_volume
-from quotelake.operators.fingerprints import fingerprint_of
 from quotelake.operators.messages import (
     SPELLING_REASONS,
     accepted_bars,
@@ -19,12 +19,10 @@ from quotelake.operators.messages import (
     parse_messages,
     respell_messages,
 )
-from quotelake.operators.selection import combine_sources
 from quotelake.scaling.calendar import join_by_day
 from quotelake.scaling.keyed import join_lookup, mark_first
 from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, MESSAGE_ADDRESS
-from quotelake.sinks.dated import DatedDataset
-from quotelake.streaming.outputs import StreamOutputs
+from quotelake.streaming.outputs import SOURCES_FILE, StreamOutputs, dated_name
 from quotelake.workspace import materialize, small_table
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -37,7 +35,8 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     ``RECOVERED``, or ``DUPLICATE`` of an earlier recovered one. Stored bars are never changed,
     and only absent ids are inserted, so a second replay adds nothing.
 
-    A running consumer does not learn of inserted ids. Replay when the watermark has passed them.
+    The consumer refuses resends of the recovered bars from then on. It cannot know of them while
+    the replay is still at work, so pause it for that time.
     """
     misspelled = (
         outputs.quarantine()
@@ -66,60 +65,59 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
             "outcome", F.coalesce("rejection_reason", if_valid)
         )
     )
-    outputs.insert(accepted_bars(outcomes.where(F.col("outcome") == "RECOVERED")))
+    recovered = accepted_bars(outcomes.where(F.col("outcome") == "RECOVERED"))
+    if not recovered.isEmpty():
+        outputs.insert(recovered)
     return outcomes.select(*MESSAGE_ADDRESS, "event_id", "old_reason", "outcome")
 
 
 @dataclass(frozen=True)
 class Compaction:
-    """The compacted table, each of its dates' source file count, and the dates just rewritten."""
+    """How many files each date was read from before, and the dates that were just rewritten."""
 
-    table: DatedDataset
     files_before: dict[str, int]
     rewritten: list[str]
 
 
 def compact_accepted(
     outputs: StreamOutputs,
-    target_root: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
     dates: Sequence[date] | None = None,
 ) -> Compaction:
-    """Rewrite the accepted table, or some ``dates`` of it, in few large files under another root.
+    """Rewrite the accepted table, or some ``dates`` of it, in few large files.
 
-    The source belongs to the running consumer and is only read, so a stop can lose no row. Each
-    compacted date records which files it was made from; a rerun skips those that still match.
+    Readers change over to the large files in one step, so a stop loses no row, and the consumer
+    may go on appending. Dates without new small files are skipped. Nothing is deleted:
+    ``outputs.small_files(compacted=True)`` lists the files that are no longer read.
     """
-    spark = outputs.spark
-    path = StreamOutputs(spark, target_root).accepted_path
-    if filesystem.qualified(spark, path) == filesystem.qualified(spark, outputs.accepted_path):
-        raise ValueError("the compacted table needs a root of its own")
-    target = DatedDataset(spark, path, "parquet", ACCEPTED_BAR, "event_date")
-
-    parts = (part.withColumn("file", F.col("_metadata")) for part in outputs.accepted_parts())
-    bars = combine_sources(*parts)
-    if dates is not None:
-        bars = bars.where(F.col("event_date").isin(list(dates)))
-
-    files = bars.select("event_date", "file.file_name", "file.file_size").distinct()
-    sources = (
-        files.groupBy(F.col("event_date").cast("string").alias("day"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("size"),
-            fingerprint_of(files, ["file_name", "file_size"]).alias("fingerprint"),
-        )
-        .collect()
-    )
-    stale = target.changed_partitions({source.day: source.fingerprint for source in sources})
-    file_counts = {
-        source.day: min(source.files, math.ceil(source.size / target_file_bytes))
-        for source in sources
-        if source.day in stale
-    }
-    if stale:
-        target.replace(_one_task_per_file(bars.drop("file"), file_counts), stale)
-    return Compaction(target, {source.day: source.files for source in sources}, sorted(stale))
+    spark, table = outputs.spark, outputs.compacted()
+    small = _by_date(outputs.small_files(compacted=False), dates)
+    large = _by_date(table.read().inputFiles(), dates)
+    before = {day: len(small.get(day, [])) + len(large.get(day, [])) for day in {*small, *large}}
+    if not small:
+        return Compaction(before, [])
+
+    def file_count(day: str) -> int:
+        size = sum(filesystem.size_of(spark, path) for path in (*small[day], *table.folders([day])))
+        return min(before[day], math.ceil(size / target_file_bytes))
+
+    appended = outputs.read_bars([path for paths in small.values() for path in paths])
+    bars = table.read(small).unionByName(appended)
+    loads = table.write_load(_one_task_per_file(bars, {day: file_count(day) for day in small}))
+    for day, load in loads.items():
+        lists = (f"{folder}/{SOURCES_FILE}" for folder in table.folders([day]))
+        held = [*(filesystem.read_text(spark, path) for path in lists), *map(dated_name, small[day])]
+        filesystem.write_text(spark, f"{table.folder(load, day)}/{SOURCES_FILE}", "\n".join(held))
+    table.commit_loads({day: [load] for day, load in loads.items()})
+    return Compaction(before, sorted(loads))
+
+
+def _by_date(files: Iterable[str], dates: Sequence[date] | None) -> dict[str, list[str]]:
+    grouped = defaultdict(list)
+    for path in files:
+        grouped[path.split("/")[-2].removeprefix("event_date=")].append(path)
+    wanted = grouped if dates is None else set(map(str, dates))
+    return {day: paths for day, paths in grouped.items() if day in wanted}
 
 
 def _one_task_per_file(bars: DataFrame, file_counts: dict[str, int]) -> DataFrame:
@@ -134,14 +132,14 @@ def _one_task_per_file(bars: DataFrame, file_counts: dict[str, int]) -> DataFram
     return dealt.select(*ACCEPTED_BAR)
 
 
-def compaction_report(compaction: Compaction) -> DataFrame:
-    """What each date of the compacted table holds, and its number of files before and after."""
-    table = compaction.table
+def compaction_report(outputs: StreamOutputs, compaction: Compaction) -> DataFrame:
+    """What each compacted date of the table holds, and its number of files before and after."""
     files_before = small_table(
-        table.spark, compaction.files_before.items(), {"day": "string", "files_before": "bigint"}
+        outputs.spark, compaction.files_before.items(), {"day": "string", "files_before": "bigint"}
     ).select(F.col("day").cast("date").alias("event_date"), "files_before")
     days = (
-        table.read(compaction.files_before)
+        outputs.compacted()
+        .read(compaction.files_before)
         .withColumn("file", F.input_file_name())
         .groupBy("event_date")
         .agg(

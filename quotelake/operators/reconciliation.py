@@ -48,6 +48,11 @@ def reconcile_stream_with_provider(streamed: DataFrame, provided: DataFrame) ->
     )
 
 
+def undelivered_bars(streamed: DataFrame, provided: DataFrame) -> DataFrame:
+    """The provider's bars whose ids are not among the streamed ones, which may repeat."""
+    return provided.join(streamed.select("event_id").distinct(), "event_id", "anti")
+
+
 def reconcile_intraday_with_daily(streamed: DataFrame, history: DataFrame) -> DataFrame:
     """Roll the streamed bars on the five-minute grid up to days and compare with the daily bars."""
     time = F.col("event_time")

@@ -7,6 +7,8 @@ from quotelake.operators import feed_audit, messages, topic_health
 from quotelake.plans import inputs
 from quotelake.schemas import ACCEPTED_BAR, MESSAGE_ADDRESS
 from quotelake.sources.tables import read_table
+from quotelake.streaming.control import DRAIN
+from quotelake.streaming.ingest import run_ingest
 from quotelake.streaming.outputs import StreamOutputs
 from quotelake.workspace import materialize, new_folder
 
@@ -61,9 +63,9 @@ def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the consumer's tables, then recover the bars that were only misspelled."""
+    """Run the consumer over the topic, then recover the bars that were only misspelled."""
     outputs = StreamOutputs(spark, output_root or new_folder(spark, "stream"))
-    outputs.rebuild(inputs.retained_messages(spark, data_dir))
+    run_ingest(inputs.message_stream(spark, data_dir), outputs.root, trigger=DRAIN)
     return upkeep.replay_quarantine(outputs)
 
 

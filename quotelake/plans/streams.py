@@ -4,24 +4,31 @@ import logging
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.errors import RunRefused
-from quotelake.jobs.publish import run_publish
-from quotelake.operators.messages import classify_messages
+from quotelake.jobs.publish import publish_chosen_bars, run_publish
+from quotelake.operators.bars import newest_bars
+from quotelake.operators.messages import accepted_bars, classify_messages, parse_messages
+from quotelake.operators.reconciliation import undelivered_bars
 from quotelake.plans import inputs
-from quotelake.schemas import LINEAGE, PRICE_RECORD, Layout
+from quotelake.scaling.running import running_sum, with_running
+from quotelake.schemas import BAR_VALUES, FIVE_MINUTES, LINEAGE, MESSAGE, PRICE_RECORD, Layout
 from quotelake.sources.tables import read_table
+from quotelake.sources.topic import read_sent_messages
 from quotelake.streaming import monitors, prices
 from quotelake.streaming.control import DRAIN, supervise
-from quotelake.streaming.ingest import run_ingest, write_quarantine_stream
+from quotelake.streaming.ingest import Consumer, run_ingest
 from quotelake.streaming.outputs import StreamOutputs
-from quotelake.workspace import new_folder, small_table
+from quotelake.workspace import materialize, new_folder, small_table
 
 log = logging.getLogger(__name__)
 
 # An hour after the exchange closes.
 PUBLISH_TIME = datetime.combine(inputs.REPORT_DATE, time(21), UTC)
 
+_OFFSETS_PER_STRETCH = 100_000
+
 _PUBLISHED: Layout = {
     "message_key": "string",
     "position": "int",
@@ -50,6 +57,27 @@ def publish_recent_bars(
     return sent.select(*_PUBLISHED)
 
 
+def republish_missing_bars(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Send the provider's five-minute bars that were never accepted, and read the topic back."""
+    destination = output_root or new_folder(spark, "topics")
+    provided = newest_bars(inputs.price_records(spark, data_dir, FIVE_MINUTES))
+    accepted = accepted_bars(inputs.classified_messages(spark, data_dir), "event_id")
+    missing = materialize(undelivered_bars(accepted, provided))
+    sent = small_table(spark, [], MESSAGE)
+    if not missing.isEmpty():
+        publish_chosen_bars(missing, destination)
+        sent = read_sent_messages(spark, destination)
+
+    stretch = F.floor(F.col("kafka_offset") / _OFFSETS_PER_STRETCH)
+    sent = with_running(sent, ["message_key"], stretch, ["kafka_offset"], n=running_sum(F.lit(1)))
+    position = F.col("n").cast("int").alias("position")
+    return parse_messages(sent).select(
+        "event_id", "message_key", position, "raw_value", "event_time", *BAR_VALUES
+    )
+
+
 def ingest_price_stream(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -65,7 +93,8 @@ def quarantine_messages(
     """Store every rejected message as evidence, and read it back with its reason and lineage."""
     messages, root = _replay(spark, data_dir, output_root)
     outputs = StreamOutputs(spark, root)
-    supervise([write_quarantine_stream(classify_messages(messages), outputs, trigger=DRAIN)], DRAIN)
+    consumer = Consumer(outputs, trigger=DRAIN)
+    supervise([consumer.write_quarantine_stream(classify_messages(messages))], DRAIN)
     return outputs.quarantine().select(
         *LINEAGE, "message_key", "raw_value", "rejection_reason", "quarantined_at"
     )

@@ -4,6 +4,7 @@ from quotelake.plans.inputs_sql import (
     ACCEPTED_MESSAGES_SQL,
     ARRIVAL,
     CLASSIFIED_MESSAGES_SQL,
+    NEWEST_INTRADAY_BARS_SQL,
     PRICE_RECORDS_SQL,
     SECTORS_SQL,
     STREAMED_BARS_SQL,
@@ -11,6 +12,15 @@ from quotelake.plans.inputs_sql import (
     normal,
 )
 
+# The bars to publish again, without the JSON text of their messages.
+UNDELIVERED_BARS_SQL = f"""
+SELECT event_id, symbol AS message_key,
+    (row_number() OVER (PARTITION BY symbol ORDER BY event_time))::INTEGER AS position,
+    event_time, {VALUES}
+FROM ({NEWEST_INTRADAY_BARS_SQL})
+WHERE event_id NOT IN (SELECT event_id FROM ({ACCEPTED_MESSAGES_SQL}))
+"""
+
 # The bars that the publisher sends, without the JSON text of their messages.
 PUBLISHED_BARS_SQL = f"""
 WITH configured AS ({SECTORS_SQL}), taken AS (

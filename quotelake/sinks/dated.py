@@ -64,9 +64,14 @@ class DatedDataset:
         reader = self.spark.read.schema(ddl(layout)).options(basePath=self.path, mode="FAILFAST")
         return reader.format(self.file_format).load(folders)
 
-    def write_if_changed(self, rows: DataFrame) -> dict[date, Write]:
-        """Store each date of ``rows`` unless it is stored already. Reads ``rows`` twice."""
-        summary = self.summarize(rows).collect()
+    def write_if_changed(
+        self, rows: DataFrame, content: DataFrame | None = None
+    ) -> dict[date, Write]:
+        """Store each date of ``rows`` unless it is stored already. Reads ``rows`` twice.
+
+        Where the same data can be laid out in several ways, ``content`` is its standard form.
+        """
+        summary = self.summarize(rows if content is None else content).collect()
         changed = self.changed_partitions({day: fingerprint for day, _, fingerprint in summary})
         self.replace(rows, changed)
         return {

@@ -7,9 +7,10 @@ numbered commit file names them. Readers see a change whole or not at all.
 
 import json
 import logging
+import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,42 +26,59 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """Which load holds each value of the partition column, and the labels of all changes."""
+    """Which loads hold each value of the partition column, and the labels of all changes.
+
+    ``pins`` are the numbers of other tables' commits that belong with this one.
+    """
 
     partition: str
     number: int = 0
-    loads: dict[str, str] = field(default_factory=dict)
+    loads: dict[str, list[str]] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
+    pins: dict[str, int] = field(default_factory=dict)
 
 
 class MergedTable:
     """A table as of its newest commit. One job at a time may change it.
 
-    ``partition`` names a whole-number or date column of ``layout`` that is never null.
+    ``partition`` names a whole-number or date column of ``layout`` that is never null. Opened
+    ``at`` an earlier commit, the table is as it was then, and a change discards the later ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, partition: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, partition: str, at: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.partition = partition
-        self.commit = self._newest_commit()
+        newest = filesystem.last_number(spark, self._commit_file)
+        self.commit = replace(self._read_commit(newest if at is None else at), number=newest)
         if self.commit.partition != partition:
             raise StorageError(f"{path} is partitioned by {self.commit.partition}, not {partition}")
+        self._written: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def reopened(self) -> "MergedTable":
         """The same table with any commits that were made elsewhere meanwhile."""
         return MergedTable(self.spark, self.path, self.layout, self.partition)
 
+    def folder(self, load: str, value: str) -> str:
+        """Where a load's share of a partition lies."""
+        return f"{self.path}/load={load}/{self.partition}={value}"
+
     def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders in use. Any other under the table's path can be expired."""
+        """The folders in use."""
         loads = self.commit.loads
         wanted = loads if partitions is None else set(map(str, partitions)) & set(loads)
-        return [self._folder(loads[value], value) for value in sorted(wanted)]
+        return [self.folder(load, value) for value in sorted(wanted) for load in loads[value]]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        folders = self.folders(partitions)
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return small_table(self.spark, [], self.layout)
         reader = self.spark.read.schema(ddl({**self.layout, "load": "string"}))
@@ -68,25 +86,11 @@ class MergedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable, label: str | None = None) -> None:
         """Make ``rows`` the whole content of these partitions."""
-        replaced = set(map(str, partitions))
-        if not replaced:
-            return
-        load = uuid.uuid4().hex
-        writer = rows.select(*self.layout).write.partitionBy(self.partition)
-        writer.parquet(f"{self.path}/load={load}")
-
-        loads = {value: old for value, old in self.commit.loads.items() if value not in replaced}
-        for value in replaced:
-            if filesystem.exists(self.spark, self._folder(load, value)):
-                loads[value] = load
-        labels = self.commit.labels if label is None else sorted({*self.commit.labels, label})
-        commit = Commit(self.partition, self.commit.number + 1, loads, labels)
-
-        draft = f"{self.path}/_commits/draft-{load}.json"
-        filesystem.write_text(self.spark, draft, json.dumps(asdict(commit), sort_keys=True))
-        filesystem.publish_file(self.spark, draft, self._commit_file(commit.number))
-        self.commit = commit
-        log.info("%s: commit %d replaced %d partition(s)", self.path, commit.number, len(replaced))
+        changed = {str(value): [] for value in partitions}
+        if changed:
+            changed |= {value: [load] for value, load in self.write_load(rows).items()}
+        if changed or label not in (None, *self.commit.labels):
+            self.commit_loads(changed, label)
 
     def merge(
         self, incoming: DataFrame, partitions: Sequence, merge: Merge, label: str | None = None
@@ -94,30 +98,61 @@ class MergedTable:
         """Replace these partitions, which cover ``incoming``, by ``merge(stored, incoming)``."""
         self.replace(merge(self.read(partitions), incoming), partitions, label)
 
-    def _newest_commit(self) -> Commit:
-        # Numbers have no gaps, so steps that double and then halve find the last without a listing.
-        number, step = 0, 1
-        while step:
-            if filesystem.exists(self.spark, self._commit_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+    def write_load(self, rows: DataFrame, prefix: str = "") -> dict[str, str]:
+        """Write rows that no reader sees yet. Returns the load's id for each of their partitions."""
+        load = prefix + uuid.uuid4().hex
+        path = f"{self.path}/load={load}"
+        rows.select(*self.layout).write.partitionBy(self.partition).parquet(path)
+        names = filesystem.names_in(self.spark, path)
+        values = [name.partition("=")[2] for name in names if "=" in name]
+        if not values:
+            filesystem.remove_own(self.spark, path)
+        self._written.update(self.folder(load, value) for value in values)
+        return dict.fromkeys(values, load)
+
+    def commit_loads(
+        self,
+        changed: Mapping[str, list[str]],
+        label: str | None = None,
+        pins: Mapping[str, int] | None = None,
+    ) -> None:
+        """Make each of these partitions consist of the given loads, all in one step."""
+        before, old = set(self.folders(changed)), self.commit
+        loads = {value: own for value, own in {**old.loads, **changed}.items() if own}
+        labels = sorted({*old.labels, label} - {None})
+        commit = Commit(self.partition, old.number + 1, loads, labels, {**old.pins, **(pins or {})})
+
+        draft = f"{self.path}/_commits/draft-{uuid.uuid4().hex}.json"
+        filesystem.write_text(self.spark, draft, json.dumps(asdict(commit), sort_keys=True))
+        filesystem.publish_file(self.spark, draft, self._commit_file(commit.number))
+        self.commit = commit
+        superseded = (before - set(self.folders(changed))) & self._written
+        self._written -= superseded
+        self._superseded_at |= dict.fromkeys(superseded, time.monotonic())
+        log.info("%s: commit %d changed %d partition(s)", self.path, commit.number, len(changed))
+
+    def expire(self, grace_seconds: float = 0) -> None:
+        """Remove the folders that this very object wrote, and superseded at least so long ago."""
+        for folder, since in list(self._superseded_at.items()):
+            if time.monotonic() - since >= grace_seconds:
+                filesystem.remove_own(self.spark, folder)
+                del self._superseded_at[folder]
+
+    def expirable(self) -> list[str]:
+        """The folders that are no longer in use, which are safe to delete while no job runs."""
+        loads = (name for name in filesystem.names_in(self.spark, self.path) if "=" in name)
+        present = (
+            f"{self.path}/{load}/{name}"
+            for load in loads
+            for name in filesystem.names_in(self.spark, f"{self.path}/{load}")
+            if "=" in name
+        )
+        return sorted(set(present) - set(self.folders()))
+
+    def _read_commit(self, number: int) -> Commit:
         if not number:
             return Commit(self.partition)
         return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(number))))
 
-    def _folder(self, load: str, value: str) -> str:
-        return f"{self.path}/load={load}/{self.partition}={value}"
-
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number}.json"
-
-
-def upsert_on(*keys: str) -> Merge:
-    """The merge in which an incoming row replaces the stored row with its key."""
-
-    def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        kept = stored.join(incoming, list(keys), "left_anti")
-        return kept.unionByName(incoming.select(*stored.columns))
-
-    return upsert

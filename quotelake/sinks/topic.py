@@ -1,12 +1,13 @@
 """Sending messages to the price topic, on a broker or in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.scaling.running import running_sum, with_running
 from quotelake.schemas import DEFAULT_TOPIC, MESSAGE, ddl
+from quotelake.sinks.appended import Appender
 from quotelake.sources.topic import broker_servers, topic_folder
 
 # Wait for every replica, and let the broker discard a batch that a retry sends twice.
@@ -23,7 +24,7 @@ def publish_bars(messages: DataFrame, destination: str, topic: str = DEFAULT_TOP
     """
     servers = broker_servers(destination)
     if servers is None:
-        _append_message_files(messages, topic_folder(destination, topic), topic)
+        _append_message_files(messages, destination, topic)
     else:
         options = {"kafka.bootstrap.servers": servers, "topic": topic, **PRODUCER_OPTIONS}
         broker_records(messages).write.save(format="kafka", **options)
@@ -40,8 +41,13 @@ def _in_sending_order(messages: DataFrame) -> DataFrame:
     return messages.repartition("message_key").sortWithinPartitions("message_key", "position")
 
 
-def _append_message_files(messages: DataFrame, folder: str, topic: str) -> None:
-    """Give messages the lineage that a broker would, continuing the folder's offsets."""
+def _append_message_files(messages: DataFrame, destination: str, topic: str) -> None:
+    """Give messages their lineage, continuing from the offsets on the last delivery's receipt."""
+    appender = Appender(messages.sparkSession, destination.rstrip("/"), f"_offsets/{topic}")
+    appender.finish()
+    number = appender.last_number()
+    offsets = appender.receipt(number)["offsets"] if number else _first_offsets(appender, topic)
+
     placed = messages.withColumn(
         "kafka_partition", F.pmod(F.hash("message_key"), F.lit(FOLDER_TOPIC_PARTITIONS))
     )
@@ -52,7 +58,7 @@ def _append_message_files(messages: DataFrame, folder: str, topic: str) -> None:
         ["message_key", "position"],
         number=running_sum(F.lit(1)),
     )
-    last_offset = F.lit(_last_offsets(messages.sparkSession, folder))[F.col("kafka_partition")]
+    last_offset = F.lit(offsets)[F.col("kafka_partition")]
     addressed = numbered.withColumns(
         {
             "kafka_topic": F.lit(topic),
@@ -61,14 +67,20 @@ def _append_message_files(messages: DataFrame, folder: str, topic: str) -> None:
         }
     )
     # A gzip file is never split between tasks, so a reader also meets a key's messages in order.
-    writer = _in_sending_order(addressed).select(*MESSAGE).write.mode("append")
-    writer.options(compression="gzip", **LOSSLESS).json(folder)
+    writer = _in_sending_order(addressed).select(*MESSAGE).write.format("json")
+    sent = dict(placed.groupBy("kafka_partition").count().collect())
+    appender.append(
+        number + 1,
+        {topic: writer.options(compression="gzip", **LOSSLESS)},
+        offsets=[last + sent.get(partition, 0) for partition, last in enumerate(offsets)],
+    )
 
 
-def _last_offsets(spark: SparkSession, folder: str) -> list[int]:
-    last = {}
-    if filesystem.exists(spark, folder):
-        sent = spark.read.schema(ddl(MESSAGE)).json(folder)
+def _first_offsets(appender: Appender, topic: str) -> list[int]:
+    """The last offsets of any messages that were in the folder before its first delivery."""
+    last, folder = {}, topic_folder(appender.root, topic)
+    if filesystem.exists(appender.spark, folder):
+        sent = appender.spark.read.schema(ddl(MESSAGE)).json(folder)
         ours = sent.where(F.col("kafka_partition").between(0, FOLDER_TOPIC_PARTITIONS - 1))
         last = dict(ours.groupBy("kafka_partition").agg(F.max("kafka_offset")).collect())
     return [last.get(partition, -1) for partition in range(FOLDER_TOPIC_PARTITIONS)]

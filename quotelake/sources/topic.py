@@ -82,3 +82,8 @@ def read_message_files(
     """Stream messages from files of JSON lines, plain or compressed, as they appear."""
     settings = {**STRICT, "timeZone": "UTC", **(options or {})}
     return spark.readStream.schema(ddl(MESSAGE)).options(**settings).json(folder)
+
+
+def read_sent_messages(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """All that a topic in a folder holds so far, as a table."""
+    return spark.read.schema(ddl(MESSAGE)).json(topic_folder(address, topic))

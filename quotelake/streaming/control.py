@@ -1,10 +1,16 @@
 """Starting streaming queries and waiting for them."""
 
+import json
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotelake import filesystem
+
 DEFAULT_TRIGGER = "5 seconds"
 
 # In place of an interval: process what is waiting, then stop.
@@ -13,12 +19,58 @@ DRAIN = "drain"
 _POLL_SECONDS = 0.05
 
 
+@dataclass(frozen=True)
+class Checkpoint:
+    """What Spark has noted about a query by the time that a trigger runs."""
+
+    spark: SparkSession
+    path: str
+
+    def query_id(self) -> str:
+        """The id that the query keeps across restarts."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/metadata"))["id"]
+
+    def late_watermark(self, number: int) -> int | None:
+        """Up to which millisecond a trigger drops rows: the watermark of the trigger before it."""
+        if not number:
+            return None
+        planned = filesystem.read_text(self.spark, f"{self.path}/offsets/{number - 1}")
+        return json.loads(planned.splitlines()[1])["batchWatermarkMs"] or None
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start a query that resumes from ``checkpoint``. ``trigger`` is an interval, or ``DRAIN``."""
     pace = {"availableNow": True} if trigger == DRAIN else {"processingTime": trigger}
     return writer.trigger(**pace).start(checkpointLocation=checkpoint)
 
 
+def start_deliveries(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    trigger: str,
+    name: str,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a named query that hands each trigger's rows, and its number, to ``store``.
+
+    A stream's own session has adaptive execution off, so the rows are passed in the caller's
+    session, where small shuffles are merged and skewed ones split.
+    """
+    spark = stream.sparkSession
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        view = f"delivery_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
+        try:
+            store(spark.table(f"global_temp.{view}"), number)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    writer = stream.writeStream.queryName(name).outputMode(mode).foreachBatch(deliver)
+    return start_query(writer, checkpoint, trigger)
+
+
 def supervise(queries: Sequence[StreamingQuery], trigger: str) -> None:
     """Wait on queries that belong together, and leave none of them running.
 

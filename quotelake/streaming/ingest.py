@@ -1,26 +1,43 @@
 """The consumer: store each valid bar once, and quarantine every other message with a reason.
 
-The two outputs are separate queries with a checkpoint each, because Spark's file sink is what
-makes a restart neither lose nor repeat rows.
+The two outputs are separate, named queries with a checkpoint each. A trigger's rows and its counts
+are committed in one step, so a restart neither loses nor repeats either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import filesystem
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.functions.rules import Rules
-from quotelake.operators.messages import accepted_bars, classify_messages, quarantined_messages
-from quotelake.streaming.control import DEFAULT_TRIGGER, start_query, supervise
-from quotelake.streaming.outputs import StreamOutputs
+from quotelake.functions.times import utc_date
+from quotelake.operators.messages import classify_messages, quarantined_messages
+from quotelake.schemas import ACCEPTED_BAR, MESSAGE, ddl
+from quotelake.sinks.layered import LayeredTable, hash_bucket
+from quotelake.streaming.control import DEFAULT_TRIGGER, Checkpoint, start_deliveries, supervise
+from quotelake.streaming.outputs import ACCEPTED, QUARANTINE, Output, StreamOutputs, bar_writer
 
 DEFAULT_WATERMARK_DELAY = "30 minutes"
 
+_TALLY = "array<struct<values: timestamp, counts: bigint>>"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What one trigger of one output did. The watermark is in milliseconds since 1970."""
+
+    input_rows: int
+    stored_rows: int
+    watermark: int | None = None
+    late_rows: int = 0
+    duplicate_rows: int = 0
+
 
 def run_ingest(
     messages: DataFrame,
@@ -31,89 +48,170 @@ def run_ingest(
     *,
     more_rules: Rules | None = None,
     check_stored_ids: bool = False,
+    run_label: str | None = None,
 ) -> int:
     """Consume a stream of messages until it is drained, or until either output ends.
 
     An id is forgotten once a copy of its bar would be late. If publishers may reuse an id for a
-    later time, ``check_stored_ids`` also turns away every id that earlier runs stored. That reads
-    all stored ids in each trigger, so it suits draining runs.
+    later time, ``check_stored_ids`` keeps an index of all stored ids and turns those away too.
+    Once used, it must stay on, or the index misses the ids of the runs without it.
 
-    Returns how many rows the watermark dropped in the recent triggers that Spark keeps track of.
+    Every trigger's counts are kept for :meth:`StreamOutputs.progress`, under the ``run_label``.
+    Returns how many messages this run dropped as late.
     """
     outputs = StreamOutputs(messages.sparkSession, output_root)
+    consumer = Consumer(outputs, checkpoint_root, trigger, run_label)
     classified = classify_messages(messages, more_rules)
-    bars = deduplicate_bars(accepted_bars(classified), watermark_delay)
-    if check_stored_ids and filesystem.exists(outputs.spark, outputs.accepted_path):
-        unseen = bars.join(outputs.accepted().select("event_id"), "event_id", "left_anti")
-        bars = unseen.select(*bars.columns)
-
     with ExitStack() as on_exit:
-        accepting = write_accepted_stream(bars, outputs, checkpoint_root, trigger)
+        accepting = consumer.write_accepted_stream(classified, watermark_delay, check_stored_ids)
         on_exit.callback(accepting.stop)
-        rejecting = write_quarantine_stream(classified, outputs, checkpoint_root, trigger)
-        supervise([accepting, rejecting], trigger)
-
-    return sum(
-        state.numRowsDroppedByWatermark
-        for progress in accepting.recentProgress
-        for state in progress.stateOperators
-    )
+        supervise([accepting, consumer.write_quarantine_stream(classified)], trigger)
+    return consumer.late_rows
 
 
-def deduplicate_bars(bars: DataFrame, watermark_delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
-    """Pass each event id once, remembering it only as long as the watermark requires.
+def deduplicate_bars(
+    classified: DataFrame, watermark_delay: str = DEFAULT_WATERMARK_DELAY
+) -> DataFrame:
+    """Pass each accepted event id once, remembering it only as long as the watermark requires.
 
     Bars at or behind the watermark are dropped. All symbols share it, so one bar dated far ahead
-    makes every symbol late; ``watermark_delay_losses`` measures what that costs.
+    makes every symbol late; ``watermark_delay_losses`` measures what that costs. The tallies of
+    :func:`thin_copies` have no time, and so always pass.
     """
+    time = F.when(F.isnull("rejection_reason"), F.col("event_time"))
+    bars = classified.withColumns({"event_time": time, "event_date": utc_date(time)})
     # A new stream's watermark stands at the start of 1970, which must not make older bars late.
-    clock = F.greatest("event_time", F.timestamp_millis(F.lit(1)))
+    clock = F.when(F.isnull("tally"), F.greatest("event_time", F.timestamp_millis(F.lit(1))))
     return (
-        thin_copies(bars)
-        .withColumn("clock", clock)
+        thin_copies(bars.select(*ACCEPTED_BAR))
+        .withColumns({"clock": clock, "is_bar": F.isnull("tally")})
         .withWatermark("clock", watermark_delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("clock")
+        .dropDuplicatesWithinWatermark(["event_id", "is_bar"])
+        .drop("clock", "is_bar")
     )
 
 
 def thin_copies(bars: DataFrame) -> DataFrame:
-    """Drop later copies of a bar inside each batch of rows that a task reads.
+    """Drop later copies of a bar, and rows without a time, inside each batch that a task reads.
 
     Deduplication sends all rows of an id to one task, and has no step before its shuffle. This
     is that step, so that a publisher stuck on one bar cannot swamp a task. Copies count as such
     only with the same time, which leaves the watermark as it would have been.
+
+    So that nothing goes uncounted, each batch also yields a row with an id of its own, whose
+    ``tally`` says how many rows of each time there were.
     """
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identity = ["event_id", "event_time"]
-        for batch in batches:
-            rows = pa.table(batch.select(identity)).append_column("row", pa.arange(0, len(batch)))
-            firsts = rows.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks().sort())
+        for number, batch in enumerate(batches):
+            name, batch = f"{batch['task'][0]}/{number}", batch.drop_columns("task")
+            times = batch["event_time"].value_counts()
+            tally = pa.ListArray.from_arrays([0, len(times)], times)
+            blank = {column.name: pa.nulls(1, column.type) for column in batch.schema}
+            yield pa.record_batch(blank | {"event_id": [name], "tally": tally})
 
-    return bars.mapInArrow(first_copies, bars.schema)
-
-
-def write_accepted_stream(
-    bars: DataFrame,
-    outputs: StreamOutputs,
-    checkpoint_root: str | None = None,
-    trigger: str = DEFAULT_TRIGGER,
-) -> StreamingQuery:
-    """Start appending bars to the accepted table."""
-    writer = bars.writeStream.format("parquet").partitionBy("event_date")
-    checkpoint = f"{checkpoint_root or outputs.checkpoint_root}/accepted"
-    return start_query(writer.option("path", outputs.accepted_path), checkpoint, trigger)
-
-
-def write_quarantine_stream(
-    classified: DataFrame,
-    outputs: StreamOutputs,
-    checkpoint_root: str | None = None,
-    trigger: str = DEFAULT_TRIGGER,
-) -> StreamingQuery:
-    """Start appending the rejected messages, however late or repeated, to the quarantine table."""
-    writer = quarantined_messages(classified).writeStream.format("json").options(**LOSSLESS)
-    checkpoint = f"{checkpoint_root or outputs.checkpoint_root}/quarantine"
-    return start_query(writer.option("path", outputs.quarantine_path), checkpoint, trigger)
+            rows = pa.table(batch.select(identity)).append_column("row", pa.arange(0, len(batch)))
+            copies = rows.drop_null().group_by(identity, use_threads=False)
+            firsts = copies.aggregate([("row", "min")])["row_min"].combine_chunks().sort()
+            yield batch.take(firsts).append_column("tally", pa.nulls(len(firsts), tally.type))
+
+    # In a stream, the current time is that of the trigger, also when a task is retried.
+    task = F.concat_ws("/", F.unix_micros(F.current_timestamp()), F.spark_partition_id())
+    layout = dict(bars.dtypes) | {"tally": _TALLY}
+    return bars.withColumn("task", task).mapInArrow(first_copies, ddl(layout))
+
+
+@dataclass
+class Consumer:
+    """Starts the outputs of one run, and adds up the ``late_rows`` that it drops."""
+
+    outputs: StreamOutputs
+    checkpoint_root: str | None = None
+    trigger: str = DEFAULT_TRIGGER
+    run_label: str | None = None
+    late_rows: int = 0
+
+    def write_accepted_stream(
+        self,
+        classified: DataFrame,
+        watermark_delay: str = DEFAULT_WATERMARK_DELAY,
+        check_stored_ids: bool = False,
+    ) -> StreamingQuery:
+        """Start appending bars to the accepted table, except those that a replay has recovered."""
+        stored_ids = self.outputs.id_index("stored") if check_stored_ids else None
+
+        def account(rows: DataFrame, name: str, number: int) -> tuple[DataFrameWriter, Progress]:
+            watermark = self._checkpoint(ACCEPTED).late_watermark(number)
+            messages, accepted, late, stored = rows.agg(*_counts(watermark)).first()
+            bars = rows.where(F.isnull("tally"))
+            if stored and (indexes := self._indexes_in_use(stored_ids)):
+                for index in indexes:
+                    claimed = index.matching(bars.select("event_id", hash_bucket("event_id")))
+                    bars = bars.join(claimed.where(F.col("delivery") != name), "event_id", "anti")
+                stored = bars.count()
+            if stored and stored_ids:
+                stored_ids.upsert(self.outputs.id_claims(bars, name))
+            progress = Progress(messages, stored, watermark, late, accepted - late - stored)
+            return bar_writer(bars), progress
+
+        return self._start(ACCEPTED, deduplicate_bars(classified, watermark_delay), account)
+
+    def write_quarantine_stream(self, classified: DataFrame) -> StreamingQuery:
+        """Start appending the rejected messages, however late or repeated, to the quarantine."""
+
+        def account(rows: DataFrame, _name: str, _number: int) -> tuple[DataFrameWriter, Progress]:
+            writer = quarantined_messages(rows.select("rejected.*")).write.options(**LOSSLESS)
+            counts = rows.agg(F.count("*"), F.count("rejected")).first()
+            return writer.format("json"), Progress(*counts)
+
+        rejected = F.when(F.isnotnull("rejection_reason"), F.struct(*MESSAGE, "rejection_reason"))
+        return self._start(QUARANTINE, classified.select(rejected.alias("rejected")), account)
+
+    def _checkpoint(self, output: Output) -> Checkpoint:
+        root = self.checkpoint_root or self.outputs.checkpoint_root
+        return Checkpoint(self.outputs.spark, f"{root}/{output.name}")
+
+    def _indexes_in_use(self, stored_ids: LayeredTable | None) -> list[LayeredTable]:
+        """The id indexes that hold anything. A new index of stored ids starts from the table."""
+        if stored_ids and not stored_ids.layers.commit.number:
+            stored_ids.upsert(self.outputs.id_claims(self.outputs.accepted(), "earlier").distinct())
+        indexes = self.outputs.id_index("recovered"), stored_ids
+        return [index for index in indexes if index and not index.is_new()]
+
+    def _start(self, output: Output, stream: DataFrame, account: Callable) -> StreamingQuery:
+        checkpoint, appender = self._checkpoint(output), self.outputs.appender(output)
+        filesystem.make_folder(self.outputs.spark, f"{appender.root}/{output.folder}")
+        appender.finish()
+
+        def store(rows: DataFrame, number: int) -> None:
+            name = f"{checkpoint.query_id()}-{number}"
+            rows.persist()
+            try:
+                # A trigger that is repeated after a stop is still read, to bring the state along.
+                writer, progress = account(rows, name, number)
+                if progress.input_rows and not appender.receipt(name):
+                    writers = {output.folder: writer} if progress.stored_rows else {}
+                    origin = {"query_name": output.query_name, "run_label": self.run_label}
+                    appender.append(name, writers, trigger=number, **origin, **asdict(progress))
+                    self.late_rows += progress.late_rows
+            finally:
+                rows.unpersist()
+
+        return start_deliveries(stream, store, checkpoint.path, self.trigger, output.query_name)
+
+
+def _counts(watermark: int | None) -> list[Column]:
+    """How many messages a trigger read, accepted and found late, and how many bars it passed."""
+
+    def tallied(counts: Callable[[Column], Column]) -> Column:
+        chosen = F.filter("tally", lambda entry: counts(entry["values"]))["counts"]
+        return F.coalesce(F.sum(F.reduce(chosen, F.lit(0).cast("long"), F.try_add)), F.lit(0))
+
+    limit = F.timestamp_millis(F.lit(watermark).cast("long"))
+    return [
+        tallied(lambda _: F.lit(True)),
+        tallied(F.isnotnull),
+        tallied(lambda time: time <= limit),
+        F.count_if(F.isnull("tally")),
+    ]

@@ -4,6 +4,8 @@ The two windowed views keep every window open. Given a stream with a watermark o
 ``kafka_timestamp``, they forget the closed ones, and ignore messages that come later still.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,17 +13,17 @@ from quotelake.functions.times import MINUTE, shift
 from quotelake.operators.feed_audit import identified_messages, recovered_messages
 from quotelake.operators.messages import classify_messages
 from quotelake.schemas import MESSAGE_ADDRESS
-from quotelake.sinks.merged import upsert_on
 from quotelake.streaming.views import (
     DAYS,
     Derivation,
     DerivedTable,
     LiveView,
     Periods,
+    Timed,
     current_rows,
-    merge_delivery,
     table_for,
 )
+from quotelake.workspace import materialize
 
 
 def _message_counts() -> list[Column]:
@@ -47,13 +49,8 @@ def rejection_rates_view(
             DAYS.of("window_start"),
         )
     )
-    table = table_for(rates, f"{root}/rates", DAYS.column)
-    return LiveView(
-        root,
-        rates,
-        store=lambda delivery: merge_delivery(table, delivery, upsert_on(*key)),
-        read=lambda: current_rows(table),
-    )
+    table = table_for(rates, f"{root}/rates", DAYS.column, key)
+    return LiveView(root, rates, table.upsert, read=lambda: current_rows(table))
 
 
 def feed_sessions_view(
@@ -75,11 +72,11 @@ def feed_sessions_view(
         .select("*", DAYS.of("window.start"))
         .withColumn("window", F.col("window.start"))
     )
-    table = table_for(stretches, f"{root}/stretches", DAYS.column)
+    table = table_for(stretches, f"{root}/stretches", DAYS.column, ["message_key", "window"])
     return LiveView(
         root,
         stretches,
-        store=lambda delivery: merge_delivery(table, delivery, upsert_on("message_key", "window")),
+        store=table.upsert,
         read=lambda: _join_stretches(current_rows(table), max_pause_seconds),
     )
 
@@ -104,12 +101,8 @@ def _join_stretches(stretches: DataFrame, max_pause_seconds: int) -> DataFrame:
 def recovered_messages_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """The rejected messages that name a bar, and when a valid resend healed each, if in time."""
     identified = identified_messages(classify_messages(messages))
-    dated = identified.select("*", periods.of("kafka_timestamp"))
-    stored = table_for(dated, f"{root}/messages", periods.column)
-    rule = Derivation(recovered_messages, "kafka_timestamp", reach=1)
-    results = DerivedTable(stored, f"{root}/results", rule, periods)
-
-    def store(delivery: DataFrame) -> None:
-        results.update(merge_delivery(stored, delivery, upsert_on(*MESSAGE_ADDRESS)))
-
-    return LiveView(root, dated, store, results.read)
+    kind, seconds = Timed(MESSAGE_ADDRESS, "kafka_timestamp"), 30 * MINUTE
+    compute = partial(recovered_messages, within_seconds=seconds)
+    rule = Derivation(compute, kind, ["event_id"], seconds, reach=1)
+    results = DerivedTable(identified, kind, root, rule, periods)
+    return LiveView(root, identified, lambda rows: results.update(materialize(rows)), results.read)

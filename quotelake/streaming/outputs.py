@@ -1,8 +1,10 @@
 """The accepted and quarantine tables under an output root: where they lie and what they hold."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
@@ -15,10 +17,56 @@ from quotelake.operators.messages import (
 )
 from quotelake.operators.selection import combine_sources
 from quotelake.schemas import ACCEPTED_BAR, LINEAGE, QUARANTINED_MESSAGE, ddl
-from quotelake.workspace import side_by_side
+from quotelake.sinks.appended import Appender
+from quotelake.sinks.layered import HASH_BUCKET, LayeredTable, hash_bucket
+from quotelake.sinks.merged import MergedTable
+from quotelake.workspace import side_by_side, small_table
 
 LISTED_ROWS = 20
 
+# In a compacted folder, this file names the small files whose rows it holds.
+SOURCES_FILE = "_sources"
+
+_ID_CLAIM = {"event_id": "string", "delivery": "string", HASH_BUCKET: "int"}
+_PROGRESS = {
+    "run_label": "string",
+    "query_name": "string",
+    "trigger": "bigint",
+    "input_rows": "bigint",
+    "stored_rows": "bigint",
+    "watermark": "bigint",
+    "late_rows": "bigint",
+    "duplicate_rows": "bigint",
+}
+
+
+@dataclass(frozen=True)
+class Output:
+    """One of the consumer's two tables, and the streaming query that writes it."""
+
+    name: str
+    query_name: str
+
+    @property
+    def folder(self) -> str:
+        """Where the table lies under an output root."""
+        return f"{self.name}/market_prices"
+
+
+ACCEPTED = Output("accepted", "accepted-market-prices")
+QUARANTINE = Output("quarantine", "quarantined-market-prices")
+
+
+def bar_writer(bars: DataFrame) -> DataFrameWriter:
+    """Writes bars as one file per date, unless a date has more than one task should take."""
+    clustered = bars.select(*ACCEPTED_BAR).hint("rebalance", "event_date")
+    return clustered.write.format("parquet").partitionBy("event_date")
+
+
+def dated_name(path: str) -> str:
+    """A data file's name with that of its date's folder."""
+    return "/".join(path.split("/")[-2:])
+
 
 @dataclass(frozen=True)
 class StreamOutputs:
@@ -30,47 +78,84 @@ class StreamOutputs:
     @property
     def accepted_path(self) -> str:
         """The accepted table: Parquet, in a folder per ``event_date``."""
-        return self._path("accepted/market_prices")
+        return self._path(ACCEPTED.folder)
 
     @property
     def quarantine_path(self) -> str:
         """The quarantine table: JSON lines."""
-        return self._path("quarantine/market_prices")
+        return self._path(QUARANTINE.folder)
 
     @property
     def checkpoint_root(self) -> str:
         """Where the consumer keeps its progress unless told otherwise."""
         return self._path("checkpoints")
 
-    @property
-    def _inserted_path(self) -> str:
-        return self._path("accepted/inserted_prices")
-
     def accepted(self) -> DataFrame:
-        """Every accepted bar, whether the consumer stored it or :meth:`insert` did."""
-        return combine_sources(*self.accepted_parts())
-
-    def accepted_parts(self) -> list[DataFrame]:
-        """The accepted table as one file scan per folder that holds some of it."""
-        paths = [self.accepted_path]
-        if filesystem.exists(self.spark, self._inserted_path):
-            paths.append(self._inserted_path)
-        return [self.spark.read.schema(ddl(ACCEPTED_BAR)).parquet(path) for path in paths]
+        """Every accepted bar: from the compacted files, and from the small ones that came since."""
+        compacted = self.compacted()
+        if not compacted.folders():
+            return self.read_bars([self.accepted_path])
+        return compacted.read().unionByName(self.read_bars(self.small_files(compacted=False)))
+
+    def compacted(self) -> MergedTable:
+        """The large files that stand in for small ones of the accepted table."""
+        return MergedTable(self.spark, self._path("accepted/compacted"), ACCEPTED_BAR, "event_date")
+
+    def small_files(self, compacted: bool) -> list[str]:
+        """The appended files that are still read, or those ``compacted``, which may be deleted."""
+        lists = (f"{folder}/{SOURCES_FILE}" for folder in self.compacted().folders())
+        held = {name for path in lists for name in filesystem.read_text(self.spark, path).split()}
+        files = map(unquote, self.read_bars([self.accepted_path]).inputFiles())
+        return sorted(path for path in files if (dated_name(path) in held) == compacted)
+
+    def read_bars(self, paths: Sequence[str]) -> DataFrame:
+        """The bars in some of the appended files, or in their whole folder."""
+        if not paths:
+            return small_table(self.spark, [], ACCEPTED_BAR)
+        reader = self.spark.read.schema(ddl(ACCEPTED_BAR))
+        return reader.option("basePath", self.accepted_path).parquet(*paths)
 
     def quarantine(self) -> DataFrame:
         """Every rejected message."""
         return self.spark.read.schema(ddl(QUARANTINED_MESSAGE)).json(self.quarantine_path)
 
+    def progress(self) -> DataFrame:
+        """What each trigger of each of the consumer's queries did with the messages that it read."""
+        folder = self._path("progress")
+        receipts = small_table(self.spark, [], _PROGRESS)
+        if filesystem.exists(self.spark, folder):
+            receipts = self.spark.read.schema(ddl(_PROGRESS)).json(folder, recursiveFileLookup=True)
+        return receipts.withColumn("watermark", F.timestamp_millis("watermark"))
+
+    def progress_by_run(self) -> DataFrame:
+        """The counts of :meth:`progress` per run label and query, with the last watermark."""
+        totals = (
+            (F.max if name == "watermark" else F.sum)(name).alias(name)
+            for name in ("input_rows", "stored_rows", "watermark", "late_rows", "duplicate_rows")
+        )
+        return self.progress().groupBy("run_label", "query_name").agg(*totals)
+
+    def appender(self, output: Output) -> Appender:
+        """Adds the consumer's deliveries to one of the tables."""
+        return Appender(self.spark, self.root.rstrip("/"), f"progress/{output.query_name}")
+
+    def id_index(self, name: str) -> LayeredTable:
+        """A table of event ids that the consumer turns away, each with the delivery that has it."""
+        path = self._path(f"accepted/{name}_ids")
+        return LayeredTable(self.spark, path, _ID_CLAIM, HASH_BUCKET, ["event_id"])
+
+    @staticmethod
+    def id_claims(bars: DataFrame, delivery: str) -> DataFrame:
+        """Bars as rows of an :meth:`id_index`."""
+        return bars.select("event_id", F.lit(delivery).alias("delivery"), hash_bucket("event_id"))
+
     def insert(self, bars: DataFrame) -> None:
-        """Add bars to the accepted table from a batch job.
+        """Add bars with new, distinct ids to the accepted table from a batch job.
 
-        In a folder that a stream writes, Spark shows readers only the files on the stream's own
-        log. There the bars go to a folder alongside, which :meth:`accepted` reads too.
+        Their ids are claimed first, so from its next trigger on the consumer stores no resend.
         """
-        streamed = filesystem.exists(self.spark, f"{self.accepted_path}/_spark_metadata")
-        clustered = bars.select(*ACCEPTED_BAR).hint("rebalance", "event_date")
-        writer = clustered.write.mode("append").partitionBy("event_date")
-        writer.parquet(self._inserted_path if streamed else self.accepted_path)
+        self.id_index("recovered").upsert(self.id_claims(bars, "replay"))
+        bar_writer(bars).mode("append").save(self.accepted_path)
 
     def rebuild(self, messages: DataFrame) -> None:
         """Create both tables from a table of retained messages. Neither may exist yet."""

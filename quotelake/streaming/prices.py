@@ -1,4 +1,4 @@
-"""Live views of the prices on the topic."""
+"""Live views of the prices on the topic. None of them keeps any streaming state."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,48 +7,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.intraday import hourly_bars, price_jumps, sector_turnover
+from quotelake.functions.times import HOUR, MINUTE
 from quotelake.operators.messages import accepted_bars, classify_messages
-from quotelake.scaling.calendar import distinct_periods
 from quotelake.scaling.keyed import first_per_key
-from quotelake.schemas import ARRIVAL_ORDER, PRICES
-from quotelake.sinks.merged import upsert_on
+from quotelake.schemas import ARRIVAL_ORDER, BAR_SECONDS, PRICES
+from quotelake.sinks.layered import HASH_BUCKET, hash_bucket
 from quotelake.streaming.views import (
     DAYS,
     Derivation,
     DerivedTable,
     LiveView,
     Periods,
+    Timed,
     current_rows,
-    merge_delivery,
     table_for,
 )
 
-SYMBOL_BUCKETS = 4
-
 
 def latest_prices_view(messages: DataFrame, root: str) -> LiveView:
     """Each symbol's newest bar. A late bar never replaces a newer one; a tie goes to the first."""
     shown = ("symbol", "event_id", "event_time", "close", "volume")
-    bars = accepted_bars(classify_messages(messages), *shown, *ARRIVAL_ORDER).withColumn(
-        "bucket", F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS))
-    )
-    table = table_for(bars, f"{root}/prices", "bucket")
+    bars = accepted_bars(classify_messages(messages), *shown, *ARRIVAL_ORDER)
+    bars = bars.select("*", (-F.unix_micros("event_time")).alias("age"), hash_bucket("symbol"))
+    table = table_for(bars, f"{root}/prices", HASH_BUCKET, ["symbol"])
+    order = ["age", *ARRIVAL_ORDER]
 
-    def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming).withColumn("age", -F.unix_micros("event_time"))
-        return first_per_key(both, ["symbol"], ["age", *ARRIVAL_ORDER])
+    def store(delivery: DataFrame) -> None:
+        newest = first_per_key(delivery, ["symbol"], order)
+        table.upsert(table.improvements(newest, F.struct(*order)))
 
-    return LiveView(
-        root,
-        bars,
-        store=lambda delivery: merge_delivery(table, delivery, keep_newest),
-        read=lambda: current_rows(table).select(*shown, "kafka_timestamp"),
-    )
+    return LiveView(root, bars, store, lambda: current_rows(table).select(*shown, "kafka_timestamp"))
 
 
 def hourly_bars_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """Each symbol's hourly bars, the unfinished hours included."""
-    rule = Derivation(hourly_bars, "hour_start")
+    rule = Derivation(hourly_bars, Timed(["symbol"], "hour_start"), ["symbol"], HOUR)
     return _view_of_bars(messages, root, (*PRICES, "volume"), rule, periods)
 
 
@@ -56,13 +49,16 @@ def sector_turnover_view(
     messages: DataFrame, root: str, scope: DataFrame, periods: Periods = DAYS
 ) -> LiveView:
     """Each sector's traded value per half hour."""
-    rule = Derivation(partial(sector_turnover, scope=scope), "window_start")
+    seconds = 30 * MINUTE
+    compute = partial(sector_turnover, scope=scope, seconds=seconds)
+    rule = Derivation(compute, Timed(["sector"], "window_start"), [], seconds)
     return _view_of_bars(messages, root, ("close", "volume"), rule, periods)
 
 
 def price_jumps_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:
     """Jumps between consecutive bars, found as soon as the second of the two arrives."""
-    rule = Derivation(price_jumps, "event_time", reach=-1)
+    jumps = Timed(["event_id", "previous_id"], "event_time")
+    rule = Derivation(price_jumps, jumps, ["symbol"], BAR_SECONDS, reach=-1)
     return _view_of_bars(messages, root, ("close",), rule, periods)
 
 
@@ -71,25 +67,22 @@ def _view_of_bars(
 ) -> LiveView:
     """A view in which each event id counts once, by its first valid message in arrival order.
 
-    The stream's state remembers that message, so a delivery never searches the history for its
-    ids. It also remembers every period that an id has claimed: a message that was sent earlier
-    but delivered later can move the bar, which must then leave the period it was stored under.
+    A table by id holds that message. One that was sent earlier but delivered later displaces it,
+    and can move the bar to another symbol or time. That table is changed last, so a delivery that
+    is repeated after a stop finds the same work to do.
     """
     columns = ("event_id", "symbol", "event_time", *values)
     bars = accepted_bars(classify_messages(messages), *columns, *ARRIVAL_ORDER)
-    firsts = first_per_key(
-        bars.select("*", periods.of("event_time")),
-        ["event_id"],
-        ARRIVAL_ORDER,
-        F.collect_set(periods.column).alias("claimed"),
-    ).drop(*ARRIVAL_ORDER)
-
-    stored = table_for(firsts.drop("claimed"), f"{root}/bars", periods.column)
-    results = DerivedTable(stored, f"{root}/results", rule, periods)
+    bars = bars.select("*", hash_bucket("event_id"))
+    firsts = table_for(bars, f"{root}/firsts", HASH_BUCKET, ["event_id"])
+    kind = Timed(["event_id"], "event_time")
+    results = DerivedTable(bars.select(*columns), kind, root, rule, periods)
 
     def store(delivery: DataFrame) -> None:
-        touched = distinct_periods(delivery.select(F.explode("claimed").alias("period")), "period")
-        stored.merge(delivery, touched, upsert_on("event_id"))
-        results.update(touched)
+        earliest = first_per_key(delivery, ["event_id"], ARRIVAL_ORDER)
+        winners = firsts.improvements(earliest, F.struct(*ARRIVAL_ORDER))
+        displaced = winners.where(F.isnotnull("displaced")).select("displaced.*")
+        results.update(winners.select(*columns), displaced.select(*columns))
+        firsts.upsert(winners)
 
-    return LiveView(root, firsts, store, results.read)
+    return LiveView(root, bars, store, results.read)

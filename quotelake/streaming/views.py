@@ -1,11 +1,10 @@
 """Tables that a stream keeps up to date, exactly, however late or out of order messages come.
 
-Every delivery is merged into stored tables by key, and only the periods that it touches are
-rewritten. Merging a delivery twice changes nothing, so a restart from the checkpoint neither
-loses nor repeats results.
+A delivery writes only the rows that it changes. Storing it twice changes nothing, so a restart
+from the checkpoint neither loses nor repeats results.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.times import DAY, HOUR, period_number
-from quotelake.scaling.calendar import distinct_periods
-from quotelake.sinks.merged import Merge, MergedTable
-from quotelake.streaming.control import DEFAULT_TRIGGER, DRAIN, start_query, supervise
+from quotelake.scaling.keyed import join_lookup
+from quotelake.sinks.layered import LayeredTable
+from quotelake.streaming.control import DEFAULT_TRIGGER, DRAIN, start_deliveries, supervise
+from quotelake.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,13 @@ class Periods:
     column: str
     seconds: int
 
-    def of(self, time_column: str) -> Column:
+    def of(self, time: Column | str) -> Column:
         """The partition that a time falls in."""
-        return period_number(F.col(time_column), self.seconds).cast("int").alias(self.column)
+        time = F.col(time) if isinstance(time, str) else time
+        return period_number(time, self.seconds).cast("int").alias(self.column)
 
 
-# Days make fewer files, which suits draining runs. Hours leave a live trigger less to rewrite.
+# Days make fewer files, which suits draining runs. Hours leave a live trigger less to search.
 DAYS = Periods("day", DAY)
 HOURS = Periods("hour", HOUR)
 
@@ -45,17 +46,15 @@ class LiveView:
     read: Callable[[], DataFrame]
 
     def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Start, or resume from the checkpoint under the view's root."""
-
-        def store_delivery(updates: DataFrame, _batch_id: int) -> None:
-            updates.persist()
-            try:
-                self.store(updates)
-            finally:
-                updates.unpersist()
-
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(store_delivery)
-        return start_query(writer, f"{self.root}/checkpoint", trigger)
+        """Start, or resume from the checkpoint under the view's root, which also names the query."""
+        return start_deliveries(
+            self.updates,
+            lambda delivery, _number: self.store(delivery),
+            f"{self.root}/checkpoint",
+            trigger,
+            name=f"view at {self.root}",
+            mode="update",
+        )
 
     def run(self, trigger: str = DRAIN) -> DataFrame:
         """Run until the stream is drained or stopped, and return the view as it then stands."""
@@ -63,57 +62,82 @@ class LiveView:
         return self.read()
 
 
-def table_for(rows: DataFrame, path: str, partition: str) -> MergedTable:
+def table_for(rows: DataFrame, path: str, partition: str, key: Sequence[str]) -> LayeredTable:
     """The stored table that holds rows of this shape."""
-    return MergedTable(rows.sparkSession, path, dict(rows.dtypes), partition)
+    return LayeredTable(rows.sparkSession, path, dict(rows.dtypes), partition, key)
 
 
-def merge_delivery(table: MergedTable, updates: DataFrame, merge: Merge) -> list[int]:
-    """Merge updates into the partitions that they belong to, and return those."""
-    touched = distinct_periods(updates, table.partition)
-    table.merge(updates, touched, merge)
-    return touched
+def current_rows(table: LayeredTable) -> DataFrame:
+    """A table's rows as of now, whichever process keeps it, without the partition column."""
+    return table.reopened().read().drop(table.layers.partition)
 
 
-def current_rows(table: MergedTable) -> DataFrame:
-    """A table's rows as of now, whichever process keeps it, without the partition column."""
-    return table.reopened().read().drop(table.partition)
+@dataclass(frozen=True)
+class Timed:
+    """The columns that identify a kind of row, and that which places it in time."""
+
+    key: Sequence[str]
+    time: str
 
 
 @dataclass(frozen=True)
 class Derivation:
     """How results are computed from stored rows.
 
-    A result belongs to the period of its ``time_column``. It may also depend on stored rows of
-    the period before (``reach`` -1) or the period after (``reach`` 1).
+    Rows and results lie in cells: one ``group`` in one slot of time, which must divide an hour. A
+    result depends on the rows of its own cell, and perhaps on those of the slot before (``reach``
+    -1) or after (``reach`` 1).
     """
 
     compute: Callable[[DataFrame], DataFrame]
-    time_column: str
+    results: Timed
+    group: Sequence[str]
+    slot_seconds: int
     reach: int = 0
 
 
 class DerivedTable:
-    """A table computed from another one, and recomputed period by period as that changes."""
-
-    def __init__(self, source: MergedTable, path: str, rule: Derivation, periods: Periods) -> None:
-        self._source = source
-        self._rule = rule
-        self._periods = periods
-        self._table = table_for(self._results([]), path, periods.column)
-
-    def update(self, changed: Iterable[int]) -> None:
-        """Recompute every period that a change to these periods of the source can affect."""
-        stale = {period - back for period in changed for back in (0, self._rule.reach)}
-        self._table.replace(self._results(stale), stale)
+    """Stored rows and their results, of which a change recomputes only the cells that it reaches."""
+
+    def __init__(
+        self, shape: DataFrame, rows: Timed, root: str, rule: Derivation, periods: Periods
+    ) -> None:
+        self._time, self._rule, self._periods = rows.time, rule, periods
+        self._rows = self._table(shape, rows, f"{root}/rows")
+        self._results = self._table(rule.compute(self._rows.read()), rule.results, f"{root}/results")
+
+    def update(self, added: DataFrame, removed: DataFrame | None = None) -> None:
+        """Change the stored rows and bring the results up to date. Reads both several times."""
+        added = self._placed(added, self._time)
+        removed = added.limit(0) if removed is None else self._placed(removed, self._time)
+        changed = added.select(*self._rows.key).union(removed.select(*self._rows.key))
+
+        stale = self._cells(changed, -self._rule.reach)
+        around = self._rows.matching(self._cells(stale, self._rule.reach))
+        rows = around.join(changed, self._rows.key, "anti").unionByName(added)
+        fresh = self._placed(self._rule.compute(rows), self._rule.results.time)
+        if self._rule.reach:
+            fresh = join_lookup(fresh, stale.distinct(), stale.columns, "left_semi")
+        side_by_side(
+            added.sparkSession,
+            lambda: self._rows.exchange(removed, added),
+            lambda: self._results.exchange(self._results.matching(stale), fresh),
+        )
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return current_rows(self._table)
-
-    def _results(self, wanted: Collection[int]) -> DataFrame:
-        rule, partition = self._rule, self._periods.column
-        needed = {period + ahead for period in wanted for ahead in (0, rule.reach)}
-        results = rule.compute(self._source.read(needed).drop(partition))
-        placed = results.select("*", self._periods.of(rule.time_column))
-        return placed.where(F.col(partition).isin(list(wanted)))
+        """The results."""
+        return current_rows(self._results).drop("slot")
+
+    def _table(self, shape: DataFrame, kind: Timed, path: str) -> LayeredTable:
+        key = dict.fromkeys((*self._rule.group, "slot", *kind.key))
+        return table_for(self._placed(shape, kind.time), path, self._periods.column, list(key))
+
+    def _placed(self, rows: DataFrame, time: str) -> DataFrame:
+        slot = period_number(F.col(time), self._rule.slot_seconds).cast("bigint")
+        return rows.withColumns({"slot": slot, self._periods.column: self._periods.of(time)})
+
+    def _cells(self, rows: DataFrame, step: int) -> DataFrame:
+        """The cells of these rows, and those ``step`` slots on."""
+        slot, group = F.col("slot"), self._rule.group
+        cells = rows.select(*group, F.explode(F.sequence(slot, slot + step)).alias("slot"))
+        return cells.select("*", self._periods.of(F.timestamp_seconds(slot * self._rule.slot_seconds)))

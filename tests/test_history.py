@@ -15,10 +15,10 @@ from quotelake.jobs.history import (
 from quotelake.operators.bars import normalize_bars, standardize_bars
 from quotelake.plans import market_sql
 from quotelake.plans.history import upsert_daily_bars
-from quotelake.sinks.merged import MergedTable, upsert_on
+from quotelake.sinks.merged import MergedTable
 from quotelake.workspace import small_table
 from tests.builders import bar, observation, reply, table
-from tests.support import Stopped, assert_matches_sql, rows_of, stop_at
+from tests.support import Stopped, assert_matches_sql, rows_of, stop_at, stored_files
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2026, 9, day) for day in range(21, 25))
 
@@ -60,17 +60,27 @@ def load_values(spark, root, values):
     return rows_of(history.read(), "known_from", "known_to", "value")
 
 
-def test_a_load_rewrites_only_the_years_that_it_touches(spark, root):
+def test_a_load_rewrites_only_the_quarters_that_it_touches(spark, root):
     load_bars(spark, root, FIRST)
-    untouched = price_history_table(spark, root).folders([2025])
+    untouched = price_history_table(spark, root).folders([20254])
     assert load_bars(spark, root, SECOND) == MERGED
-    assert price_history_table(spark, root).folders([2025]) == untouched
+    assert price_history_table(spark, root).folders([20254]) == untouched != []
 
 
 def test_dates_may_be_loaded_twice_and_out_of_order(spark, root):
     load_bars(spark, root, SECOND)
     assert load_bars(spark, root, FIRST) == MERGED
-    assert load_bars(spark, root, SECOND) == MERGED
+    files = stored_files(root)
+    assert load_bars(spark, root, FIRST + SECOND) == MERGED
+    assert stored_files(root) == files
+
+
+def test_a_load_removes_its_own_superseded_folders_and_only_lists_others(spark, root):
+    load_bars(spark, root, FIRST)
+    earlier = price_history_table(spark, root).folders([20263])
+    later = [row | {"as_of": day} for day in (TUESDAY, WEDNESDAY, THURSDAY) for row in SECOND]
+    assert len(load_bars(spark, root, later)) == len(MERGED)
+    assert price_history_table(spark, root).expirable() == earlier
 
 
 def test_a_stopped_load_leaves_the_table_as_it_was(spark, root, monkeypatch):
@@ -99,7 +109,17 @@ def test_revisions_close_versions_and_repeats_change_nothing(spark, root):
     load_values(spark, root, {MONDAY: "1", TUESDAY: "1.00"})
     versions = load_values(spark, root, {WEDNESDAY: ".", THURSDAY: "1"})
     assert versions == [(MONDAY, TUESDAY, 1), (WEDNESDAY, WEDNESDAY, None), (THURSDAY, date.max, 1)]
+    files = stored_files(root)
     assert load_values(spark, root, {TUESDAY: "1.00", WEDNESDAY: "."}) == versions
+    assert stored_files(root) == files
+
+
+def test_a_date_that_confirms_every_value_rewrites_no_rows(spark, root):
+    load_values(spark, root, {MONDAY: "1"})
+    folders = series_history_table(spark, root).folders()
+    load_values(spark, root, {TUESDAY: "1"})
+    history = series_history_table(spark, root)
+    assert (history.folders(), history.commit.labels) == (folders, [str(MONDAY), str(TUESDAY)])
 
 
 def test_an_overtaken_date_is_refused_by_the_revision_history(spark, root):
@@ -112,7 +132,7 @@ def test_readers_catch_up_and_a_second_writer_is_turned_away(spark, root):
     writer, other = (MergedTable(spark, root, LAYOUT, "part") for _ in range(2))
     for amount in range(3):
         rows = small_table(spark, [("moving", amount, amount), (f"k{amount}", 0, 0)], LAYOUT)
-        writer.merge(rows, range(3), upsert_on("key"))
+        writer.merge(rows, range(3), lambda old, new: old.join(new, "key", "anti").union(new))
 
     with pytest.raises(StorageError, match="another job"):
         other.replace(rows, range(3))

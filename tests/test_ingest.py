@@ -2,7 +2,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from quotelake import filesystem
 from quotelake.plans import streams as queries
 from quotelake.plans.streams_sql import REJECTED_MESSAGES_SQL, STORABLE_RECORDS_SQL
 from quotelake.sources.topic import read_message_files
@@ -11,7 +13,7 @@ from quotelake.streaming.ingest import run_ingest, thin_copies
 from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
 from quotelake.workspace import small_table
 from tests.builders import NOON, deliver, message, minutes, numbered, payload
-from tests.support import assert_matches_sql, rows_of, sql_rows, stored_files, utc
+from tests.support import assert_matches_sql, rows_of, settings, sql_rows, stop_at, stored_files, utc
 
 
 def bar_at(offset_minutes, **changes):
@@ -44,17 +46,55 @@ def test_restarts_remember_progress_ids_and_the_watermark(spark, tmp_path, root)
     assert {path.name for path in Path(root, "checkpoints").iterdir()} == {"accepted", "quarantine"}
 
 
-def test_a_reused_id_can_be_refused_after_the_stream_has_forgotten_it(spark, tmp_path, root):
-    deliveries = [
-        [bar_at(0, event_id="reused"), bar_at(300, event_id="other")],
-        [bar_at(305, event_id="reused"), bar_at(310, event_id="new")],
+def test_every_message_is_counted_over_more_triggers_than_spark_reports(spark, tmp_path, root):
+    topic, cut_off = tmp_path / "topic", message("{")
+    stream_options = {"maxFilesPerTrigger": "1"}
+    deliver(topic, numbered([bar_at(0), bar_at(0), cut_off]))
+    run_ingest(read_message_files(spark, str(topic)), root, trigger=DRAIN, run_label="first")
+    for _ in range(3):
+        deliver(topic, numbered([bar_at(-30), bar_at(-30), bar_at(-5), bar_at(0), cut_off]))
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"}):
+        stream = read_message_files(spark, str(topic), stream_options)
+        assert run_ingest(stream, root, trigger=DRAIN, run_label="second") == 6
+
+    assert rows_of(StreamOutputs(spark, root).progress_by_run()) == [
+        ("first", "accepted-market-prices", 3, 1, None, 0, 1),
+        ("first", "quarantined-market-prices", 3, 1, None, 0, 0),
+        ("second", "accepted-market-prices", 15, 1, utc(NOON - minutes(30)), 6, 5),
+        ("second", "quarantined-market-prices", 15, 3, None, 0, 0),
     ]
-    for messages in deliveries:
-        deliver(tmp_path / "topic", numbered(messages))
-        stream = read_message_files(spark, str(tmp_path / "topic"))
-        run_ingest(stream, root, trigger=DRAIN, check_stored_ids=True)
-    stored = rows_of(StreamOutputs(spark, root).accepted(), "event_id")
-    assert stored == [("new",), ("other",), ("reused",)]
+
+
+@pytest.mark.parametrize("stop_before", ["/progress/accepted", "/event_date=2026-09-23/"])
+def test_a_stopped_trigger_is_stored_and_counted_once(spark, tmp_path, root, monkeypatch, stop_before):
+    def drain():
+        run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
+
+    deliver(tmp_path / "topic", numbered(bar_at(60 * hours) for hours in range(20)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at(patch, filesystem, "publish_file", lambda _, draft, path: stop_before in path)
+        drain()
+    deliver(tmp_path / "topic", numbered([bar_at(60 * 19)]))
+    drain()
+
+    outputs = StreamOutputs(spark, root)
+    assert outputs.accepted().count() == 20 and len(outputs.accepted().inputFiles()) == 2
+    counts = rows_of(outputs.progress_by_run(), "input_rows", "stored_rows", "duplicate_rows")
+    assert counts == [(21, 0, 0), (21, 20, 1)]
+
+
+def test_a_forgotten_id_counts_as_new_unless_stored_ids_are_checked(spark, tmp_path, root):
+    def drain(*deliveries, **options):
+        for bars in deliveries:
+            deliver(tmp_path / "topic", numbered(bar_at(at, event_id=name) for name, at in bars))
+        stream = read_message_files(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
+        run_ingest(stream, root, trigger=DRAIN, **options)
+        return "".join(name for (name,) in rows_of(StreamOutputs(spark, root).accepted(), "event_id"))
+
+    drain([("a", 0), ("b", 0), ("c", 300)])
+    assert drain([("a", 305)]) == "aabc"
+    within_a_run = [("b", 310), ("d", 310), ("e", 600)], [("f", 605)], [("d", 610)]
+    assert drain(*within_a_run, check_stored_ids=True) == "aabcdef"
 
 
 def test_no_payload_stops_the_consumer(spark, tmp_path, root):
@@ -105,7 +145,7 @@ def test_copies_are_thinned_before_the_shuffle(spark):
     rows = [("stuck", NOON, n) for n in range(500)] + [("stuck", NOON + minutes(5), 500)]
     layout = {"event_id": "string", "event_time": "timestamp", "number": "int"}
     thinned = thin_copies(small_table(spark, rows, layout).coalesce(1))
-    assert rows_of(thinned, "number") == [(0,), (500,)]
+    assert rows_of(thinned, "number", "tally.counts") == [(None, [500, 1]), (0, None), (500, None)]
 
 
 def test_when_one_live_query_ends_the_other_is_stopped(spark, tmp_path):

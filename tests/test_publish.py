@@ -6,9 +6,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from quotelake.errors import RunRefused
-from quotelake.jobs.publish import run_publish
+from quotelake.jobs.publish import publish_chosen_bars, run_publish
 from quotelake.plans import streams as queries
-from quotelake.plans.streams_sql import PUBLISHED_BARS_SQL
+from quotelake.plans.streams_sql import PUBLISHED_BARS_SQL, UNDELIVERED_BARS_SQL
 from quotelake.schemas import BAR_VALUES, MESSAGE, PRICE_RECORD, ddl
 from quotelake.sinks.topic import broker_records, publish_bars
 from quotelake.sources.topic import read_messages
@@ -17,7 +17,7 @@ from quotelake.streaming.ingest import run_ingest
 from quotelake.streaming.outputs import StreamOutputs
 from quotelake.workspace import small_table
 from tests.builders import NOON, bar, minutes, prices, reply, table
-from tests.support import in_order, rows_of, sql_rows, utc
+from tests.support import assert_matches_sql, in_order, rows_of, sql_rows, utc
 
 BARS = [bar((NOON + minutes(5 * n)).isoformat(), volume=float(n)) for n in range(5)]
 UNSENT = {"message_key": "string", "position": "int", "raw_value": "string"}
@@ -85,6 +85,39 @@ def test_an_incomplete_or_invalid_set_is_not_published(spark, root, problem, row
     assert not Path(root).exists()
 
 
+def test_a_publisher_opens_no_earlier_message_file(spark, root):
+    messages = small_table(spark, [("ACME", 1, "one"), ("ACME", 2, "two")], UNSENT)
+    publish_bars(messages, root)
+    earlier = set(Path(root, "market-prices").glob("part-*"))
+    for file in earlier:
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_bytes(b"no gzip stream")
+    publish_bars(messages, root)
+    later = [str(file) for file in set(Path(root, "market-prices").glob("part-*")) - earlier]
+    assert rows_of(spark.read.json(later), "kafka_offset") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_republishing_leaves_no_bar_undelivered(spark, request, tmp_path, root, tables):
+    data_dir, topics = request.getfixturevalue(tables), str(tmp_path / "topics")
+    sent = queries.republish_missing_bars(spark, data_dir, topics)
+    assert_matches_sql(sent.drop("raw_value"), UNDELIVERED_BARS_SQL, data_dir)
+    if tables == "empty_dir":
+        assert not Path(topics).exists()
+    else:
+        run_ingest(read_messages(spark, topics), root, trigger=DRAIN)
+        stored = StreamOutputs(spark, root).accepted()
+        assert rows_of(stored, "event_id") == rows_of(sent, "event_id")
+
+
+@pytest.mark.parametrize("problem, lows", [("1 of 2", [1.0, -1.0]), ("nothing to publish", [])])
+def test_chosen_bars_are_sent_only_if_all_are_valid(spark, root, problem, lows):
+    rows = [("ACME", "5m", NOON, 2.0, 3.0, low, 2.0, None, 7, None, None, None) for low in lows]
+    with pytest.raises(RunRefused, match=problem):
+        publish_chosen_bars(small_table(spark, rows, PRICE_RECORD), root)
+    assert not Path(root).exists()
+
+
 def test_at_least_one_bar_per_symbol_is_required(spark, root):
     with pytest.raises(ValueError):
         publish(spark, root, reply("ACME", 1, BARS), bars_per_symbol=0)

@@ -2,6 +2,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import filesystem
 from quotelake.jobs.upkeep import compact_accepted, compaction_report, replay_quarantine
@@ -9,6 +10,7 @@ from quotelake.sources.topic import read_message_files
 from quotelake.streaming.control import DRAIN
 from quotelake.streaming.ingest import run_ingest
 from quotelake.streaming.outputs import StreamOutputs
+from quotelake.workspace import materialize
 from tests.builders import NOON, deliver, message, minutes, numbered, payload, table
 from tests.support import Stopped, rows_of, stop_at, stored_files
 
@@ -59,33 +61,57 @@ def test_a_replay_inserts_the_recovered_bars_once(request, origin):
     assert outputs.accepted().count() == len(after)
 
 
-def test_compaction_changes_no_row_and_resumes_after_a_stop(spark, streamed, tmp_path, monkeypatch):
-    target = str(tmp_path / "compacted")
-    source_files = stored_files(streamed.accepted_path)
+def test_a_recovered_bar_is_in_the_consumers_table_and_is_not_stored_again(spark, tmp_path, root):
+    def drain(*messages):
+        deliver(tmp_path / "topic", numbered(messages))
+        run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
+
+    drain(*MESSAGES[:4])
+    replay_quarantine(StreamOutputs(spark, root))
+    drain(message(payload(event_id="new")), message(payload(event_id="later")))
+    stored = rows_of(spark.read.parquet(f"{root}/accepted/market_prices"), "event_id", "volume")
+    assert stored == [("later", 100), ("new", 3), ("stored", 100)]
+
+
+@pytest.fixture
+def scattered(spark, streamed):
+    """The consumer's tables, with four more small files on the second date."""
+    bars = streamed.accepted().where("event_date = '2026-09-23'")
+    more = materialize(bars.withColumn("event_id", F.upper("event_id")).repartition(4))
+    more.write.mode("append").partitionBy("event_date").parquet(streamed.accepted_path)
+    return streamed
+
+
+def test_compaction_changes_no_row_and_resumes_after_a_stop(scattered, monkeypatch):
+    rows, source_files = rows_of(scattered.accepted()), stored_files(scattered.accepted_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, filesystem, "write_text", lambda _, path, text: "2026-09-23" in path)
-        compact_accepted(streamed, target)
+        compact_accepted(scattered)
+    assert rows_of(scattered.accepted()) == rows
 
-    compaction = compact_accepted(streamed, target)
-    assert compaction.rewritten == ["2026-09-23"]
-    assert stored_files(streamed.accepted_path) == source_files
-    assert rows_of(StreamOutputs(spark, target).accepted()) == rows_of(streamed.accepted())
-    report = rows_of(compaction_report(compaction), "bars", "files_before", "files_after")
-    assert report == [(1, 1, 1), (40, 8, 1)]
+    report = compaction_report(scattered, compact_accepted(scattered))
+    assert rows_of(report, "bars", "files_before", "files_after") == [(1, 1, 1), (80, 5, 1)]
+    assert stored_files(scattered.accepted_path) == source_files
+    assert rows_of(scattered.accepted()) == rows
+    assert ["/compacted/" in path for path in scattered.accepted().inputFiles()] == [True, True]
 
-    replay_quarantine(streamed)
-    assert compact_accepted(streamed, target).rewritten == ["2026-09-22"]
-    assert rows_of(StreamOutputs(spark, target).accepted()) == rows_of(streamed.accepted())
 
+def test_compacted_sources_may_be_deleted_while_the_table_grows(scattered):
+    compact_accepted(scattered)
+    replay_quarantine(scattered)
+    rows = rows_of(scattered.accepted())
+    expirable = scattered.small_files(compacted=True)
+    assert (len(rows), len(expirable)) == (82, 6)
+    for path in expirable:
+        Path(path.removeprefix("file:")).unlink()
 
-def test_a_large_date_gets_several_files(streamed, tmp_path):
-    parts = Path(streamed.accepted_path, "event_date=2026-09-23").glob("*.parquet")
-    third = sum(part.stat().st_size for part in parts) // 3 + 1
-    day = (NOON + timedelta(1)).date()
-    compaction = compact_accepted(streamed, str(tmp_path / "compacted"), third, [day])
-    assert rows_of(compaction_report(compaction), "bars", "files_after") == [(40, 3)]
+    assert compact_accepted(scattered).rewritten == ["2026-09-22"]
+    assert compact_accepted(scattered).rewritten == []
+    assert rows_of(scattered.accepted()) == rows
 
 
-def test_compaction_never_writes_over_its_source(spark, root):
-    with pytest.raises(ValueError, match="root of its own"):
-        compact_accepted(StreamOutputs(spark, root), f"file:{root}/../root/")
+def test_a_large_date_gets_several_files(scattered):
+    parts = Path(scattered.accepted_path, "event_date=2026-09-23").glob("*.parquet")
+    third = sum(part.stat().st_size for part in parts) // 3 + 1
+    compaction = compact_accepted(scattered, third, [(NOON + timedelta(1)).date()])
+    assert rows_of(compaction_report(scattered, compaction), "bars", "files_after") == [(80, 3)]

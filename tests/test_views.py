@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 from inspect import signature
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -106,3 +108,25 @@ def test_a_replayed_or_late_delivery_leaves_the_latest_price(restart):
     newest, late = numbered([message(payload(close=11)), message(payload(NOON - minutes(5)))])
     latest = rows_of(restart(prices.latest_prices_view, [newest]))
     assert rows_of(restart(prices.latest_prices_view, [newest, late])) == latest
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_one_message_writes_a_few_rows_however_much_its_day_holds(spark, odd_dir, restart, root, view):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(root).rglob("*.parquet"))
+
+    def sent(symbol, number):
+        time = NOON + minutes(5 * number)
+        faults = {"volume": -1} if number == 3 else {}
+        return message(payload(time, symbol, close=10 + number % 2, **faults), symbol, time)
+
+    scoped = view is prices.sector_turnover_view
+    settings = {"scope": read_table(spark, odd_dir, "symbol_scope")} if scoped else {}
+    *day, last = numbered(sent(f"S{symbol}", number) for number in range(30) for symbol in range(60))
+    restart(view, day, **settings)
+    before = rows_on_disk()
+    restart(view, [last], **settings)
+
+    assert 1 <= rows_on_disk() - before <= 3
+    windowed = view in (monitors.rejection_rates_view, monitors.feed_sessions_view)
+    assert Path(root, "checkpoint/state").exists() == windowed

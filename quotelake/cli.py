@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import QuotelakeError, RunRefused, StorageError
-from quotelake.jobs import history, raw, upkeep
+from quotelake.jobs import history, imports, raw, upkeep, versions
 from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import Lake, require_ready
-from quotelake.jobs.publish import DEFAULT_BARS_PER_SYMBOL, run_publish
+from quotelake.jobs.publish import DEFAULT_BARS_PER_SYMBOL, publish_chosen_bars, run_publish
 from quotelake.jobs.snapshot import (
     SnapshotSources,
     outcome_report,
@@ -24,12 +24,16 @@ from quotelake.jobs.snapshot import (
     run_snapshot,
     write_report,
 )
-from quotelake.operators.bars import normalize_bars, standardize_bars
+from quotelake.jobs.warehouse import load_warehouse
+from quotelake.operators.bars import newest_bars, normalize_bars, standardize_bars
+from quotelake.operators.file_versions import INTACT
 from quotelake.operators.manifests import SATURDAY, latest_manifests
-from quotelake.plans.inputs import run_dates
+from quotelake.operators.reconciliation import undelivered_bars
+from quotelake.operators.selection import combine_sources
+from quotelake.plans.inputs import price_records, run_dates
 from quotelake.schemas import DAILY, DEFAULT_TOPIC, FIVE_MINUTES
 from quotelake.session import build_session
-from quotelake.sources.files import read_scope
+from quotelake.sources.files import read_bar_paths, read_document_paths, read_scope
 from quotelake.sources.providers import fetch_bars, fetch_series
 from quotelake.sources.tables import read_table
 from quotelake.sources.topic import read_messages
@@ -38,6 +42,7 @@ from quotelake.streaming.control import DEFAULT_TRIGGER, DRAIN
 from quotelake.streaming.ingest import DEFAULT_WATERMARK_DELAY, run_ingest
 from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
 from quotelake.streaming.views import HOURS
+from quotelake.workspace import materialize
 
 API_KEY_VARIABLE = "QUOTELAKE_SERIES_API_KEY"
 
@@ -63,7 +68,8 @@ def snapshot(spark: SparkSession, options: Options) -> None:
         if not (api_key and options.series_client):
             raise RunRefused(f"fetching also needs --series-client and {API_KEY_VARIABLE}")
         symbols, series = _scope_file(spark, options)
-        replies = fetch_bars(symbols, options.bar_client, options.as_of)
+        extras = dict(column.split("=", 1) for column in options.extra_column)
+        replies = fetch_bars(symbols, options.bar_client, options.as_of, extra_columns=extras)
         documents = fetch_series(series, options.series_client, api_key, options.as_of)
         sources = SnapshotSources.from_fetched(replies, symbols, documents, series)
     else:
@@ -100,10 +106,43 @@ def audit(spark: SparkSession, options: Options) -> None:
     """Fail unless the curated files still hold what was sealed."""
     findings = audit_lake(Lake(spark, options.output_root), options.dates)
     findings.show(findings.count(), truncate=False)
-    if damaged := findings.where(findings["finding"] != "INTACT").count():
+    if damaged := findings.where(findings["finding"] != INTACT).count():
         raise StorageError(f"{damaged} dataset(s) differ from what was sealed")
 
 
+def audit_versions(spark: SparkSession, options: Options) -> None:
+    """Fail unless every sealed snapshot of the versioned buckets still holds what was sealed."""
+    lake = versions.VersionedLake(spark, options.data_dir, options.repairs)
+    damaged = materialize(versions.audit_versions(lake).where(F.col("verdict") != INTACT))
+    damaged.drop("sealed_fingerprint", "stored_fingerprint").show(truncate=False)
+    if count := damaged.count():
+        raise StorageError(f"{count} dataset(s) differ from what was sealed")
+
+
+def restore(spark: SparkSession, options: Options) -> None:
+    """Roll the versioned buckets' damaged snapshots back to their sealed content."""
+    lake = versions.VersionedLake(spark, options.data_dir, options.repairs)
+    versions.restore_snapshots(lake).show(truncate=False)
+
+
+def warehouse(spark: SparkSession, options: Options) -> None:
+    """Load the versioned buckets' new, complete snapshots into the warehouse tables."""
+    lake = versions.VersionedLake(spark, options.data_dir, options.repairs)
+    ledger = load_warehouse(lake, options.output_root).ledger.read()
+    ledger.groupBy("status").count().orderBy("status").show(truncate=False)
+
+
+def load_files(spark: SparkSession, options: Options) -> None:
+    """Load saved CSV and JSON provider files into the raw and curated layers."""
+    dated = [(path, date.fromisoformat(as_of)) for path, as_of in options.series]
+    files = read_bar_paths(spark, options.bars), read_document_paths(spark, dated)
+    statuses = imports.load_saved_files(*files, options.output_root)
+    paths = combine_sources(*(own.select(own[0].alias("source_id"), "path") for own in files))
+    statuses.join(paths, "source_id").show(statuses.count(), truncate=False)
+    if failed := statuses.where(F.col("status") != imports.LOADED).count():
+        raise RunRefused(f"{failed} file(s) were empty or invalid")
+
+
 def rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild curated datasets from the raw layer."""
     lake = Lake(spark, options.output_root)
@@ -124,7 +163,8 @@ def merge(spark: SparkSession, options: Options) -> None:
     history.load_daily_bars(prices_table, normalize_bars(standardize_bars(replies, DAILY)))
     history.load_series_documents(series_table, documents)
     for table in (prices_table, series_table):
-        print(f"{table.path} holds {len(table.commit.labels)} date(s)")
+        print(f"{table.path} holds {len(table.commit.labels)} date(s); these can expire:")
+        print(*table.expirable(), sep="\n")
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -139,6 +179,14 @@ def publish(spark: SparkSession, options: Options) -> None:
     print(f"sent {sent.count()} messages to {options.topic}")
 
 
+def republish(spark: SparkSession, options: Options) -> None:
+    """Send the provider's five-minute bars that the accepted table lacks."""
+    provided = newest_bars(price_records(spark, options.data_dir, FIVE_MINUTES))
+    missing = undelivered_bars(StreamOutputs(spark, options.output_root).accepted(), provided)
+    sent = publish_chosen_bars(missing, options.destination, options.topic)
+    print(f"sent {sent.count()} messages to {options.topic}")
+
+
 def ingest(spark: SparkSession, options: Options) -> None:
     """Consume the topic into the accepted and quarantine tables."""
     late = run_ingest(
@@ -148,8 +196,9 @@ def ingest(spark: SparkSession, options: Options) -> None:
         options.watermark_delay,
         options.trigger,
         check_stored_ids=options.check_stored_ids,
+        run_label=options.run_label,
     )
-    print(f"stopped; recent triggers dropped {late} late rows")
+    print(f"stopped; this run dropped {late} late messages")
 
 
 def inspect(spark: SparkSession, options: Options) -> None:
@@ -161,6 +210,12 @@ def inspect(spark: SparkSession, options: Options) -> None:
     found.some_rejections.show(truncate=False)
 
 
+def progress(spark: SparkSession, options: Options) -> None:
+    """Account for every message that the consumer has read, per run label and query."""
+    runs = StreamOutputs(spark, options.output_root).progress_by_run()
+    runs.orderBy("run_label", "query_name").show(runs.count(), truncate=False)
+
+
 def replay(spark: SparkSession, options: Options) -> None:
     """Recover the quarantined bars that were only misspelled."""
     outcomes = upkeep.replay_quarantine(StreamOutputs(spark, options.output_root))
@@ -168,12 +223,11 @@ def replay(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the accepted table in few large files under another root."""
+    """Rewrite the accepted table in few large files, and list those that are no longer read."""
     outputs = StreamOutputs(spark, options.output_root)
-    done = upkeep.compact_accepted(
-        outputs, options.target_root, options.target_file_bytes, options.dates
-    )
-    print(f"rewrote {len(done.rewritten)} of {len(done.files_before)} dates")
+    done = upkeep.compact_accepted(outputs, options.target_file_bytes, options.dates)
+    print(f"rewrote {len(done.rewritten)} of {len(done.files_before)} dates; these can expire:")
+    print(*outputs.small_files(compacted=True), *outputs.compacted().expirable(), sep="\n")
 
 
 def watch(spark: SparkSession, options: Options) -> None:
@@ -229,9 +283,8 @@ def build_parser() -> argparse.ArgumentParser:
     address = {"required": True, "help": "kafka://host:port, or a folder of message files"}
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        own = commands.add_parser(
-            run.__name__, parents=shared, help=run.__doc__, description=run.__doc__
-        )
+        name = run.__name__.replace("_", "-")
+        own = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         return own.add_argument
 
@@ -249,6 +302,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(snapshot, providers, root)
     option("--series-client", help="fetch series through this function", **client)
+    option("--extra-column", action="append", default=[], metavar="NAME=TYPE", help="keep it raw")
     option("--as-of", default=_today(), help="default: today in UTC", **day)
 
     option = command(backfill, tables, root)
@@ -263,6 +317,15 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(audit, root)
     option("--dates", nargs="+", help="default: all", **day)
 
+    repairs = {"help": "folder of the versions that restores add"}
+    command(audit_versions, tables)("--repairs", **repairs)
+    command(restore, tables)("--repairs", required=True, **repairs)
+    command(warehouse, tables, root)("--repairs", **repairs)
+
+    option = command(load_files, root)
+    option("--bars", action="append", default=[], nargs=3, metavar=("PATH", "SYMBOL", "INTERVAL"))
+    option("--series", action="append", default=[], nargs=2, metavar=("PATH", "AS_OF"))
+
     option = command(rebuild, root)
     option("--dates", required=True, nargs="+", **day)
 
@@ -274,16 +337,21 @@ def build_parser() -> argparse.ArgumentParser:
     option("--topic", default=DEFAULT_TOPIC)
     option("--bars-per-symbol", type=int, default=DEFAULT_BARS_PER_SYMBOL)
 
+    option = command(republish, tables, root)
+    option("--destination", **address)
+    option("--topic", default=DEFAULT_TOPIC)
+
     option = command(ingest, stream, root)
     option("--checkpoint-root", help="default: <output root>/checkpoints")
     option("--watermark-delay", default=DEFAULT_WATERMARK_DELAY)
+    option("--run-label", default=str(_today()), help="groups the progress report's counts")
     option("--check-stored-ids", action="store_true", help="also refuse ids that are reused later")
 
     command(inspect, root)
+    command(progress, root)
     command(replay, root)
 
     option = command(compact, root)
-    option("--target-root", required=True)
     option("--target-file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
     option("--dates", nargs="+", help="default: all", **day)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
-from quotelake.jobs.lake import COUNTED, Lake
-from quotelake.operators.manifests import READY, validate_manifests
+from quotelake.jobs.lake import Lake
+from quotelake.operators.manifests import COUNTED, READY, validate_manifests
 from quotelake.workspace import small_table
 
 _FINDING = {

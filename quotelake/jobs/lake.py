@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake import filesystem
 from quotelake.errors import ManifestNotReady
-from quotelake.operators.manifests import ABSENT, READY, validate_manifests
+from quotelake.operators.manifests import ABSENT, COUNTED, READY, validate_manifests
 from quotelake.operators.raw_layer import RAW_PRICE, RAW_SERIES
 from quotelake.schemas import OBSERVATION_RECORD, PRICE_RECORD, ddl
 from quotelake.sinks.dated import UNCHANGED, WRITTEN, DatedDataset, Write
@@ -24,9 +24,6 @@ DATASETS = {
     "economic_curated": ("curated/economic_observations", "parquet", OBSERVATION_RECORD),
 }
 
-# The dataset that each of a manifest's counts describes.
-COUNTED = {"market_prices": "market_curated", "economic_observations": "economic_curated"}
-
 AUDIT = "audit"
 
 # How a run is named after its date.

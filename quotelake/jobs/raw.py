@@ -17,9 +17,11 @@ from quotelake.operators.raw_layer import (
     raw_price_lines,
     raw_series_lines,
     series_digests,
+    series_fragments,
     series_metadata,
     whole_series,
 )
+from quotelake.operators.selection import restrict_to_scope
 from quotelake.schemas import WINDOW_DAYS
 from quotelake.sinks.dated import Write
 from quotelake.workspace import materialize
@@ -37,13 +39,28 @@ def land_raw_prices(
 def land_raw_series(
     lake: Lake, vintages: DataFrame, scope: DataFrame, catalog: DataFrame, as_of: date
 ) -> DataFrame:
-    """Land each configured series as known on ``as_of``, valid or not, and return its digest."""
-    selected = vintage_as_of(vintages, [as_of])
-    entries = materialize(whole_series(selected, series_metadata(scope, catalog), as_of))
-    lake.dataset("fred_raw").write_if_changed(raw_series_lines(entries))
+    """Land each configured series as known on ``as_of``, valid or not, and return its digest.
+
+    A series is written as one line, but fingerprinted by its fragments, as in a snapshot. So
+    neither job rewrites what the other has landed unless the data has changed.
+    """
+    selected, metadata = vintage_as_of(vintages, [as_of]), series_metadata(scope, catalog)
+    selected = materialize(restrict_to_scope(selected, scope, "series_id"))
+    entries = materialize(whole_series(selected, metadata, as_of))
+    fragments = raw_series_lines(series_fragments(selected, metadata, [as_of]))
+    lake.dataset("fred_raw").write_if_changed(raw_series_lines(entries), content=fragments)
     return series_digests(entries)
 
 
+def land_series_fragments(
+    lake: Lake, vintages: DataFrame, scope: DataFrame, catalog: DataFrame, as_of: date
+) -> dict[date, Write]:
+    """Like :func:`land_raw_series`, but with a line per observation, so no series is gathered."""
+    selected = materialize(restrict_to_scope(vintage_as_of(vintages, [as_of]), scope, "series_id"))
+    fragments = series_fragments(selected, series_metadata(scope, catalog), [as_of])
+    return lake.dataset("fred_raw").write_if_changed(raw_series_lines(fragments))
+
+
 def rebuild_prices(
     lake: Lake,
     dates: Sequence[date],

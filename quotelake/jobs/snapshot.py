@@ -18,17 +18,18 @@ from quotelake.jobs.intake import (
     take_observations,
     take_prices,
 )
-from quotelake.jobs.lake import AUDIT, COUNTED, Lake, run_id
+from quotelake.jobs.lake import AUDIT, Lake, run_id
 from quotelake.operators.documents import series_catalog, series_entries, unnest_observations
+from quotelake.operators.manifests import COUNTED
 from quotelake.operators.raw_layer import (
     raw_price_lines,
     raw_series_lines,
     series_fragments,
     series_metadata,
 )
-from quotelake.schemas import OBSERVATION_TEXTS, WINDOW_DAYS
+from quotelake.schemas import DAILY, OBSERVATION_TEXTS, WINDOW_DAYS
 from quotelake.sinks.dated import Write
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_replies, read_table
 from quotelake.workspace import side_by_side, small_table
 
 
@@ -45,7 +46,8 @@ class SnapshotSources:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "SnapshotSources":
         """The sources stored in a folder of input tables."""
-        return cls(**{name: read_table(spark, data_dir, name) for name in cls.__annotations__})
+        tables = {name: read_table(spark, data_dir, name) for name in cls.__annotations__}
+        return cls(**tables | {"daily_bars": read_replies(spark, data_dir, DAILY)})
 
     @classmethod
     def from_fetched(

@@ -28,7 +28,16 @@ def import_bar_files(files: DataFrame) -> DataFrame:
     ``bar_interval`` columns, because a file's own symbol column may be stale. Other columns,
     such as a file id, pass through.
     """
-    passed = [name for name in files.columns if name not in ("symbol", "bar_interval", "content")]
+    return judge_bar_lines(files).withColumns(price_record_columns()).select(
+        *_passed(files),
+        "line_no",
+        "valid",
+        *(F.when(F.col("valid"), F.col(name)).alias(name) for name in _RECORD),
+    )
+
+
+def judge_bar_lines(files: DataFrame) -> DataFrame:
+    """Each data line as a judged bar, with ``extras``: its other cells, by header."""
     lines = _data_lines(files.withColumnRenamed("bar_interval", "interval"))
     standard = (
         lines.withColumn("cells", _cells(F.col("line")))
@@ -41,29 +50,34 @@ def import_bar_files(files: DataFrame) -> DataFrame:
     no_junk = F.size(F.array_compact("numbers")) == F.size(F.array_compact("texts"))
     judged = judge_bars(standard.withColumn("no_junk", no_junk))
     lines = judged.withColumn("valid", F.col("no_junk") & (F.col("violations") == ""))
-    return lines.withColumns(price_record_columns()).select(
-        *passed,
-        "line_no",
-        "valid",
-        *(F.when(F.col("valid"), F.col(name)).alias(name) for name in _RECORD),
-    )
+    extras = F.map_from_arrays("extra_headers", F.transform("extras_at", _cell))
+    bar = ("symbol", "interval", *PROVIDER_VALUES, "normal_symbol", "event_time", "violations")
+    return lines.select(*_passed(files), "line_no", "valid", *bar, extras.alias("extras"))
+
+
+def _passed(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name not in ("symbol", "bar_interval", "content")]
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
-    """Each ``line`` after a file's header, with the positions of its time and its values."""
+    """Each ``line`` after a file's header, with the positions of its time, values and extras."""
     text = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
     headers = F.transform(
         _cells(F.get("lines", 0)),
         lambda cell: F.replace(F.lower(_unquote(cell)), F.lit(" "), F.lit("_")),
     )
+    time_header = F.when(F.array_contains("headers", "datetime"), "datetime").otherwise("date")
+    used = F.array(time_header, *map(F.lit, ("symbol", *PROVIDER_VALUES)))
     positions = {
         "time_at": F.coalesce(_position("datetime"), _position("date")),
         "values_at": F.array(*map(_position, PROVIDER_VALUES)),
+        "extras_at": F.transform("extra_headers", _position),
     }
     return (
         files.withColumn("content", F.replace(text, F.lit("\r\n"), F.lit("\n")))
         .withColumn("lines", _lines(F.col("content")))
         .withColumn("headers", headers)
+        .withColumn("extra_headers", F.array_except("headers", used))
         .withColumns(positions)
         .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
@@ -81,14 +95,14 @@ def _cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _position(header: str) -> Column:
+def _position(header: Column | str) -> Column:
     """The index of the last column with this header, or null."""
     from_end = F.array_position(F.reverse("headers"), header)
     return F.when(from_end > 0, F.size("headers") - from_end).cast("int")
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'(?s)\A"(.*)"\z', "$1")
+    inner = F.replace(F.regexp_replace(cell, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 

@@ -22,15 +22,18 @@ def fingerprint_of(rows: DataFrame, content: Sequence[str]) -> Column:
     partitioning matters, while an extra copy of a row does. This detects accidental change; it
     is no defence against a forger.
     """
-    parts = [part for name in content for part in _hashed_parts(rows.schema[name])]
-    sums = [
-        F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28, 0)")).cast("string")
-        for seed in range(_HASHES_PER_ROW)
-    ]
+    sums = [F.sum(value).cast("string") for value in row_hashes(rows, content)]
     summary = F.concat_ws("|", F.lit(",".join(content)), F.count("*").cast("string"), *sums)
     return F.sha2(summary, 256)
 
 
+def row_hashes(rows: DataFrame, content: Sequence[str]) -> list[Column]:
+    """Independent hashes of a row's ``content`` columns, in a type whose sums cannot overflow."""
+    parts = [part for name in content for part in _hashed_parts(rows.schema[name])]
+    seeds = map(F.lit, range(_HASHES_PER_ROW))
+    return [F.xxhash64(seed, *parts).cast("decimal(28, 0)") for seed in seeds]
+
+
 def content_fingerprint(rows: DataFrame, keys: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Each key's ``row_count`` and the ``fingerprint`` of its ``content`` columns."""
     return rows.groupBy(*keys).agg(

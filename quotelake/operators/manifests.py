@@ -11,8 +11,8 @@ from quotelake.scaling.projection import evaluated_once
 READY = "READY"
 ABSENT = "ABSENT"
 
-# The counts and the dataset names that a manifest must hold.
-COUNTS = ("market_prices", "economic_observations")
+# The counts that a manifest must hold, each with the dataset that it describes, and all datasets.
+COUNTED = {"market_prices": "market_curated", "economic_observations": "economic_curated"}
 OBJECTS = ("market_raw", "fred_raw", "market_curated", "economic_curated")
 
 # Runs are due on the weekdays before this one, counting Monday as 0.
@@ -24,10 +24,11 @@ def latest_manifests(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["bucket_name", "as_of"], ["written_at", "version_id"])
 
 
-def validate_manifests(manifests: DataFrame) -> DataFrame:
+def validate_manifests(manifests: DataFrame, *passed: str) -> DataFrame:
     """Give each manifest ``body`` a ``verdict``: its first fault, or ``READY``.
 
-    A ready manifest shows its run id and counts; one that lacks datasets names them.
+    A ready manifest shows its run id and counts; one that lacks datasets names them. The columns
+    named as ``passed`` are kept.
     """
     body = F.col("body")
 
@@ -39,7 +40,7 @@ def validate_manifests(manifests: DataFrame) -> DataFrame:
     parts = evaluated_once(
         header=parse_whole(body, "struct<as_of: string, run_id: string>"),
         lacking=F.array_except(F.lit(sorted(OBJECTS)), F.coalesce(listed, F.array())),
-        **{name: count(name) for name in COUNTS},
+        **{name: count(name) for name in COUNTED},
     )
     fault = first_broken(
         {
@@ -58,7 +59,8 @@ def validate_manifests(manifests: DataFrame) -> DataFrame:
         "verdict",
         F.when(verdict == "MISSING_OBJECTS", F.array_join("lacking", ",")).alias("missing_objects"),
         F.when(verdict == READY, F.col("header.run_id")).alias("run_id"),
-        *(F.when(verdict == READY, F.col(name)).alias(name) for name in COUNTS),
+        *(F.when(verdict == READY, F.col(name)).alias(name) for name in COUNTED),
+        *passed,
     )
 
 
@@ -95,7 +97,7 @@ def manifest_count_drops(verdicts: DataFrame, max_drop: float = 0.1) -> DataFram
     records, before = F.col("records"), F.col("previous_records")
     return (
         verdicts.where(F.col("verdict") == READY)
-        .unpivot(["bucket_name", "as_of"], list(COUNTS), "dataset", "records")
+        .unpivot(["bucket_name", "as_of"], list(COUNTED), "dataset", "records")
         .withColumns(
             {
                 "previous_as_of": F.lag("as_of").over(in_order),

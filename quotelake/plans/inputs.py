@@ -2,9 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions.text import normalize_identifier
+from quotelake.functions.times import exchange_date
 from quotelake.operators.bars import normalize_bars, standardize_bars
 from quotelake.operators.messages import classify_messages, first_accepted_bars
 from quotelake.operators.observations import normalize_observations
@@ -21,6 +23,9 @@ BENCHMARK_SYMBOL = "ZQBENCH"
 RATE_SERIES = "ZRATE10Y"
 PRICE_INDEX_SERIES = "ZPRICEIDX"
 
+# The columns in which prices and observations are listed together.
+LISTED = ("record_id", "name", "record_date", "value")
+
 
 def run_dates(spark: SparkSession, data_dir: str) -> list[date]:
     """The dates on which the provider was asked for daily bars."""
@@ -89,6 +94,20 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "price_messages", spread_by="kafka_offset")
 
 
+def record_listing(prices: DataFrame, observations: DataFrame) -> DataFrame:
+    """Both kinds of curated record in one table, with their ``dataset`` and the ``LISTED`` columns."""
+
+    def listed(rows: DataFrame, dataset: str, *values: Column) -> DataFrame:
+        return rows.withColumns({"dataset": F.lit(dataset), **dict(zip(LISTED, values))})
+
+    price = F.col("event_id"), F.col("symbol"), exchange_date(F.col("event_time")), F.col("close")
+    observation = map(F.col, ("observation_id", "series_id", "observation_date", "value"))
+    return combine_sources(
+        listed(prices, "market_prices", *price),
+        listed(observations, "economic_observations", *observation),
+    )
+
+
 def for_output(rows: DataFrame, *columns: str) -> DataFrame:
     """Select a result's columns. ``interval`` is an SQL keyword, so it goes by another name."""
     return rows.select(*(columns or ("*",))).withColumnRenamed("interval", "bar_interval")

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import RunRefused
-from quotelake.functions.times import exchange_date
 from quotelake.jobs import raw
 from quotelake.jobs.lake import Lake
 from quotelake.jobs.snapshot import SnapshotSources, outcome_report, run_backfill, run_snapshot
 from quotelake.operators import manifests
 from quotelake.plans import inputs
-from quotelake.plans.series import land_raw_series
-from quotelake.schemas import BAR_VALUES
-from quotelake.sources.tables import read_table
+from quotelake.schemas import BAR_VALUES, DAILY
+from quotelake.sources.tables import read_replies, read_table
 from quotelake.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -41,17 +39,7 @@ def daily_snapshot(
 def _curated_records(lake: Lake, dates: Sequence[date]) -> DataFrame:
     prices = lake.dataset("market_curated").read(dates)
     observations = lake.dataset("economic_curated").read(dates)
-    trade_date = exchange_date(F.col("event_time"))
-    return (
-        prices.select(F.lit("market_prices"), "event_id", "symbol", trade_date, "close")
-        .union(
-            observations.select(
-                F.lit("economic_observations"),
-                *("observation_id", "series_id", "observation_date", "value"),
-            )
-        )
-        .toDF("dataset", "record_id", "name", "record_date", "value")
-    )
+    return inputs.record_listing(prices, observations).select("dataset", *inputs.LISTED)
 
 
 def backfill_snapshots(
@@ -75,7 +63,7 @@ def rebuild_prices_from_raw(
     lake = Lake(spark, output_root or new_folder(spark, "lake"))
     landed = raw.land_raw_prices(
         lake,
-        read_table(spark, data_dir, "daily_bars"),
+        read_replies(spark, data_dir, DAILY),
         read_table(spark, data_dir, "symbol_scope"),
         inputs.run_dates(spark, data_dir),
     )
@@ -91,7 +79,8 @@ def rebuild_observations_from_raw(
 ) -> DataFrame:
     """Land a date's raw series, then rebuild the curated observations; none if one is bad."""
     lake = Lake(spark, output_root or new_folder(spark, "lake"))
-    land_raw_series(spark, data_dir, lake.root, as_of)
+    tables = ("series_vintages", "series_scope", "series_catalog")
+    raw.land_series_fragments(lake, *(read_table(spark, data_dir, name) for name in tables), as_of)
     try:
         rebuilt = raw.rebuild_observations(lake, [as_of])
     except RunRefused as refusal:

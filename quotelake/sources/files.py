@@ -1,10 +1,16 @@
 """Files that people hand over: CSV exports, saved documents and the scope list."""
 
+import re
+from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import filesystem
+from quotelake.errors import RunRefused
+from quotelake.schemas import Layout
 from quotelake.sources.tables import TABLES
 from quotelake.workspace import small_table
 
@@ -36,6 +42,38 @@ def read_series_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_bar_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Read CSV exports from anywhere, each given as its path, symbol and interval.
+
+    The ``file_id`` is a hash of what a file holds, so its name and its copies don't matter.
+    """
+    rows = _labelled_files(spark, files, {"symbol": "string", "bar_interval": "string"})
+    return rows.toDF(*TABLES["bar_files"], "path")
+
+
+def read_document_paths(spark: SparkSession, files: Sequence[tuple[str, date]]) -> DataFrame:
+    """Read JSON documents from anywhere, each given as its path and ``as_of``, with hashed ids."""
+    rows = _labelled_files(spark, files, {"as_of": "date"})
+    return rows.toDF(*TABLES["series_documents"], "path")
+
+
+def _labelled_files(spark: SparkSession, files: Sequence[tuple], labels: Layout) -> DataFrame:
+    listed = [(filesystem.qualified(spark, path), *own) for path, *own in files]
+    paths = sorted({path for path, *_ in listed})
+    for path in paths:
+        if path.rpartition("/")[2].startswith(("_", ".")) or not filesystem.exists(spark, path):
+            raise RunRefused(f"{path} is absent, or has a name that Spark takes for hidden")
+
+    contents = small_table(spark, [], {"path": "string", "content": "binary"})
+    if paths:
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        contents = spark.read.load(patterns, "binaryFile")
+    text = F.coalesce(F.col("content").cast("string"), F.lit("")).alias("text")
+    rows = small_table(spark, listed, {"path": "string", **labels}).join(contents, "path", "left")
+    distinct = rows.groupBy(*labels, text).agg(F.min("path"))
+    return distinct.select(F.xxhash64(*labels, "text"), "*")
+
+
 def read_scope(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The symbol scope and series scope of a local YAML file. Needs PyYAML.
 

@@ -7,13 +7,24 @@ from quotelake.schemas import (
     DAILY,
     FIVE_MINUTES,
     MESSAGE,
+    OBSERVATION_RECORD,
     OBSERVATION_TEXTS,
+    PRICE_RECORD,
     SERIES_METADATA,
     Layout,
     ddl,
     reply_layout,
 )
 
+# A stored version of an object in a bucket, and a record's place in such a version.
+_VERSION: Layout = {
+    "version_id": "bigint",
+    "bucket_name": "string",
+    "as_of": "date",
+    "written_at": "timestamp",
+}
+_FILE_ROW: Layout = {"version_id": "bigint", "row_no": "bigint"}
+
 TABLES: dict[str, Layout] = {
     "daily_bars": reply_layout(DAILY),
     "intraday_bars": reply_layout(FIVE_MINUTES),
@@ -29,13 +40,15 @@ TABLES: dict[str, Layout] = {
     "series_vintages": {"series_id": "string", **OBSERVATION_TEXTS},
     "series_catalog": SERIES_METADATA,
     "series_documents": {"document_id": "bigint", "as_of": "date", "body": "string"},
-    "audit_manifests": {
-        "version_id": "bigint",
-        "bucket_name": "string",
-        "as_of": "date",
-        "written_at": "timestamp",
-        "body": "string",
+    "audit_manifests": {**_VERSION, "body": "string"},
+    "lake_manifests": {**_VERSION, "body": "string"},
+    "lake_files": {**_VERSION, "dataset": "string", "file_name": "string", "deleted": "boolean"},
+    "lake_prices": {
+        **_FILE_ROW,
+        **{name.replace("interval", "bar_interval"): kind for name, kind in PRICE_RECORD.items()},
     },
+    "lake_observations": {**_FILE_ROW, **OBSERVATION_RECORD},
+    "lake_raw_lines": {**_FILE_ROW, "line": "string"},
 }
 
 REPLY_TABLES = {DAILY: "daily_bars", FIVE_MINUTES: "intraday_bars"}
@@ -61,6 +74,14 @@ def read_table(
     return _spread(rows, spread_by, data_dir, name) if spread_by else rows
 
 
+def read_replies(spark: SparkSession, data_dir: str, interval: str) -> DataFrame:
+    """Read a table of provider replies with its fixed layout, and any further columns it has."""
+    name = REPLY_TABLES[interval]
+    stored = spark.read.parquet(table_path(data_dir, name)).dtypes
+    further = {column: kind for column, kind in stored if column.lower() not in TABLES[name]}
+    return spark.read.schema(ddl(TABLES[name] | further)).parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
 ) -> DataFrame:

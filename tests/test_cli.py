@@ -65,8 +65,9 @@ def test_the_streaming_path_from_provider_to_compacted_table(run, tmp_path, root
 
     printed = run(f"inspect --output-root {root}")
     assert "2 accepted" in printed and "0 quarantined" in printed
+    assert "accepted-market-prices" in run(f"progress --output-root {root}")
     run(f"replay --output-root {root}")
-    assert "1 of 1" in run(f"compact --output-root {root} --target-root {tmp_path}/compacted")
+    assert "1 of 1" in run(f"compact --output-root {root}")
     view = f"--source {topic} --output-root {tmp_path}/view --scope {scope} --trigger drain"
     assert "Tools" in run(f"watch sector-turnover {view}")
 
@@ -79,3 +80,22 @@ def test_a_query_can_be_saved(spark, run, root, odd_dir):
 def test_a_table_of_manifests_can_be_verified(run, odd_dir):
     printed = run(f"verify --data-dir {odd_dir} --bucket new --dates 2026-09-25", status=1)
     assert "new is not ready: 2026-09-25 ABSENT" in printed
+
+
+def test_a_bad_file_is_named_and_stops_no_other(spark, run, tmp_path, root):
+    (tmp_path / "good.csv").write_text("Date,Open,High,Low,Close,Volume\n2026-09-22,2,3,1,2,70")
+    (tmp_path / "bad.json").write_text("{")
+    files = f"--bars {tmp_path}/good.csv acme 1d --series {tmp_path}/bad.json 2026-09-25"
+    printed = run(f"load-files {files} --output-root {root}", status=1)
+    assert any("EMPTY" in line and "bad.json" in line for line in printed.splitlines())
+    assert spark.read.parquet(f"{root}/curated/imported_prices").first().symbol == "ACME"
+
+
+def test_commands_find_nothing_to_do_in_empty_tables(run, tmp_path, empty_dir):
+    lake = f"--data-dir {empty_dir} --repairs {tmp_path}/repairs"
+    run(f"audit-versions {lake}")
+    run(f"restore {lake}")
+    run(f"warehouse {lake} --output-root {tmp_path}/warehouse")
+    (tmp_path / "accepted/market_prices").mkdir(parents=True)
+    republish = f"republish --data-dir {empty_dir} --output-root {tmp_path} --destination {tmp_path}"
+    assert "nothing to publish" in run(republish, status=1)

@@ -11,6 +11,8 @@ from quotelake.plans import (
     history_sql,
     intraday,
     intraday_sql,
+    lake,
+    lake_sql,
     market,
     market_sql,
     messages,
@@ -89,6 +91,8 @@ STATED = {
     streams.stream_rejection_rates: streams_sql.STREAM_REJECTION_RATES_SQL,
     streams.stream_feed_sessions: streams_sql.STREAM_FEED_SESSIONS_SQL,
     streams.stream_recovered_messages: streams_sql.STREAM_RECOVERED_MESSAGES_SQL,
+    lake.restore_snapshots: lake_sql.RESTORE_SNAPSHOTS_SQL,
+    lake.load_warehouse: lake_sql.LOAD_WAREHOUSE_SQL,
 }
 
 

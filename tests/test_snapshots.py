@@ -18,7 +18,7 @@ from quotelake.jobs.snapshot import SnapshotSources, run_backfill, run_snapshot
 from quotelake.schemas import PRICE_RECORD
 from quotelake.sinks.dated import DatedDataset
 from quotelake.workspace import materialize
-from tests.builders import AS_OF, NOON, bar, minutes, observation, reply, table
+from tests.builders import AS_OF, NOON, bar, minutes, observation, reply, table, write_tables
 from tests.support import Stopped, rows_of, stop_at, stored_files, utc
 
 DAY_BEFORE = date(2026, 9, 24)
@@ -205,3 +205,22 @@ def test_raw_files_are_validated_again(spark, root):
     with pytest.raises(RunRefused, match="1 bad row"):
         raw.rebuild_prices(lake, [AS_OF])
     assert not Path(root, "curated").exists()
+
+
+def test_landing_the_raw_series_leaves_a_sealed_snapshot_alone(spark, root):
+    given = sources(spark)
+    run_snapshot(given, root, AS_OF)
+    files = stored_files(root)
+    tables = given.series_vintages, given.series_scope, given.series_catalog
+    raw.land_raw_series(Lake(spark, root), *tables, AS_OF)
+    assert written(run_snapshot(given, root, AS_OF)) == set()
+    assert stored_files(root) == files
+
+
+def test_undeclared_columns_of_stored_replies_reach_the_raw_layer(spark, tmp_path, root):
+    write_tables(tmp_path, daily_bars=reply("ACME", 1, [bar()]))
+    replies = pq.read_table(tmp_path / "daily_bars.parquet").append_column("Stock Splits", [[2.0]])
+    pq.write_table(replies, tmp_path / "daily_bars.parquet")
+    stored = SnapshotSources.from_tables(spark, str(tmp_path))
+    run_snapshot(replace(sources(spark), daily_bars=stored.daily_bars), root, AS_OF)
+    assert [json.loads(line)["stock_splits"] for line in raw_lines(root, "yfinance")] == [2.0]

@@ -31,7 +31,7 @@ _VALUES_PER_STEP = 256
 class Partition:
     """Some bit positions, in blocks of up to 16, and how the values spread over each block.
 
-    ``shares[b][e, v]`` is the share of all values whose block ``b`` is exactly ``e`` bits off ``v``.
+    ``shares[b][e, v]`` is the share of values whose block ``b`` is exactly ``e`` bits off ``v``.
     """
 
     blocks: Sequence[np.ndarray]
@@ -72,7 +72,8 @@ def hamming_links(
         raise ValueError(f"the distance must be from 0 to {BITS - 1}, not {distance}")
     values = values.select("value")
     total = values.count()
-    layout = plan_partitions(values, total, distance, partitions or partition_count(total, distance))
+    partitions = partitions or partition_count(total, distance)
+    layout = plan_partitions(values, total, distance, partitions)
     entries = values.mapInArrow(
         lambda batches: _entries(batches, layout, total), "bucket long, probe boolean, value long"
     )
@@ -221,11 +222,12 @@ def _tiled(entries: DataFrame, tile: int) -> DataFrame:
     crowded = broadcast_if_small(grids.where(F.greatest("rows", "columns") > 1))
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
     own = F.pmod(F.xxhash64("value"), F.when(probe, rows).otherwise(columns))
-    across = F.sequence(F.lit(0), F.when(probe, columns).otherwise(rows) - 1)
-    place = F.when(probe, own * columns + F.col("across")).otherwise(F.col("across") * columns + own)
+    reach = F.sequence(F.lit(0), F.when(probe, columns).otherwise(rows) - 1)
+    across = F.col("across")
+    place = F.when(probe, own * columns + across).otherwise(across * columns + own)
     return (
         join_lookup(entries, crowded, ["bucket"], "left")
-        .withColumn("across", F.explode(across))
+        .withColumn("across", F.explode(reach))
         .select(F.xxhash64("bucket", place).alias("cell"), "probe", "value")
     )
 

@@ -89,7 +89,7 @@ def _passages(is_license_file: Column) -> Column:
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term``: a word, or two in a row."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
+    pairs = F.transform("words", lambda word, n: F.concat(word, F.lit(" "), F.get("words", n + 1)))
     return (
         texts.select(*keys, evaluated_once(words=words))
         .select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))

@@ -59,8 +59,9 @@ def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     # The shortest runs that start or end at a line between them cover every longer run.
     windows = set()
     for edge, words in enumerate(words_before):
-        windows.add((edge, min(edge + min_lines, bisect_left(words_before, words + min_words))))
-        windows.add((max(edge - min_lines, bisect_right(words_before, words - min_words) - 1), edge))
+        begin = max(edge - min_lines, bisect_right(words_before, words - min_words) - 1)
+        end = min(edge + min_lines, bisect_left(words_before, words + min_words))
+        windows.update([(begin, edge), (edge, end)])
 
     selected = defaultdict(list)
     for begin, end in sorted(windows):

@@ -72,11 +72,11 @@ def pack_sequences(docs: DataFrame, packing: Packing, pad_id: int = 0) -> DataFr
         filled = np.add.reduceat(pieces["length"].to_numpy(), firsts)
         padded = np.full((len(firsts), width), pad_id, np.int32)
         padded[np.arange(width) < filled[:, None]] = ids
-        edges = np.append(firsts, len(pieces))
+        edges, row_edges = np.append(firsts, len(pieces)), np.arange(len(firsts) + 1) * width
         return pa.table(
             {
                 "sequence_id": pieces["sequence_id"].take(firsts),
-                "input_ids": pa.ListArray.from_arrays(np.arange(len(edges)) * width, padded.ravel()),
+                "input_ids": pa.ListArray.from_arrays(row_edges, padded.ravel()),
                 "doc_ids": pa.ListArray.from_arrays(edges, pieces["doc_id"].combine_chunks()),
                 "lengths": pa.ListArray.from_arrays(edges, pieces["length"].combine_chunks()),
             }

@@ -1,4 +1,4 @@
-"""Replacing personal data by made-up values of the same kind, so that texts still read naturally."""
+"""Replacing personal data by made-up values of the same kind, so that texts stay natural."""
 
 import hashlib
 import hmac
@@ -227,9 +227,9 @@ def _rendered(key: bytes) -> Column:
     def write(state: Column, old: Column) -> Column:
         new = F.left(state.rest, F.lit(1))
         new = F.when(old == F.lower(old), new).otherwise(F.upper(new))
-        return F.when(
-            old.rlike(_ALPHANUMERIC), progress(F.concat(state.done, new), F.substr(state.rest, F.lit(2)))
-        ).otherwise(progress(F.concat(state.done, old), state.rest))
+        advanced = progress(F.concat(state.done, new), F.substr(state.rest, F.lit(2)))
+        copied = progress(F.concat(state.done, old), state.rest)
+        return F.when(old.rlike(_ALPHANUMERIC), advanced).otherwise(copied)
 
     def progress(done: Column, rest: Column) -> Column:
         return F.struct(done.alias("done"), rest.alias("rest"))

@@ -22,7 +22,8 @@ TRIAL_SURROGATE_KEY = "quotelake trial key"
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the ``held_out`` quarter of them."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", fold.eqNullSafe(2))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -69,7 +70,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the runs of lines that an earlier place in the corpus holds."""
-    docs = deduplicate_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"))
 
 

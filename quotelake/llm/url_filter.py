@@ -109,7 +109,7 @@ def _smoothed(prior: Column, tree: TemplateTree) -> Column:
 
 
 def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``purity`` of each host's ``segments``. All trees grow level by level."""
+    """The ``template`` and ``purity`` of each host's ``segments``, found level by level."""
     paths = broadcast_if_small(
         rows.groupBy("host", "segments").agg(
             F.count("*").alias("pages"),
@@ -119,8 +119,8 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     overall = paths.agg(*_sums(), F.max(F.size("segments")).alias("depth")).na.fill(0).first()
     prior = F.lit(overall.bad / max(overall.labelled, 1))
-    roots = paths.groupBy("host").agg(*_sums())
-    roots = roots.select("host", F.lit("").alias("template"), _smoothed(prior, tree).alias("purity"))
+    roots = paths.groupBy("host", F.lit("").alias("template")).agg(*_sums())
+    roots = roots.select("host", "template", _smoothed(prior, tree).alias("purity"))
 
     paths = join_lookup(paths, broadcast_if_small(roots), ["host"])
     for depth in range(overall.depth):
@@ -137,7 +137,7 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
-    """The ``child`` node, with its ``child_purity``, to which each segment leads from a template."""
+    """The ``child`` node, with its ``child_purity``, to which each segment leads."""
     parent, bad, labelled = ["host", "template"], F.col("bad"), F.col("labelled")
     alone = F.concat(F.lit("/"), "segment")
     # A mixed branch stays apart if it goes on, since its own children may separate good from bad.
@@ -162,7 +162,8 @@ def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
         F.abs(bad - labelled * share) > tree.max_deviations * error
     )
     branches = join_lookup(branches, broadcast_if_small(pools), node)
-    branches = broadcast_if_small(branches.withColumn("pool", F.when(unlike, alone).otherwise(F.col("pool"))))
+    own_pool = F.when(unlike, alone).otherwise(F.col("pool"))
+    branches = broadcast_if_small(branches.withColumn("pool", own_pool))
 
     # A merged node is named by its first member and the number of others, such as "de#3".
     name = F.when(F.col("pool") == ANY_SEGMENT, ANY_SEGMENT).otherwise(
@@ -173,5 +174,5 @@ def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
         .agg(*_sums(), F.min("segment").alias("first"), F.count("*").alias("members"))
         .select(*node, name.alias("child"), _smoothed(F.col("purity"), tree).alias("child_purity"))
     )
-    children = join_lookup(branches, nodes, node).select(*parent, "segment", "child", "child_purity")
-    return broadcast_if_small(children)
+    children = join_lookup(branches, nodes, node)
+    return broadcast_if_small(children.select(*parent, "segment", "child", "child_purity"))

@@ -77,7 +77,8 @@ def test_odd_rows_get_a_defined_language(spark, model):
 
 
 def test_the_filter_drops_letterless_and_evenly_mixed_texts(spark, model):
-    mixed = " ".join(prose(1, 900, one).encode()[:2000].decode(errors="ignore") for one in SYLLABLES)
+    thirds = (prose(1, 900, language).encode()[:2000] for language in LANGUAGES)
+    mixed = b" ".join(thirds).decode(errors="ignore")
     docs = documents(spark, [(1, prose(9, 50).upper()), (2, mixed), (3, "1 2 3"), (4, None)])
     kept = keep_identified(docs, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1

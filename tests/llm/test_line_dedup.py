@@ -20,7 +20,7 @@ def brute_force(rows, min_lines, min_words):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.encode().split(b"\n"), set()
-        filled = [(number, tuple(line.split())) for number, line in enumerate(lines) if line.split()]
+        filled = [(n, tuple(line.split())) for n, line in enumerate(lines) if line.split()]
         for begin in range(len(filled)):
             for end in range(begin + 1, len(filled) + 1):
                 numbers, run = zip(*filled[begin:end])

@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -38,8 +39,8 @@ def filled_lengths(pieces):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     draw = random.Random(0)
-    parts = [*" \n\t\u00a0\u2003\u3000\x85\x1c'", "  ", " ", "s", "'ll", "é", "日", "the", "12", "?!"]
-    parts.append("<|endoftext|>")
+    parts = [*" \n\t\u00a0\u2003\u3000\x85\x1c'", "  ", " ", "s", "'ll", "é", "日"]
+    parts += ["the", "12", "?!", ".", ",", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
     encoder = TextEncoder(definition(name))
     for some in (texts, [""], [" "], ["", "a", ""]):
@@ -59,7 +60,8 @@ def test_the_tree_finds_the_bin_that_a_linear_search_finds():
 
 
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir):
-    doc_ids, texts = zip(*rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    doc_ids, texts = zip(*rows_of(docs, "doc_id", "text"))
     expected = {doc_id: [*ids, 0] for doc_id, ids in zip(doc_ids, plain_ids(texts))}
     pieces, packed = queries.packed_pieces(spark, sample_dir).sort("start").collect(), Counter()
     for piece in pieces:
@@ -95,14 +97,16 @@ def test_odd_rows_survive_a_round_trip_through_many_groups(spark):
 
 def test_the_seed_decides_the_groups_and_the_partitioning_does_not(spark):
     docs = documents(spark, [(n, prose(n, n % 7)) for n in range(300)])
-    packed = rows_of(pack_pieces(docs, Packing(sequence_tokens=32, group_bytes=3000)))
-    assert packed == rows_of(pack_pieces(docs.coalesce(1), Packing(sequence_tokens=32, group_bytes=3000)))
-    assert packed != rows_of(pack_pieces(docs, Packing(sequence_tokens=32, group_bytes=3000, seed=1)))
+    packing = Packing(sequence_tokens=32, group_bytes=3000)
+    packed = rows_of(pack_pieces(docs, packing))
+    assert packed == rows_of(pack_pieces(docs.coalesce(1), packing))
+    assert packed != rows_of(pack_pieces(docs, replace(packing, seed=1)))
 
 
 def test_copies_of_one_row_are_spread_over_the_groups(spark):
     docs = documents(spark, [(1, "same")] * 1000)
-    filled = filled_lengths(pack_pieces(docs, Packing(sequence_tokens=9999, group_bytes=6800)).collect())
+    pieces = pack_pieces(docs, Packing(sequence_tokens=9999, group_bytes=6800))
+    filled = filled_lengths(pieces.collect())
     assert len(filled) == 10 and max(filled) < 1.1 * min(filled)
 
 

@@ -80,7 +80,8 @@ def test_one_entity_has_one_surrogate_however_it_is_written(new):
     assert new["long"] == f"{prose(1, 70_000)} {new['email']}"
     assert digits(new["phone"]) == "1" + digits(new["same phone"])
     assert digits(new["same card"]) == new["card"]
-    story = re.fullmatch(r"(\w+) (\S+) met Dr\. (\w+)\. Later \1 wrote to \3, signed \2\.", new["story"])
+    retold = r"(\w+) (\S+) met Dr\. (\w+)\. Later \1 wrote to \3, signed \2\."
+    story = re.fullmatch(retold, new["story"])
     assert story and not {"Emma", "Marsh-Lee", "Okafor"} & set(story.groups())
 
 
@@ -111,7 +112,8 @@ def test_the_key_alone_decides_a_surrogate(spark, new):
 
 def test_surrogates_stay_distinct_when_a_format_is_used_up(spark):
     real = [f"{n:02}" for n in range(70)]
-    entities = small_table(spark, [("phone", n) for n in real], {"kind": "string", "identity": "string"})
+    layout = {"kind": "string", "identity": "string"}
+    entities = small_table(spark, [("phone", number) for number in real], layout)
     found = dict(rows_of(assign_surrogates(entities, KEY), "identity", "surrogate"))
     assert list(found) == real
     assert len(set(found.values()) - set(real)) == len(real)
@@ -120,7 +122,8 @@ def test_surrogates_stay_distinct_when_a_format_is_used_up(spark):
 
 def test_odd_rows_are_unchanged_and_repeated_ones_agree(spark, new):
     rows = odd_documents() + [(None, f"{TEXTS['card']}, {TEXTS['address']}.")] * 2
-    found = replace_personal_data(with_clashes(documents(spark, rows), "entity_types"), KEY).collect()
+    docs = with_clashes(documents(spark, rows), "entity_types")
+    found = replace_personal_data(docs, KEY).collect()
     assert_clashes_pass_through(found)
     changed = (None, f"{new['card']}, {new['address']}.", ["card", "ip_address"])
     expected = [(*row, []) for row in odd_documents()] + [changed] * 2

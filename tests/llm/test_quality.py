@@ -72,7 +72,8 @@ def test_the_first_rule_that_holds_is_reported(spark):
     symbols = Rule((Condition("symbol_share", True, 0.1),))
     clean = prose(1, 40)
     texts = [clean, clean.upper().replace(" ", "# "), clean.upper().replace(" ", "#1 "), "SHORT"]
-    judged = apply_quality_rules(text_counts(documents(spark, enumerate(texts))), [shouting, symbols])
+    counted = text_counts(documents(spark, enumerate(texts)))
+    judged = apply_quality_rules(counted, [shouting, symbols])
     assert rows_of(judged, "doc_id", "kept", "rule") == [
         (0, True, None),
         (1, False, "capital_share > 0.5 AND digit_share <= 0.0"),
@@ -94,7 +95,8 @@ def test_odd_rows_are_counted_plainly(spark):
 def test_odd_labels_are_ignored_or_outvoted(spark):
     texts = [(n, prose(n, 40).replace(" ", "$$ " if n % 2 else " ")) for n in range(60)]
     counted = text_counts(documents(spark, texts + odd_documents()[:2]))
-    votes = [(n, 1 - n % 2) for n in range(60)] * 2 + [(0, 0), (1, 1), (2, None), (None, 0), (99, 0)]
+    votes = [(n, 1 - n % 2) for n in range(60)] * 2
+    votes += [(0, 0), (1, 1), (2, None), (None, 0), (99, 0)]
     rules = learn_quality_rules(counted, labels(spark, votes))
     kept = apply_quality_rules(counted, rules).where("kept")
     assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 60, 2)]

@@ -61,7 +61,8 @@ def clustered_values():
 
     centre = draw.getrandbits(64)
     values = [0, 2**64 - 1, *(flipped(centre, draw.randint(0, 6)) for _ in range(900))]
-    values += [draw.getrandbits(32) for _ in range(400)] + [draw.getrandbits(64) for _ in range(200)]
+    values += [draw.getrandbits(32) for _ in range(400)]
+    values += [draw.getrandbits(64) for _ in range(200)]
     for _ in range(900):
         values.append(flipped(draw.choice(values[900:]), draw.randint(2, 5)))
     return sorted(set(values))
@@ -115,7 +116,7 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_keys_get_longer_as_the_corpus_grows():
-    assert [hamming.partition_count(n, 3) for n in (10**5, 5 * 10**6, 10**10)][::2] == [4, 2]
+    assert [hamming.partition_count(n, 3) for n in (10**5, 2 * 10**7, 10**10)] == [4, 3, 2]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -1,7 +1,7 @@
 """Measures over the streamed bars, of which there is one per event id.
 
-Nothing limits how many bars a symbol has in a day, so no step here sorts a whole symbol or
-session in one task.
+Nothing limits how many bars a symbol has in a day, so no step here sorts a symbol or a session
+of unknown size in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +22,15 @@ from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.medians import exact_medians
 from quotelake.scaling.running import running_sum, with_running
 from quotelake.schemas import BAR_SECONDS
-from quotelake.workspace import materialize
+from quotelake.workspace import broadcast_if_small, materialize
 
 # The trading session, in seconds after midnight at the exchange.
 SESSION_OPENS = 9 * HOUR + 30 * MINUTE
 SESSION_CLOSES = 16 * HOUR
 SESSION_SLOTS = (SESSION_CLOSES - SESSION_OPENS) // BAR_SECONDS
 
+MAX_SESSION_BARS = 500_000
+
 
 def fill_intraday_grid(bars: DataFrame) -> DataFrame:
     """A row for every five-minute slot of each session in which a symbol traded.
@@ -72,17 +74,38 @@ def fill_intraday_grid(bars: DataFrame) -> DataFrame:
     )
 
 
-def session_vwap(bars: DataFrame) -> DataFrame:
-    """Each bar's volume-weighted typical price and volume over its symbol's day so far."""
+def session_vwap(bars: DataFrame, max_session_bars: int = MAX_SESSION_BARS) -> DataFrame:
+    """Each bar's volume-weighted typical price and volume over its symbol's day so far.
+
+    A session of over ``max_session_bars`` is too much for one window. Its bars are added up by
+    their time first, and those sums are accumulated minute by minute, with the same result.
+    """
+    session, moment = ["symbol", "event_date"], ["symbol", "event_date", "event_time"]
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
-    so_far = with_running(
-        bars,
-        ["symbol", "event_date"],
-        period_number(F.col("event_time"), MINUTE),
-        ["event_time"],
-        shares=running_sum(F.col("volume").cast("decimal(20, 0)")),
-        traded_value=running_sum(typical * F.col("volume")),
-    )
+    amounts = {
+        "shares": F.col("volume").cast("decimal(20, 0)"),
+        "traded_value": typical * F.col("volume"),
+    }
+    bars = materialize(bars.withColumns(amounts).select("event_id", *moment, *amounts))
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*session).orderBy("event_time")
+        return rows.withColumns({name: F.sum(name).over(in_order) for name in amounts})
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*moment).agg(*(F.sum(name).alias(name) for name in amounts))
+        totals = {name: running_sum(F.col(name)) for name in amounts}
+        minute = period_number(F.col("event_time"), MINUTE)
+        accumulated = with_running(sums, session, minute, ["event_time"], **totals)
+        return join_lookup(rows.drop(*amounts), accumulated, moment)
+
+    crowded = bars.groupBy(*session).count().where(F.col("count") > max_session_bars)
+    if crowded.isEmpty():
+        so_far = in_one_window(bars)
+    else:
+        crowded = broadcast_if_small(crowded)
+        small, large = (join_lookup(bars, crowded, session, how) for how in ("anti", "semi"))
+        so_far = in_one_window(small).unionByName(by_minute(large))
     return so_far.select(
         "event_id",
         "symbol",

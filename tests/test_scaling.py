@@ -5,6 +5,9 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.analytics.intraday import session_vwap
+from quotelake.plans import inputs
+from quotelake.plans.intraday_sql import SESSION_VWAP_SQL
 from quotelake.scaling import keyed
 from quotelake.scaling.calendar import greatest_in_force
 from quotelake.scaling.components import connected_components
@@ -18,7 +21,7 @@ from quotelake.scaling.keyed import (
 from quotelake.scaling.medians import exact_medians
 from quotelake.scaling.running import running_max, running_sum, with_position, with_running
 from quotelake.workspace import small_table
-from tests.support import in_order, plan_of, rows_of, settings
+from tests.support import assert_matches_sql, in_order, plan_of, rows_of, settings
 
 PAIR = {"key": "string", "number": "bigint"}
 
@@ -130,3 +133,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     found = connected_components(small_table(spark, edges, {"a": "int", "b": "int"}), "a", "b")
     members = (range(1, 4), range(10, 51), range(100, 300))
     assert rows_of(found) == [(node, nodes[0]) for nodes in members for node in nodes]
+
+
+def test_crowded_sessions_get_the_same_running_prices(spark, odd_dir):
+    bars = inputs.streamed_bars(spark, odd_dir, "event_date", "high", "low", "close", "volume")
+    assert_matches_sql(session_vwap(bars, max_session_bars=3), SESSION_VWAP_SQL, odd_dir)

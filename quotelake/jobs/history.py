@@ -55,9 +55,6 @@ def load_daily_bars(table: MergedTable, records: DataFrame) -> None:
     one date writes and a later one of the same call replaces is removed again.
     """
 
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge_history(stored, incoming).hint("rebalance", "quarter")
-
     def rank(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in PRECEDENCE))
 
@@ -66,7 +63,7 @@ def load_daily_bars(table: MergedTable, records: DataFrame) -> None:
         # A date later than all others changes every bar that it has, so nothing is compared.
         if str(as_of) <= max(table.commit.labels, default=""):
             rows, quarters = _changing(rows, table.read(quarters), BAR_KEY, outranked)
-        table.merge(rows, quarters, merge, label=str(as_of))
+        table.merge(rows, quarters, merge_history, label=str(as_of))
     table.expire()
 
 
@@ -79,8 +76,7 @@ def load_series_documents(table: MergedTable, documents: DataFrame) -> None:
     """
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        versions = merge_sightings(stored, incoming)
-        return versions.select("*", _quarter("observation_date")).hint("rebalance", "quarter")
+        return merge_sightings(stored, incoming).select("*", _quarter("observation_date"))
 
     stood = F.col("new.as_of").between(F.col("old.known_from"), F.col("old.known_to"))
     confirmed = stood & F.col("new.value").eqNullSafe(F.col("old.value"))

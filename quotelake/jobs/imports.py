@@ -60,7 +60,10 @@ class Imports:
 
 
 def load_saved_files(
-    bar_files: DataFrame, documents: DataFrame, output_root: str, ingested_at: datetime | None = None
+    bar_files: DataFrame,
+    documents: DataFrame,
+    output_root: str,
+    ingested_at: datetime | None = None,
 ) -> DataFrame:
     """Store the files all of whose rows are valid; return each file's ``kind`` and ``status``.
 
@@ -76,10 +79,9 @@ def load_saved_files(
     bar_files = bar_files.withColumnRenamed("file_id", "source_id")
     documents = documents.withColumnRenamed("document_id", "source_id")
     texts = flatten_series(documents).withColumnRenamed("series_key", "series_id")
+    judged = judge_observations(texts).withColumn("valid", F.col("violations") == "")
     lines, observations = side_by_side(
-        spark,
-        lambda: materialize(judge_bar_lines(bar_files)),
-        lambda: materialize(judge_observations(texts).withColumn("valid", F.col("violations") == "")),
+        spark, lambda: materialize(judge_bar_lines(bar_files)), lambda: materialize(judged)
     )
     statuses = materialize(
         _statuses(BARS, bar_files, lines).union(_statuses(SERIES, documents, observations))
@@ -89,8 +91,9 @@ def load_saved_files(
     if new.isEmpty():
         return statuses
 
+    stamp = instant(ingested_at or datetime.now(UTC))
+
     def of_new_files(kind: str, rows: DataFrame) -> DataFrame:
-        stamp = instant(ingested_at or datetime.now(UTC))
         rows = rows.withColumns({"kind": F.lit(kind), "ingested_at": stamp})
         return join_lookup(rows, new, _FILE, "left_semi")
 

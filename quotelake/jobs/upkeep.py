@@ -105,8 +105,7 @@ def compact_accepted(
     bars = table.read(small).unionByName(appended)
     loads = table.write_load(_one_task_per_file(bars, {day: file_count(day) for day in small}))
     for day, load in loads.items():
-        lists = (f"{folder}/{SOURCES_FILE}" for folder in table.folders([day]))
-        held = [*(filesystem.read_text(spark, path) for path in lists), *map(dated_name, small[day])]
+        held = [*outputs.compacted_sources(table.folders([day])), *map(dated_name, small[day])]
         filesystem.write_text(spark, f"{table.folder(load, day)}/{SOURCES_FILE}", "\n".join(held))
     table.commit_loads({day: [load] for day, load in loads.items()})
     return Compaction(before, sorted(loads))

@@ -98,16 +98,16 @@ def restore_snapshots(lake: VersionedLake) -> DataFrame:
     report = combine_sources(
         restored.withColumn("outcome", F.lit("RESTORED")),
         damaged.where("NOT restorable").withColumn("outcome", F.lit("NEEDS_BACKFILL")),
-    )
-    return report.select(*DATASET, "outcome", "rows_gained", "rows_removed", "stored_rows").fillna(0)
+    ).fillna(0)
+    return report.select(*DATASET, "outcome", "rows_gained", "rows_removed", "stored_rows")
 
 
 def _write_back(
     lake: VersionedLake, appender: Appender, files: DataFrame, records: dict[str, DataFrame]
 ) -> None:
     """Give each file a new version that equals its sealed one. Its records go in first."""
-    ids = combine_sources(*(lake.table(name).select("version_id") for name in (*records, "lake_files")))
-    last_id = ids.agg(F.max("version_id")).first()[0]
+    used = (lake.table(name).select("version_id") for name in (*records, "lake_files"))
+    last_id = combine_sources(*used).agg(F.max("version_id")).first()[0]
     versions = materialize(
         with_position(files, [*DATASET, "file_name"], "position").withColumns(
             {

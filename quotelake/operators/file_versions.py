@@ -85,7 +85,8 @@ def audit_snapshots(
         files = join_lookup(files, own, ["table", side], "left")
 
     def named(condition: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(condition, F.col("file_name")))), ",")
+        names = F.collect_list(F.when(condition, F.col("file_name")))
+        return F.array_join(F.sort_array(names), ",")
 
     def total(side: str, part: str) -> Column:
         return F.coalesce(F.sum(f"{side}_content.{part}"), F.lit(0))

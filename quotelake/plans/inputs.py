@@ -95,7 +95,7 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_listing(prices: DataFrame, observations: DataFrame) -> DataFrame:
-    """Both kinds of curated record in one table, with their ``dataset`` and the ``LISTED`` columns."""
+    """Both kinds of curated record in one table, with ``dataset`` and the ``LISTED`` columns."""
 
     def listed(rows: DataFrame, dataset: str, *values: Column) -> DataFrame:
         return rows.withColumns({"dataset": F.lit(dataset), **dict(zip(LISTED, values))})

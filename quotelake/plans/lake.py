@@ -1,4 +1,4 @@
-"""Queries that look after a stored lake: auditing, restoring, importing into and loading from it."""
+"""Queries that audit a stored lake, restore it, import into it and load from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -43,7 +43,8 @@ WITH sealed AS MATERIALIZED (
     SELECT {_DATASET}, bool_or(stood) AS had_files, bool_or(stands) AS has_files,
         string_agg(file_name, ',' ORDER BY file_name) FILTER (NOT stands) AS lost,
         string_agg(file_name, ',' ORDER BY file_name) FILTER (NOT stood) AS added,
-        string_agg(file_name, ',' ORDER BY file_name) FILTER (stood AND stands AND differs) AS edited
+        string_agg(file_name, ',' ORDER BY file_name)
+            FILTER (stood AND stands AND differs) AS edited
     FROM (
         SELECT {_DATASET}, file_name, bool_or(NOT is_now) AS stood, bool_or(is_now) AS stands
         FROM standing GROUP BY ALL
@@ -57,7 +58,8 @@ WITH sealed AS MATERIALIZED (
                      WHEN 'economic_curated' THEN economic_observations END AS manifest_rows,
         count(*) FILTER (NOT is_now) AS sealed_rows, count(*) FILTER (is_now) AS stored_rows
     FROM (
-        SELECT *, unnest(['market_raw', 'fred_raw', 'market_curated', 'economic_curated']) AS dataset
+        SELECT *,
+            unnest(['market_raw', 'fred_raw', 'market_curated', 'economic_curated']) AS dataset
         FROM sealed
     ) LEFT JOIN records USING ({_DATASET})
     GROUP BY ALL

@@ -134,8 +134,8 @@ SERIES_FRESHNESS_SQL = f"""
 WITH periods AS (
     SELECT series_id, observation_date, min(realtime_start) AS released,
         released - lag(released) OVER (PARTITION BY series_id ORDER BY released) AS wait,
-        observation_date
-            - lag(observation_date) OVER (PARTITION BY series_id ORDER BY observation_date) AS spacing
+        observation_date - lag(observation_date)
+            OVER (PARTITION BY series_id ORDER BY observation_date) AS spacing
     FROM ({OBSERVATIONS_SQL}) WHERE value IS NOT NULL AND realtime_start <= '2026-09-25'
     GROUP BY series_id, observation_date
 )

@@ -133,7 +133,7 @@ class LayeredTable:
             }
             if not stacks:
                 return
-            folders = [layers.folder(load, value) for value in stacks for load in stacks[value][top]]
+            folders = [layers.folder(load, part) for part in stacks for load in stacks[part][top]]
             newest = last_per_key(layers.read_folders(folders), self.key, ["_version"])
             folded = self._write(newest, level + 1)
             stacks = {value: [*stacks[value][: top.start], folded[value]] for value in stacks}

@@ -99,7 +99,7 @@ class MergedTable:
         self.replace(merge(self.read(partitions), incoming), partitions, label)
 
     def write_load(self, rows: DataFrame, prefix: str = "") -> dict[str, str]:
-        """Write rows that no reader sees yet. Returns the load's id for each of their partitions."""
+        """Write rows that no reader sees yet. Returns the load's id by partition."""
         load = prefix + uuid.uuid4().hex
         path = f"{self.path}/load={load}"
         rows.select(*self.layout).write.partitionBy(self.partition).parquet(path)

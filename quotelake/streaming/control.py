@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ DEFAULT_TRIGGER = "5 seconds"
 DRAIN = "drain"
 
 _POLL_SECONDS = 0.05
+_NAMING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ def start_deliveries(
     """Start a named query that hands each trigger's rows, and its number, to ``store``.
 
     A stream's own session has adaptive execution off, so the rows are passed in the caller's
-    session, where small shuffles are merged and skewed ones split.
+    session, where small shuffles are merged and skewed ones split. If another running query has
+    the name, the checkpoint is added to it.
     """
     spark = stream.sparkSession
 
@@ -67,8 +70,11 @@ def start_deliveries(
         finally:
             spark.catalog.dropGlobalTempView(view)
 
-    writer = stream.writeStream.queryName(name).outputMode(mode).foreachBatch(deliver)
-    return start_query(writer, checkpoint, trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(deliver)
+    with _NAMING:
+        if any(query.name == name for query in spark.streams.active):
+            name = f"{name} at {checkpoint}"
+        return start_query(writer.queryName(name), checkpoint, trigger)
 
 
 def supervise(queries: Sequence[StreamingQuery], trigger: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import filesystem
+from quotelake.errors import StorageError
 from quotelake.functions.json_text import LOSSLESS
 from quotelake.functions.rules import Rules
 from quotelake.functions.times import utc_date
@@ -181,7 +182,10 @@ class Consumer:
 
     def _start(self, output: Output, stream: DataFrame, account: Callable) -> StreamingQuery:
         checkpoint, appender = self._checkpoint(output), self.outputs.appender(output)
-        filesystem.make_folder(self.outputs.spark, f"{appender.root}/{output.folder}")
+        folder = f"{appender.root}/{output.folder}"
+        if filesystem.exists(appender.spark, f"{folder}/_spark_metadata"):
+            raise StorageError(f"{folder} has a file sink's log, which would hide added files")
+        filesystem.make_folder(appender.spark, folder)
         appender.finish()
 
         def store(rows: DataFrame, number: int) -> None:

@@ -101,10 +101,14 @@ class StreamOutputs:
         """The large files that stand in for small ones of the accepted table."""
         return MergedTable(self.spark, self._path("accepted/compacted"), ACCEPTED_BAR, "event_date")
 
+    def compacted_sources(self, folders: Sequence[str]) -> list[str]:
+        """The dated names of the small files that these compacted folders stand in for."""
+        lists = (filesystem.read_text(self.spark, f"{folder}/{SOURCES_FILE}") for folder in folders)
+        return [name for names in lists for name in names.split()]
+
     def small_files(self, compacted: bool) -> list[str]:
         """The appended files that are still read, or those ``compacted``, which may be deleted."""
-        lists = (f"{folder}/{SOURCES_FILE}" for folder in self.compacted().folders())
-        held = {name for path in lists for name in filesystem.read_text(self.spark, path).split()}
+        held = set(self.compacted_sources(self.compacted().folders()))
         files = map(unquote, self.read_bars([self.accepted_path]).inputFiles())
         return sorted(path for path in files if (dated_name(path) in held) == compacted)
 
@@ -120,7 +124,7 @@ class StreamOutputs:
         return self.spark.read.schema(ddl(QUARANTINED_MESSAGE)).json(self.quarantine_path)
 
     def progress(self) -> DataFrame:
-        """What each trigger of each of the consumer's queries did with the messages that it read."""
+        """What each trigger of each of the consumer's queries did with its messages."""
         folder = self._path("progress")
         receipts = small_table(self.spark, [], _PROGRESS)
         if filesystem.exists(self.spark, folder):

@@ -36,7 +36,10 @@ def latest_prices_view(messages: DataFrame, root: str) -> LiveView:
         newest = first_per_key(delivery, ["symbol"], order)
         table.upsert(table.improvements(newest, F.struct(*order)))
 
-    return LiveView(root, bars, store, lambda: current_rows(table).select(*shown, "kafka_timestamp"))
+    def read() -> DataFrame:
+        return current_rows(table).select(*shown, "kafka_timestamp")
+
+    return LiveView(root, bars, store, read)
 
 
 def hourly_bars_view(messages: DataFrame, root: str, periods: Periods = DAYS) -> LiveView:

@@ -46,7 +46,7 @@ class LiveView:
     read: Callable[[], DataFrame]
 
     def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Start, or resume from the checkpoint under the view's root, which also names the query."""
+        """Start a query named after the view's root, or resume it from the checkpoint there."""
         return start_deliveries(
             self.updates,
             lambda delivery, _number: self.store(delivery),
@@ -97,14 +97,15 @@ class Derivation:
 
 
 class DerivedTable:
-    """Stored rows and their results, of which a change recomputes only the cells that it reaches."""
+    """Stored rows and their results. A change recomputes only the cells that it reaches."""
 
     def __init__(
         self, shape: DataFrame, rows: Timed, root: str, rule: Derivation, periods: Periods
     ) -> None:
         self._time, self._rule, self._periods = rows.time, rule, periods
         self._rows = self._table(shape, rows, f"{root}/rows")
-        self._results = self._table(rule.compute(self._rows.read()), rule.results, f"{root}/results")
+        results = rule.compute(self._rows.layers.read([]))
+        self._results = self._table(results, rule.results, f"{root}/results")
 
     def update(self, added: DataFrame, removed: DataFrame | None = None) -> None:
         """Change the stored rows and bring the results up to date. Reads both several times."""
@@ -140,4 +141,5 @@ class DerivedTable:
         """The cells of these rows, and those ``step`` slots on."""
         slot, group = F.col("slot"), self._rule.group
         cells = rows.select(*group, F.explode(F.sequence(slot, slot + step)).alias("slot"))
-        return cells.select("*", self._periods.of(F.timestamp_seconds(slot * self._rule.slot_seconds)))
+        start = F.timestamp_seconds(slot * self._rule.slot_seconds)
+        return cells.select("*", self._periods.of(start))

@@ -97,5 +97,5 @@ def test_commands_find_nothing_to_do_in_empty_tables(run, tmp_path, empty_dir):
     run(f"restore {lake}")
     run(f"warehouse {lake} --output-root {tmp_path}/warehouse")
     (tmp_path / "accepted/market_prices").mkdir(parents=True)
-    republish = f"republish --data-dir {empty_dir} --output-root {tmp_path} --destination {tmp_path}"
-    assert "nothing to publish" in run(republish, status=1)
+    places = f"--output-root {tmp_path} --destination {tmp_path}"
+    assert "nothing to publish" in run(f"republish --data-dir {empty_dir} {places}", status=1)

@@ -25,7 +25,8 @@ SERIES = {"rate": {"metadata": {"unheard_of": [1, "a\nb"]}, "observations": [obs
 def test_files_are_loaded_whole_or_not_at_all(spark, tmp_path):
     contents = [WITH_EXTRAS, f"{HEADER}\n{LINE}\n{LINE}", f"{HEADER}\n{LINE}\njunk", HEADER]
     # The last two documents are deliberately spoiled.
-    bodies = [json.dumps(SERIES), json.dumps(SERIES).replace("4.25", "?", 1), json.dumps(SERIES)[:-1]]
+    sound = json.dumps(SERIES)
+    bodies = [sound, sound.replace("4.25", "?", 1), sound[:-1]]
     data_dir = write_tables(
         tmp_path,
         bar_files=[
@@ -53,9 +54,11 @@ def test_files_are_loaded_whole_or_not_at_all(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
 def test_a_loaded_file_has_all_its_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    texts = series.flatten_series_documents(spark, data_dir).withColumnRenamed("series_key", "series_id")
-    judged = rows_of(bars.import_bar_files(spark, data_dir).selectExpr("'bars'", "file_id", "valid"))
-    judged += rows_of(judge_observations(texts).selectExpr("'series'", "document_id", "violations = ''"))
+    lines = bars.import_bar_files(spark, data_dir)
+    texts = series.flatten_series_documents(spark, data_dir)
+    observations = judge_observations(texts.withColumnRenamed("series_key", "series_id"))
+    judged = rows_of(lines.selectExpr("'bars'", "file_id", "valid"))
+    judged += rows_of(observations.selectExpr("'series'", "document_id", "violations = ''"))
     refused = {row[:2] for row in judged if not row[2]}
     loaded = lake.load_saved_files(spark, data_dir).where("status = 'LOADED'")
     expected = Counter(row[:2] for row in judged if row[:2] not in refused)
@@ -83,7 +86,8 @@ def test_paths_are_loaded_once_whatever_their_names_and_despite_a_stop(
 
     assert statuses == [("bars", "EMPTY"), ("bars", "LOADED"), ("series", "LOADED")]
     stored = Imports(spark, root)
-    assert [stored.read(name).count() for name in ("raw_bars", "prices", "observations")] == [1, 1, 2]
+    counts = [stored.read(name).count() for name in ("raw_bars", "prices", "observations")]
+    assert counts == [1, 1, 2]
     assert [json.loads(row.series) for row in stored.read("raw_series").collect()] == [SERIES]
 
 

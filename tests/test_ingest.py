@@ -13,7 +13,15 @@ from quotelake.streaming.ingest import run_ingest, thin_copies
 from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
 from quotelake.workspace import small_table
 from tests.builders import NOON, deliver, message, minutes, numbered, payload
-from tests.support import assert_matches_sql, rows_of, settings, sql_rows, stop_at, stored_files, utc
+from tests.support import (
+    assert_matches_sql,
+    rows_of,
+    settings,
+    sql_rows,
+    stop_at,
+    stored_files,
+    utc,
+)
 
 
 def bar_at(offset_minutes, **changes):
@@ -65,14 +73,14 @@ def test_every_message_is_counted_over_more_triggers_than_spark_reports(spark, t
     ]
 
 
-@pytest.mark.parametrize("stop_before", ["/progress/accepted", "/event_date=2026-09-23/"])
-def test_a_stopped_trigger_is_stored_and_counted_once(spark, tmp_path, root, monkeypatch, stop_before):
+@pytest.mark.parametrize("unreached", ["/progress/accepted", "/event_date=2026-09-23/"])
+def test_a_stopped_trigger_is_kept_and_counted_once(spark, tmp_path, root, monkeypatch, unreached):
     def drain():
         run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
 
     deliver(tmp_path / "topic", numbered(bar_at(60 * hours) for hours in range(20)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_at(patch, filesystem, "publish_file", lambda _, draft, path: stop_before in path)
+        stop_at(patch, filesystem, "publish_file", lambda _, draft, path: unreached in path)
         drain()
     deliver(tmp_path / "topic", numbered([bar_at(60 * 19)]))
     drain()
@@ -89,7 +97,8 @@ def test_a_forgotten_id_counts_as_new_unless_stored_ids_are_checked(spark, tmp_p
             deliver(tmp_path / "topic", numbered(bar_at(at, event_id=name) for name, at in bars))
         stream = read_message_files(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
         run_ingest(stream, root, trigger=DRAIN, **options)
-        return "".join(name for (name,) in rows_of(StreamOutputs(spark, root).accepted(), "event_id"))
+        stored = rows_of(StreamOutputs(spark, root).accepted(), "event_id")
+        return "".join(name for (name,) in stored)
 
     drain([("a", 0), ("b", 0), ("c", 300)])
     assert drain([("a", 305)]) == "aabc"

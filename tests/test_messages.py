@@ -47,9 +47,10 @@ def test_odd_payloads_are_judged_without_failing(spark):
     # Deliberately corrupted payloads, made up for the test.
     mistyped = [{"high": "NaN"}, {"high": True}, {"volume": 1.0}, {"volume": 2**63}]
     mistyped += [{"event_time": "just now"}, {"event_time": ""}, {"ingested_at": 1_790_000_000}]
+    blank = ["", " \n", "\xa0\v\f"]
     cases = {
         "MALFORMED_JSON": ["null", "5", "[]", payload()[:-1], *(payload(**c) for c in mistyped)],
-        "MISSING_OR_INVALID_FIELD": [None, "", " \n", "\xa0\v\f", "{}", payload(close=ABSENT, Close=10)],
+        "MISSING_OR_INVALID_FIELD": [None, *blank, "{}", payload(close=ABSENT, Close=10)],
         None: [payload(unparsed="x"), payload(volume=0, open=10), payload(adjusted_close=-1)],
     }
     messages = [message(text) for texts in cases.values() for text in texts]

@@ -108,7 +108,8 @@ def test_a_series_without_a_release_rhythm_is_judged_by_its_periods(spark):
         for month in ((1,) if name == "ONCE" else (1, 2, 3))
     ]
     scope = table(spark, "series_scope", [{"series_id": name} for name in (*released, "NONE")])
-    found = series_freshness(normalize_observations(table(spark, "series_vintages", rows)), scope, AS_OF)
+    observations = normalize_observations(table(spark, "series_vintages", rows))
+    found = series_freshness(observations, scope, AS_OF)
     assert rows_of(found, "series_id", "longest_wait_days", "status") == [
         ("BULK", 31, "CURRENT"),
         ("NONE", None, "NO_DATA"),

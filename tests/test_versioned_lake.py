@@ -122,7 +122,7 @@ def test_a_stopped_restore_is_finished_without_writing_anew(spark, damaged_dir,
     assert audit_versions(lake).where("bucket_name = 'edited' AND verdict <> 'INTACT'").isEmpty()
 
 
-def test_the_warehouse_takes_whole_snapshots_once_and_in_any_order(spark, tmp_path, root, monkeypatch):
+def test_whole_snapshots_are_loaded_once_and_in_any_order(spark, tmp_path, root, monkeypatch):
     buckets = Buckets()
 
     def load():

@@ -111,7 +111,7 @@ def test_a_replayed_or_late_delivery_leaves_the_latest_price(restart):
 
 
 @pytest.mark.parametrize("view", VIEWS)
-def test_one_message_writes_a_few_rows_however_much_its_day_holds(spark, odd_dir, restart, root, view):
+def test_one_message_writes_few_rows_into_a_busy_day(spark, odd_dir, restart, root, view):
     def rows_on_disk():
         return sum(pq.read_metadata(file).num_rows for file in Path(root).rglob("*.parquet"))
 
@@ -122,7 +122,7 @@ def test_one_message_writes_a_few_rows_however_much_its_day_holds(spark, odd_dir
 
     scoped = view is prices.sector_turnover_view
     settings = {"scope": read_table(spark, odd_dir, "symbol_scope")} if scoped else {}
-    *day, last = numbered(sent(f"S{symbol}", number) for number in range(30) for symbol in range(60))
+    *day, last = numbered(sent(f"S{n}", number) for number in range(30) for n in range(60))
     restart(view, day, **settings)
     before = rows_on_disk()
     restart(view, [last], **settings)

@@ -1,15 +1,16 @@
 """Finding each file's licence, in its own notices or in the nearest licence file above it."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.license_templates import TEMPLATES
 from quotelake.llm.rows import unwrap, wrap
 from quotelake.scaling.keyed import join_lookup
 from quotelake.scaling.projection import evaluated_once
-from quotelake.workspace import broadcast_if_small, materialize, small_table
+from quotelake.workspace import broadcast_if_small, materialize
 
 UNRECOGNISED = "NOASSERTION"
 NOTICE, LICENSE_FILE, INHERITED = "notice", "license_file", "inherited"
@@ -98,14 +99,21 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _template_index(templates: DataFrame, count: int) -> DataFrame:
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each ``term`` with its ``idf`` among the templates, and its ``postings`` in them."""
-    idf = 1 + F.log((1 + count) / (1 + F.count("*").over(Window.partitionBy("term"))))
+    listed = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
+    pair = F.col("pair")
+    wordings = (
+        spark.range(1, numPartitions=1)
+        .select(F.posexplode(listed).alias("template", "pair"))
+        .select("template", pair[0].alias("license"), pair[1].alias("text"))
+    )
+    idf = 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     posting = F.struct("template", "license", "norm", weight.alias("weight"))
     return (
-        _term_frequencies(templates, "template", "license")
+        _term_frequencies(wordings, "template", "license")
         .withColumn("idf", idf)
         .withColumn("norm", norm)
         .groupBy("term", "idf")
@@ -117,9 +125,7 @@ def _best_matches(
     rows: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """The ``license`` and ``similarity`` for each distinct set of ``notices``, scored once."""
-    layout = {"template": "int", "license": "string", "text": "string"}
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    index = _template_index(small_table(rows.sparkSession, numbered, layout), len(numbered))
+    index = _template_index(rows.sparkSession, templates)
 
     passage = ["notices", "passage"]
     distinct = rows.select("notices", "passages").dropna().dropDuplicates(["notices"])

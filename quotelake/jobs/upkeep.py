@@ -22,7 +22,7 @@ from quotelake.operators.messages import (
 from quotelake.scaling.calendar import join_by_day
 from quotelake.scaling.keyed import join_lookup, mark_first
 from quotelake.schemas import ACCEPTED_BAR, ARRIVAL_ORDER, MESSAGE_ADDRESS
-from quotelake.streaming.outputs import SOURCES_FILE, StreamOutputs, dated_name
+from quotelake.streaming.outputs import ACCEPTED, SOURCES_FILE, StreamOutputs, dated_name
 from quotelake.workspace import materialize, small_table
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -38,6 +38,7 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     The consumer refuses resends of the recovered bars from then on. It cannot know of them while
     the replay is still at work, so pause it for that time.
     """
+    outputs.appender(ACCEPTED).finish()
     misspelled = (
         outputs.quarantine()
         .where(F.col("rejection_reason").isin(*SPELLING_REASONS))

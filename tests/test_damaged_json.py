@@ -8,7 +8,7 @@ from collections import Counter
 from random import Random
 
 from quotelake.operators.documents import flatten_series
-from quotelake.operators.manifests import COUNTS, OBJECTS, validate_manifests
+from quotelake.operators.manifests import COUNTED, OBJECTS, validate_manifests
 from quotelake.operators.messages import classify_messages
 from quotelake.operators.topic_health import payload_field_drift
 from quotelake.schemas import PRICES
@@ -80,7 +80,7 @@ def test_manifests(spark):
             return "UNREADABLE"
         if fields.get("as_of") != str(AS_OF):
             return "AS_OF_MISMATCH"
-        for name, fault in zip(COUNTS, ("NO_PRICE_COUNT", "NO_OBSERVATION_COUNT")):
+        for name, fault in zip(COUNTED, ("NO_PRICE_COUNT", "NO_OBSERVATION_COUNT")):
             if part(fields.get("counts"), name, int) in (None, 2**64):
                 return fault
         listed = part(fields, "objects", dict) or {}

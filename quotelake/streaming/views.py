@@ -104,7 +104,7 @@ class DerivedTable:
     ) -> None:
         self._time, self._rule, self._periods = rows.time, rule, periods
         self._rows = self._table(shape, rows, f"{root}/rows")
-        results = rule.compute(self._rows.layers.read([]))
+        results = rule.compute(self._rows.layers.read([]).select(*shape.columns))
         self._results = self._table(results, rule.results, f"{root}/results")
 
     def update(self, added: DataFrame, removed: DataFrame | None = None) -> None:

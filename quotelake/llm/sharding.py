@@ -3,8 +3,10 @@
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
 """
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.rows import unwrap, utf8, wrap
@@ -34,14 +36,14 @@ def equal_text_links(sizes: DataFrame) -> DataFrame:
     """Link each ``doc_id`` of :func:`document_sizes` to the least ``linked_id`` with its text."""
     text = ["size", "text_crc32", "text_hash"]
     groups = sizes.groupBy(*text).agg(F.min("doc_id").alias("linked_id"), F.count("*").alias("n"))
-    copies = join_lookup(sizes, groups.where(F.col("n") > 1), text)
+    copies = join_lookup(sizes, broadcast_if_small(groups.where(F.col("n") > 1)), text)
     return copies.select("doc_id", "linked_id").where(F.col("doc_id") != F.col("linked_id"))
 
 
 def assign_shards(
     sizes: DataFrame, links: DataFrame, shards: int, slack: float = 0.03, max_sweeps: int = 10
 ) -> DataFrame:
-    """Add a ``shard`` and a ``slot`` in it, both gapless from 0, to rows of ``doc_id`` and ``size``.
+    """Add a ``shard`` and a ``slot`` in it, counted from 0, to rows of ``doc_id`` and ``size``.
 
     ``links`` has ``doc_id`` and ``linked_id``, in either direction. Linked documents start evenly
     spread and move towards their neighbours while quotas allow. The others then fill the room that
@@ -59,10 +61,9 @@ def assign_shards(
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     total, mean = rows.agg(F.sum("size"), F.avg("size")).na.fill(0).first()
 
-    edges = _edges(links, rows)
-    linked = join_lookup(rows, edges.select("node").distinct(), ["node"])
-    nodes = linked.groupBy("node").agg(F.sum("size").alias("size"), F.min("serial").alias("serial"))
-    nodes, loads = _pour(nodes.withColumn("draw", F.xxhash64("node")), np.zeros(shards))
+    nodes, edges = _graph(links, rows)
+    nodes = _pour(nodes, np.zeros(shards))
+    loads = _loads(nodes, shards)
 
     # Unlinked documents can make up any shortfall as long as no shard exceeds the final mean.
     capacity = max(total / shards, loads.mean() * (1 + slack))
@@ -73,15 +74,16 @@ def assign_shards(
         if moves is None:
             break
         moved = join_lookup(nodes, moves, ["node"], "left")
-        nodes = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        nodes = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+        nodes = broadcast_if_small(nodes)
         loads = _loads(nodes, shards)
 
     rows = materialize(join_lookup(rows, nodes.select("node", "shard"), ["node"], "left"))
-    placed, free = rows.where(F.isnotnull("shard")), rows.where(F.isnull("shard"))
+    free = rows.where(F.isnull("shard"))
     # Small documents go last, to level what the large ones leave uneven.
-    for batch in (F.col("size") > mean, F.col("size") <= mean):
-        poured, loads = _pour(free.where(batch), loads)
-        placed = placed.unionByName(poured)
+    large = _pour(free.where(F.col("size") > mean), loads)
+    small = _pour(free.where(F.col("size") <= mean), loads + _loads(large, shards))
+    placed = rows.where(F.isnotnull("shard")).unionByName(large).unionByName(small)
     numbered = with_running(
         placed, ["shard"], _stretch(), ["draw", "serial"], slot=running_sum(F.lit(1))
     )
@@ -94,9 +96,8 @@ def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
     ``assigned`` is :func:`assign_shards` of :func:`document_sizes`. A shard's files, taken by
     name, hold its documents in slot order. A null text is stored as an empty one.
     """
-    texts = docs.select(
-        "doc_id", F.xxhash64(utf8("text")).alias("text_hash"), utf8("text").cast("string").alias("text")
-    ).dropDuplicates(["doc_id", "text_hash"])
+    texts = docs.select("doc_id", F.xxhash64(utf8("text")), utf8("text").cast("string"))
+    texts = texts.toDF("doc_id", "text_hash", "text").dropDuplicates(["doc_id", "text_hash"])
     (
         join_lookup(assigned, texts, ["doc_id", "text_hash"])
         .select("shard", "slot", "doc_id", "text")
@@ -130,19 +131,27 @@ def move_quotas(demand: np.ndarray, room: np.ndarray, spare: np.ndarray) -> np.n
 
 
 def _stretch() -> Column:
-    return F.pmod("draw", _STRETCHES)
+    return F.pmod("draw", _STRETCHES).cast("int")
+
 
+def _numbers(values: np.ndarray) -> Column:
+    """A constant array, sent to Spark as one text instead of a literal per element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
 
-def _edges(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each link between two known documents, as ``node`` and ``other`` in both directions."""
-    ends = "doc_id", "linked_id"
-    pairs = links.where(F.col(ends[0]) != F.col(ends[1]))
-    pairs = pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).distinct()
-    known = rows.select("node").distinct()
-    for end in ("node", "other"):
-        pairs = join_lookup(pairs, known.toDF(end), [end])
-    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return materialize(pairs.select(F.inline(F.array(F.struct("node", "other"), backwards))))
+
+def _graph(links: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The linked documents, and each link between them as ``node`` and ``other``, both ways."""
+    one, other = F.col("doc_id"), F.col("linked_id")
+    ends = (one, other), (other, one)
+    directions = F.array(*(F.struct(a.alias("node"), b.alias("other")) for a, b in ends))
+    edges = links.where(one != other).select(F.inline(directions)).distinct()
+    edges = broadcast_if_small(edges)
+    nodes = (
+        join_lookup(rows, edges.select("node").distinct(), ["node"])
+        .groupBy("node")
+        .agg(F.sum("size").alias("size"), F.min("serial").alias("serial"))
+    )
+    return broadcast_if_small(nodes.withColumn("draw", F.xxhash64("node"))), edges
 
 
 def _loads(rows: DataFrame, shards: int) -> np.ndarray:
@@ -152,23 +161,24 @@ def _loads(rows: DataFrame, shards: int) -> np.ndarray:
     return loads
 
 
-def _pour(rows: DataFrame, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+def _pour(rows: DataFrame, loads: np.ndarray) -> DataFrame:
     """Give rows a ``shard`` at random, so as to raise the lowest ``loads`` to one level."""
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    stretches = _loads(rows.withColumn("shard", _stretch()), _STRETCHES)
+    total = stretches.sum()
     level = ((total + np.sort(loads).cumsum()) / np.arange(1, len(loads) + 1)).min()
-    borders = F.lit([*np.maximum(level - loads, 0).cumsum().tolist()[:-1], np.inf])
+    borders = _numbers(np.maximum(level - loads, 0).cumsum()[:-1])
 
     # A binary search for the borders that lie before the row's middle byte.
-    middle = F.col("end") - F.col("size") / 2
+    within = F.sum("size").over(Window.partitionBy(_stretch()).orderBy("draw", "serial"))
+    middle = _numbers(stretches.cumsum() - stretches)[_stretch()] + within - F.col("size") / 2
     steps = F.lit([2**n for n in reversed(range(len(loads).bit_length()))])
-    shard = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(borders, at + step - 1) <= middle, at + step).otherwise(at),
-    )
-    rows = with_running(rows, [], _stretch(), ["draw", "serial"], end=running_sum(F.col("size")))
-    rows = materialize(rows.withColumn("shard", shard).drop("end"))
-    return rows, loads + _loads(rows, len(loads))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(borders, at + step - 1) <= F.col("middle"), at + step).otherwise(at)
+
+    shard = F.aggregate(steps, F.lit(0), advance)
+    rows = rows.withColumn("middle", middle).withColumn("shard", shard)
+    return broadcast_if_small(rows.drop("middle"))
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, room: np.ndarray, sweep: int) -> DataFrame:
@@ -178,12 +188,13 @@ def _wishes(nodes: DataFrame, edges: DataFrame, room: np.ndarray, sweep: int) ->
     at_home = F.col("target") == F.col("shard")
     option = F.struct(
         "count",
-        (F.lit(room.tolist())[F.col("target")] >= F.col("size")).alias("fits"),
+        (_numbers(room)[F.col("target")] >= F.col("size")).alias("fits"),
         F.xxhash64("node", "target", F.lit(sweep)).alias("luck"),
         "target",
     )
     gain = F.col("best.count") - F.col("home")
-    wishes = materialize(
+    rank = F.struct("best.fits", (gain / F.col("degree")).alias("share"), "best.luck")
+    wishes = broadcast_if_small(
         votes.join(nodes, "node")
         .groupBy(*nodes.columns)
         .agg(
@@ -196,7 +207,7 @@ def _wishes(nodes: DataFrame, edges: DataFrame, room: np.ndarray, sweep: int) ->
             *nodes.columns,
             "best.target",
             gain.alias("gain"),
-            F.struct("best.fits", (gain / F.col("degree")).alias("share"), "best.luck").alias("rank"),
+            rank.alias("rank"),
         )
     )
 
@@ -207,7 +218,8 @@ def _wishes(nodes: DataFrame, edges: DataFrame, room: np.ndarray, sweep: int) ->
     sought = join_lookup(edges, wishes.select("node", "target", "rank"), ["node"])
     lost = join_lookup(sought, leaving, ["other", "target"]).where(F.col("theirs") > F.col("rank"))
     sound = F.col("gain") > F.coalesce("count", F.lit(0))
-    return materialize(wishes.join(lost.groupBy("node").count(), "node", "left").where(sound))
+    losses = broadcast_if_small(lost.groupBy("node").count())
+    return materialize(wishes.join(losses, "node", "left").where(sound))
 
 
 def _admitted(wishes: DataFrame, room: np.ndarray, spare: np.ndarray) -> DataFrame | None:
@@ -221,6 +233,8 @@ def _admitted(wishes: DataFrame, room: np.ndarray, spare: np.ndarray) -> DataFra
     usable = [(s, t, float(granted[s, t])) for s, t, _, least in wanted if granted[s, t] >= least]
     if not usable:
         return None
+    if (granted >= demand).all():
+        return broadcast_if_small(wishes.select("node", "target"))
 
     layout = {"shard": "int", "target": "int", "quota": "double"}
     quotas = small_table(wishes.sparkSession, usable, layout)

@@ -49,14 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but go by the stored bytes, which the optimizer cannot see.
+    """Like :func:`materialize`, but go by the stored bytes instead of the optimizer's estimate.
 
     Later steps read the rows in no more tasks than they are worth, and joins broadcast them if
-    they are few. Larger tables are joined by a shuffle as usual.
+    they are few. Larger tables are joined by a shuffle as usual. Loops must use this: each join
+    multiplies estimates, so a kept one soon has so many digits that planning takes minutes.
     """
-    spark, rows = rows.sparkSession, materialize(rows)
-    size = filesystem.size_of(spark, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // BROADCAST_BYTES))
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    files = stored.logicalPlan().rdd()
+    size = filesystem.size_of(spark, files.getCheckpointFile().get())
+    unestimated = spark._jsparkSession.internalCreateDataFrame(files, stored.schema(), False)
+    tasks = max(spark.sparkContext.defaultParallelism, size // BROADCAST_BYTES)
+    rows = DataFrame(unestimated, spark).coalesce(tasks)
     return rows.hint("broadcast") if size <= BROADCAST_BYTES else rows
 
 

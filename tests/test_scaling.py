@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 from random import Random
 from statistics import median
@@ -5,6 +6,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake import workspace
 from quotelake.analytics.intraday import session_vwap
 from quotelake.plans import inputs
 from quotelake.plans.intraday_sql import SESSION_VWAP_SQL
@@ -20,7 +22,7 @@ from quotelake.scaling.keyed import (
 )
 from quotelake.scaling.medians import exact_medians
 from quotelake.scaling.running import running_max, running_sum, with_position, with_running
-from quotelake.workspace import small_table
+from quotelake.workspace import broadcast_if_small, small_table
 from tests.support import assert_matches_sql, in_order, plan_of, rows_of, settings
 
 PAIR = {"key": "string", "number": "bigint"}
@@ -138,3 +140,20 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_crowded_sessions_get_the_same_running_prices(spark, odd_dir):
     bars = inputs.streamed_bars(spark, odd_dir, "event_date", "high", "low", "close", "volume")
     assert_matches_sql(session_vwap(bars, max_session_bars=3), SESSION_VWAP_SQL, odd_dir)
+
+
+def test_size_estimates_do_not_pile_up_in_a_loop(spark):
+    rows, lengths = spark.range(10), []
+    for _ in range(4):
+        rows = broadcast_if_small(rows.join(rows.distinct(), "id"))
+        lengths.append(max(map(len, re.findall("sizeInBytes=([^,)]+)", plan_of(rows, "cost")))))
+    assert len(set(lengths)) == 1
+
+
+def test_only_a_table_of_small_measured_size_is_broadcast(spark, monkeypatch):
+    def joined():
+        return plan_of(spark.range(10**9).join(broadcast_if_small(spark.range(1000)), "id"))
+
+    assert "Broadcast" in joined()
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 1000)
+    assert "Broadcast" not in joined()

@@ -15,7 +15,7 @@ from quotelake.errors import StorageError
 from quotelake.llm.rows import utf8
 from quotelake.llm.tokens import TextEncoder, cut_bytes, flat_bytes
 
-_TEXT_BYTES_PER_STEP = 16 * 2**20
+_TEXT_BYTES_PER_STEP = 24 * 2**20
 
 
 def default_tokenizer() -> str:

@@ -1,23 +1,40 @@
 """Turning batches of texts into token ids with a ready-made tokenizer."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-# The first UTF-8 bytes of all white space, ASCII and other.
-_SPACE_BYTES = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 256
+# What a byte is part of. These first bytes are those of all white space beyond ASCII.
+_LETTER, _MARK, _OTHER, _MAYBE_SPACE = range(4)
+_BYTE_KINDS = bytes(
+    _MAYBE_SPACE
+    if byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3)
+    else (_OTHER if byte > 0x7F else _LETTER if chr(byte).isalpha() else _MARK)
+    for byte in range(256)
+)
+# Latin, Greek and Cyrillic letters, perhaps after a space, which byte-level splitting leaves whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# Byte-level vocabularies write an unprintable byte as the next free character from U+0100 on.
+_BYTE_CHARACTERS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
+_SEPARATOR = "\0".translate(_BYTE_CHARACTERS)
+_WORDS_PER_RUN = 48
+_TEXTS_PER_CALL = 128
 
 
 class TextEncoder:
     """Gives exactly the tokenizer's ids for whole texts, without its framing special tokens.
 
-    A byte-level tokenizer never merges across the space before a word. With such a one, each
-    distinct word of a batch is encoded only once, which is several times faster.
+    A byte-level tokenizer merges neither across the space or line feed before a word, nor a letter
+    with a mark. With such a one, each distinct word of a batch is encoded only once, which is
+    several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -26,62 +43,86 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
-        size = max(vocabulary.values()) + 1
-        self.id_type = np.dtype("<u2" if size <= 2**16 else "<u4")
-
-        splitter = tokenizer.pre_tokenizer
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
-        )
-        self._token_bytes = np.zeros(size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_SPACE_BYTES] = False
-        for token_id, token in added.items():
-            self._token_bytes[token_id] = len(token.content.encode())
-            self._starts_word[token.content.encode()[0]] = False
+        vocabulary = tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
+
+        separable = [token for token in vocabulary if _SEPARATOR in token] == [_SEPARATOR]
+        self._by_word = separable and _is_plain_byte_level(tokenizer)
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, end to end, and the offsets of each text's ids."""
-        if not self._by_word:
-            return self._encode_each(texts)
+        by_word = np.full(len(texts), self._by_word)
+        if added := self._tokenizer.get_added_tokens_decoder().values():
+            any_added = "|".join(rf"\Q{token.content}\E" for token in added)
+            by_word &= ~np.asarray(pc.match_substring_regex(texts.view(pa.string()), any_added))
+        ids, offsets = flat_bytes(_either(texts, by_word, self._word_by_word, self._whole))
+        return ids.view(self.id_type), offsets // self.id_type.itemsize
+
+    def _whole(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        return cut_bytes(*self._encode_each(self._tokenizer, texts.cast(pa.string()).to_pylist()))
+
+    def _word_by_word(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         data, offsets = flat_bytes(texts)
-        cuts = self._word_starts(data, offsets)
-        cuts[offsets] = True
-        cuts = np.flatnonzero(cuts).astype(np.int32)
+        cuts = _word_edges(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return ids.view(self.id_type), ends[cuts.searchsorted(offsets)] // self.id_type.itemsize
-
-    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte and the end, whether it is a space before a word of the same text."""
-        starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
-        starts[offsets - 1] = False
-        return starts
-
-    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """Each word's ids. Words that begin with their space are encoded many to a call."""
+        is_plain = pc.match_substring_regex(words.dictionary.cast(pa.string()), _PLAIN_WORD)
+        encoded = _either(words.dictionary, np.asarray(is_plain), self._merge, self._whole)
+        ids, ends = flat_bytes(encoded.take(words.indices))
+        return cut_bytes(ids, ends[cuts.searchsorted(offsets)])
+
+    def _merge(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of words that need no splitting, many at a time, parted by a lone byte."""
         data, offsets = flat_bytes(words)
-        new_call = ~self._word_starts(data, offsets)[offsets]
-        new_call[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(cut_bytes(data, offsets[new_call]))
-        ids_before = self._token_bytes[ids].cumsum().searchsorted(offsets, "right")
-        return cut_bytes(ids, ids_before)
-
-    def _encode_each(self, texts: Iterable[pa.BinaryScalar]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.empty(0, self.id_type)]
-        for text in texts:
-            (encoded,) = self._tokenizer.encode_batch_fast(
-                [text.as_py().decode()], add_special_tokens=False
-            )
-            ids.append(np.array(encoded.ids, self.id_type))
-        return np.concatenate(ids), np.cumsum(list(map(len, ids)))
+        spelled = np.insert(data, offsets[1:], 0).tobytes().decode("latin-1")
+        spelled = spelled.translate({byte: byte for byte in range(256)} | _BYTE_CHARACTERS)
+        starts = (offsets + np.arange(len(offsets)))[::_WORDS_PER_RUN].tolist()
+        runs = [spelled[begin:end] for begin, end in zip(starts, [*starts[1:], None])]
+        ids, _ = self._encode_each(Tokenizer(self._tokenizer.model), runs)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return cut_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_each(
+        self, tokenizer: Tokenizer, texts: Sequence[str]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, self.id_type)], [0]
+        for some in batched(texts, _TEXTS_PER_CALL):
+            own = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(own), self.id_type))
+            lengths.extend(map(len, own))
+        return np.concatenate(ids), np.cumsum(lengths)
+
+
+def _either(values: pa.Array, chosen: np.ndarray, one: Callable, other: Callable) -> pa.Array:
+    """The results of ``one`` for the chosen values and of the ``other`` for the rest, in order."""
+    if chosen.all():
+        return one(values)
+    results = pa.concat_arrays([other(values.filter(~chosen)), one(values.filter(chosen))])
+    return results.take(np.where(chosen, chosen.cumsum() + (~chosen).sum(), (~chosen).cumsum()) - 1)
+
+
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places at which texts can be cut without changing their ids, and the texts' ends."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] != _MAYBE_SPACE)
+    cuts[offsets - 1] = False
+    cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    cuts[2:-1] |= (kinds[:-2] <= _MARK) & (data[1:-1] == ord("\n")) & (kinds[2:] != _MAYBE_SPACE)
+    cuts[offsets] = True
+    return np.flatnonzero(cuts).astype(np.int32)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are only split by the usual pattern and merged, so that words stand alone."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+    )
 
 
 def flat_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

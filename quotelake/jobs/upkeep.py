@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
+from quotelake.errors import StorageError
 from quotelake.functions.aggregates import total_volume
 from quotelake.operators.messages import (
     SPELLING_REASONS,
@@ -36,9 +37,11 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     and only absent ids are inserted, so a second replay adds nothing.
 
     The consumer refuses resends of the recovered bars from then on. It cannot know of them while
-    the replay is still at work, so pause it for that time.
+    the replay is still at work, so pause it for that time. If bars are found to have arrived
+    meanwhile, ``StorageError`` is raised and nothing is inserted.
     """
     outputs.appender(ACCEPTED).finish()
+    known_files = set(outputs.small_files(compacted=False))
     misspelled = (
         outputs.quarantine()
         .where(F.col("rejection_reason").isin(*SPELLING_REASONS))
@@ -68,6 +71,8 @@ def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     )
     recovered = accepted_bars(outcomes.where(F.col("outcome") == "RECOVERED"))
     if not recovered.isEmpty():
+        if not known_files.issuperset(outputs.small_files(compacted=False)):
+            raise StorageError("bars were stored during the replay; pause the consumer and retry")
         outputs.insert(recovered)
     return outcomes.select(*MESSAGE_ADDRESS, "event_id", "old_reason", "outcome")
 

@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
+from quotelake.errors import StorageError
+from quotelake.jobs import upkeep
 from quotelake.jobs.upkeep import compact_accepted, compaction_report, replay_quarantine
+from quotelake.operators.messages import accepted_bars
 from quotelake.sources.topic import read_message_files
 from quotelake.streaming.control import DRAIN
 from quotelake.streaming.ingest import run_ingest
@@ -73,6 +76,22 @@ def test_a_recovered_bar_is_in_the_consumers_table_and_is_not_stored_again(spark
     assert stored == [("later", 100), ("new", 3), ("stored", 100)]
 
 
+def test_a_replay_gives_way_to_a_consumer_that_stores_a_resend_meanwhile(
+    spark, streamed, tmp_path, monkeypatch
+):
+    def after_a_resend(recovered):
+        resend = message(payload(NOON + timedelta(2), event_id="new"))
+        deliver(tmp_path / "topic", numbered([resend]))
+        run_ingest(read_message_files(spark, str(tmp_path / "topic")), streamed.root, trigger=DRAIN)
+        return accepted_bars(recovered)
+
+    with monkeypatch.context() as patch, pytest.raises(StorageError, match="pause the consumer"):
+        patch.setattr(upkeep, "accepted_bars", after_a_resend)
+        replay_quarantine(streamed)
+    assert ("RECOVERED",) not in rows_of(replay_quarantine(streamed), "outcome")
+    assert rows_of(streamed.accepted().where("event_id = 'new'"), "volume") == [(100,)]
+
+
 @pytest.fixture
 def scattered(spark, streamed):
     """The consumer's tables, with four more small files on the second date."""

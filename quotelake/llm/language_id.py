@@ -1,5 +1,7 @@
 """Language identification by a byte convolutional network that learns from labelled documents."""
 
+import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,13 +29,18 @@ _DRAWS = 2**53
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages and the network that tells them apart, if there are any."""
+    """The learned languages, the network that tells them apart, and the scripts that they use."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
+    scripts: frozenset[str] = frozenset()
 
     def predict(self, data: bytes) -> tuple[str, float]:
-        """The language with the highest mean probability over all windows, weighed by length."""
+        """The language with the highest mean probability over all windows, weighed by length.
+
+        A softmax is confident even about bytes that it never saw, so the score is that probability
+        times the share of the letters that are in a learned script.
+        """
         text = data.decode(errors="ignore")
         if self.network is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
@@ -47,7 +54,15 @@ class LanguageModel:
         )
         lengths = np.minimum(len(data) - STRIDE * np.arange(len(windows)), STRIDE)
         votes = lengths @ probabilities
-        return self.languages[votes.argmax()], float(votes.max() / votes.sum())
+        score = float(votes.max() / votes.sum()) * self._legible_share(text)
+        return self.languages[votes.argmax()], score
+
+    def _legible_share(self, text: str) -> float:
+        if _scripts_in(text) <= self.scripts:
+            return 1.0
+        letters = Counter(filter(str.isalpha, text))
+        legible = sum(count for letter, count in letters.items() if _script(letter) in self.scripts)
+        return legible / letters.total()
 
 
 def train_language_model(
@@ -72,21 +87,19 @@ def train_language_model(
 
     sample = _sample_excerpts(usable, counts, max_documents, seed)
     languages = sorted({row.lang for row in sample})
-    windows = [
-        cut_windows(_normal_form(excerpt.decode(errors="ignore")))[0]
-        for row in sample
-        for excerpt in row.excerpts
-    ]
+    excerpts = [excerpt.decode(errors="ignore") for row in sample for excerpt in row.excerpts]
+    windows = [cut_windows(_normal_form(excerpt))[0] for excerpt in excerpts]
     classes = np.repeat([languages.index(row.lang) for row in sample], _EXCERPTS_PER_DOCUMENT)
     network = train_network(np.stack(windows), classes, filters_per_width, steps, seed)
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, _scripts_in("".join(excerpts)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, judging each whole text by itself.
 
     A null text, or one without a letter, is ``und`` with score 0; so is every text if the model
-    knows no language. Ties go to the first language by name. Nothing is shuffled.
+    knows no language. A text wholly in scripts that no training text used gets a learned language
+    with score 0. Ties go to the first language by name. Nothing is shuffled.
     """
     found = F.col("found")
     return unwrap(_predicted(docs, model), lang_pred=found.language, score=found.score)
@@ -108,6 +121,15 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return wrap(docs, found=per_text(model.predict, "struct<language: string, score: double>"))
 
 
+def _script(letter: str) -> str:
+    """The first word of a letter's Unicode name, such as LATIN or HANGUL."""
+    return unicodedata.name(letter, "").partition(" ")[0]
+
+
+def _scripts_in(text: str) -> frozenset[str]:
+    return frozenset(map(_script, filter(str.isalpha, set(text))))
+
+
 def _normal_form(text: str) -> bytes:
     return PADDING + text.lower().encode()
 

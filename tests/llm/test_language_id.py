@@ -85,6 +85,16 @@ def test_the_filter_drops_letterless_and_evenly_mixed_texts(spark, model):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,)]
 
 
+def test_a_text_in_an_unlearned_script_is_rejected_but_a_quotation_is_not(spark, model):
+    greek, han = "καλο μινε συτα " * 20, "山川日月 " * 40
+    quoting = f"{prose(1, 80)} «καλο μινε» 😀😀😀 {prose(2, 80)}"
+    docs = documents(spark, enumerate([greek, han, f"{prose(3, 5)} {greek}", quoting]))
+    assert model.scripts == {"LATIN", "CYRILLIC"}
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(3,)]
+    language, score = model.predict(han.encode())
+    assert language in model.languages and score == 0
+
+
 def test_training_ignores_row_order_and_ids(spark, model):
     renumbered = [(-doc_id, text, lang) for doc_id, text, lang in reversed(LABELLED)]
     again = train_language_model(documents(spark, renumbered, lang="string"), steps=120)

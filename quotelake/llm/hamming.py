@@ -16,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.scaling.keyed import join_lookup
+from quotelake.llm.hamming_cells import BITS, bounded_cells
 from quotelake.workspace import broadcast_if_small
 
-BITS = 64
-
 _BLOCK_BITS = 16
 # What shuffling one probe costs, in candidates verified.
 _PROBE_COST = 16
@@ -65,8 +63,8 @@ def hamming_links(
 
     ``values`` has a column ``value`` of distinct longs, and is read several times. Each task
     passes on only a spanning forest of the pairs that it verified. A bucket with more than
-    ``tile`` values or probes is cut into tiles. The number of ``partitions`` changes the cost
-    alone, and by default follows the number of values.
+    ``tile`` values or probes is split by its other bits, or cut into tiles. The number of
+    ``partitions`` changes the cost alone, and by default follows the number of values.
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}, not {distance}")
@@ -77,7 +75,7 @@ def hamming_links(
     entries = values.mapInArrow(
         lambda batches: _entries(batches, layout, total), "bucket long, probe boolean, value long"
     )
-    cells = _tiled(entries, tile).repartition("cell").sortWithinPartitions("cell")
+    cells = bounded_cells(entries, distance, tile).repartition("cell").sortWithinPartitions("cell")
     links = cells.mapInArrow(lambda batches: _verified(batches, distance), "one long, other long")
     return broadcast_if_small(links)
 
@@ -212,26 +210,6 @@ def _entries(
                     yield entries(buckets, some.repeat(len(flips)), probe=True)
 
 
-def _tiled(entries: DataFrame, tile: int) -> DataFrame:
-    """Give entries a ``cell`` of bounded size, so that a probe meets each value of its bucket."""
-    probe = F.col("probe")
-    grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(probe) / tile).alias("rows"),
-        F.ceil(F.count_if(~probe) / tile).alias("columns"),
-    )
-    crowded = broadcast_if_small(grids.where(F.greatest("rows", "columns") > 1))
-    rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
-    own = F.pmod(F.xxhash64("value"), F.when(probe, rows).otherwise(columns))
-    reach = F.sequence(F.lit(0), F.when(probe, columns).otherwise(rows) - 1)
-    across = F.col("across")
-    place = F.when(probe, own * columns + across).otherwise(across * columns + own)
-    return (
-        join_lookup(entries, crowded, ["bucket"], "left")
-        .withColumn("across", F.explode(reach))
-        .select(F.xxhash64("bucket", place).alias("cell"), "probe", "value")
-    )
-
-
 def _verified(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Compare within cells, holding a batch's last cell back until it is complete."""
     held = None

@@ -1,12 +1,16 @@
 import random
 import re
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quotelake.llm import hamming, queries
+from quotelake.llm.hamming_cells import bounded_cells
 from quotelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from quotelake.llm.tables import read_corpus_table
 from quotelake.workspace import small_table
@@ -68,6 +72,13 @@ def clustered_values():
     return sorted(set(values))
 
 
+def family_values(count):
+    """Values that vary in 21 scattered bits only, as the fingerprints of edited copies do."""
+    draw, varying = random.Random(2), sum(1 << bit for bit in range(3, 64, 3))
+    centre = draw.getrandbits(64)
+    return sorted({centre ^ (draw.getrandbits(64) & varying) for _ in range(count)})
+
+
 def value_table(spark, values):
     signed = np.uint64(values).view(np.int64).tolist()
     return small_table(spark, zip(signed), {"value": "bigint"}).repartition(3)
@@ -92,6 +103,50 @@ def test_no_link_is_lost_whatever_the_partitions_and_tiles(spark, distance, part
     assert components(values, pairs) == brute_force(values, distance)
 
 
+def test_a_crowded_bucket_is_split_without_parting_near_values(spark):
+    values = np.uint64(family_values(4000))
+    entries = value_table(spark, values).select(
+        F.lit(7).cast("long").alias("bucket"),
+        F.explode(F.lit([True, False])).alias("probe"),
+        "value",
+    )
+    cells = defaultdict(lambda: ([], []))
+    for cell, probe, value in bounded_cells(entries, distance=3, tile=20).collect():
+        cells[cell][probe].append(value % 2**64)
+
+    compared = [pair for stored, probes in cells.values() for pair in product(probes, stored)]
+    near = values[np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 3)]
+    assert set(map(tuple, near.tolist())) <= set(compared)
+    assert len(compared) < len(values) ** 2 / 20
+    assert max(len(side) for sides in cells.values() for side in sides) < 2 * 20
+
+
+@pytest.mark.parametrize("tile", [4, 2048])
+def test_a_large_family_is_linked_as_by_brute_force(spark, tile):
+    values = sorted({*family_values(1500), *clustered_values()})
+    links = hamming.hamming_links(value_table(spark, values), 3, tile=tile)
+    pairs = [(one % 2**64, other % 2**64) for one, other in links.collect()]
+    assert components(values, pairs) == brute_force(values, 3)
+
+
+def test_small_and_large_cells_are_verified_alike():
+    values = np.uint64(family_values(3000))
+    cells = np.searchsorted([1, 5, 60, 1500, 1510, 2000], np.arange(len(values)), "right")
+    rows = pa.record_batch(
+        {
+            "cell": cells.repeat(2),
+            "probe": np.tile([True, False], len(values)),
+            "value": values.view(np.int64).repeat(2),
+        }
+    )
+    links = hamming._spanning_forest(rows, 2)
+    pairs = [(link["one"] % 2**64, link["other"] % 2**64) for link in links.to_pylist()]
+    expected = {}
+    for cell in set(cells):
+        expected |= brute_force(values[cells == cell].tolist(), 2)
+    assert components(values.tolist(), pairs) == expected
+
+
 def test_a_value_skips_the_partitions_in_which_it_is_common(spark):
     values = sorted({random.Random(n).getrandbits(48) for n in range(3000)})
     layout = hamming.plan_partitions(value_table(spark, values), len(values), 3, 4)

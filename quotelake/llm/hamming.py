@@ -22,7 +22,8 @@ from quotelake.workspace import broadcast_if_small
 _BLOCK_BITS = 16
 # What shuffling one probe costs, in candidates verified.
 _PROBE_COST = 16
-_VALUES_PER_STEP = 256
+_LARGE_CELL = 200
+_PAIRS_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
@@ -226,23 +227,40 @@ def _verified(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.R
 def _spanning_forest(rows: pa.RecordBatch, distance: int) -> pa.RecordBatch:
     cells, probe = rows["cell"].to_numpy(), rows["probe"].to_numpy(zero_copy_only=False)
     values, nodes = np.unique(_unsigned(rows["value"]), return_inverse=True)
-    probing, stored = nodes[probe], nodes[~probe]
-    firsts = np.searchsorted(cells[~probe], cells[probe], "left")
-    counts = np.searchsorted(cells[~probe], cells[probe], "right") - firsts
 
     roots = np.arange(len(values))
-    for at in range(0, len(probing), _VALUES_PER_STEP):
-        some = slice(at, at + _VALUES_PER_STEP)
-        n = counts[some]
-        one = probing[some].repeat(n)
-        other = stored[np.arange(n.sum()) + (firsts[some] - n.cumsum() + n).repeat(n)]
-        near = (other < one) & (np.bitwise_count(values[one] ^ values[other]) <= distance)
-        roots = _united(roots, one[near], other[near])
+    for one, other in _candidates(cells, probe, nodes):
+        near = np.bitwise_count(values[one] ^ values[other]) <= distance
+        places = np.unravel_index(np.flatnonzero(near), near.shape)
+        roots = _united(roots, *(side[places] for side in np.broadcast_arrays(one, other)))
 
     signed, linked = values.view(np.int64), roots != np.arange(len(values))
     return pa.record_batch({"one": signed[linked], "other": signed[roots[linked]]})
 
 
+def _candidates(
+    cells: np.ndarray, probe: np.ndarray, nodes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The probing and stored nodes that share a cell, as arrays that numpy can broadcast."""
+    probing, stored = nodes[probe], nodes[~probe]
+    firsts = np.searchsorted(cells[~probe], cells[probe], "left")
+    counts = np.searchsorted(cells[~probe], cells[probe], "right") - firsts
+
+    # Small cells are taken many at a time, with their pairs listed.
+    small = np.flatnonzero(counts < _LARGE_CELL)
+    for some in np.array_split(small, 1 + len(small) * _LARGE_CELL // _PAIRS_PER_STEP):
+        n = counts[some]
+        others = np.arange(n.sum()) + (firsts[some] - n.cumsum() + n).repeat(n)
+        yield probing[some].repeat(n), stored[others]
+
+    # A large cell is a column of probes against a row of values, which is much faster per pair.
+    large = np.flatnonzero(counts >= _LARGE_CELL)
+    for cell in np.split(large, np.unique(firsts[large], return_index=True)[1])[1:]:
+        others = stored[firsts[cell[0]] :][: counts[cell[0]]]
+        for some in np.array_split(cell, 1 + len(cell) * len(others) // _PAIRS_PER_STEP):
+            yield probing[some, None], others
+
+
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each node's least connected node, after linking each of ``one`` to its ``other``."""
     while (roots[one] != roots[other]).any():

@@ -48,12 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but go by the stored bytes instead of the optimizer's estimate.
 
     Later steps read the rows in no more tasks than they are worth, and joins broadcast them if
-    they are few. Larger tables are joined by a shuffle as usual. Loops must use this: each join
-    multiplies estimates, so a kept one soon has so many digits that planning takes minutes.
+    they are few. Larger tables are joined by a shuffle, of the kind that the join hint
+    ``otherwise`` names, if any. Loops must use this: each join multiplies estimates, so a kept one
+    soon has so many digits that planning takes minutes.
     """
     spark, stored = rows.sparkSession, materialize(rows)._jdf
     files = stored.logicalPlan().rdd()
@@ -61,7 +62,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     unestimated = spark._jsparkSession.internalCreateDataFrame(files, stored.schema(), False)
     tasks = max(spark.sparkContext.defaultParallelism, size // BROADCAST_BYTES)
     rows = DataFrame(unestimated, spark).coalesce(tasks)
-    return rows.hint("broadcast") if size <= BROADCAST_BYTES else rows
+    strategy = "broadcast" if size <= BROADCAST_BYTES else otherwise
+    return rows.hint(strategy) if strategy else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:

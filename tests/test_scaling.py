@@ -157,3 +157,13 @@ def test_only_a_table_of_small_measured_size_is_broadcast(spark, monkeypatch):
     assert "Broadcast" in joined()
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 1000)
     assert "Broadcast" not in joined()
+
+
+def test_a_table_too_large_to_broadcast_is_joined_as_asked(spark, monkeypatch):
+    def joined():
+        lookup = broadcast_if_small(spark.range(1000), otherwise="shuffle_hash")
+        return plan_of(spark.range(10**9).join(lookup, "id"))
+
+    assert "Broadcast" in joined()
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 1000)
+    assert "ShuffledHashJoin" in joined()

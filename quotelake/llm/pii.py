@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.pii_entities import (
     ALPHABETS,
     ANY_ENTITY,
+    BANK_ACCOUNT,
     CARD,
     ENTITY_TYPES,
     GIVEN_NAMES,
@@ -37,9 +38,9 @@ _ALPHANUMERIC = r"[\p{L}\p{N}]"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Put surrogates in ``text``, and list their types, in order, as ``entity_types``.
 
-    E-mail and IP addresses, card, phone and social security numbers, secrets and people's names
-    are replaced. A surrogate keeps length, punctuation, case and script; a name keeps its gender,
-    an address stays valid, and a card number gets a right check digit.
+    E-mail and IP addresses, bank account, card, phone and social security numbers, secrets and
+    people's names are replaced. A surrogate keeps length, punctuation, case and script; a name
+    keeps its gender, an address stays valid, and account and card numbers get right check digits.
 
     One entity has one surrogate throughout the corpus, however it is written, and a name's parts
     are also replaced where they stand alone in the same text. Different entities never share a
@@ -108,7 +109,8 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
     names = F.array_distinct(F.flatten(F.transform(untitled, lambda name: F.split(name, " "))))
     # In descending order, a double name comes before its first half.
     any_name = F.nullif(F.array_join(F.sort_array(names, asc=False), "|"), F.lit(""))
-    wider = F.concat(F.lit(f"{ANY_ENTITY}|{WORD_START}(?:"), any_name, F.lit(f"){WORD_END}"))
+    at_capital = rf"{WORD_START}(?=\p{{Lu}})"
+    wider = F.concat(F.lit(f"{ANY_ENTITY}|{at_capital}(?:"), any_name, F.lit(f"){WORD_END}"))
     return (
         rows.withColumn("mentions", F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0))
         .withColumn("wider", wider)
@@ -131,12 +133,13 @@ def _parsed_mentions(texts: DataFrame) -> DataFrame:
         )
 
     matches = [F.when(mention.rlike(f"^(?:{own.pattern})$"), own.name) for own in ENTITY_TYPES]
-    digits_only = F.when(kind.isin(CARD.name, PHONE.name), F.regexp_replace("body", r"\D", ""))
+    is_number = kind.isin(BANK_ACCOUNT.name, CARD.name, PHONE.name)
+    plain = F.when(is_number, F.regexp_replace("body", r"\W", "")).otherwise(F.col("body"))
     return (
         texts.select("serial", F.posexplode("mentions").alias("position", "mention"))
         .select("*", evaluated_once(kind=F.coalesce(*matches, F.lit(PERSON.name))))
         .withColumns({"head": part(1), "body": part(2), "tail": part(3)})
-        .withColumn("identity", digits_only.otherwise(F.lower("body")))
+        .withColumn("identity", F.lower(plain))
         .drop("mention")
     )
 
@@ -181,6 +184,7 @@ def _proposal(attempt: int) -> Column:
     return (
         F.when(kind == IP_ADDRESS.name, _ip_address(widening))
         .when(kind == CARD.name, _with_check_digit(F.slice(characters, 1, F.size(form) - 1)))
+        .when(kind == BANK_ACCOUNT.name, _iban(F.left(identity, F.lit(2)), characters))
         .otherwise(F.array_join(characters, ""))
     )
 
@@ -211,6 +215,17 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.array_join(digits, ""), F.pmod(-total, 10).cast("string"))
 
 
+def _iban(country: Column, characters: Column) -> Column:
+    """The characters, with the first four replaced by the country and check digits of ISO 13616."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    account = F.substr(F.array_join(characters, ""), F.lit(5))
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carried)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _given_name_surrogates(key: bytes) -> dict[str, str]:
     """Each given name's successor in a keyed cycle through its own list."""
     successors = {}

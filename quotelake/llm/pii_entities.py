@@ -55,6 +55,24 @@ _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[=:] ?["
 _SECRET_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
+# Some countries, by the length of their international account numbers.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT LU",
+    21: "CH",
+    22: "DE GB IE",
+    24: "CZ ES RO SE",
+    25: "PT",
+    26: "TR",
+    27: "FR GR IT",
+    28: "HU PL",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 EMAIL = EntityType(
     "email",
     r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
@@ -67,6 +85,7 @@ SECRET = EntityType(
     r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,512}",
     head=f"(?:{_SECRET_LABEL})?(?:{_SECRET_PREFIX})?",
 )
+BANK_ACCOUNT = EntityType("bank_account", rf"(?=[A-Z][A-Z]\d)(?:{_IBAN}){WORD_END}")
 CARD = EntityType("card", r"(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)")
 IP_ADDRESS = EntityType("ip_address", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")
 SOCIAL_SECURITY = EntityType("social_security", r"\d{3}-\d{2}-\d{4}(?!\d)")
@@ -84,5 +103,5 @@ PERSON = EntityType(
 )
 
 # Where two would match at the same place, the first wins.
-ENTITY_TYPES = (EMAIL, SECRET, CARD, IP_ADDRESS, SOCIAL_SECURITY, PHONE, PERSON)
+ENTITY_TYPES = (EMAIL, SECRET, BANK_ACCOUNT, CARD, IP_ADDRESS, SOCIAL_SECURITY, PHONE, PERSON)
 ANY_ENTITY = f"{WORD_START}(?:{'|'.join(kind.pattern for kind in ENTITY_TYPES)})"

@@ -38,6 +38,9 @@ TEXTS = {
     "cyrillic woman": "Ольга Петрова",
     "cyrillic man": "Иван Петров",
     "greek man": "Νίκος Παπαδόπουλος",
+    "account": "GB00 ZZZZ 1234 5698 7654 32",
+    "same account": "GB00ZZZZ12345698765432",
+    "numeric account": "DE00 1234 5678 0000 0000 01",
     "clean": "Version 1.2.3.4.5 of 2024-01-02 cost 999.999.999.999 tokens; the password: unknown.",
     "long": f"{prose(1, 70_000)} jo.doe7@mail.example.org",
 }
@@ -75,6 +78,15 @@ def test_surrogates_are_valid_values_of_their_type(new):
     assert sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
 
 
+def test_a_bank_account_keeps_its_country_and_gets_right_check_digits(new):
+    for name in ("account", "same account", "numeric account"):
+        assert shape(new[name]) == shape(TEXTS[name]) and new[name][:2] == TEXTS[name][:2]
+        assert new[name][4:] != TEXTS[name][4:]
+        turned = (new[name][4:] + new[name][:4]).replace(" ", "")
+        assert int("".join(str(int(character, 36)) for character in turned)) % 97 == 1
+    assert new["account"].replace(" ", "") == new["same account"]
+
+
 def test_one_entity_has_one_surrogate_however_it_is_written(new):
     assert new["shouted email"] == new["email"].upper()
     assert new["long"] == f"{prose(1, 70_000)} {new['email']}"

@@ -60,12 +60,25 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the least id.
 
     A null id comes last, and equal ids are told apart by their texts. Of rows that are equal in
-    both, any one stays.
+    both, any one stays. Only such rows' texts are ever sorted, and the others are shuffled only if
+    the keys of those that go are too many to broadcast.
     """
-    _, groups = _groups(docs, shingle_words, max_distance)
-    staying = groups.select(F.col("first").alias("document")).hint("shuffle_hash")
-    rows = wrap(docs, document=document_key()).dropDuplicates(["document"])
-    return unwrap(rows.join(staying, "document", "left_semi"))
+    members, groups = _groups(docs, shingle_words, max_distance)
+    surplus = (
+        join_lookup(members, groups.where(F.col("component_size") > 1), ["component"])
+        .groupBy("document", (F.col("document") == F.col("first")).alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+    )
+    surplus = broadcast_if_small(surplus.drop("count"), otherwise="shuffle_hash")
+
+    rows = wrap(docs, document=document_key())
+    kept = join_lookup(rows, surplus, ["document"], "left_anti")
+    repeated_firsts = surplus.where("is_first")
+    if not repeated_firsts.isEmpty():
+        repeated = join_lookup(rows, broadcast_if_small(repeated_firsts), ["document"], "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["document"]))
+    return unwrap(kept)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from quotelake import workspace
 from quotelake.llm import hamming, queries
 from quotelake.llm.hamming_cells import bounded_cells
 from quotelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import in_order, rows_of, settings
+from tests.support import in_order, plan_of, rows_of, settings
 
 
 def plain_fingerprint(text):
@@ -183,5 +184,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert ids == [(None,), (-8,), (1,), (4,), (5,), (5,), (6,), (7,), (100,), (2**63 - 1,)]
 
 
+@pytest.mark.parametrize("limit, join", [(2**20, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_a_third_of_all_rows_is_dropped_without_sorting_texts(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", limit)
+    rows = [(n, prose(n * (n % 3 > 0), 30)) for n in range(300)] + [(None, prose(0, 30))]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert join in plan_of(kept) and "Sort" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(300) if n == 0 or n % 3]
+
+
 def test_an_empty_table_has_no_groups(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -1,21 +1,23 @@
-"""Deleting runs of lines that the corpus has already shown, found by winnowing.
+"""Deleting runs of lines and passages that the corpus has already shown, found by winnowing.
 
 A window is a stretch of lines that is just long enough to be a run. Its least line hash is a
 fingerprint that every copy of it also selects, so no repeated run goes without a shared one
 (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
 """
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import partial
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.passages import later_passages
 from quotelake.llm.rows import document_key, per_text, unwrap, wrap
 from quotelake.scaling.keyed import join_lookup
-from quotelake.scaling.projection import using
+from quotelake.scaling.projection import evaluated_once
 from quotelake.workspace import materialize
 
 # A selected line, the hashes of its neighbours from the nearest outwards, and how far a match
@@ -24,10 +26,12 @@ _POSITIONS = """array<struct<
     fingerprint: long, before: array<long>, after: array<long>,
     extents: array<struct<back: int, forward: int, first_line: int, last_line: int>>
 >>"""
+_SHORTENED = "struct<text: binary, removed: array<int>>"
+_SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def deduplicate_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Delete every later copy of a run from ``text``, and list the ``removed_lines``, from 0.
+    """Delete every later copy of a run or passage from ``text``; list ``removed_lines``, from 0.
 
     A run is consecutive lines that number ``min_lines`` or hold ``min_words`` words, so one long
     line is a run and a stock phrase is none. Lines end at a line feed and are compared by a
@@ -35,6 +39,10 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     they end the text. Earlier means by ``doc_id``, null being last, then by line, also within one
     document. Equal ids are ordered by a hash of their texts, and rows equal in both are one
     document. Null stays null, and a full copy becomes blank.
+
+    A passage is ``min_words`` or more consecutive words, whatever lines they lie in. Its words are
+    cut out of their lines, and a line that loses them all is removed. Runs and passages are both
+    looked for in the texts as given.
     """
     rows = _without_repeats(docs, min_lines, min_words)
     removed = F.coalesce("removed", F.array().cast("array<int>"))
@@ -84,17 +92,41 @@ def _without_repeats(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
         raise ValueError("a run has at least one line and one word")
     selected = per_text(partial(winnow, min_lines=min_lines, min_words=min_words), _POSITIONS)
     positions = materialize(docs.select(document_key().alias("document"), F.inline(selected)))
+    repeats = _later_repeats(positions).join(later_passages(docs, min_words), "document", "full")
+
+    # Hashing the repeats spares the join a sort of the texts.
+    rows = wrap(docs, document=document_key())
+    rows = join_lookup(rows, repeats.hint("shuffle_hash"), ["document"], "left")
+
+    affected = F.isnotnull("removed") | F.isnotnull("spans")
+    rows = rows.withColumn("text", F.when(affected, F.col("row.text")))
+    rows = rows.withColumn("new", per_text(_shorten, _SHORTENED, F.col("removed"), F.col("spans")))
+    text = F.when(affected, F.col("new.text").cast("string")).otherwise(F.col("row.text"))
+    return rows.select(
+        "row", evaluated_once(removed=F.when(affected, F.col("new.removed")), text=text)
+    )
 
-    # Hashing the line numbers spares the join a sort of the texts.
-    repeats = _later_repeats(positions).hint("shuffle_hash")
-    rows = join_lookup(wrap(docs, document=document_key()), repeats, ["document"], "left")
 
-    def shortened(lines: Column) -> Column:
-        kept = F.array_except(F.transform(lines, lambda _, number: number), "removed")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+def _shorten(text: bytes, run_lines: list[int] | None, spans: list[dict] | None) -> tuple:
+    """A text without these lines and spans of words, and the numbers of the lines that went."""
+    in_runs, copied = set(run_lines or ()), bytearray(len(text.split()))
+    for span in spans or ():
+        copied[span["begin"] : span["end"]] = b"\1" * (span["end"] - span["begin"])
 
-    text = F.when(F.isnotnull("removed"), using(F.split("row.text", "\n"), shortened))
-    return rows.select("row", "removed", text.otherwise(F.col("row.text")).alias("text"))
+    kept, removed, at, gone = [], [], 0, False
+    for number, line in enumerate(text.split(b"\n")):
+        cuts = copied[at : at + len(line.split())]
+        at += len(cuts)
+        gone = (number in in_runs or all(cuts)) if cuts else (gone and at < len(copied))
+        if gone:
+            removed.append(number)
+        elif any(cuts):
+            words = (word for word, cut in zip(_SPACED_WORD.findall(line), cuts) if not cut)
+            indent, ending = line[: -len(line.lstrip())], line[len(line.rstrip()) :]
+            kept.append(indent + b"".join(words).rstrip() + ending)
+        else:
+            kept.append(line)
+    return b"\n".join(kept), removed
 
 
 def _later_repeats(positions: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of lines that an earlier place in the corpus holds."""
+    """Every text without the runs of lines and passages that an earlier place in the corpus holds."""
     docs = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"))
 

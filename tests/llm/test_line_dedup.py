@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -15,9 +16,24 @@ from tests.llm.corpus import (
 from tests.support import in_order, rows_of
 
 
+def cut_passages(lines, seen, min_words):
+    """The lines without the words of any window in ``seen``, to which their own are added."""
+    words = [(n, word) for n, line in enumerate(lines) for word in re.finditer(rb"\S+", line)]
+    spelled, copied, lines = [word[0] for _, word in words], set(), list(lines)
+    for at in range(len(words) - min_words + 1):
+        window = b" ".join(spelled[at : at + min_words])
+        if window in seen:
+            copied.update(range(at, at + min_words))
+        seen.add(window)
+    for n, word in (words[at] for at in sorted(copied, reverse=True)):
+        before, after = lines[n][: word.start()], lines[n][word.end() :]
+        lines[n] = before + after.lstrip() if after.strip() else before.rstrip() + after
+    return lines
+
+
 def brute_force(rows, min_lines, min_words):
-    """Delete every run, of any length, that was seen at an earlier place."""
-    seen = set()
+    """Delete every run and passage, of any length, that was seen at an earlier place."""
+    seen, windows = set(), set()
     for doc_id, text in sorted(rows):
         lines, removed = text.encode().split(b"\n"), set()
         filled = [(n, tuple(line.split())) for n, line in enumerate(lines) if line.split()]
@@ -29,6 +45,10 @@ def brute_force(rows, min_lines, min_words):
                         following = filled[end][0] if end < len(filled) else numbers[-1] + 1
                         removed.update(range(numbers[0], following))
                     seen.add(run)
+        lines = cut_passages(lines, windows, min_words)
+        for at, (number, _) in enumerate(filled, 1):
+            if not lines[number].strip():
+                removed.update(range(number, filled[at][0] if at < len(filled) else number + 1))
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, kept.decode(), sorted(removed)
 
@@ -48,6 +68,25 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert rows_of(queries.deduplicated_lines(spark, sample_dir)) == expected
 
 
+@pytest.mark.parametrize("words", [49, 50, 51, 400])
+def test_a_passage_inside_different_lines_is_cut_to_the_word(spark, words):
+    passage = prose(-1, words)
+    rows = [(n, f"own{n}\n  été{n} {passage} end{n}\r\n") for n in range(3)]
+    rows.append((3, "left " + passage.replace(" ", "\n", 2) + " right"))
+    cut = [(n, f"own{n}\n  été{n} end{n}\r\n", []) for n in (1, 2)] + [(3, "left\nright", [1])]
+    whole = [(*row, []) for row in rows]
+    expected = whole if words < 50 else whole[:1] + cut
+    assert rows_of(deduplicate_lines(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("min_words", [1, 7, 12])
+def test_overlapping_and_periodic_passages_match_brute_force(spark, min_words):
+    draw = random.Random(min_words)
+    rows = [(n, " ".join(draw.choices("ab", k=draw.randint(0, 90)))) for n in range(60)]
+    found = deduplicate_lines(documents(spark, rows), min_words=min_words)
+    assert rows_of(found) == list(brute_force(rows, 3, min_words))
+
+
 def test_winnowing_selects_a_fraction_of_the_lines():
     text = "\n".join(f"line {n}" for n in range(2000)).encode()
     assert len(winnow(text, min_lines=9, min_words=1000)) == pytest.approx(2000 * 2 / 10, rel=0.1)
@@ -58,7 +97,8 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     rows = [(n, f"start {n}\n{passage * (n % 3 == 1)}\nend {n}") for n in range(3000)]
     found = rows_of(deduplicate_lines(documents(spark, [*rows, (None, passage)])), "doc_id", "text")
     assert [doc_id for doc_id, text in found if passage in text] == [1]
-    assert dict(found)[4] == "start 4\nend 4" and dict(found)[None] == ""
+    # The word "end" follows every copy, so it belongs to the repeat.
+    assert dict(found)[4] == "start 4\n4" and dict(found)[None] == ""
 
 
 def test_odd_rows_are_left_alone(spark):

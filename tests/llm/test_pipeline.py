@@ -15,6 +15,9 @@ PLANTED = [
     (203, prose(203, 4000), "aa"),
     (204, f"{prose(203, 4000)} more", "aa"),
     (205, f"{prose(205, 30)} {QUESTION}", "aa"),
+    (206, f"{prose(206, 30)} {PASSAGE} {prose(207, 30)}", "aa"),
+    # A near copy that shares no passage, since it spells a common syllable with a capital.
+    (207, f"{prose(203, 4000)} more".replace("ka", "Ka"), "aa"),
 ]
 
 
@@ -41,13 +44,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert lost == {
         "language_id": [None, 1, 2, 3, 2**63 - 1],
         "line_dedup": [202],
-        "simhash_near_dedup": [5, 204],
+        "simhash_near_dedup": [5, 207],
         "decontamination": [205],
     }
     kept = docs.collect()
     assert_clashes_pass_through(kept)
     assert all(row.n_chars == len(row.text) for row in kept)
     assert [row.doc_id for row in kept if PASSAGE in row.text] == [200]
+    assert [row.text for row in kept if row.doc_id == 204] == ["more"]
     starts = pack(spark, docs, data_dir).where("start = 0")
     assert rows_of(starts, "doc_id") == in_order((row.doc_id,) for row in kept)
 

@@ -17,6 +17,7 @@ from quotelake.llm.pii_entities import (
     ENTITY_TYPES,
     GIVEN_NAMES,
     IP_ADDRESS,
+    NAME_WORD,
     PERSON,
     PHONE,
     SECRET,
@@ -60,9 +61,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = materialize(_parsed_mentions(texts))
     entity = ["kind", "identity"]
     entities = mentions.select(*entity).where(F.col("identity").rlike(_ALPHANUMERIC)).distinct()
-    replaced = F.struct("position", "kind", _rendered(key).alias("text"))
+    words = F.sort_array(F.collect_list(F.struct("word", _rendered(key).alias("text"))))
+    replaced = F.struct("position", "kind", F.array_join("words.text", " ").alias("text"))
     replacements = (
         join_lookup(mentions, assign_surrogates(entities, key), entity, "left")
+        .groupBy("serial", "position", "kind")
+        .agg(words.alias("words"))
         .groupBy("serial")
         .agg(F.sort_array(F.collect_list(replaced)).alias("new"))
     )
@@ -86,7 +90,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     settled = []
     for attempt in count():
         seed = _hmac(key, F.concat_ws("|", "kind", F.lit(attempt), "identity"))
-        proposals = pending.select("kind", "identity", evaluated_once(seed=seed)).select(
+        hexadecimal = (F.col("kind") == SECRET.name) & F.col("identity").rlike("^[0-9a-f]+$")
+        inputs = evaluated_once(seed=seed, hexadecimal=hexadecimal)
+        proposals = pending.select("kind", "identity", inputs).select(
             "kind", "identity", evaluated_once(surrogate=_proposal(attempt))
         )
         won = materialize(
@@ -107,6 +113,7 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
     people = F.filter("mentions", lambda mention: mention.rlike(f"^{PERSON.pattern}$"))
     untitled = F.transform(people, lambda person: F.regexp_replace(person, f"^{TITLE}", ""))
     names = F.array_distinct(F.flatten(F.transform(untitled, lambda name: F.split(name, " "))))
+    names = F.filter(names, lambda name: name.rlike(f"^{NAME_WORD}$"))
     # In descending order, a double name comes before its first half.
     any_name = F.nullif(F.array_join(F.sort_array(names, asc=False), "|"), F.lit(""))
     at_capital = rf"{WORD_START}(?=\p{{Lu}})"
@@ -124,7 +131,10 @@ def _split_at_mentions(rows: DataFrame) -> DataFrame:
 
 
 def _parsed_mentions(texts: DataFrame) -> DataFrame:
-    """Each mention's ``kind``, ``head``, ``body`` and ``tail``, and the body's ``identity``."""
+    """Each mention's ``kind``, ``head``, ``body`` and ``tail``, and the body's ``identity``.
+
+    A person has a row per ``word``, so that a name is replaced alike in any company.
+    """
     mention, kind = F.col("mention"), F.col("kind")
 
     def part(group: int) -> Column:
@@ -133,11 +143,14 @@ def _parsed_mentions(texts: DataFrame) -> DataFrame:
         )
 
     matches = [F.when(mention.rlike(f"^(?:{own.pattern})$"), own.name) for own in ENTITY_TYPES]
+    names = F.regexp_extract_all(mention, F.lit(f"(?:{TITLE})?[^ ]+"), 0)
+    words = F.when(kind == PERSON.name, names).otherwise(F.array(mention))
     is_number = kind.isin(BANK_ACCOUNT.name, CARD.name, PHONE.name)
     plain = F.when(is_number, F.regexp_replace("body", r"\W", "")).otherwise(F.col("body"))
     return (
         texts.select("serial", F.posexplode("mentions").alias("position", "mention"))
         .select("*", evaluated_once(kind=F.coalesce(*matches, F.lit(PERSON.name))))
+        .select("serial", "position", "kind", F.posexplode(words).alias("word", "mention"))
         .withColumns({"head": part(1), "body": part(2), "tail": part(3)})
         .withColumn("identity", F.lower(plain))
         .drop("mention")
@@ -167,7 +180,6 @@ def _proposal(attempt: int) -> Column:
     widening = max(0, attempt + 1 - _TRIES_IN_FORMAT)
     last = F.regexp_extract(F.reverse(identity), _ALPHANUMERIC, 0)
     form = F.split(F.concat(identity, F.repeat(last, 2 * widening)), "")
-    hexadecimal = (kind == SECRET.name) & identity.rlike("^[0-9a-f]+$")
 
     def substitute(character: Column, position: Column) -> Column:
         def one_of(alphabet: str) -> Column:
@@ -175,7 +187,7 @@ def _proposal(attempt: int) -> Column:
 
         # A card's first digit names its network.
         chain = F.when((kind == CARD.name) & (position == 0), character)
-        chain = chain.when(character.between("a", "f") & hexadecimal, one_of("abcdef"))
+        chain = chain.when(character.between("a", "f") & F.col("hexadecimal"), one_of("abcdef"))
         for members, alphabet in ALPHABETS:
             chain = chain.when(character.rlike(members), one_of(alphabet))
         return chain.otherwise(character)
@@ -239,9 +251,11 @@ def _rendered(key: bytes) -> Column:
     """The ``surrogate`` as this mention would write it, in its case and punctuation."""
     kind = F.col("kind")
 
+    def cased(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
     def write(state: Column, old: Column) -> Column:
-        new = F.left(state.rest, F.lit(1))
-        new = F.when(old == F.lower(old), new).otherwise(F.upper(new))
+        new = cased(old, F.left(state.rest, F.lit(1)))
         advanced = progress(F.concat(state.done, new), F.substr(state.rest, F.lit(2)))
         copied = progress(F.concat(state.done, old), state.rest)
         return F.when(old.rlike(_ALPHANUMERIC), advanced).otherwise(copied)
@@ -251,6 +265,10 @@ def _rendered(key: bytes) -> Column:
 
     start = progress(F.lit(""), F.regexp_replace("surrogate", r"[^\p{L}\p{N}]", ""))
     body = F.aggregate(F.split("body", ""), start, write, lambda end: F.concat(end.done, end.rest))
+    # A secret can be very long, and lines up with its surrogate, so it is written in one pass.
+    lines_up = (kind == SECRET.name) & (F.length("body") == F.length("identity"))
+    paired = F.zip_with(F.split("body", ""), F.split("surrogate", ""), cased)
+    body = F.when(lines_up, F.array_join(paired, "")).otherwise(body)
     body = F.when(kind == IP_ADDRESS.name, F.col("surrogate")).otherwise(body)
 
     given = _given_name_surrogates(key)

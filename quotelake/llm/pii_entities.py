@@ -47,10 +47,12 @@ class EntityType:
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
-NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_NAME_PART = rf"(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++{WORD_END}"
+NAME_WORD = f"{_NAME_PART}(?:-{_NAME_PART})*+"
 TITLE = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Sra|Sr)\.?|Miss|Herr|Frau|Monsieur|Madame|Señora?) "
 
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
+_PARTICLE = "(?:van|von|der|den|del|de|da|di|du|la|bin|ibn)"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[=:] ?["']?"""
 _SECRET_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk-|[sp]k_(?:live|test)_|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -80,9 +82,9 @@ EMAIL = EntityType(
 )
 SECRET = EntityType(
     "secret",
-    rf"""{_SECRET_LABEL}(?:(?<=["'])[^\s"']{{6,512}}|(?=[\w/+-]{{0,64}}\d)[\w/+-]{{8,512}})"""
-    rf"|(?:{_SECRET_PREFIX})[\w-]{{16,512}}"
-    r"|(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,512}",
+    rf"""{_SECRET_LABEL}(?:(?<=["'])[^\s"']{{6,}}+|(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+)"""
+    rf"|(?:{_SECRET_PREFIX})[\w-]{{16,}}+"
+    r"|(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+",
     head=f"(?:{_SECRET_LABEL})?(?:{_SECRET_PREFIX})?",
 )
 BANK_ACCOUNT = EntityType("bank_account", rf"(?=[A-Z][A-Z]\d)(?:{_IBAN}){WORD_END}")
@@ -94,10 +96,15 @@ PHONE = EntityType(
     r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})(?!\d)",
     head=r"(?:\+[17]|\+\d\d)?",
 )
+# A name goes on over particles and initials, but not into a title or another entity.
+_NEXT_NAME = (
+    rf"(?: (?:{_PARTICLE}|(?:\p{{Lu}}\.)++)(?= ))*+"
+    rf" (?!{TITLE}{NAME_WORD}|{EMAIL.pattern}|{SECRET.pattern}){NAME_WORD}"
+)
 PERSON = EntityType(
     "person",
-    rf"(?=\p{{Lu}})(?:{TITLE}(?:{_GIVEN} )?|{_GIVEN} ){NAME_WORD}{WORD_END}",
-    head=f"(?:{TITLE})?(?:{_GIVEN}(?: |$))*",
+    rf"(?=\p{{Lu}})(?:{TITLE}|{_GIVEN} ){NAME_WORD}(?:{_NEXT_NAME})*+",
+    head=f"(?:{TITLE})?(?:(?:{_GIVEN}|{_PARTICLE})$)?",
     # The endings that show a surname's gender.
     tail="(?:(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ου|ης|η))?",
 )

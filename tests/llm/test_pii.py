@@ -42,6 +42,14 @@ TEXTS = {
     "same account": "GB00ZZZZ12345698765432",
     "numeric account": "DE00 1234 5678 0000 0000 01",
     "clean": "Version 1.2.3.4.5 of 2024-01-02 cost 999.999.999.999 tokens; the password: unknown.",
+    "full names": "Dr. Xavier Dupont met Mary Jane Watson. Then Watson wrote to Dupont.",
+    "short name": "Mr. Dupont",
+    "linked name": "Prof. Ludwig K. van Marsh-Lee-Quill",
+    "neighbours": "Thomas Whitfield Mr. Dupont Jo.doe7@mail.example.org",
+    "long hex": "00ff" * 5_000,
+    "long vendor": "ghp_" + "NotARealToken123" * 80,
+    "long quoted": 'password = "' + "Not!A.Real#One" * 80 + '"',
+    "long bare": "token=" + "NotARealToken" * 80 + "1",
     "long": f"{prose(1, 70_000)} jo.doe7@mail.example.org",
 }
 
@@ -113,6 +121,22 @@ def test_names_keep_gender_script_and_kinship(new):
     assert re.fullmatch("[Α-Ω][α-ω]+ος", new["greek man"].split()[1])
 
 
+def test_every_word_of_a_name_is_replaced(new):
+    retold = r"Dr\. (\w+) (\w+) met (\w+) (\w+) (\w+)\. Then \5 wrote to \2\."
+    story = re.fullmatch(retold, new["full names"])
+    real = ["Xavier", "Dupont", "Mary", "Jane", "Watson"]
+    assert story and all(name != old for name, old in zip(story.groups(), real))
+    assert new["short name"] == f"Mr. {story[2]}"
+    assert shape(new["linked name"]) == shape(TEXTS["linked name"])
+    assert " van " in new["linked name"] and not re.search("Ludwig|Marsh|Quill", new["linked name"])
+    assert new["neighbours"] == f"{new['man']} {new['short name']} {new['email'].capitalize()}"
+
+
+@pytest.mark.parametrize("name", ["long hex", "long vendor", "long quoted", "long bare"])
+def test_a_long_secret_is_replaced_to_its_end(new, name):
+    assert new[name][-20:] != TEXTS[name][-20:] and shape(new[name]) == shape(TEXTS[name])
+
+
 def test_lookalikes_are_left_alone(new):
     assert new["clean"] == TEXTS["clean"]
 

@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class TemplateTree:
     A segment with under ``min_pages`` pages below its parent is variable. Branches merge if their
     shares of bad pages are within ``max_deviations`` standard errors of their common share. A
     node's share is smoothed by ``prior_pages`` pages at its parent's share, and a template is
-    rejected from ``min_purity`` on. Segments beyond ``max_depth`` are one wildcard.
+    rejected from ``min_purity`` on. Beyond ``max_depth`` segments, a node goes on growing for as
+    long as it has ``min_pages`` pages and both labels; below any other, the rest is one wildcard.
     """
 
     min_pages: int = 5
@@ -63,7 +65,7 @@ def filter_urls(
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, part), F.lit("")) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    rows = wrap(pages, host=host, path=path).withColumn("segments", _segments(tree.max_depth))
+    rows = wrap(pages, host=host, path=path).withColumn("segments", _segments())
     rows = join_lookup(rows, _templates(rows, tree), ["host", "segments"])
 
     rule = _longest_rule(rules)
@@ -89,14 +91,10 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return chain
 
 
-def _segments(max_depth: int) -> Column:
+def _segments() -> Column:
     """A path's segments, with wildcards for what is variable on its face: ids and numbers."""
     path = F.regexp_replace(F.lower("path"), _HEXADECIMAL_ID, "{id}")
-    segments = F.array_remove(F.split(F.regexp_replace(path, "[0-9]+", "{n}"), "/"), "")
-    return F.transform(
-        F.slice(segments, 1, max_depth + 1),
-        lambda segment, depth: F.when(depth < max_depth, segment).otherwise(ANY_REST),
-    )
+    return F.array_remove(F.split(F.regexp_replace(path, "[0-9]+", "{n}"), "/"), "")
 
 
 def _sums() -> list[Column]:
@@ -117,26 +115,56 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
             F.count_if("row.bad").alias("bad"),
         )
     )
-    overall = paths.agg(*_sums(), F.max(F.size("segments")).alias("depth")).na.fill(0).first()
+    overall = paths.agg(*_sums()).na.fill(0).first()
     prior = F.lit(overall.bad / max(overall.labelled, 1))
     roots = paths.groupBy("host", F.lit("").alias("template")).agg(*_sums())
     roots = roots.select("host", "template", _smoothed(prior, tree).alias("purity"))
 
     paths = join_lookup(paths, broadcast_if_small(roots), ["host"])
-    for depth in range(overall.depth):
-        paths = broadcast_if_small(paths.withColumn("segment", F.get("segments", depth)))
+    paths = paths.withColumn("rest", F.col("segments"))
+    for depth in count():
+        paths = broadcast_if_small(paths)
+        if paths.where(F.size("rest") > 0).isEmpty():
+            return broadcast_if_small(paths.select("host", "segments", "template", "purity"))
+        if depth >= tree.max_depth:
+            paths = broadcast_if_small(_shortened(paths, tree))
+        paths = paths.withColumn("segment", F.get("rest", 0))
         step = ["host", "template", "segment"]
-        paths = join_lookup(paths, _children(paths, depth, tree), step, "left").select(
+        paths = join_lookup(paths, _children(paths, tree), step, "left").select(
             "host",
             "segments",
             *_TALLIES,
+            F.slice("rest", 2, F.size("rest")).alias("rest"),
             F.concat_ws("/", "template", "child").alias("template"),
             F.coalesce("child_purity", "purity").alias("purity"),
         )
-    return broadcast_if_small(paths.select("host", "segments", "template", "purity"))
 
 
-def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
+def _shortened(paths: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Make the ``rest`` of a path one wildcard if its node has nothing left to tell apart.
+
+    Below other nodes, the segments that all paths share become one, so they take a single level.
+    """
+    node, rest = ["host", "template"], F.when(F.size("rest") > 0, F.col("rest"))
+    grows = (F.col("pages") >= tree.min_pages) & F.col("bad").between(1, F.col("labelled") - 1)
+    # What the least and the greatest path share, all share.
+    same = F.zip_with("least", "greatest", lambda a, b: a.eqNullSafe(b))
+    shared = F.array_position(F.array_append(same, False), False).cast("int") - 1
+    strides = (
+        paths.groupBy(*node)
+        .agg(*_sums(), F.min(rest).alias("least"), F.max(rest).alias("greatest"))
+        .where(grows)
+        .select(*node, F.greatest(shared, F.lit(1)).alias("stride"))
+    )
+    stride = F.col("stride")
+    first = F.array_join(F.slice("rest", 1, stride), "/")
+    joined = F.concat(F.array(first), F.slice("rest", stride + 1, F.size("rest")))
+    shortened = F.when(F.size("rest") > 0, F.coalesce(joined, F.lit([ANY_REST])))
+    paths = join_lookup(paths, broadcast_if_small(strides), node, "left")
+    return paths.withColumn("rest", F.coalesce(shortened, "rest")).drop("stride")
+
+
+def _children(paths: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``child`` node, with its ``child_purity``, to which each segment leads."""
     parent, bad, labelled = ["host", "template"], F.col("bad"), F.col("labelled")
     alone = F.concat(F.lit("/"), "segment")
@@ -151,7 +179,7 @@ def _children(paths: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
     branches = (
         paths.where(F.isnotnull("segment"))
         .groupBy(*parent, "purity", "segment")
-        .agg(*_sums(), F.max(F.size("segments") > depth + 1).alias("goes_on"))
+        .agg(*_sums(), F.max(F.size("rest") > 1).alias("goes_on"))
         .withColumn("pool", pool)
     )
 

@@ -88,5 +88,21 @@ def test_thin_evidence_blocks_nothing_and_a_rule_outranks_the_tree(judged):
     assert judged["example.net/en/77"] == ("/en/{n}", ALLOW)
 
 
+def test_mixed_nodes_are_split_at_any_depth(spark):
+    stems = {"seven.org": "/a/b/c/d/e/f", "far.org": "/deep" * 300}
+    rows = [
+        (f"https://{host}{stem}/{leaf}", leaf == "ads")
+        for host, stem in stems.items()
+        for leaf in ("ads", "posts")
+    ]
+    rows.append(("https://good.org/a/b/c/d/e/f/g/h", False))
+    found = filter_urls(pages(spark, rows * 20)).collect()
+    assert {(row.host, row.template, row.verdict) for row in found} == {
+        *((host, f"{stem}/ads", BLOCK) for host, stem in stems.items()),
+        *((host, f"{stem}/posts", ALLOW) for host, stem in stems.items()),
+        ("good.org", "/a/b/c/d/e/f/**", ALLOW),
+    }
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert filter_urls(pages(spark, [])).collect() == []

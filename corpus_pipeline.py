@@ -5,6 +5,9 @@ input tables. All but the last return the columns that they were given. No stage
 table, and the operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +17,48 @@ from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.packing import Packing, pack_pieces
 from quotelake.llm.simhash import drop_near_duplicates
 from quotelake.llm.tables import read_corpus_table
+from quotelake.session import LONG_TEXT_DEFAULTS, set_defaults
 from quotelake.workspace import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Size the session's batches for long texts. They stay so, since a stage's result is lazy."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        set_defaults(spark, LONG_TEXT_DEFAULTS)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_in_small_batches
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages; drop texts that are null, letterless or mostly in none."""
     return keep_identified(docs, train_language_model(docs))
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of lines and passages, drop what that empties, and recount ``n_chars``."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the least id."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row's token ids into sequences of 1,024, and return a row per piece."""
     pieces = pack_pieces(docs, Packing())

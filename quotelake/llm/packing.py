@@ -1,6 +1,8 @@
 """Packing documents into training sequences by first-fit decreasing, within random groups."""
 
+import ctypes
 import os
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -135,6 +137,8 @@ def _random_groups(docs: DataFrame, packing: Packing) -> tuple[GroupedData, int]
                 groups.append((draw + seen[draw] + (task if seen[draw] else 0)) % count)
                 seen[draw] += 1
             yield _pieces(rows.append_column("group", pa.array(groups)), encoder, packing)
+        del encoder
+        _release_freed_memory()
 
     rows = docs.select(
         F.col("doc_id").alias("doc_id"),
@@ -150,6 +154,13 @@ def _random_groups(docs: DataFrame, packing: Packing) -> tuple[GroupedData, int]
     return pieces.groupBy("group"), count
 
 
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps this worker for later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices of about equal text size, which bounds the encoder's memory."""
     for batch in batches:

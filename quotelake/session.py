@@ -15,6 +15,13 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark sizes its batches for short rows. Batches of whole documents would take tens of megabytes
+# each, outside the JVM's heap and again in every Python worker, where Spark cannot spill them.
+LONG_TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 # These take effect only when the application starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,7 +41,12 @@ def build_session(
     if spark.sparkContext.master.startswith("local"):
         # A stream keeps a state store per partition, and Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    set_defaults(spark, defaults)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give a session those of these settings that nobody has set yet."""
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

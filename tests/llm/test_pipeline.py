@@ -1,10 +1,11 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from quotelake.llm.tables import CORPUS_TABLES, read_corpus_table
 from quotelake.workspace import small_table
 from tests.llm.corpus import assert_clashes_pass_through, odd_documents, prose, with_clashes
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, settings
 
 PASSAGE, QUESTION = prose(-1, 60), prose(-2, 20)
 CLEAN = [(100 + n, prose(100 + n, 80, lang), lang) for n, lang in enumerate(["aa", "bb"] * 10)]
@@ -60,3 +61,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_a_clean_or_empty_corpus_is_packed_whole(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     assert rows_of(pieces, "doc_id") == [row[:1] for row in rows]
+
+
+def test_a_stage_sends_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(0, 1500, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    with settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "77"}):
+        corpus_pipeline.pack(spark, docs, "")
+        assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+    assert max(row.bytes for row in docs.mapInArrow(sizes, "bytes long").collect()) < 5 * 2**20

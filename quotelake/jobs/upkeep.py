@@ -2,12 +2,13 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
@@ -28,6 +29,8 @@ from quotelake.workspace import materialize, small_table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def replay_quarantine(outputs: StreamOutputs) -> DataFrame:
     """Respell the messages rejected for their spelling, and store the bars that this recovers.
@@ -109,7 +112,8 @@ def compact_accepted(
 
     appended = outputs.read_bars([path for paths in small.values() for path in paths])
     bars = table.read(small).unionByName(appended)
-    loads = table.write_load(_one_task_per_file(bars, {day: file_count(day) for day in small}))
+    with _unsorted_writes(spark):
+        loads = table.write_load(_one_task_per_file(bars, {day: file_count(day) for day in small}))
     for day, load in loads.items():
         held = [*outputs.compacted_sources(table.folders([day])), *map(dated_name, small[day])]
         filesystem.write_text(spark, f"{table.folder(load, day)}/{SOURCES_FILE}", "\n".join(held))
@@ -137,25 +141,43 @@ def _one_task_per_file(bars: DataFrame, file_counts: dict[str, int]) -> DataFram
     return dealt.select(*ACCEPTED_BAR)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task with a single date stream its rows to the file.
+
+    Spark would first sort them by date, and so hold the whole file's rows. With this setting it
+    sorts only once a task opens a second file.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, max(2, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def compaction_report(outputs: StreamOutputs, compaction: Compaction) -> DataFrame:
     """What each compacted date of the table holds, and its number of files before and after."""
     files_before = small_table(
         outputs.spark, compaction.files_before.items(), {"day": "string", "files_before": "bigint"}
     ).select(F.col("day").cast("date").alias("event_date"), "files_before")
+    bars = outputs.compacted().read(compaction.files_before)
+
+    # Beside the least and greatest of a text, a distinct count would have Spark copy and sort
+    # every bar. So symbols are counted apart, and a date's few file names are collected.
+    symbols = bars.groupBy("event_date").agg(F.count_distinct("symbol").alias("symbols"))
     days = (
-        outputs.compacted()
-        .read(compaction.files_before)
-        .withColumn("file", F.input_file_name())
+        bars.withColumn("file", F.input_file_name())
         .groupBy("event_date")
         .agg(
             F.count("*").alias("bars"),
-            F.count_distinct("symbol").alias("symbols"),
             total_volume(),
             F.min("event_id").alias("least_id"),
             F.max("event_id").alias("greatest_id"),
-            F.count_distinct("file").alias("files_after"),
+            F.size(F.collect_set("file")).cast("bigint").alias("files_after"),
         )
     )
-    return join_by_day(days, files_before, "event_date").select(
-        *days.columns[:-1], "files_before", "files_after"
+    measures = ("bars", "symbols", "volume", "least_id", "greatest_id")
+    return join_by_day(join_by_day(days, symbols, "event_date"), files_before, "event_date").select(
+        "event_date", *measures, "files_before", "files_after"
     )

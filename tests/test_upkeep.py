@@ -9,13 +9,14 @@ from quotelake.errors import StorageError
 from quotelake.jobs import upkeep
 from quotelake.jobs.upkeep import compact_accepted, compaction_report, replay_quarantine
 from quotelake.operators.messages import accepted_bars
+from quotelake.sinks.merged import MergedTable
 from quotelake.sources.topic import read_message_files
 from quotelake.streaming.control import DRAIN
 from quotelake.streaming.ingest import run_ingest
 from quotelake.streaming.outputs import StreamOutputs
 from quotelake.workspace import materialize
 from tests.builders import NOON, deliver, message, minutes, numbered, payload, table
-from tests.support import Stopped, rows_of, stop_at, stored_files
+from tests.support import Stopped, plan_of, rows_of, stop_at, stored_files
 
 MESSAGES = numbered(
     [
@@ -134,3 +135,17 @@ def test_a_large_date_gets_several_files(scattered):
     third = sum(part.stat().st_size for part in parts) // 3 + 1
     compaction = compact_accepted(scattered, third, [(NOON + timedelta(1)).date()])
     assert rows_of(compaction_report(scattered, compaction), "bars", "files_after") == [(80, 3)]
+
+
+def test_neither_compaction_nor_its_report_sorts_a_dates_bars(spark, scattered, monkeypatch):
+    setting, write_load = "spark.sql.maxConcurrentOutputFileWriters", MergedTable.write_load
+    open_files = []
+
+    def watched(table, rows):
+        open_files.append(spark.conf.get(setting))
+        return write_load(table, rows)
+
+    monkeypatch.setattr(MergedTable, "write_load", watched)
+    plan = plan_of(compaction_report(scattered, compact_accepted(scattered)))
+    assert "Sort" not in plan and "Expand" not in plan
+    assert (open_files, spark.conf.get(setting)) == (["2"], "0")

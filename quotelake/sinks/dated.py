@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 WRITTEN = "written"
 UNCHANGED = "unchanged"
 
+# JSON lines repeat their keys, and gzip shrinks them about tenfold. Dates with no more lines than
+# this are not worth it, and stay readable as they are.
+MAX_PLAIN_LINES = 100_000
+
+# One task has to read a whole gzip file.
+_LINES_PER_FILE = 500_000
+
 _VOID = "being rewritten"
 
 # The time of a run is no part of its content, or no retry would ever match.
@@ -43,7 +50,11 @@ class Write:
 
 @dataclass(frozen=True)
 class DatedDataset:
-    """Snappy Parquet or canonical JSON lines under ``<path>/<date_column>=<date>``."""
+    """Snappy Parquet or canonical JSON lines under ``<path>/<date_column>=<date>``.
+
+    A write in which a date has over ``MAX_PLAIN_LINES`` JSON lines gzips its files. That changes
+    no fingerprint, and plain and gzipped dates are read alike.
+    """
 
     spark: SparkSession
     path: str
@@ -73,7 +84,8 @@ class DatedDataset:
         """
         summary = self.summarize(rows if content is None else content).collect()
         changed = self.changed_partitions({day: fingerprint for day, _, fingerprint in summary})
-        self.replace(rows, changed)
+        large = any(day in changed and row_count > MAX_PLAIN_LINES for day, row_count, _ in summary)
+        self.replace(rows, changed, large)
         return {
             day: Write(WRITTEN if day in changed else UNCHANGED, row_count)
             for day, row_count, _ in summary
@@ -96,7 +108,9 @@ class DatedDataset:
         fingerprint = stored.partition(" ")[0]
         return fingerprint if stored == self._seal(day, fingerprint) else None
 
-    def replace(self, rows: DataFrame, fingerprints: Mapping[Day, str]) -> None:
+    def replace(
+        self, rows: DataFrame, fingerprints: Mapping[Day, str], large: bool = False
+    ) -> None:
         """Replace the dates that ``fingerprints`` names by their rows; no other is touched."""
         if not fingerprints:
             return
@@ -105,19 +119,22 @@ class DatedDataset:
                 filesystem.write_text(self.spark, self._fingerprint_file(day), _VOID)
 
         days = [F.lit(str(day)).cast("date") for day in fingerprints]
-        self._overwrite_dates(rows.where(F.col(self.date_column).isin(*days)))
+        self._overwrite_dates(rows.where(F.col(self.date_column).isin(*days)), large)
 
         for day, fingerprint in sorted(fingerprints.items()):
             seal = self._seal(day, fingerprint)
             filesystem.write_text(self.spark, self._fingerprint_file(day), seal)
             log.info("wrote %s", self.folder(day))
 
-    def _overwrite_dates(self, rows: DataFrame) -> None:
+    def _overwrite_dates(self, rows: DataFrame, large: bool) -> None:
         if self.file_format == "json":
             fields = rows.drop(self.date_column)
             record = F.struct(*(f"`{name}`" for name in fields.columns))
             line = canonical_json(record, fields.schema)
             writer = rows.select(self.date_column, line.alias("line")).write.format("text")
+            if large:
+                writer = writer.options(compression="gzip", maxRecordsPerFile=_LINES_PER_FILE)
+                writer = writer.option("zlib.compress.level", "BEST_SPEED")
         else:
             writer = rows.write.format("parquet").option("compression", "snappy")
         writer = writer.partitionBy(self.date_column).option("partitionOverwriteMode", "dynamic")

@@ -1,3 +1,4 @@
+import gzip
 import json
 import math
 from dataclasses import replace
@@ -207,6 +208,22 @@ def test_raw_files_are_validated_again(spark, root):
     assert not Path(root, "curated").exists()
 
 
+def test_a_large_raw_date_is_gzipped_and_read_like_a_plain_one(spark, root):
+    def lines(day, count):
+        return spark.range(count).select(F.lit(day).alias("as_of"), (F.col("id") / 2).alias("low"))
+
+    dataset = DatedDataset(spark, root, "json", {"low": "double"})
+    small, large = lines(DAY_BEFORE, 3), lines(AS_OF, 100_001)
+    dataset.write_if_changed(small)
+    dataset.write_if_changed(small.union(large))
+
+    parts = [part.read_bytes() for part in Path(dataset.folder(AS_OF)).glob("part-*")]
+    text = b"".join(map(gzip.decompress, parts))
+    assert len(text.splitlines()) == 100_001 and 4 * sum(map(len, parts)) < len(text)
+    again = dataset.write_if_changed(dataset.read([DAY_BEFORE, AS_OF]))
+    assert [write.status for write in again.values()] == ["unchanged", "unchanged"]
+
+
 def test_landing_the_raw_series_leaves_a_sealed_snapshot_alone(spark, root):
     given = sources(spark)
     run_snapshot(given, root, AS_OF)

@@ -100,18 +100,21 @@ def _without_repeats(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
 
     affected = F.isnotnull("removed") | F.isnotnull("spans")
     rows = rows.withColumn("text", F.when(affected, F.col("row.text")))
-    rows = rows.withColumn("new", per_text(_shorten, _SHORTENED, F.col("removed"), F.col("spans")))
+    cuts = map(F.col, ("removed", "spans.begin", "spans.end"))
+    rows = rows.withColumn("new", per_text(_shorten, _SHORTENED, *cuts))
     text = F.when(affected, F.col("new.text").cast("string")).otherwise(F.col("row.text"))
     return rows.select(
         "row", evaluated_once(removed=F.when(affected, F.col("new.removed")), text=text)
     )
 
 
-def _shorten(text: bytes, run_lines: list[int] | None, spans: list[dict] | None) -> tuple:
+def _shorten(
+    text: bytes, run_lines: list[int] | None, begins: list[int] | None, ends: list[int] | None
+) -> tuple:
     """A text without these lines and spans of words, and the numbers of the lines that went."""
     in_runs, copied = set(run_lines or ()), bytearray(len(text.split()))
-    for span in spans or ():
-        copied[span["begin"] : span["end"]] = b"\1" * (span["end"] - span["begin"])
+    for begin, end in zip(begins or (), ends or ()):
+        copied[begin:end] = b"\1" * (end - begin)
 
     kept, removed, at, gone = [], [], 0, False
     for number, line in enumerate(text.split(b"\n")):

@@ -1,25 +1,24 @@
 """Finding the passages that the corpus has already shown, wherever their lines begin and end.
 
-A window is ``min_words`` consecutive words, and its fingerprint the least hash of the word
-k-grams in it, which every copy of it also selects. Neighbouring windows that select the same
-k-gram form a stretch, so a text has far fewer stretches than words.
+:mod:`quotelake.llm.word_windows` says what windows, fingerprints and stretches are.
 """
 
-from functools import cache, partial
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import xxhash
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import filesystem
-from quotelake.llm.rows import document_key, per_text
+from quotelake.llm.rows import document_key, per_slice
+from quotelake.llm.word_windows import winnow_words
 from quotelake.scaling.keyed import join_lookup
 from quotelake.workspace import broadcast_if_small, materialize, new_folder
 
 _STRETCHES = "array<struct<fingerprint: long, content: long, begin: int, end: int>>"
 _WINDOWS = "array<struct<fingerprint: long, crowded: boolean, begin: int, hashes: array<long>>>"
-_PLACE_BITS = np.uint64(2**32 - 1)
 
 # A fingerprint with more distinct stretches has their windows spread over all tasks.
 _CROWD = 32
@@ -37,18 +36,23 @@ def later_passages(docs: DataFrame, min_words: int) -> DataFrame:
     folder = new_folder(spark, "passages")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        # Hashes hardly repeat, so building a dictionary of them would be wasted work.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    selected = per_text(partial(winnow_words, min_words=min_words), _STRETCHES)
-    stretches = stored(docs.select(document, F.inline(selected)), "stretches")
+    selected = per_slice(partial(_stretches, min_words=min_words), _STRETCHES)
+    stretches = (
+        stored(docs.select(document, selected.alias("stretches")), "stretches")
+        .select("document", F.explode("stretches").alias("stretch"))
+        .select("document", "stretch.*")
+    )
     matches = stored(_shared(stretches, "fingerprint").drop("crowded"), "matches")
     originals = stored(_earliest(matches, "fingerprint", "content"), "originals")
 
     edges = _shared(originals, "fingerprint").select("earliest.*", "crowded")
     edges = broadcast_if_small(_spans(edges), "shuffle_hash")
     texts = join_lookup(docs.select(document, "text"), edges, ["document"])
-    hashed = per_text(partial(_windows, min_words=min_words), _WINDOWS, F.col("spans"))
+    hashed = per_slice(partial(_windows, min_words=min_words), _WINDOWS, F.col("spans"))
     windows = stored(texts.select("document", F.inline(hashed)), "windows")
 
     copies = _later(matches, originals).union(_later_windows(windows, min_words))
@@ -57,77 +61,83 @@ def later_passages(docs: DataFrame, min_words: int) -> DataFrame:
     return spans
 
 
-def winnow_words(text: bytes, min_words: int) -> list[tuple]:
-    """A text's stretches, each with its fingerprint and a hash of all its words."""
-    words = text.split()
-    if len(words) < min_words:
-        return []
-    hashes, weights = _word_hashes(words), _gram_weights(min_words)
-    grams = np.convolve(hashes, weights, "valid")
-
-    # A k-gram's place rides in the low bits, so a sliding minimum also tells where it lies.
-    least = grams & ~_PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
-    covered, width = 1, min_words - len(weights) + 1
-    while step := min(covered, width - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-    begins = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-    ends = [*(begin + min_words - 1 for begin in begins[1:]), len(words)]
-    fingerprints = grams.view(np.int64)[least[begins] & _PLACE_BITS].tolist()
-    return [
-        (fingerprint, _content(hashes[begin:end]), begin, end)
-        for fingerprint, begin, end in zip(fingerprints, begins, ends)
-    ]
-
-
-def _windows(text: bytes, spans: list[dict], min_words: int) -> list[tuple]:
-    """These stretches, each with a hash of every window in it."""
-    words, stretches = text.split(), []
-    for span in spans:
-        own = _word_hashes(words[span["begin"] : span["end"]])
-        hashes = [_content(own[at : at + min_words]) for at in range(len(own) - min_words + 1)]
-        grams = np.convolve(own[:min_words], _gram_weights(min_words), "valid")
-        fingerprint = int(grams.view(np.int64)[np.argmin(grams & ~_PLACE_BITS)])
-        stretches.append((fingerprint, span["crowded"], span["begin"], hashes))
-    return stretches
+def _stretches(texts: pa.BinaryArray, min_words: int) -> pa.ListArray:
+    """Each text's stretches, with their fingerprints and a hash of all their words."""
+    found = winnow_words(texts.to_pylist(), min_words)
+    return _lists(
+        found.owner.searchsorted(np.arange(len(texts) + 1)),
+        fingerprint=found.fingerprint.view(np.int64),
+        content=found.content().view(np.int64),
+        begin=found.begin,
+        end=found.begin + found.size + min_words - 1,
+    )
 
 
-def _later_windows(stretches: DataFrame, min_words: int) -> DataFrame:
-    """The windows that have an earlier copy, which is always under the same fingerprint."""
-
-    def single(rows: DataFrame) -> DataFrame:
-        begin = F.col("begin") + F.col("at")
-        rows = rows.select("*", F.posexplode("hashes").alias("at", "content")).drop("hashes")
-        return rows.withColumns({"begin": begin, "end": begin + min_words})
-
-    # Stretches are far smaller than their windows as rows, so most are shuffled whole.
-    few = single(stretches.where(~F.col("crowded")).repartition("fingerprint"))
-    copies = Window.partitionBy("fingerprint", "content").orderBy("document", "begin")
-    later = few.withColumn("copy", F.rank().over(copies)).where(F.col("copy") > 1)
-
-    many = _shared(single(stretches.where("crowded")), "content")
-    return later.select("document", "begin", "end").union(_later(many, _earliest(many, "content")))
+def _windows(texts: pa.BinaryArray, spans: pa.ListArray, min_words: int) -> pa.ListArray:
+    """These stretches of each text, with a hash of every window in them."""
+    found, wanted = winnow_words(texts.to_pylist(), min_words), spans.flatten()
+    owner, begin = spans.value_parent_indices().to_numpy(), wanted.field("begin").to_numpy()
+    chosen = (found.owner << 32 | found.begin).searchsorted(owner << 32 | begin)
+    size = found.size[chosen]
+    offsets = np.append(0, size.cumsum())
+    places = np.arange(offsets[-1]) + (found.first[chosen] - offsets[:-1]).repeat(size)
+    return _lists(
+        owner.searchsorted(np.arange(len(texts) + 1)),
+        fingerprint=found.fingerprint[chosen].view(np.int64),
+        crowded=wanted.field("crowded"),
+        begin=begin,
+        hashes=pa.ListArray.from_arrays(offsets, found.windows[places].view(np.int64)),
+    )
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
-@cache
-def _gram_weights(min_words: int) -> np.ndarray:
-    """An odd multiplier for each word of a k-gram, which is a third of a window."""
-    return _word_hashes([b"%d" % at for at in range(max(1, min_words // 3))]) | np.uint64(1)
-
-
-def _content(hashes: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(hashes.tobytes()) >> 1
+def _later_windows(stretches: DataFrame, min_words: int) -> DataFrame:
+    """The windows that have an earlier copy, which is always under the same fingerprint."""
+    # Stretches are far smaller than their windows as rows, so most are shuffled and compared whole.
+    order = ["fingerprint", "document", "begin"]
+    few = stretches.where(~F.col("crowded")).drop("crowded").repartition("fingerprint")
+    few = few.dropDuplicates(order).sortWithinPartitions(*order)
+    span = stretches.select("document", "begin", F.col("begin").alias("end")).schema
+    later = few.mapInArrow(lambda batches: _later_runs(batches, min_words), span)
+
+    begin, single = F.col("begin") + F.col("at"), F.posexplode("hashes").alias("at", "content")
+    many = stretches.where("crowded").select("document", "begin", single)
+    many = _shared(many.withColumns({"begin": begin, "end": begin + min_words}), "content")
+    return later.union(_later(many, _earliest(many, "content")))
+
+
+def _later_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """A span for each run of repeated windows in stretches sorted by fingerprint and place."""
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        # The fingerprint that the last batch ended on may go on, and has no more windows than this.
+        carried = seen[-_CROWD * min_words :]
+        seen = np.append(carried, batch["hashes"].flatten().to_numpy())
+        is_later = np.ones(len(seen), bool)
+        is_later[np.unique(seen, return_index=True)[1]] = False
+        at = np.flatnonzero(is_later[len(carried) :])
+
+        rows = batch["hashes"].value_parent_indices().to_numpy()
+        row = rows[at]
+        begin = (batch["begin"].to_numpy()[row] + at - rows.searchsorted(row)).astype(np.int32)
+        opens = (np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1)
+        yield pa.record_batch(
+            {
+                "document": batch["document"].take(row[opens]),
+                "begin": begin[opens],
+                "end": begin[np.roll(opens, -1)] + min_words,
+            }
+        )
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` another row has too, and whether it is ``crowded``."""
     shared = rows.groupBy(key).count().where(F.col("count") > 1)
     shared = shared.select(key, (F.col("count") > _CROWD).alias("crowded"))
-    return join_lookup(rows, broadcast_if_small(shared), [key])
+    return join_lookup(rows, broadcast_if_small(shared, "shuffle_hash"), [key])
 
 
 def _earliest(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Carrying a caller's rows through an operator, whatever their columns are called."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -10,6 +13,9 @@ from pyspark.sql.types import DataType
 
 from quotelake.scaling.projection import evaluated_once
 
+# Few enough that arrays with an item per word stay in the processor's cache.
+_TEXT_BYTES_PER_SLICE = 2**17
+
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns as one struct ``row``, beside ``working`` columns that are computed once."""
@@ -43,6 +49,20 @@ def per_text(function: Callable, result_type: str, *more: Column, text: str = "t
     return F.arrow_udf(apply, result)(utf8(text), *more)
 
 
+def per_slice(function: Callable, result_type: str, *more: Column) -> Column:
+    """Like :func:`per_text`, but ``function`` takes and returns arrays, for a few whole texts."""
+    result = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(result)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        slices = pc.binary_length(columns[0]).to_numpy().cumsum() // _TEXT_BYTES_PER_SLICE
+        edges = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(slices)]
+        parts = [function(*(own[begin:end] for own in columns)) for begin, end in pairwise(edges)]
+        return pa.concat_arrays(parts).cast(arrow_type)
+
+    return F.arrow_udf(apply, result)(utf8("text"), *more)
+
+
 def document_key() -> Column:
     """What identifies and orders documents: the id, null being last, then a hash of the text.
 

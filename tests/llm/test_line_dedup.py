@@ -5,7 +5,9 @@ import pytest
 
 from quotelake.llm import queries
 from quotelake.llm.line_dedup import deduplicate_lines, drop_repeated_lines, winnow
+from quotelake.llm.passages import later_passages
 from quotelake.llm.tables import read_corpus_table
+from quotelake.llm.word_windows import winnow_words
 from tests.llm.corpus import (
     assert_clashes_pass_through,
     documents,
@@ -13,7 +15,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, settings
 
 
 def cut_passages(lines, seen, min_words):
@@ -87,6 +89,30 @@ def test_overlapping_and_periodic_passages_match_brute_force(spark, min_words):
     assert rows_of(found) == list(brute_force(rows, 3, min_words))
 
 
+def test_neighbouring_copied_windows_travel_as_one_span(spark):
+    rows = [
+        (n, f"{prose(n, 80)} in{n} {prose(-100 - n // 2, 60)} out{n} {prose(500 + n, 80)}")
+        for n in range(40)
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = later_passages(documents(spark, rows * 2), 50).collect()
+    copied = {
+        row.document.doc_id: {at for span in row.spans for at in range(*span)} for row in found
+    }
+    assert copied == dict.fromkeys(range(1, 40, 2), set(range(81, 141)))
+    assert sum(len(row.spans) for row in found) <= 3 * len(found)
+
+
+def test_words_hash_alike_only_if_all_their_bytes_are_equal():
+    # These words are made up to differ in a single byte, at every place and length.
+    words = [
+        b"x" * at + odd + b"x" * n for at in range(40) for n in range(9) for odd in (b"\0", b"y")
+    ]
+    found = winnow_words([b" ".join(words), b"", b"\t\n\v\f\r".join(words)], 1)
+    first, last = (found.content()[found.owner == owner].tolist() for owner in (0, 2))
+    assert first == last and len(set(first)) == len(words)
+
+
 def test_winnowing_selects_a_fraction_of_the_lines():
     text = "\n".join(f"line {n}" for n in range(2000)).encode()
     assert len(winnow(text, min_lines=9, min_words=1000)) == pytest.approx(2000 * 2 / 10, rel=0.1)

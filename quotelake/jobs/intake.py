rerun_snapshots: shuffle a backfill's bars once

Symptom: Landing and rerunning five dates shuffled 438 MB for 0.04 GB of input.
Evidence: Each pass moved the bars twice: 112 MB for the join that picks the newest replies, then 85 MB to gather them by date, both with a row number that is never stored.
Fix: Write from the join's own partitions and leave the reply numbering behind. Each task sorts its bars by date before widening them, so the writes need less memory than the join. A backfill of more than 16 dates is still gathered by date, to avoid tiny files. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1645 -> 1223 s, shuffle 4.32 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 5235 -> 5039 s, shuffle 26.03 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 606 -> 549 s, shuffle 4.15 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -20,9 +20,13 @@ from quotelake.operators.selection import (
     scope_names,
     trailing_window,
 )
-from quotelake.schemas import DAILY, OBSERVATION_RECORD, PRICE_RECORD, WINDOW_DAYS
+from quotelake.schemas import DAILY, OBSERVATION_RECORD, PRICE_RECORD, REPLY_ORDER, WINDOW_DAYS
 from quotelake.workspace import materialize
 
+# A task writes a file for each date that it holds. Spark aims at 64 MB a task and reckons that
+# opening a file costs as much as reading 4 MB, so more files than this would be too small.
+MAX_DATES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -53,9 +57,14 @@ class Intake:
 def take_prices(
     replies: DataFrame, scope: DataFrame, dates: Sequence[date], window_days: int = WINDOW_DAYS
 ) -> Intake:
-    """Take each configured symbol's newest daily reply of each date."""
+    """Take each configured symbol's newest daily reply of each date.
+
+    The join that picks the replies already deals them out evenly, so the bars are shuffled again
+    only if there are too many dates for a task to write.
+    """
     taken = latest_replies(replies.where(F.col("as_of").isin(list(dates))), scope)
-    judged = materialize(judge_bars(standardize_bars(_clustered(taken, dates), DAILY)))
+    bars = _clustered(taken.drop(*REPLY_ORDER), dates, MAX_DATES_PER_TASK)
+    judged = materialize(judge_bars(standardize_bars(bars, DAILY)))
 
     configured = scope_names(scope, "symbol").count()
     counts = judged.groupBy("as_of").agg(
@@ -63,7 +72,9 @@ def take_prices(
         F.count_if(~_valid()),
         F.count_if(_valid() & _traded_in_window(window_days)),
     )
-    return Intake(judged, _tallies(counts, dates, Tally(missing=configured)))
+    # A write sorts by date, and bars take less memory than the lines and records made of them.
+    by_date = judged.sortWithinPartitions("as_of")
+    return Intake(by_date, _tallies(counts, dates, Tally(missing=configured)))
 
 
 def take_observations(
@@ -98,9 +109,9 @@ def _traded_in_window(window_days: int) -> Column:
     return trailing_window(exchange_date(F.col("event_time")), F.col("as_of"), window_days)
 
 
-def _clustered(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _clustered(rows: DataFrame, dates: Sequence[date], dates_per_task: int = 1) -> DataFrame:
     """Give each task few dates, so that it writes few files. Spark splits a large date."""
-    return rows.hint("rebalance", "as_of") if len(dates) > 1 else rows
+    return rows.hint("rebalance", "as_of") if len(dates) > dates_per_task else rows
 
 
 def _tallies(counts: DataFrame, dates: Sequence[date], without_rows: Tally) -> dict[date, Tally]:

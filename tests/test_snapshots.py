@@ -1,8 +1,10 @@
 import gzip
 import json
 import math
-from dataclasses import replace
-from datetime import UTC, date, datetime
+import re
+from dataclasses import astuple, replace
+from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake import filesystem
 from quotelake.errors import ManifestNotReady, RunRefused
-from quotelake.jobs import raw
+from quotelake.jobs import intake, raw
 from quotelake.jobs.audit import audit_lake
 from quotelake.jobs.lake import DATASETS, Lake
 from quotelake.jobs.snapshot import SnapshotSources, run_backfill, run_snapshot
@@ -20,13 +22,19 @@ from quotelake.schemas import PRICE_RECORD
 from quotelake.sinks.dated import DatedDataset
 from quotelake.workspace import materialize
 from tests.builders import AS_OF, NOON, bar, minutes, observation, reply, table, write_tables
-from tests.support import Stopped, rows_of, stop_at, stored_files, utc
+from tests.support import Stopped, plan_of, rows_of, settings, stop_at, stored_files, utc
 
 DAY_BEFORE = date(2026, 9, 24)
 BARS = [bar("2025-09-01"), bar("2026-09-21", adj_close=math.nan), bar("2026-09-22", volume=7.5)]
 REPLIES = [*reply("ACME", 1, BARS, DAY_BEFORE), *reply("acme", 2, BARS)]
 CORRECTED = [*REPLIES, *reply("ACME", 3, [*BARS[:2], bar("2026-09-22", volume=8.0)])]
 
+# Small tables are then joined and dealt out as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sources(spark, **changes):
     tables = {
@@ -131,6 +139,62 @@ def test_a_rerun_rewrites_only_what_changed(spark, root):
     assert statuses == [{"fred_raw"}, {"fred_raw", "market_raw", "market_curated", "audit"}]
 
 
+def test_a_short_backfill_shuffles_its_bars_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows)
+
+    monkeypatch.setattr(intake, "materialize", noting_the_plan)
+    data_dir = write_tables(tmp_path, daily_bars=CORRECTED, symbol_scope=[{"symbol": "ACME"}])
+    given = SnapshotSources.from_tables(spark, data_dir)
+    with settings(spark, AS_IF_LARGE):
+        intake.take_prices(given.daily_bars, given.symbol_scope, [DAY_BEFORE, AS_OF])
+
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    with_prices = [columns for columns in shuffled if "close" in columns]
+    assert len(with_prices) == 1 and "row_no" not in with_prices[0]
+
+
+def test_a_long_backfill_gathers_each_date_in_one_file(spark, root):
+    dates = [AS_OF - timedelta(days) for days in range(intake.MAX_DATES_PER_TASK + 1)]
+    symbols = ["ACME", "BOLT", "CORE", "DYNA"]
+    replies = [
+        bar(symbol=symbol, as_of=day, fetch_id=number)
+        for number, (symbol, day) in enumerate(product(symbols, dates))
+    ]
+    given = sources(spark, daily_bars=replies, symbol_scope=[{"symbol": name} for name in symbols])
+    with settings(spark, AS_IF_LARGE):
+        raw.land_raw_prices(Lake(spark, root), given.daily_bars, given.symbol_scope, dates)
+    assert len(list(Path(root).rglob("part-*"))) == len(dates)
+
+
+def test_odd_replies_land_alike_however_the_bars_are_dealt_out(spark, root, monkeypatch):
+    spoiled, unanswered = date(2026, 9, 23), date(2026, 9, 22)
+    replies = [
+        *REPLIES,
+        *reply("ACME", 1, BARS, DAY_BEFORE),
+        bar(symbol=" Acme", fetch_id=2, row_no=4),
+        *reply(None, 3, BARS),
+        *reply("ACME", 4, [bar(None), bar(close=None)], spoiled),
+    ]
+
+    def backfill():
+        dates = [unanswered, spoiled, DAY_BEFORE, AS_OF]
+        with settings(spark, AS_IF_LARGE):
+            return run_backfill(sources(spark, daily_bars=replies), root, dates)
+
+    tallies = [astuple(outcome.prices) for outcome in backfill()]
+    assert tallies == [(1, 0, 0), (0, 2, 0), (0, 0, 4), (0, 0, 3)]
+    assert rows_of(audit_lake(Lake(spark, root)))[1::2] == [
+        (DAY_BEFORE, "market_prices", 4, 4, "INTACT"),
+        (AS_OF, "market_prices", 3, 3, "INTACT"),
+    ]
+    monkeypatch.setattr(intake, "MAX_DATES_PER_TASK", 1)
+    assert not any(map(written, backfill()))
+
+
 def test_a_run_stopped_between_writes_is_finished_by_the_next(spark, root, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, DatedDataset, "replace", lambda dataset, *_: "economic" in dataset.path)

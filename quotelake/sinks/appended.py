report_stream_progress: count accepted bars while writing them

Symptom: Five deliveries took 74 stages and 25 scans of cached triggers.
Evidence: The accepted output cached every trigger, also the empty ones that only move the watermark, ran a two-stage aggregate over the cache for its counts, and scanned it again to write.
Fix: Observe the counts in the tasks that write the bars, and put them on the receipt once the files are written aside. A trigger is cached only when an id index has to be consulted. Empty triggers still leave no receipt and no files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 846 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3120 -> 2476 s, shuffle 8.65 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 36.37 -> 25.22 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1069 -> 848 s, shuffle 1.22 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -7,7 +7,7 @@ Spark's own streaming file sink, these can be read by any tool and added to by o
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,9 +38,18 @@ class Appender:
         """How many deliveries there are, if they are named 1, 2 and so on."""
         return filesystem.last_number(self.spark, self.receipt_file)
 
-    def append(self, name: str | int, writers: Mapping[str, DataFrameWriter], **facts) -> None:
+    def append(
+        self,
+        name: str | int,
+        writers: Mapping[str, DataFrameWriter],
+        outcome: Callable[[], Mapping | None] = dict,
+        **facts,
+    ) -> None:
         """Add each writer's files to its folder, in this order, and note ``facts`` on the receipt.
 
+        Once the files are written aside, ``outcome`` gives the facts that only the writing could
+        show. These may narrow the ``folders`` that are added to. None calls the delivery off.
+
         Raises ``StorageError``, having added nothing, if a delivery of this name is committed.
         """
         stage = f"{name}.{uuid.uuid4().hex}"
@@ -48,10 +57,11 @@ class Appender:
         saves = [partial(writer.save, f"{path}/{folder}") for folder, writer in writers.items()]
         side_by_side(self.spark, *saves)
 
-        receipt = json.dumps({"stage": stage, "folders": list(writers), **facts})
-        filesystem.write_text(self.spark, f"{path}/_receipt", receipt)
-        filesystem.publish_file(self.spark, f"{path}/_receipt", self.receipt_file(name))
-        self._move(stage, list(writers))
+        if (learned := outcome()) is not None:
+            receipt = {"stage": stage, "folders": list(writers), **facts, **learned}
+            filesystem.write_text(self.spark, f"{path}/_receipt", json.dumps(receipt))
+            filesystem.publish_file(self.spark, f"{path}/_receipt", self.receipt_file(name))
+            self._move(stage, receipt["folders"])
         filesystem.remove_own(self.spark, path)
 
     def finish(self) -> None:

@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +40,21 @@ class Progress:
     duplicate_rows: int = 0
 
 
+@dataclass(frozen=True)
+class CountedWrite:
+    """A trigger's ``writer``, and its ``progress``, which may be asked once that has written."""
+
+    writer: DataFrameWriter
+    progress: Callable[[], Progress]
+
+    def outcome(self) -> dict | None:
+        """What to commit: no receipt if nothing was read, and no files if nothing was stored."""
+        progress = self.progress()
+        if not progress.input_rows:
+            return None
+        return asdict(progress) | ({} if progress.stored_rows else {"folders": []})
+
+
 def run_ingest(
     messages: DataFrame,
     output_root: str,
@@ -142,29 +157,30 @@ class Consumer:
         """Start appending bars to the accepted table, except those that a replay has recovered."""
         stored_ids = self.outputs.id_index("stored") if check_stored_ids else None
 
-        def account(rows: DataFrame, name: str, number: int) -> tuple[DataFrameWriter, Progress]:
-            watermark = self._checkpoint(ACCEPTED).late_watermark(number)
-            messages, accepted, late, stored = rows.agg(*_counts(watermark)).first()
-            bars = rows.where(F.isnull("tally"))
-            if stored and (indexes := self._indexes_in_use(stored_ids)):
-                for index in indexes:
-                    claimed = index.matching(bars.select("event_id", hash_bucket("event_id")))
-                    bars = bars.join(claimed.where(F.col("delivery") != name), "event_id", "anti")
-                stored = bars.count()
-            if stored and stored_ids:
-                stored_ids.upsert(self.outputs.id_claims(bars, name))
-            progress = Progress(messages, stored, watermark, late, accepted - late - stored)
-            return bar_writer(bars), progress
+        def account(rows: DataFrame, name: str, number: int) -> CountedWrite:
+            watermark, counts = self._checkpoint(ACCEPTED).late_watermark(number), Observation()
+
+            # Only in a job's last stage does Spark count a task once, however often it is rerun.
+            def counted_bars(dealt: DataFrame) -> DataFrame:
+                return dealt.observe(counts, *_counts(watermark)).where(F.isnull("tally"))
+
+            def progress() -> Progress:
+                messages, accepted, late, stored = counts.get.values()
+                return Progress(messages, stored, watermark, late, accepted - late - stored)
+
+            unclaimed = self._without_claimed_ids(rows, name, stored_ids)
+            return CountedWrite(bar_writer(unclaimed, counted_bars), progress)
 
         return self._start(ACCEPTED, deduplicate_bars(classified, watermark_delay), account)
 
     def write_quarantine_stream(self, classified: DataFrame) -> StreamingQuery:
         """Start appending the rejected messages, however late or repeated, to the quarantine."""
 
-        def account(rows: DataFrame, _name: str, _number: int) -> tuple[DataFrameWriter, Progress]:
+        def account(rows: DataFrame, _name: str, _number: int) -> CountedWrite:
+            rows.persist()
             writer = quarantined_messages(rows.select("rejected.*")).write.options(**LOSSLESS)
             counts = rows.agg(F.count("*"), F.count("rejected")).first()
-            return writer.format("json"), Progress(*counts)
+            return CountedWrite(writer.format("json"), lambda: Progress(*counts))
 
         rejected = F.when(F.isnotnull("rejection_reason"), F.struct(*MESSAGE, "rejection_reason"))
         return self._start(QUARANTINE, classified.select(rejected.alias("rejected")), account)
@@ -173,6 +189,25 @@ class Consumer:
         root = self.checkpoint_root or self.outputs.checkpoint_root
         return Checkpoint(self.outputs.spark, f"{root}/{output.name}")
 
+    def _without_claimed_ids(
+        self, rows: DataFrame, name: str, stored_ids: LayeredTable | None
+    ) -> DataFrame:
+        """Drop the bars whose ids another delivery has, and claim the rest in ``stored_ids``.
+
+        Looking ids up takes several passes, so with an index the rows are cached.
+        """
+        if not stored_ids and self.outputs.id_index("recovered").is_new():
+            return rows
+        bars = rows.persist().where(F.isnull("tally"))
+        if bars.isEmpty():
+            return rows
+        for index in self._indexes_in_use(stored_ids):
+            claimed = index.matching(bars.select("event_id", hash_bucket("event_id")))
+            bars = bars.join(claimed.where(F.col("delivery") != name), "event_id", "anti")
+        if stored_ids and not bars.isEmpty():
+            stored_ids.upsert(self.outputs.id_claims(bars, name))
+        return bars.unionByName(rows.where(F.isnotnull("tally")))
+
     def _indexes_in_use(self, stored_ids: LayeredTable | None) -> list[LayeredTable]:
         """The id indexes that hold anything. A new index of stored ids starts from the table."""
         if stored_ids and not stored_ids.layers.commit.number:
@@ -190,15 +225,16 @@ class Consumer:
 
         def store(rows: DataFrame, number: int) -> None:
             name = f"{checkpoint.query_id()}-{number}"
-            rows.persist()
-            try:
+            if appender.receipt(name):
                 # A trigger that is repeated after a stop is still read, to bring the state along.
-                writer, progress = account(rows, name, number)
-                if progress.input_rows and not appender.receipt(name):
-                    writers = {output.folder: writer} if progress.stored_rows else {}
-                    origin = {"query_name": output.query_name, "run_label": self.run_label}
-                    appender.append(name, writers, trigger=number, **origin, **asdict(progress))
-                    self.late_rows += progress.late_rows
+                rows.write.format("noop").mode("append").save()
+                return
+            origin = {"query_name": output.query_name, "run_label": self.run_label}
+            try:
+                write = account(rows, name, number)
+                writers = {output.folder: write.writer}
+                appender.append(name, writers, write.outcome, trigger=number, **origin)
+                self.late_rows += write.progress().late_rows
             finally:
                 rows.unpersist()
 
@@ -214,8 +250,8 @@ def _counts(watermark: int | None) -> list[Column]:
 
     limit = F.timestamp_millis(F.lit(watermark).cast("long"))
     return [
-        tallied(lambda _: F.lit(True)),
-        tallied(F.isnotnull),
-        tallied(lambda time: time <= limit),
-        F.count_if(F.isnull("tally")),
+        tallied(lambda _: F.lit(True)).alias("messages"),
+        tallied(F.isnotnull).alias("accepted"),
+        tallied(lambda time: time <= limit).alias("late"),
+        F.count_if(F.isnull("tally")).alias("stored"),
     ]

@@ -1,6 +1,6 @@
 """The accepted and quarantine tables under an output root: where they lie and what they hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -57,10 +57,15 @@ ACCEPTED = Output("accepted", "accepted-market-prices")
 QUARANTINE = Output("quarantine", "quarantined-market-prices")
 
 
-def bar_writer(bars: DataFrame) -> DataFrameWriter:
-    """Writes bars as one file per date, unless a date has more than one task should take."""
-    clustered = bars.select(*ACCEPTED_BAR).hint("rebalance", "event_date")
-    return clustered.write.format("parquet").partitionBy("event_date")
+def bar_writer(
+    rows: DataFrame, bars_of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrameWriter:
+    """Writes bars as one file per date, unless a date has more than one task should take.
+
+    ``bars_of`` picks the bars from the rows, in the tasks that write them.
+    """
+    bars = bars_of(rows.hint("rebalance", "event_date")).select(*ACCEPTED_BAR)
+    return bars.write.format("parquet").partitionBy("event_date")
 
 
 def dated_name(path: str) -> str:

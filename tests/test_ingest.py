@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake import filesystem
+from quotelake.operators.messages import classify_messages
 from quotelake.plans import streams as queries
 from quotelake.plans.streams_sql import REJECTED_MESSAGES_SQL, STORABLE_RECORDS_SQL
 from quotelake.sources.topic import read_message_files
 from quotelake.streaming.control import DRAIN, start_query, supervise
-from quotelake.streaming.ingest import run_ingest, thin_copies
+from quotelake.streaming.ingest import Consumer, run_ingest, thin_copies
 from quotelake.streaming.outputs import StreamOutputs, inspect_outputs
 from quotelake.workspace import small_table
 from tests.builders import NOON, deliver, message, minutes, numbered, payload
@@ -28,6 +29,11 @@ def bar_at(offset_minutes, **changes):
     return message(payload(NOON + minutes(offset_minutes), **changes))
 
 
+def jobs_run_by(spark, query):
+    supervise([query], DRAIN)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+
 def test_restarts_remember_progress_ids_and_the_watermark(spark, tmp_path, root):
     topic, outputs = tmp_path / "topic", StreamOutputs(spark, root)
 
@@ -73,6 +79,50 @@ def test_every_message_is_counted_over_more_triggers_than_spark_reports(spark, t
     ]
 
 
+def test_bars_are_counted_while_they_are_written(spark, tmp_path, root):
+    deliver(tmp_path / "topic", numbered([bar_at(0), bar_at(0), bar_at(5, low=0)]))
+    classified = classify_messages(read_message_files(spark, str(tmp_path / "topic")))
+    outputs = StreamOutputs(spark, root)
+    query = Consumer(outputs, trigger=DRAIN).write_accepted_stream(classified)
+
+    # Each trigger takes one job to deal its rows out by date, and one to write them.
+    assert 0 < jobs_run_by(spark, query) <= 2 * len(query.recentProgress)
+    assert rows_of(outputs.progress(), "input_rows", "stored_rows", "duplicate_rows") == [(3, 1, 1)]
+
+
+@pytest.mark.parametrize("check_stored_ids", [False, True])
+def test_a_trigger_without_new_bars_adds_only_its_counts(spark, tmp_path, root, check_stored_ids):
+    topic, outputs = tmp_path / "topic", StreamOutputs(spark, root)
+
+    def drain(label, *messages):
+        deliver(topic, numbered(messages))
+        stream = read_message_files(spark, str(topic))
+        run_ingest(stream, root, trigger=DRAIN, check_stored_ids=check_stored_ids, run_label=label)
+
+    drain("keyless", message(payload(), key=None))
+    files = stored_files(f"{root}/accepted")
+    drain("empty")
+    drain("odd", message(None), message(""), bar_at(5, event_id=None), bar_at(0), bar_at(-30))
+
+    accepted = outputs.progress_by_run().where("query_name = 'accepted-market-prices'")
+    assert rows_of(accepted.drop("query_name")) == [
+        ("keyless", 1, 1, None, 0, 0),
+        ("odd", 5, 0, utc(NOON - minutes(30)), 1, 1),
+    ]
+    assert stored_files(f"{root}/accepted") == files and not stored_files(f"{root}/_staged")
+
+
+def test_a_bar_that_an_index_turns_away_counts_as_a_repeat(spark, tmp_path, root):
+    for bars in ([("a", 0), ("b", 300)], [("a", 305), ("c", 305), ("d", 0)]):
+        deliver(tmp_path / "topic", numbered(bar_at(at, event_id=name) for name, at in bars))
+        stream = read_message_files(spark, str(tmp_path / "topic"))
+        run_ingest(stream, root, trigger=DRAIN, check_stored_ids=True)
+
+    accepted = StreamOutputs(spark, root).progress().where("query_name = 'accepted-market-prices'")
+    counts = rows_of(accepted, "input_rows", "stored_rows", "late_rows", "duplicate_rows")
+    assert counts == [(2, 2, 0, 0), (3, 1, 1, 1)]
+
+
 @pytest.mark.parametrize("unreached", ["/progress/accepted", "/event_date=2026-09-23/"])
 def test_a_stopped_trigger_is_kept_and_counted_once(spark, tmp_path, root, monkeypatch, unreached):
     def drain():

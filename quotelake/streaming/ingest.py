resume_price_stream: quarantine a trigger in one pass

Symptom: Two deliveries took 21 stages, eight of them for the quarantine.
Evidence: The quarantine cached a row for every message, ran a two-stage aggregate over the cache for two counts, and scanned it again to write the few rejected ones.
Fix: Observe both counts in the write itself, so a trigger is one stage with no cache and no shuffle. A trigger without rejections still adds no file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 856 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.33 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2994 -> 2437 s, shuffle 8.65 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 31.23 -> 20.07 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1086 -> 947 s, shuffle 1.22 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.95 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -177,10 +177,12 @@ class Consumer:
         """Start appending the rejected messages, however late or repeated, to the quarantine."""
 
         def account(rows: DataFrame, _name: str, _number: int) -> CountedWrite:
-            rows.persist()
-            writer = quarantined_messages(rows.select("rejected.*")).write.options(**LOSSLESS)
-            counts = rows.agg(F.count("*"), F.count("rejected")).first()
-            return CountedWrite(writer.format("json"), lambda: Progress(*counts))
+            counts = Observation()
+            counted = rows.observe(
+                counts, F.count("*").alias("input_rows"), F.count("rejected").alias("stored_rows")
+            )
+            writer = quarantined_messages(counted.select("rejected.*")).write.options(**LOSSLESS)
+            return CountedWrite(writer.format("json"), lambda: Progress(**counts.get))
 
         rejected = F.when(F.isnotnull("rejection_reason"), F.struct(*MESSAGE, "rejection_reason"))
         return self._start(QUARANTINE, classified.select(rejected.alias("rejected")), account)

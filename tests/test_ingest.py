@@ -90,6 +90,28 @@ def test_bars_are_counted_while_they_are_written(spark, tmp_path, root):
     assert rows_of(outputs.progress(), "input_rows", "stored_rows", "duplicate_rows") == [(3, 1, 1)]
 
 
+def test_rejections_are_counted_while_they_are_written(spark, tmp_path, root):
+    deliver(tmp_path / "topic", numbered([bar_at(0), *[message(None, key=None)] * 2, message("")]))
+    classified = classify_messages(read_message_files(spark, str(tmp_path / "topic")))
+    outputs = StreamOutputs(spark, root)
+    query = Consumer(outputs, trigger=DRAIN).write_quarantine_stream(classified)
+
+    assert jobs_run_by(spark, query) == 1
+    assert rows_of(outputs.progress(), "input_rows", "stored_rows") == [(4, 3)]
+    stored = rows_of(outputs.quarantine(), "kafka_offset", "message_key", "raw_value")
+    assert stored == [(1, None, None), (2, None, None), (3, "ACME", "")]
+
+
+def test_a_trigger_without_rejections_leaves_no_empty_file(spark, tmp_path, root):
+    for messages in ([bar_at(0)], []):
+        deliver(tmp_path / "topic", numbered(messages))
+        run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
+
+    outputs = StreamOutputs(spark, root)
+    assert not stored_files(outputs.quarantine_path)
+    assert rows_of(outputs.progress(), "input_rows", "stored_rows") == [(1, 0), (1, 1)]
+
+
 @pytest.mark.parametrize("check_stored_ids", [False, True])
 def test_a_trigger_without_new_bars_adds_only_its_counts(spark, tmp_path, root, check_stored_ids):
     topic, outputs = tmp_path / "topic", StreamOutputs(spark, root)
@@ -141,6 +163,22 @@ def test_a_stopped_trigger_is_kept_and_counted_once(spark, tmp_path, root, monke
     assert counts == [(21, 0, 0), (21, 20, 1)]
 
 
+@pytest.mark.parametrize("unreached", ["/progress/quarantined", "/quarantine/market_prices/"])
+def test_stopped_rejections_are_kept_once(spark, tmp_path, root, monkeypatch, unreached):
+    def drain():
+        run_ingest(read_message_files(spark, str(tmp_path / "topic")), root, trigger=DRAIN)
+
+    deliver(tmp_path / "topic", numbered([bar_at(0), bar_at(5, low=0), message(None)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at(patch, filesystem, "publish_file", lambda _, draft, path: unreached in path)
+        drain()
+    drain()
+
+    outputs = StreamOutputs(spark, root)
+    assert rows_of(outputs.quarantine(), "kafka_offset") == [(1,), (2,)]
+    assert rows_of(outputs.progress_by_run(), "input_rows", "stored_rows") == [(3, 1), (3, 2)]
+
+
 def test_a_forgotten_id_counts_as_new_unless_stored_ids_are_checked(spark, tmp_path, root):
     def drain(*deliveries, **options):
         for bars in deliveries:
